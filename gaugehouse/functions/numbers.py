@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.expressions import ColumnOrName, column
 
-WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 WHOLE_BILLIONS = r"\A\$([0-9]+)B\z"
 
@@ -21,12 +20,6 @@ def parse_number(text: ColumnOrName, data_type: str = "double") -> Column:
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(data_type))
 
 
-def parse_whole_number(text: ColumnOrName) -> Column:
-    """Optionally signed digits as a bigint; null for other text and for numbers beyond 64 bits."""
-    text = column(text)
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint"))
-
-
 def parse_billions(text: ColumnOrName) -> Column:
     """``$12B`` as 12; null for anything else, such as ``$1.5B`` or ``$900M``."""
     return F.regexp_extract(column(text), WHOLE_BILLIONS, 1).try_cast("bigint")

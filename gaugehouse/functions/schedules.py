@@ -4,9 +4,10 @@ from collections.abc import Mapping, Sequence
 from datetime import time
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from gaugehouse.functions.expressions import ColumnOrName, column, first_match
-from gaugehouse.functions.text import title_case
+from gaugehouse.functions.text import strip_whitespace
 
 # A band includes its start and excludes its end. One that ends before it starts runs over midnight.
 TimeBands = Mapping[str, tuple[time, time]]
@@ -50,5 +51,6 @@ def assign_band(minute_of_day: ColumnOrName, bands: TimeBands) -> Column:
 
 def assign_schedule_group(day_name: ColumnOrName, groups: Mapping[str, Sequence[str]] = SCHEDULE_GROUPS) -> Column:
     """The crew for a three-letter weekday in any case or padding; ``unknown`` for anything else."""
-    day = title_case(day_name)
-    return first_match(((day.isin(list(days)), label) for label, days in groups.items()), UNKNOWN_GROUP)
+    crews = {day.lower(): label for label, days in groups.items() for day in days}
+    crew_of_day = F.map_from_arrays(F.lit(list(crews)), F.lit(list(crews.values())))
+    return F.coalesce(crew_of_day[F.lower(strip_whitespace(day_name))], F.lit(UNKNOWN_GROUP))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.expressions import ColumnOrName, column
 
-# Every white-space character of Unicode; the ideographic space U+3000 is the last of them.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+OUTER_WHITE_SPACE = r"(?U)\A\s+|(?<!\s)\s+\z"
 
 _TRIMMERS = {"both": F.trim, "left": F.ltrim, "right": F.rtrim}
 
@@ -21,7 +20,7 @@ def strip_chars(text: ColumnOrName, chars: str, side: Literal["both", "left", "r
 
 def strip_whitespace(text: ColumnOrName) -> Column:
     """Remove outer white space, including the tabs and line breaks that ``trim`` leaves."""
-    return strip_chars(text, WHITE_SPACE)
+    return F.regexp_replace(column(text), OUTER_WHITE_SPACE, "")
 
 
 def title_case(text: ColumnOrName) -> Column:

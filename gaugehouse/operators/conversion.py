@@ -24,13 +24,13 @@ def coerce_numeric(df: DataFrame, names: Sequence[str], data_type: str = "double
     return df.withColumns({name: parse_number(name, data_type) for name in names})
 
 
-def cast_strict(df: DataFrame, types: Mapping[str, DataType | str]) -> DataFrame:
-    """Cast columns so that a value that does not fit fails the job, whether or not the session is in ANSI mode."""
+def cast_strict(df: DataFrame, types: Mapping[str, DataType | str], missing_tokens: Sequence[str] = ()) -> DataFrame:
+    """Cast text columns, with ``missing_tokens`` as null. Other text that does not fit fails the job in any session."""
 
     def converted(name: str, data_type: DataType | str) -> Column:
-        value = column(name)
-        complaint = F.concat(F.lit(f"cannot convert {name}: "), value.cast("string"))
-        return F.when(value.isNotNull(), F.coalesce(value.try_cast(data_type), F.raise_error(complaint)))
+        text = column(name)
+        failure = F.raise_error(F.concat(F.lit(f"cannot convert {name}: "), text))
+        return F.when(_is_present(text, missing_tokens), F.coalesce(text.try_cast(data_type), failure))
 
     return df.withColumns({name: converted(name, data_type) for name, data_type in types.items()})
 
@@ -45,7 +45,11 @@ def convert_checked(
 
     Nulls and ``missing_tokens`` are no fault. The raw columns stay, so that rejected rows can be shown as they came.
     """
-    present = {name: ~column(name).isin(list(missing_tokens)) & column(name).isNotNull() for name in parsers}
+    present = {name: _is_present(column(name), missing_tokens) for name in parsers}
     parsed = {prefix + name: F.when(present[name], parse(column(name))) for name, parse in parsers.items()}
     faults = [(present[name] & column(prefix + name).isNull(), name) for name in parsers]
     return df.withColumns(parsed).withColumn("bad_column", first_match(faults))
+
+
+def _is_present(text: Column, missing_tokens: Sequence[str]) -> Column:
+    return text.isNotNull() & ~text.isin(list(missing_tokens))

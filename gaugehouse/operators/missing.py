@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.expressions import ColumnOrName, any_of, column, columns
-from gaugehouse.functions.metrics import percentage, total
+from gaugehouse.functions.expressions import any_of, column, columns
+from gaugehouse.functions.metrics import conditional_rate, percentage, total
 from gaugehouse.operators.filters import filter_not_null
 from gaugehouse.operators.reshape import melt
 
@@ -32,20 +32,25 @@ def null_patterns(mask: DataFrame) -> DataFrame:
     )
 
 
-def null_counts(df: DataFrame, names: Sequence[str] | None = None, weight: ColumnOrName | None = None) -> DataFrame:
-    """``column_name`` and ``missing_cells`` for the named or all columns. ``weight`` is for counted input."""
-    names = df.columns if names is None else names
-    rows = F.lit(1) if weight is None else column(weight)
-    counts = df.agg(*(total(F.when(column(name).isNull(), rows)).alias(name) for name in names))
+def null_flags(names: Sequence[str]) -> Column:
+    """A row's ``null_mask`` as one struct. Few different ones occur, so grouping by it leaves a small table."""
+    return F.struct(*(column(name).isNull().alias(name) for name in names))
+
+
+def null_counts(mask: DataFrame, weight: str | None = None) -> DataFrame:
+    """``column_name, missing_cells`` from a ``null_mask``, whose rows may be counted in the column ``weight``."""
+    names, rows = _flags_and_weight(mask, weight)
+    counts = mask.agg(*(total(F.when(column(name), rows)).alias(name) for name in names))
     return melt(counts, [], names, "column_name", "missing_cells")
 
 
-def null_drop_impact(df: DataFrame) -> DataFrame:
-    """One row: the percentage of cells lost by dropping incomplete rows, and by dropping incomplete columns."""
-    incomplete_columns = sum((F.max(column(name).isNull().cast("int")) for name in df.columns), F.lit(0))
-    return df.agg(
-        percentage(F.count_if(has_nulls(df.columns)), F.count("*")).alias("pct_lost_dropping_rows"),
-        percentage(incomplete_columns, F.lit(len(df.columns))).alias("pct_lost_dropping_columns"),
+def null_drop_impact(mask: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row from a ``null_mask``: the percentage of cells lost by dropping incomplete rows, and such columns."""
+    names, rows = _flags_and_weight(mask, weight)
+    incomplete_columns = sum((F.max(column(name).cast("int")) for name in names), F.lit(0))
+    return mask.agg(
+        conditional_rate(any_of(columns(names)), weight=rows).alias("pct_lost_dropping_rows"),
+        percentage(incomplete_columns, F.lit(len(names))).alias("pct_lost_dropping_columns"),
     )
 
 
@@ -63,3 +68,7 @@ def drop_null_columns(df: DataFrame) -> DataFrame:
     """The complete columns. Runs one job, whose result is a count per column."""
     rows, *present = df.agg(F.count("*"), *(F.count(column(name)) for name in df.columns)).first()
     return df.select([column(name) for name, cells in zip(df.columns, present, strict=True) if cells == rows])
+
+
+def _flags_and_weight(mask: DataFrame, weight: str | None) -> tuple[list[str], Column]:
+    return [name for name in mask.columns if name != weight], F.lit(1) if weight is None else column(weight)

@@ -21,33 +21,39 @@ SLICE = "_slice"
 _ROW_BITS = 33
 
 
-def number_rows(df: DataFrame, order_by: SortOrder, name: str = "row_num") -> DataFrame:
-    """Add a leading column that counts from 1 in the given order, without gaps. Shuffles the rows once.
+def ordered_slices(df: DataFrame, order_by: SortOrder, split_ties: bool = False) -> DataFrame:
+    """The rows in materialized partitions that are rising ranges of a sort order, numbered in the column ``SLICE``.
 
-    Tied rows take consecutive numbers, and a large set of them is divided among slices like any other rows.
+    Tied rows share a slice, unless ``split_ties`` lets a large set of them be divided like any other rows.
     """
-    ranged = df.withColumn("_tie", spread_hash(df)).repartitionByRange(*sort_keys(order_by), "_tie").drop("_tie")
-    return number_ranged_rows(ranged, order_by, name)
+    keys = sort_keys([*order_by, "_tie"] if split_ties else order_by)
+    ranged = df.withColumn("_tie", spread_hash(df)).repartitionByRange(*keys)
+    return materialize(ranged.drop("_tie").withColumn(SLICE, F.spark_partition_id()))
+
+
+def number_rows(df: DataFrame, order_by: SortOrder, name: str = "row_num") -> DataFrame:
+    """Add a leading column that counts from 1 in the given order, without gaps. Shuffles the rows once."""
+    return number_sliced_rows(ordered_slices(df, order_by, split_ties=True), order_by, name)
 
 
-def number_ranged_rows(
-    ranged: DataFrame, order_by: SortOrder, name: str = "row_num", sections: Sequence[str] = ()
+def number_sliced_rows(
+    sliced: DataFrame, order_by: SortOrder, name: str = "row_num", sections: Sequence[str] = ()
 ) -> DataFrame:
-    """``number_rows`` without a shuffle, for a table whose partitions already are rising ranges of ``order_by``.
+    """``number_rows`` for ``ordered_slices``, or for rows derived from them without a shuffle. No row is moved.
 
-    With ``sections``, which must have a fixed, small set of values, numbering runs through all partitions for one
-    section before it starts the next. Rows stay in their partitions.
+    With ``sections``, which must have a fixed, small set of values, numbering runs through all slices for one section
+    before it starts the next.
     """
-    in_order = ranged.sortWithinPartitions(sort_keys([*sections, *order_by]))
-    placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
-    placed = placed.withColumn(SLICE, F.shiftright("_place", _ROW_BITS))
-
     run = [*sections, SLICE]
-    runs = placed.groupBy(columns(run)).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last")).coalesce(1)
-    last_number = F.sum("_rows").over(Window.orderBy(sort_keys(run)))
-    offsets = runs.select(*columns(run), (last_number - F.col("_last")).alias("_offset"))
-    number = F.col("_place") + F.col("_offset")
-    return join_null_safe(placed, F.broadcast(offsets), run).select(number.alias(name), *columns(ranged.columns))
+    runs = sliced.groupBy(columns(run)).agg(F.count("*").alias("_rows")).coalesce(1)
+    through_table = F.sum("_rows").over(Window.orderBy(sort_keys(run)))
+    through_slice = F.sum("_rows").over(Window.partitionBy(SLICE).orderBy(sort_keys(run)))
+    offsets = runs.select(*columns(run), (through_table - through_slice).alias("_offset"))
+
+    place_in_slice = F.monotonically_increasing_id() % (1 << _ROW_BITS) + 1
+    placed = sliced.sortWithinPartitions(sort_keys([*sections, *order_by])).withColumn("_place", place_in_slice)
+    numbered = join_null_safe(placed, F.broadcast(offsets), run)
+    return numbered.select((F.col("_place") + F.col("_offset")).alias(name), *columns(sliced.columns)).drop(SLICE)
 
 
 def running_total(
@@ -63,7 +69,7 @@ def running_total(
     ``total_name`` also adds the sum over the whole group. ``order_by`` should be unique within a group.
     """
     amount = F.coalesce(column(value), F.lit(0))
-    sliced = _slices(df, [*by, *order_by])
+    sliced = ordered_slices(df, [*by, *order_by])
 
     # Only a group that crosses a slice boundary needs an entry, so there are at most two entries per slice.
     group = Window.partitionBy(columns(by))
@@ -95,7 +101,7 @@ def back_fill(df: DataFrame, names: Sequence[str], row_key: str) -> DataFrame:
     Gaps at the end of the table stay null. Rows are walked backwards, which takes linear time where a frame that
     looks forward would take quadratic time.
     """
-    sliced = _slices(df, [row_key])
+    sliced = ordered_slices(df, [row_key])
     carried = {name: f"_later_{position}" for position, name in enumerate(names)}
 
     first_present = [
@@ -117,7 +123,3 @@ def back_fill(df: DataFrame, names: Sequence[str], row_key: str) -> DataFrame:
         for name, later in carried.items()
     }
     return sliced.join(F.broadcast(carry), SLICE).withColumns(filled).select(columns(df.columns))
-
-
-def _slices(df: DataFrame, order_by: SortOrder) -> DataFrame:
-    return materialize(df.repartitionByRange(*sort_keys(order_by)).withColumn(SLICE, F.spark_partition_id()))

@@ -23,6 +23,8 @@ from gaugehouse.workspace import materialize
 VALUE = "_value"
 FREQUENCY = "_frequency"
 
+MAX_BROADCAST_GROUPS = 1_000
+
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
@@ -31,12 +33,13 @@ class Distribution:
     """How often each value of a numeric column occurs in each group.
 
     ``counts`` is materialized and has the ``by`` columns, ``VALUE`` and ``FREQUENCY``. ``compact`` says that no group
-    has more than ``rows_per_task`` distinct values.
+    has more than ``rows_per_task`` distinct values, and ``few_groups`` that a row per group may be broadcast.
     """
 
     counts: DataFrame
     by: Sequence[str]
     compact: bool
+    few_groups: bool
     rows_per_task: int
 
     @classmethod
@@ -52,8 +55,10 @@ class Distribution:
         frequency = F.count("*") if weight is None else F.sum(column(weight))
         grouped = df.groupBy(*columns(by), column(value).cast("double").alias(VALUE))
         counts = materialize(grouped.agg(frequency.alias(FREQUENCY)))
-        oversized = counts.groupBy(columns(by)).agg(F.count("*").alias("_size")).where(F.col("_size") > rows_per_task)
-        return cls(counts, by, oversized.isEmpty(), rows_per_task)
+        sizes = counts.groupBy(columns(by)).agg(F.count("*").alias("_size"))
+        largest = sizes.select("_size").orderBy(F.desc("_size")).take(MAX_BROADCAST_GROUPS + 1)
+        compact = not largest or largest[0][0] <= rows_per_task
+        return cls(counts, by, compact, len(largest) <= MAX_BROADCAST_GROUPS, rows_per_task)
 
     def summary(self, quantiles: Mapping[str, float | Fraction] = QUARTILES) -> DataFrame:
         """One row per group: ``n, missing, mean, min_value``, the named quantiles and ``max_value``.
@@ -81,6 +86,8 @@ class Distribution:
         if not self.by:
             figures = per_group.select(F.struct("*")).scalar()
             return self.counts.withColumn("_figures", figures).select(VALUE, FREQUENCY, "_figures.*")
+        if self.few_groups:
+            return join_null_safe(self.counts, F.broadcast(per_group), self.by)
         if self.compact:
             return join_null_safe(self.counts, per_group, self.by)
         return lookup_join(self.counts, per_group, self.by, "inner", nulls_match=True, rows_per_task=self.rows_per_task)

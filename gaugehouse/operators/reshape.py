@@ -38,6 +38,15 @@ def stack_rows(df: DataFrame, ids: Sequence[str], rows: Sequence[Mapping[str, Co
     return df.select(*columns(ids), F.inline(F.array(*(F.struct(named(row)) for row in rows))))
 
 
+def with_columns_once(df: DataFrame, expressions: Mapping[str, Column]) -> DataFrame:
+    """Add or replace columns whose expressions are costly, such as parsers, and that later steps filter on.
+
+    Spark moves a filter below a projection by copying the expressions into it, which evaluates them again. It does
+    not move one below the generator that produces these columns.
+    """
+    return stack_rows(df, [name for name in df.columns if name not in expressions], [expressions])
+
+
 def column_levels(df: DataFrame, name: str) -> list[Any]:
     """The sorted present values of a column that is to become columns. Runs a job, and fails if there are too many."""
     values = filter_not_null(df, [name]).select(column(name)).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql.types import AtomicType
 from gaugehouse.functions.expressions import all_of, column, columns
 from gaugehouse.sources.tables import inline_table
 
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 # A key of the size that counts as hot shows up about this often in the sample, which measures it to within 10%.

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.operators.aggregates import value_counts
-from gaugehouse.operators.duplicates import duplicate_report
-from gaugehouse.operators.missing import has_nulls, null_counts, null_drop_impact, rows_with_nulls
+from gaugehouse.functions.expressions import any_of
+from gaugehouse.operators.aggregates import summarize, value_counts
+from gaugehouse.operators.duplicates import copy_counts, count_copies, summarize_copies
+from gaugehouse.operators.missing import has_nulls, null_counts, null_drop_impact, null_flags, rows_with_nulls
 from gaugehouse.operators.ordered import back_fill
 from gaugehouse.operators.reshape import melt, union_labelled, union_named
 from gaugehouse.plans.companies.listings import ROW_ID, read_listings
@@ -17,21 +18,21 @@ WAS_INCOMPLETE = "was_incomplete"
 
 
 def missing_audit(companies: DataFrame) -> DataFrame:
-    """``measure, item, value``: nulls per column, incomplete rows per country, copies, and the cost of dropping."""
+    """``measure, item, value``: nulls per column, incomplete rows per country, copies, and the cost of dropping.
+
+    All are read from row counts per country and combination of gaps, which are materialized when this is called.
+    """
     content = companies.drop(ROW_ID)
+    flagged = count_copies(content).withColumn("gaps", null_flags(content.columns))
+    counts = materialize(summarize(flagged, ["country_region", "gaps"], copy_counts()))
+    mask = counts.select("gaps.*", "row_count")
+    incomplete = counts.where(any_of(F.col("gaps")[name] for name in content.columns))
     itemized = {
-        "missing_cells": null_counts(content).toDF("item", "value"),
-        "incomplete_rows": value_counts(rows_with_nulls(content), "country_region").toDF("item", "value"),
+        "missing_cells": null_counts(mask, "row_count").toDF("item", "value"),
+        "incomplete_rows": value_counts(incomplete, "country_region", "row_count").toDF("item", "value"),
     }
-    impact = null_drop_impact(content)
-    audit = union_named(
-        [
-            union_labelled(itemized, "measure"),
-            melt(duplicate_report(content), [], ["duplicate_rows"], "measure"),
-            melt(impact, [], impact.columns, "measure"),
-        ]
-    )
-    return audit.withColumn("value", F.col("value").cast("double"))
+    overall = [summarize_copies(counts).select("duplicate_rows"), null_drop_impact(mask, "row_count")]
+    return union_named([union_labelled(itemized, "measure"), *(melt(df, [], df.columns, "measure") for df in overall)])
 
 
 def fill_gaps(companies: DataFrame) -> DataFrame:
@@ -41,8 +42,8 @@ def fill_gaps(companies: DataFrame) -> DataFrame:
 
 
 def publish_missing_audit(spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet") -> Report:
-    """Publish the ``audit`` and the ``incomplete_rows``. The CSV is parsed once for all the measures."""
-    companies = materialize(read_listings(spark, source))
+    """Read the list from CSV, and publish the ``audit`` and the ``incomplete_rows``."""
+    companies = read_listings(spark, source)
     tables = {"audit": missing_audit(companies), "incomplete_rows": rows_with_nulls(companies)}
     return publish_report(tables, output, file_format)
 

@@ -51,7 +51,7 @@ def refresh_metrics(spark: SparkSession, delivery: str, location: str, cutoff: d
     else:
         days = _affected_days(_read_deliveries(spark, [batch.source]), tables, cutoff)
         tables, replaced = _restricted_to(tables, days), {day.isoformat() for day in days}
-    store.replace_parts(daily_metrics(tables, cutoff), replaced, batch)
+    store.replace_parts(daily_metrics(tables, cutoff), replaced, batch, writers=spark.sparkContext.defaultParallelism)
     return store
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import week_and_year
 from gaugehouse.functions.expressions import named
-from gaugehouse.operators.ordered import number_ranged_rows
+from gaugehouse.operators.ordered import SLICE, number_sliced_rows, ordered_slices
 from gaugehouse.operators.ranking import sort_keys
 from gaugehouse.plans.facilities.metrics import CUTOFF, FacilityTables, daily_metrics
 from gaugehouse.plans.facilities.sla import SLA_TARGETS, SlaTarget
@@ -54,9 +54,8 @@ def scorecard(
     ``row_num`` counts metric by metric, and within a metric by date and facility. Both orders come from one range
     shuffle of the daily rows, before they multiply: every later step stays inside its partition.
     """
-    ranged = days.repartitionByRange(*sort_keys(["date", "facility_id"]))
-    lines = _metric_lines(ranged, sla_targets, metrics)
-    numbered = number_ranged_rows(
+    lines = _metric_lines(ordered_slices(days, ["date", "facility_id"]), sla_targets, metrics)
+    numbered = number_sliced_rows(
         lines, ["date", "facility_id", "process_type", "region", "metric_value"], sections=["rank"]
     )
 
@@ -111,6 +110,6 @@ def _metric_lines(days: DataFrame, sla_targets: Sequence[SlaTarget], metrics: Se
     return (
         # The targets are configuration that the caller holds in memory; they do not grow with the facts.
         days.join(F.broadcast(targets), "facility_id", "left")
-        .select("date", "facility_id", "region", F.inline(every_line))
+        .select(SLICE, "date", "facility_id", "region", F.inline(every_line))
         .where(F.col("metric_value").isNotNull())
     )

@@ -1,5 +1,8 @@
 """Who earns a high salary, by education, working hours, country and occupation."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +10,8 @@ from gaugehouse.functions.expressions import is_not_in
 from gaugehouse.functions.metrics import conditional_rate, days_to_years, percentage
 from gaugehouse.operators.aggregates import arg_max, summarize, value_counts
 from gaugehouse.operators.conversion import tokens_to_null
-from gaugehouse.operators.duplicates import COPIES, count_copies, summarize_copies
-from gaugehouse.operators.missing import null_counts
+from gaugehouse.operators.duplicates import copy_counts, count_copies, summarize_copies
+from gaugehouse.operators.missing import null_counts, null_flags
 from gaugehouse.operators.reshape import melt, union_labelled, union_named
 from gaugehouse.sources.csv import read_csv
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
@@ -21,51 +24,62 @@ HIGH_SALARY = ">50K"
 HIGHER_EDUCATION = ("Bachelors", "Masters", "Doctorate")
 
 FOCUS_COUNTRY = "India"
+REPORT_KEYS = ("sex", "race", "education", "occupation", "native_country", "hours_per_week", "salary", "gaps")
+
+_PEOPLE = "distinct_rows"
+
 
+def census_groups(census: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
+    """The census without copies, reduced to groups of people with the same answers. Unknown ones count as missing.
 
-def distinct_answers(census: DataFrame) -> DataFrame:
-    """The census with unknown answers as null, and wholly equal rows reduced to one with its number of ``copies``."""
-    return count_copies(tokens_to_null(census, [UNKNOWN]))
+    The key ``gaps`` stands for the combination of missing answers. A group has its number of people in
+    ``distinct_rows``, the other ``copy_counts``, and the sum and number of its ages.
+    """
+    people = count_copies(tokens_to_null(census, [UNKNOWN])).withColumn("gaps", null_flags(census.columns))
+    ages = {"total_age": F.sum("age"), "known_ages": F.count("age")}
+    return summarize(people, keys, {**copy_counts(), **ages})
 
 
-def country_shares(people: DataFrame) -> DataFrame:
+def country_shares(groups: DataFrame) -> DataFrame:
     """``people, high_earners, share_pct`` per country. The share is null, not 0, where nobody earns a high salary."""
-    counts = {"people": F.count("*"), "high_earners": F.count_if(_earns_much())}
-    countries = summarize(people, ["native_country"], counts, drop_null_keys=True)
+    counts = {"people": F.sum(_PEOPLE), "high_earners": total(F.when(_earns_much(), F.col(_PEOPLE)))}
+    countries = summarize(groups, ["native_country"], counts, drop_null_keys=True)
     return countries.withColumn("share_pct", percentage(F.nullif("high_earners", F.lit(0)), "people"))
 
 
-def demographic_measures(people: DataFrame, focus_country: str = FOCUS_COUNTRY) -> DataFrame:
-    """``measure, label, value`` over ``distinct_answers``. A measure without qualifying people has a null value."""
-    education, earns_much = F.col("education"), _earns_much()
-    overall = people.agg(
-        F.avg(F.when(F.col("sex") == "Male", days_to_years("age"))).alias("mean_age_men"),
-        conditional_rate(education == "Bachelors", given=education.isNotNull()).alias("bachelors_pct"),
-        conditional_rate(earns_much, given=education.isin(*HIGHER_EDUCATION)).alias("higher_education_rich_pct"),
-        conditional_rate(earns_much, given=is_not_in(education, HIGHER_EDUCATION)).alias("lower_education_rich_pct"),
+def demographic_measures(groups: DataFrame, focus_country: str = FOCUS_COUNTRY) -> DataFrame:
+    """``measure, label, value`` from ``census_groups``. A measure without qualifying people has a null value."""
+    education, is_man = F.col("education"), F.col("sex") == "Male"
+    high_earner_rate = partial(conditional_rate, _earns_much(), weight=_PEOPLE)
+    mean_age_men = F.try_divide(F.sum(F.when(is_man, F.col("total_age"))), F.sum(F.when(is_man, F.col("known_ages"))))
+    overall = groups.agg(
+        days_to_years(mean_age_men).alias("mean_age_men"),
+        conditional_rate(education == "Bachelors", education.isNotNull(), _PEOPLE).alias("bachelors_pct"),
+        high_earner_rate(given=education.isin(*HIGHER_EDUCATION)).alias("higher_education_rich_pct"),
+        high_earner_rate(given=is_not_in(education, HIGHER_EDUCATION)).alias("lower_education_rich_pct"),
     )
-    by_hours = summarize(people, ["hours_per_week"], {"rate": conditional_rate(earns_much)}, drop_null_keys=True)
+    by_hours = summarize(groups, ["hours_per_week"], {"rate": high_earner_rate()}, drop_null_keys=True)
     shortest_week = by_hours.agg(
         F.min("hours_per_week").alias("min_hours"), F.min_by("rate", "hours_per_week").alias("min_hours_rich_pct")
     )
-    occupations = value_counts(people.where(earns_much & (F.col("native_country") == focus_country)), "occupation")
+    focus_earners = groups.where(_earns_much() & (F.col("native_country") == focus_country))
+    occupations = value_counts(focus_earners, "occupation", _PEOPLE)
     labelled = {
-        "race_count": value_counts(people, "race").toDF("label", "value"),
-        "top_country": arg_max(country_shares(people), "native_country", "share_pct"),
+        "race_count": value_counts(groups, "race", _PEOPLE).toDF("label", "value"),
+        "top_country": arg_max(country_shares(groups), "native_country", "share_pct"),
         f"top_occupation_{focus_country.lower()}": arg_max(occupations, "value", "row_count"),
     }
-    unlabelled = [melt(row, [], row.columns, "measure") for row in (overall, shortest_week)]
+    unlabelled = [melt(df, [], df.columns, "measure") for df in (overall, shortest_week)]
     return union_named([union_labelled(labelled, "measure"), *unlabelled])
 
 
 def publish_demographics(spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet") -> Report:
     """Read the census from CSV once, and publish the ``report``, its ``missing_values`` and its ``duplicates``."""
-    census = read_csv(spark, source, SCHEMAS["health_survey"], missing_tokens=[UNKNOWN])
-    people = materialize(count_copies(census))
+    groups = materialize(census_groups(read_csv(spark, source, SCHEMAS["health_survey"], missing_tokens=[UNKNOWN])))
     tables = {
-        "report": demographic_measures(people),
-        "missing_values": null_counts(people, census.columns, weight=COPIES),
-        "duplicates": summarize_copies(people),
+        "report": demographic_measures(groups),
+        "missing_values": null_counts(groups.select("gaps.*", "row_count"), "row_count"),
+        "duplicates": summarize_copies(groups),
     }
     return publish_report(tables, output, file_format)
 

@@ -13,7 +13,8 @@ SCORE_BANDS = {"Negative": (1, 5), "Neutral": (6, 8), "Positive": (9, 10)}
 
 def high_earner_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of high earners among each country's distinct census rows."""
-    return demographics.country_shares(demographics.distinct_answers(read_table(spark, data_dir, "health_survey")))
+    groups = demographics.census_groups(read_table(spark, data_dir, "health_survey"), ["native_country", "salary"])
+    return demographics.country_shares(groups)
 
 
 def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from gaugehouse.functions.text import concat_text
 from gaugehouse.operators.aggregates import rounded_means
 from gaugehouse.operators.conversion import coerce_numeric
 from gaugehouse.operators.filters import filter_not_null
-from gaugehouse.operators.reshape import melt, stack_rows
+from gaugehouse.operators.reshape import melt, with_columns_once
 from gaugehouse.plans.rates.exports import PROCESSES, RATES, read_exports, shift_lines
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
 from gaugehouse.workspace import materialize
@@ -38,7 +38,7 @@ def interval_means(exports: DataFrame, processes: Sequence[str] = PROCESSES) ->
         "interval_end": minute_of_day("end"),
     }
     times = ["interval_start", "interval_end"]
-    slotted = filter_not_null(stack_rows(lines, ["process_group", "shift", *RATES], [slot]), times)
+    slotted = filter_not_null(with_columns_once(lines, slot), times)
     keys = ["process_group", "schedule_group", "shift", *times]
     means = rounded_means(coerce_numeric(slotted, RATES, EXACT_DECIMAL), keys, RATES, DIGITS)
     return means.withColumns({name: clock_text(name, TIME_SUFFIX) for name in times})

@@ -12,12 +12,13 @@ from gaugehouse.functions.numbers import parse_number
 from gaugehouse.functions.schedules import SHIFTS
 from gaugehouse.functions.text import strip_whitespace
 from gaugehouse.operators.conversion import convert_checked
-from gaugehouse.operators.filters import filter_sentinel
+from gaugehouse.operators.filters import filter_sentinel, lookup_key
+from gaugehouse.operators.reshape import with_columns_once
 from gaugehouse.operators.validation import require_empty
 from gaugehouse.sources.csv import MISSING_TOKENS, read_csv
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
 from gaugehouse.sources.schemas import SCHEMAS
-from gaugehouse.workspace import materialize
+from gaugehouse.sources.tables import Warehouse
 
 # The processes whose rates are compared.
 PROCESSES = ("PROCESS_A", "PROCESS_B", "PROCESS_C", "PROCESS_D")
@@ -26,6 +27,9 @@ TIMES = ("day_text", "interval_start_local", "interval_end_local")
 RATES = ("predicted_rate", "actual_rate", "planned_rate")
 TYPED_COLUMNS = ("day_date", "interval_start", "interval_end", *RATES)
 
+ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
+
 # What the exporting system writes for an interval without a plan.
 NO_PLAN = "null"
 
@@ -41,7 +45,10 @@ def read_exports(spark: SparkSession, path: str, needed: Sequence[str] | None =
 
 
 def convert_lines(exports: DataFrame) -> DataFrame:
-    """Each line with its times and rates typed, their text as ``raw_<name>``, and the first ``bad_column``, if any."""
+    """Each line with its times and rates typed, and its ``status``.
+
+    A quarantined line also has its first ``bad_column``, and the text of the converted columns as ``raw_<name>``.
+    """
     parsers = {**dict.fromkeys(TIMES, parse_local_iso), **dict.fromkeys(RATES, parse_number)}
     typed = {
         "day_date": day_of("parsed_day_text"),
@@ -49,11 +56,13 @@ def convert_lines(exports: DataFrame) -> DataFrame:
         "interval_end": "parsed_interval_end_local",
         **{name: f"parsed_{name}" for name in RATES},
     }
+    is_bad = F.col("bad_column").isNotNull()
     return convert_checked(exports, parsers, MISSING_TOKENS).select(
         *(name for name in exports.columns if name not in parsers),
         *named(typed),
-        *named({f"raw_{name}": name for name in parsers}),
+        *(F.when(is_bad, F.col(name)).alias(f"raw_{name}") for name in parsers),
         "bad_column",
+        F.when(is_bad, QUARANTINED).otherwise(ACCEPTED).alias("status"),
     )
 
 
@@ -65,26 +74,30 @@ def publish_typed_lines(
     strict: bool = False,
     multiline: bool = False,
 ) -> Report:
-    """Publish the ``accepted`` lines and a ``quarantine`` of the others. If ``strict``, then fail if there are any."""
-    lines = materialize(convert_lines(read_exports(spark, source, multiline=multiline)))
-    is_bad = F.col("bad_column").isNotNull()
-    accepted = lines.where(~is_bad).drop("bad_column", *(f"raw_{name}" for name in (*TIMES, *RATES)))
-    report = publish_report({"accepted": accepted, "quarantine": lines.where(is_bad)}, output, file_format)
+    """Publish the typed ``lines`` in one pass, the accepted and the quarantined ones in a folder each.
+
+    If ``strict``, then fail if any line was quarantined.
+    """
+    lines = convert_lines(read_exports(spark, source, multiline=multiline))
+    report = publish_report({"lines": lines}, output, file_format, split_by={"lines": ["status"]})
     if strict:
-        require_empty(report.table("quarantine"), f"lines could not be converted; see {report.path('quarantine')}")
+        quarantined = lookup_key(report.table("lines"), "status", QUARANTINED)
+        require_empty(quarantined, f"lines could not be converted; see {report.path('lines')}")
     return report
 
 
 def shift_lines(exports: DataFrame, processes: Sequence[str] = PROCESSES) -> DataFrame:
     """The lines of the compared processes that name a shift, with the shift trimmed."""
     lines = exports.where(F.col("process_group").isin(list(processes)))
-    return lines.withColumn("shift", strip_whitespace("shift")).where(F.col("shift") != "")
+    trimmed = with_columns_once(lines, {"shift": strip_whitespace("shift")})
+    return trimmed.where(F.col("shift") != "").select(exports.columns)
 
 
-def publish_split(exports: DataFrame, output: str, file_format: FileFormat = "parquet") -> Report:
+def publish_split(warehouse: Warehouse, output: str, file_format: FileFormat = "parquet") -> Report:
     """Publish the planned ``lines`` of the day and night shifts, in one folder per process and shift.
 
     There are only a few folders, so every task writes to all of them and nothing is shuffled.
     """
-    lines = filter_sentinel(shift_lines(exports), ["planned_rate"], NO_PLAN).where(F.col("shift").isin(list(SHIFTS)))
+    planned = filter_sentinel(warehouse.table("rate_exports"), ["planned_rate"], NO_PLAN)
+    lines = shift_lines(planned).where(F.col("shift").isin(list(SHIFTS)))
     return publish_report({"lines": lines}, output, file_format, split_by={"lines": ["process_group", "shift"]})

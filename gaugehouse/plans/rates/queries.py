@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.numbers import parse_number
 from gaugehouse.operators.charts import point_series
-from gaugehouse.operators.conversion import coerce_numeric
+from gaugehouse.operators.reshape import with_columns_once
 from gaugehouse.operators.sampling import sample_n
 from gaugehouse.plans.rates import comparison, exports
-from gaugehouse.sources.tables import read_table
+from gaugehouse.sources.tables import Warehouse, read_table
 from gaugehouse.workspace import scratch_folder
 
 
@@ -23,7 +24,7 @@ def rate_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_process_and_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each folder holds after the lines are published by process and shift."""
-    report = exports.publish_split(read_table(spark, data_dir, "rate_exports"), scratch_folder(spark, "rate-lines"))
+    report = exports.publish_split(Warehouse(spark, data_dir), scratch_folder(spark, "rate-lines"))
     return (
         report.table("lines")
         .groupBy("process_group", "shift")
@@ -43,5 +44,6 @@ def exact_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame
 
 def scatter_points(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """A repeatable 500 points per process for plotting actual against predicted rate."""
-    rates = coerce_numeric(read_table(spark, data_dir, "rate_exports"), ["predicted_rate", "actual_rate"])
-    return point_series(rates, "predicted_rate", "actual_rate", "line_id", ["process_group"], max_points=500, seed=seed)
+    coordinates = {"x": parse_number("predicted_rate"), "y": parse_number("actual_rate")}
+    points = with_columns_once(read_table(spark, data_dir, "rate_exports"), coordinates)
+    return point_series(points, "x", "y", "line_id", ["process_group"], max_points=500, seed=seed)

@@ -10,7 +10,7 @@ from gaugehouse.functions.schedules import PERIODS, SHIFTS, TimeBands, assign_ba
 from gaugehouse.operators.aggregates import summarize
 from gaugehouse.operators.conversion import coerce_numeric
 from gaugehouse.operators.ranking import top_k_per_group
-from gaugehouse.operators.reshape import stack_rows
+from gaugehouse.operators.reshape import with_columns_once
 from gaugehouse.plans.rates.exports import read_exports
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
 
@@ -49,7 +49,7 @@ def shift_totals(
         )
     )
     labels = {"period": assign_band("minute", periods), "shift": assign_band("minute", shifts)}
-    return add_totals(stack_rows(per_minute, TOTALS, [labels]))
+    return add_totals(with_columns_once(per_minute, labels))
 
 
 def add_totals(totals: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import from_epoch_seconds
-from gaugehouse.functions.expressions import ColumnOrName, all_of, column, first_match, lookup
-from gaugehouse.operators.reshape import stack_rows
+from gaugehouse.functions.expressions import ColumnOrName, column, first_match, lookup
+from gaugehouse.functions.text import concat_text
+from gaugehouse.operators.reshape import with_columns_once
 
 # Symbols that the price service knows under another name.
 SYMBOL_ALIASES = {"BTC": "XBT"}
@@ -21,8 +22,9 @@ CANDLE_FIELDS = ("time", "open_price", "high_price", "low_price", "close_price",
 MEASURES = ("open_price", "high_price", "low_price", "close_price", "volume")
 
 _CURSOR_KEY = "last"
-_EPOCH_SECONDS = r"\A-?[0-9]{1,11}\z"
-_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+# A candle's time and measures, joined by spaces: epoch seconds up to the year 5000 or so, then five numbers.
+_WELL_FORMED = r"\A-?[0-9]{1,11}(?: [+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?){5}\z"
 
 _ENVELOPE = "array<struct<error: variant, result: map<string, variant>, _seal: bigint>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -50,7 +52,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         responses.withColumn("_envelope", F.from_json(sealed, _ENVELOPE, _STRICT_JSON))
         .withColumn("_market", F.get(markets, 0))
         .withColumn("_errors", F.try_variant_get(answer["error"], "$", "array<string>"))
-        .withColumn("_candles", F.try_variant_get(F.col("_market.value"), "$", "array<array<string>>"))
+        .withColumn("_candles", F.from_json(F.to_json("_market.value"), "array<array<string>>"))
     )
     reason = first_match(
         [
@@ -66,8 +68,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         "payload": F.when(F.col("_reason").isNotNull(), F.col("payload")),
         "candles": F.when(F.col("_reason").isNull(), F.col("_candles")),
     }
-    # Coming out of a generator, the verdict is computed once; a later filter would otherwise parse the text again.
-    return stack_rows(parsed.withColumn("_reason", reason), ["response_id", "symbol", "currency", "fetched_at"], [verdict])
+    judged = with_columns_once(parsed.withColumn("_reason", reason), verdict)
+    return judged.select("response_id", "symbol", "currency", "fetched_at", *verdict)
 
 
 def rejected_responses(decoded: DataFrame) -> DataFrame:
@@ -77,12 +79,8 @@ def rejected_responses(decoded: DataFrame) -> DataFrame:
 
 def decoded_candles(decoded: DataFrame) -> DataFrame:
     """Every candle of the accepted responses, with the response it came from and its ``list_position`` there."""
-    listed = decoded.select(
-        market_pair("symbol", "currency").alias("pair"),
-        "fetched_at",
-        "response_id",
-        "candles",
-    ).select("*", F.posexplode("candles").alias("list_position", "candle"))
+    paired = decoded.withColumn("pair", market_pair("symbol", "currency"))
+    listed = paired.select("*", F.posexplode("candles").alias("list_position", "candle"))
     candle = F.col("candle")
     return listed.select(
         "pair",
@@ -99,6 +97,5 @@ def _field(candle: Column, name: str) -> Column:
 
 
 def _is_candle(candle: Column) -> Column:
-    complete = F.array_size(candle) == len(CANDLE_FIELDS)
-    numeric = all_of(_field(candle, name).rlike(_NUMBER) for name in MEASURES)
-    return complete & _field(candle, "time").rlike(_EPOCH_SECONDS) & numeric
+    used = concat_text(*(_field(candle, name) for name in ("time", *MEASURES)), separator=" ")
+    return (F.array_size(candle) == len(CANDLE_FIELDS)) & used.rlike(_WELL_FORMED)

@@ -6,12 +6,12 @@ NUL character, which Spark's CSV parser does not preserve.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from gaugehouse.functions.expressions import column
-from gaugehouse.functions.numbers import PLAIN_DECIMAL, parse_whole_number
+from gaugehouse.functions.expressions import columns, first_match
+from gaugehouse.functions.numbers import PLAIN_DECIMAL
 from gaugehouse.operators.conversion import cast_strict, tokens_to_null
 from gaugehouse.sources.schemas import BIGINT, DOUBLE, TEXT, SchemaError, conform
 from gaugehouse.sources.tables import collect_bounded, inline_table
@@ -32,6 +32,7 @@ WRITE_OPTIONS = {
 # file can hold therefore keeps quoted empty text apart from a missing cell.
 READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\0missing\0", "mode": "FAILFAST"}
 
+# The types that can be inferred, each of which also holds the values of those before it.
 _INFERRED_TYPES = {"bigint": BIGINT, "double": DOUBLE, "string": TEXT}
 
 
@@ -50,7 +51,7 @@ def read_csv(
     if absent:
         raise SchemaError(f"{path}: the header lacks {', '.join(absent)}")
     cells = spark.read.options(**options).schema(text_schema(header)).csv(path)
-    return typed(tokens_to_null(cells, missing_tokens), schema)
+    return typed(cells, schema, missing_tokens)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -71,21 +72,27 @@ def infer_types(cells: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS
 
     The type is the first of ``bigint``, ``double`` and ``string`` that fits every present cell.
     """
-
-    def verdict(position: int, name: str) -> Column:
-        cell = column(name)
-        needed = (
-            F.when(parse_whole_number(cell).isNotNull(), 0).when(cell.rlike(PLAIN_DECIMAL), 1).when(cell.isNotNull(), 2)
-        )
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("position"),
-            F.coalesce(F.get(F.lit(list(_INFERRED_TYPES)), F.max(needed)), F.lit("string")).alias("inferred_type"),
-            F.count_if(cell.isNull()).alias("missing_cells"),
+    cell = F.col("cell")
+    is_missing = cell.isNull() | cell.isin(list(missing_tokens))
+    bigint, double, string = range(len(_INFERRED_TYPES))
+    is_whole = ~cell.contains(".") & cell.try_cast("bigint").isNotNull()
+    needed = first_match([(is_missing, None), (~cell.rlike(PLAIN_DECIMAL), string), (is_whole, bigint)], double)
+    # Every column gets a row that counts for nothing, so that it is judged even if the files have no rows.
+    every_column = cells.sparkSession.range(len(cells.columns), numPartitions=1).select("id", F.lit(None), F.lit(False))
+    return (
+        cells.select(F.posexplode(F.array(columns(cells.columns))).alias("index", "cell"))
+        .select("index", needed.alias("needed"), is_missing.alias("is_missing"))
+        .union(every_column)
+        .groupBy(F.col("index").cast("int").alias("index"))
+        .agg(F.max("needed").alias("needed"), F.count_if("is_missing").alias("missing_cells"))
+        .fillna(string, ["needed"])
+        .select(
+            F.get(F.lit(cells.columns), "index").alias("column_name"),
+            (F.col("index") + 1).alias("position"),
+            F.get(F.lit(list(_INFERRED_TYPES)), "needed").alias("inferred_type"),
+            "missing_cells",
         )
-
-    verdicts = F.array(*(verdict(position, name) for position, name in enumerate(cells.columns, 1)))
-    return tokens_to_null(cells, missing_tokens).agg(verdicts.alias("verdicts")).select(F.inline("verdicts"))
+    )
 
 
 def read_inferred(
@@ -96,7 +103,7 @@ def read_inferred(
     inferred = infer_types(cells, missing_tokens)
     verdicts = collect_bounded(inferred, len(cells.columns), "columns")
     schema = StructType([StructField(row.column_name, _INFERRED_TYPES[row.inferred_type]) for row in verdicts])
-    return typed(tokens_to_null(cells, missing_tokens), schema), inline_table(spark, verdicts, inferred.schema)
+    return typed(cells, schema, missing_tokens), inline_table(spark, verdicts, inferred.schema)
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -104,7 +111,8 @@ def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, TEXT) for name in names])
 
 
-def typed(cells: DataFrame, schema: StructType) -> DataFrame:
-    """Text cells converted to ``schema``, failing on any that does not fit."""
+def typed(cells: DataFrame, schema: StructType, missing_tokens: Sequence[str] = ()) -> DataFrame:
+    """Text cells converted to ``schema``, failing on any that is neither missing nor fits."""
     types = {field.name: field.dataType for field in schema if field.dataType != TEXT}
-    return conform(cast_strict(tokens_to_null(cells, [""], list(types)), types), schema, "CSV input")
+    converted = cast_strict(cells, types, ["", *missing_tokens])
+    return conform(tokens_to_null(converted, missing_tokens), schema, "CSV input")

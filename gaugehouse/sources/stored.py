@@ -1,13 +1,14 @@
 """Parquet tables that are kept up to date batch by batch, rewriting only the parts that a batch touches."""
 
 from collections.abc import Callable, Collection, Iterator
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugehouse.functions.expressions import columns
 from gaugehouse.sources.reports import write_table
 from gaugehouse.sources.schemas import SCHEMAS, conform
 from gaugehouse.sources.tables import collect_bounded, inline_table
@@ -94,20 +95,29 @@ class StoredTable:
             changes = self.read(parts).unionByName(changes)
         self.replace_parts(combine(changes), parts, batch)
 
-    def replace_parts(self, rows: DataFrame, parts: Collection[str], batch: BatchId) -> None:
-        """Empty ``parts`` and add ``rows``, in one step. The files of other parts stay as they are."""
+    def replace_parts(self, rows: DataFrame, parts: Collection[str], batch: BatchId, writers: int | None = None) -> None:
+        """Empty ``parts`` and add ``rows``, in one step. The files of other parts stay as they are.
+
+        A small part is gathered in one file and a large one is split among tasks. The number of tasks follows the
+        size of the rows, unless ``writers`` sets it, which pays when there are hundreds of small parts to create.
+        """
         if self.has_applied(batch):
             return
         state, version = self._state(), self._versions.next()
         folder = self._versions.folder(version)
-        # Rebalancing gathers a small part into one file and splits a large one among several tasks.
-        write_table(rows.withColumn(PART, self._part).hint("rebalance", PART), folder, split_by=[PART])
+        labelled = rows.withColumn(PART, self._part)
+        if writers is None:
+            arranged = labelled.hint("rebalance", PART)
+        else:
+            arranged = labelled.repartitionByRange(writers, PART, F.hash(*columns(rows.columns)))
+        write_table(arranged, folder, split_by=[PART])
         written = [name.partition("=")[2] for name in list_folder(self.spark, folder) if name.startswith(f"{PART}=")]
 
         held_in = {part: versions for part, versions in state.parts.items() if part not in parts}
         held_in |= {part: [*held_in.get(part, []), version] for part in written}
         applied = {**state.applied, batch.source: batch.number}
-        self._versions.commit(version, vars(_State(rows.schema.jsonValue(), held_in, applied, sorted({*parts, *written}))))
+        changed = sorted({*parts, *written})
+        self._versions.commit(version, asdict(_State(rows.schema.jsonValue(), held_in, applied, changed)))
 
     def _state(self) -> _State:
         current = self._versions.current()

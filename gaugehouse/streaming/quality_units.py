@@ -10,6 +10,7 @@ from gaugehouse.functions.dates import day_of, period_label
 from gaugehouse.operators.aggregates import summarize
 from gaugehouse.operators.filters import filter_since
 from gaugehouse.plans.facilities.metrics import CUTOFF, FACILITY_DAY, approved_ids
+from gaugehouse.session import session_settings
 from gaugehouse.sources.stored import BatchId, StoredTable
 from gaugehouse.streaming.feeds import Feed, start_batches
 
@@ -17,12 +18,21 @@ from gaugehouse.streaming.feeds import Feed, start_batches
 # the stored state, so it cannot change for a location that is in use.
 EVENT_SHARDS = 4
 
+# State on disk, in one RocksDB store per operator and partition, of which a batch only uploads the changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 class QualityUnitsStream:
     """Joins distinct events with first approvals, and adds each match to the stored facility-days.
 
     An approval may come at any time before or after its event, and a copy of either at any time after that, so both
-    are remembered for good. On a cluster use the RocksDB state store, as ``build_session`` does, to keep them on disk.
+    are remembered for good, on disk. A batch only looks up its own keys there, so its cost does not grow with history.
     """
 
     def __init__(self, spark: SparkSession, location: str, cutoff: date = CUTOFF) -> None:
@@ -44,7 +54,9 @@ class QualityUnitsStream:
             F.lit(1).alias("event_rows"),
             F.col("event_units").alias("total_event_units"),
         )
-        return start_batches(counted, self._apply, self.location, interval)
+        # A stream copies the session's settings when it starts.
+        with session_settings(self.spark, STATE_SETTINGS):
+            return start_batches(counted, self._apply, self.location, interval)
 
     def result(self) -> DataFrame:
         """``event_rows`` and ``total_event_units`` of every facility-day over all batches so far."""
