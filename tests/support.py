@@ -7,6 +7,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,6 +70,14 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert all(_close(*pair) for pair in zip(found, wanted, strict=True)), f"{found} instead of {wanted}"
 
 
+def true_density(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The grid of a density curve, and the mean of every value's kernel at each of its points."""
+    bandwidth, margin = values.std(ddof=1) * len(values) ** -0.2, np.ptp(values) / 2
+    grid = np.linspace(values.min() - margin, values.max() + margin, 1_000)
+    kernels = np.exp(-0.5 * ((grid[:, None] - values) / bandwidth) ** 2)
+    return grid, kernels.mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """A DuckDB query over a folder of tables."""
     connection = duckdb.connect()
