@@ -46,7 +46,7 @@ def sla_target(text: str) -> SlaTarget:
 
 
 # The flag and argparse settings for each keyword argument of the jobs. A flag that is not given is not passed on.
-_OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
+OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     "file_format": ("--format", {"choices": ["parquet", "csv"], "help": "of the output (default: parquet)"}),
     "cutoff": ("--cutoff", {"type": date.fromisoformat, "help": "the last day before the reporting time"}),
     "sla_targets": ("--sla", {"type": sla_target, "action": "append", "metavar": "FACILITY:PROCESS:MINUTES"}),
@@ -61,7 +61,7 @@ _OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
 }
 
 # Jobs on warehouse tables, each with its options.
-_WAREHOUSE_JOBS = {
+WAREHOUSE_JOBS = {
     "scorecard": (scorecard.publish_scorecard, "cutoff", "sla_targets"),
     "integrity-audit": (integrity.publish_integrity_audit,),
     "forecast-accuracy": (accuracy.publish_accuracy, "cutoff"),
@@ -78,7 +78,7 @@ _WAREHOUSE_JOBS = {
 }
 
 # Jobs on one CSV file or folder, each with its options.
-_CSV_JOBS = {
+CSV_JOBS = {
     "shift-variance": (variance.publish_shift_variance, "multiline"),
     "rate-comparison": (comparison.publish_rate_comparison, "multiline"),
     "ingest-rates": (exports.publish_typed_lines, "strict", "multiline"),
@@ -95,7 +95,7 @@ _CSV_JOBS = {
 }
 
 # Streams, each with the format of its feeds and their number.
-_STREAMS = {
+STREAMS = {
     "stream-shift-variance": (ShiftVarianceStream, "csv", 1),
     "stream-forecast-accuracy": (ForecastAccuracyStream, "parquet", 1),
     "stream-quality-units": (QualityUnitsStream, "parquet", 2),
@@ -114,16 +114,16 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", dest="source", required="default" not in source, **source)
         command.add_argument("--output", required=True, help="the folder that holds the result's versions")
         for option in options:
-            flag, settings = _OPTIONS[option]
+            flag, settings = OPTIONS[option]
             command.add_argument(flag, dest=option, **settings)
         command.set_defaults(run=run, job=job)
         return command
 
-    for name, (job, *options) in _WAREHOUSE_JOBS.items():
+    for name, (job, *options) in WAREHOUSE_JOBS.items():
         where = "a folder of <table>.parquet (default: the catalog)"
         command = add(name, job, _run_on_warehouse, ["file_format", *options], default=None, help=where)
         command.add_argument("--table", dest="names", type=assignment, action="append", metavar="STANDARD=ACTUAL")
-    for name, (job, *options) in _CSV_JOBS.items():
+    for name, (job, *options) in CSV_JOBS.items():
         add(name, job, _run_on_files, ["file_format", *options], help="a headed CSV file or a folder of them")
     add("month-shares", periods.publish_month_shares, _run_on_files, ["file_format"], nargs="+", metavar="EXTRACT")
     add("pairing", pairing.publish_pairing_study, _run_on_each, ["file_format"], nargs=2, metavar=("HOURS", "EVENTS"))
@@ -131,7 +131,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("refresh-metrics", refresh.refresh_metrics, _run_on_files, [], help="the delivery to apply")
     add("merge-forecasts", ForecastStore, _merge_landed, [], help="a folder of Parquet batches")
     add("merge-candles", CandleStore, _merge_landed, [], help="a folder of Parquet batches")
-    for name, (stream, feed_format, feeds) in _STREAMS.items():
+    for name, (stream, feed_format, feeds) in STREAMS.items():
         add(name, stream, _follow, ["interval"], nargs=feeds, metavar="FEED").set_defaults(feed_format=feed_format)
     return parser
 

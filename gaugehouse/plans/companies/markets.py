@@ -44,8 +44,10 @@ def screen_listings(companies: DataFrame, cities_by_industry: Mapping[str, Seque
     return matches.select(ROW_ID, "company", "industry", "city", "country_region", "valuation_billions")
 
 
-def publish_markets(spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet") -> Report:
+def publish_markets(
+    spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet", leaders: int = LEADERS
+) -> Report:
     """Publish the ``ranking`` of countries, and the same ``without_leaders``."""
-    ranking = market_ranking(read_listings(spark, source))
+    ranking = market_ranking(read_listings(spark, source), leaders)
     tables = {"ranking": ranking, "without_leaders": filter_not_null(ranking, ["rank_without_leaders"])}
     return publish_report(tables, output, file_format)

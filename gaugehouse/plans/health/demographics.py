@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.expressions import is_not_in
-from gaugehouse.functions.metrics import conditional_rate, days_to_years, percentage
+from gaugehouse.functions.metrics import conditional_rate, days_to_years, percentage, total
 from gaugehouse.operators.aggregates import arg_max, summarize, value_counts
 from gaugehouse.operators.conversion import tokens_to_null
 from gaugehouse.operators.duplicates import copy_counts, count_copies, summarize_copies

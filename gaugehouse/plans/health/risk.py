@@ -51,9 +51,7 @@ def train(examinations: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=list(PREDICTORS), outputCol="features"),
         LogisticRegression(labelCol="cardio", family="binomial", regParam=1e-3, tol=1e-5),
     ]
-    # Naming both classes keeps the model two-sided even if the training rows hold only one of them.
-    labelled = examinations.withMetadata("cardio", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-    return Pipeline(stages=stages).fit(labelled)
+    return Pipeline(stages=stages).fit(examinations)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, location: str) -> None:

@@ -14,7 +14,7 @@ from gaugehouse.functions.expressions import columns, first_match
 from gaugehouse.functions.numbers import PLAIN_DECIMAL
 from gaugehouse.operators.conversion import cast_strict, tokens_to_null
 from gaugehouse.sources.schemas import BIGINT, DOUBLE, TEXT, SchemaError, conform
-from gaugehouse.sources.tables import collect_bounded, inline_table
+from gaugehouse.sources.tables import inline_table
 
 # The texts that exports commonly use for a missing value.
 MISSING_TOKENS = ("", "null", "NA", "NaN", "n/a", "?")
@@ -101,7 +101,7 @@ def read_inferred(
     """CSV without a declared schema: the typed table, and the verdicts of ``infer_types`` behind its types."""
     cells = spark.read.options(**READ_OPTIONS, multiLine=multiline, enforceSchema=False).csv(path)
     inferred = infer_types(cells, missing_tokens)
-    verdicts = collect_bounded(inferred, len(cells.columns), "columns")
+    verdicts = inferred.orderBy("position").take(len(cells.columns))
     schema = StructType([StructField(row.column_name, _INFERRED_TYPES[row.inferred_type]) for row in verdicts])
     return typed(cells, schema, missing_tokens), inline_table(spark, verdicts, inferred.schema)
 

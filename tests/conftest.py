@@ -1,9 +1,13 @@
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from gaugehouse.session import build_session, session_settings
+from gaugehouse.sources.versions import Versions
+from tests.odd_tables import odd_tables
+from tests.support import save_warehouse
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -28,3 +32,30 @@ def like_a_cluster(spark: SparkSession) -> Iterator[None]:
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return save_warehouse(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return save_warehouse(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+    """Arrange for one commit under a folder of the given name to fail, after ``skipped`` that succeed."""
+
+    def arrange(folder_name: str, skipped: int = 0) -> None:
+        commit, attempts = Versions.commit, itertools.count()
+
+        def interrupted(versions: Versions, *arguments: object) -> None:
+            if versions.location.endswith(f"/{folder_name}") and next(attempts) == skipped:
+                raise InterruptedError("stopped before the commit")
+            commit(versions, *arguments)
+
+        monkeypatch.setattr(Versions, "commit", interrupted)
+
+    return arrange

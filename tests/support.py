@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -94,6 +96,13 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(df.collect(), expected.fetchall())
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> list[tuple]:
     exact = [(place, value) for place, value in enumerate(row) if value is not None and not isinstance(value, float)]
     rounded = [(place, float(f"{value:.7g}")) for place, value in enumerate(row) if isinstance(value, float)]
