@@ -92,7 +92,8 @@ def running_total(
     if total_name is not None:
         in_slice = F.sum(amount).over(inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         added.append(F.coalesce("_whole", in_slice).alias(total_name))
-    return join_null_safe(sliced, F.broadcast(crossing), [SLICE, *by], "left").select(*columns(df.columns), *added)
+    with_carry = join_null_safe(_one_task_each(sliced), F.broadcast(crossing), [SLICE, *by], "left")
+    return with_carry.select(*columns(df.columns), *added)
 
 
 def back_fill(df: DataFrame, names: Sequence[str], row_key: str) -> DataFrame:
@@ -122,4 +123,9 @@ def back_fill(df: DataFrame, names: Sequence[str], row_key: str) -> DataFrame:
         name: F.coalesce(F.last(column(name), ignorenulls=True).over(later_rows), later)
         for name, later in carried.items()
     }
-    return sliced.join(F.broadcast(carry), SLICE).withColumns(filled).select(columns(df.columns))
+    return _one_task_each(sliced).join(F.broadcast(carry), SLICE).withColumns(filled).select(columns(df.columns))
+
+
+def _one_task_each(sliced: DataFrame) -> DataFrame:
+    """The partitioning that a window per slice needs. Left to hashing, some tasks would get several slices."""
+    return sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), SLICE)

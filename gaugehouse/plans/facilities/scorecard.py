@@ -1,5 +1,6 @@
 """The facility scorecard: one long, numbered table of metrics per facility and day, made for pivot tables."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -8,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import week_and_year
-from gaugehouse.functions.expressions import named
 from gaugehouse.operators.ordered import SLICE, number_sliced_rows, ordered_slices
 from gaugehouse.operators.ranking import sort_keys
 from gaugehouse.plans.facilities.metrics import CUTOFF, FacilityTables, daily_metrics
@@ -45,6 +45,8 @@ METRICS = (
     Metric("Cost", "Resource Hours Type 5", "hours", "total_buffer_hours"),
 )
 
+_LINE = "struct<rank: int, process_type: string, metric_value: double>"
+
 
 def scorecard(
     days: DataFrame, sla_targets: Sequence[SlaTarget] = SLA_TARGETS, metrics: Sequence[Metric] = METRICS
@@ -91,22 +93,16 @@ def publish_scorecard(
 
 def _metric_lines(days: DataFrame, sla_targets: Sequence[SlaTarget], metrics: Sequence[Metric]) -> DataFrame:
     """``rank, process_type, metric_value`` for each day, without moving the days between partitions."""
-    by_facility: dict[str, list[dict]] = {}
-    for facility_id, process, minutes in sla_targets:
-        by_facility.setdefault(facility_id, []).append({"process": process, "minutes": minutes})
-    schema = "facility_id string, targets array<struct<process: string, minutes: int>>"
-    targets = inline_table(days.sparkSession, list(by_facility.items()), schema)
-
-    def line(rank: int, process: Column, value: Column) -> Column:
-        return F.struct(named({"rank": F.lit(rank), "process_type": process, "metric_value": value.cast("double")}))
-
-    def lines_of(rank: int, metric: Metric) -> Column:
+    measured, targets_of = [], defaultdict(list)
+    for rank, metric in enumerate(metrics):
         if metric.measure is not None:
-            return F.array(line(rank, F.lit(None).cast("string"), F.col(metric.measure)))
-        per_target = F.transform("targets", lambda target: line(rank, target["process"], target["minutes"]))
-        return F.coalesce(per_target, F.array())
+            measured.append(F.struct(F.lit(rank), F.lit(None), metric.measure).cast(_LINE))
+            continue
+        for facility_id, process, minutes in sla_targets:
+            targets_of[facility_id].append({"rank": rank, "process_type": process, "metric_value": float(minutes)})
 
-    every_line = F.concat(*(lines_of(rank, metric) for rank, metric in enumerate(metrics)))
+    targets = inline_table(days.sparkSession, list(targets_of.items()), f"facility_id string, targets array<{_LINE}>")
+    every_line = F.concat(F.array(measured), F.coalesce("targets", F.array()))
     return (
         # The targets are configuration that the caller holds in memory; they do not grow with the facts.
         days.join(F.broadcast(targets), "facility_id", "left")

@@ -26,7 +26,7 @@ _CURSOR_KEY = "last"
 # A candle's time and measures, joined by spaces: epoch seconds up to the year 5000 or so, then five numbers.
 _WELL_FORMED = r"\A-?[0-9]{1,11}(?: [+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?){5}\z"
 
-_ENVELOPE = "array<struct<error: variant, result: map<string, variant>, _seal: bigint>>"
+_ENVELOPE = "array<struct<error: variant, result: map<string, string>, _seal: bigint>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -52,14 +52,14 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         responses.withColumn("_envelope", F.from_json(sealed, _ENVELOPE, _STRICT_JSON))
         .withColumn("_market", F.get(markets, 0))
         .withColumn("_errors", F.try_variant_get(answer["error"], "$", "array<string>"))
-        .withColumn("_candles", F.from_json(F.to_json("_market.value"), "array<array<string>>"))
+        .withColumn("_candles", F.from_json("_market.value", "array<array<string>>"))
     )
     reason = first_match(
         [
             (answer.isNull() | ~F.get("_envelope", 1)["_seal"].eqNullSafe(seal), "unreadable"),
             (F.array_size("_errors") > 0, "api_error"),
             (F.col("_market").isNull(), "no_data"),
-            (~F.forall("_candles", _is_candle).eqNullSafe(True), "bad_candle"),
+            (~F.forall("_candles", _is_candle).eqNullSafe(True) | _is_quoted(F.col("_market.key")), "bad_candle"),
         ]
     )
     verdict = {
@@ -99,3 +99,9 @@ def _field(candle: Column, name: str) -> Column:
 def _is_candle(candle: Column) -> Column:
     used = concat_text(*(_field(candle, name) for name in ("time", *MEASURES)), separator=" ")
     return (F.array_size(candle) == len(CANDLE_FIELDS)) & used.rlike(_WELL_FORMED)
+
+
+def _is_quoted(market: Column) -> Column:
+    """Whether a market's value is JSON text, which may only look like a list. Few payloads need the second parse."""
+    typed = F.from_json("payload", "result map<string, variant>")["result"]
+    return F.col("payload").rlike(r':\s*"') & (F.schema_of_variant(typed[market]) == "STRING")

@@ -17,6 +17,7 @@ from gaugehouse.workspace import materialize
 
 PART = "part"
 MAX_PARTS_PER_BATCH = 100_000
+MAX_FOLDERS_PER_PART = 32
 
 
 class BatchId(NamedTuple):
@@ -76,21 +77,25 @@ class StoredTable:
         paths = [folder for folders in wanted for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else inline_table(self.spark, [], schema)
 
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that ``rows`` belong to. Runs a job."""
+        parts = collect_bounded(rows.select(self._part).distinct(), MAX_PARTS_PER_BATCH, "parts in one batch")
+        return {row[0] for row in parts}
+
     def append(self, rows: DataFrame, batch: BatchId) -> None:
-        """Add rows without reading or rewriting any."""
-        self.replace_parts(rows, (), batch)
+        """Add rows. Stored ones are only rewritten to gather a part that has come to lie in many folders."""
+        crowded = [part for part, versions in self._state().parts.items() if len(versions) >= MAX_FOLDERS_PER_PART]
+        self.replace_parts(self.read(crowded).unionByName(rows) if crowded else rows, crowded, batch)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: BatchId) -> None:
         """Fold ``changes`` into the parts that they belong to.
 
         ``combine`` turns stored and new rows into one row per key. All rows of a key must belong to the same part.
         """
-        # A stream has to compute even a batch that it repeats, to bring its state up to date.
-        changes = materialize(changes)
         if self.has_applied(batch):
             return
-        touched = collect_bounded(changes.select(self._part).distinct(), MAX_PARTS_PER_BATCH, "parts in one batch")
-        parts = {row[0] for row in touched}
+        changes = materialize(changes)
+        parts = self.parts_of(changes)
         if parts & self._state().parts.keys():
             changes = self.read(parts).unionByName(changes)
         self.replace_parts(combine(changes), parts, batch)

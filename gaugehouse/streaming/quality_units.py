@@ -9,61 +9,70 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugehouse.functions.dates import day_of, period_label
 from gaugehouse.operators.aggregates import summarize
 from gaugehouse.operators.filters import filter_since
-from gaugehouse.plans.facilities.metrics import CUTOFF, FACILITY_DAY, approved_ids
-from gaugehouse.session import session_settings
+from gaugehouse.operators.joins import lookup_join
+from gaugehouse.operators.reshape import union_labelled
+from gaugehouse.plans.facilities.metrics import APPROVED, CUTOFF, FACILITY_DAY
 from gaugehouse.sources.stored import BatchId, StoredTable
 from gaugehouse.streaming.feeds import Feed, start_batches
+from gaugehouse.workspace import materialize
 
-# The rows of one event are spread over this many join keys, in case an event is corrected very often. It is part of
-# the stored state, so it cannot change for a location that is in use.
-EVENT_SHARDS = 4
-
-# State on disk, in one RocksDB store per operator and partition, of which a batch only uploads the changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
+# The ledger keeps runs of 2 ** 20 event ids together, dealt out over a fixed number of parts. Ids that are issued in
+# order therefore lead a batch to a few parts. Neither number can change for a location that is in use.
+_RUN_BITS = 20
+_LEDGER_PARTS = 1_024
 
 
 class QualityUnitsStream:
-    """Joins distinct events with first approvals, and adds each match to the stored facility-days.
+    """Keeps a ledger of the distinct event rows and approvals seen so far, and adds each new match to the stored days.
 
-    An approval may come at any time before or after its event, and a copy of either at any time after that, so both
-    are remembered for good, on disk. A batch only looks up its own keys there, so its cost does not grow with history.
+    An approval may come any time before or after its event, and a copy of either any time later, so nothing can be
+    forgotten. A stream-stream join would hold all of it in executor state, and send every copy of an event to one
+    task. The ledger is Parquet instead, of which a batch reads the parts with its own ids.
     """
 
     def __init__(self, spark: SparkSession, location: str, cutoff: date = CUTOFF) -> None:
         self.spark = spark
         self.location = location
         self.cutoff = cutoff
+        ledger_part = F.pmod(F.shiftright("event_id", _RUN_BITS), F.lit(_LEDGER_PARTS)).cast("string")
+        self.ledger = StoredTable(spark, f"{location}/ledger", ledger_part)
         self.days = StoredTable(spark, f"{location}/days", period_label("date", "iso_week"))
 
     def start(self, events: Feed, statuses: Feed, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, taking in both feeds."""
-        rows = filter_since(events.read(self.spark, "fact_quality_events"), "event_date", self.cutoff).distinct()
-        approvals = approved_ids(statuses.read(self.spark, "fact_event_status"))
-        approved = rows.withColumn("shard", F.pmod(F.hash(*rows.columns), F.lit(EVENT_SHARDS))).join(
-            approvals.withColumn("shard", F.explode(F.lit(list(range(EVENT_SHARDS))))), ["event_id", "shard"]
-        )
-        counted = approved.select(
-            "facility_id",
-            day_of("event_date").alias("date"),
-            F.lit(1).alias("event_rows"),
-            F.col("event_units").alias("total_event_units"),
-        )
-        # A stream copies the session's settings when it starts.
-        with session_settings(self.spark, STATE_SETTINGS):
-            return start_batches(counted, self._apply, self.location, interval)
+        recent = filter_since(events.read(self.spark, "fact_quality_events"), "event_date", self.cutoff)
+        approved = statuses.read(self.spark, "fact_event_status").where(F.col("status") == APPROVED)
+        entries = union_labelled({"event": recent, "approval": approved.select("event_id")}, "kind")
+        return start_batches(entries, self._apply, self.location, interval)
 
     def result(self) -> DataFrame:
         """``event_rows`` and ``total_event_units`` of every facility-day over all batches so far."""
         return self.days.read()
 
-    def _apply(self, counted: DataFrame, batch: BatchId) -> None:
+    def _apply(self, arrived: DataFrame, batch: BatchId) -> None:
+        entries = self._with_history(materialize(arrived.distinct()))
+        is_event = F.col("kind") == "event"
+        approvals = entries.where(~is_event).select("event_id", F.col("is_new").alias("newly_approved"))
+        matches = lookup_join(entries.where(is_event), approvals, ["event_id"], "inner")
+        counted = matches.where(F.col("is_new") | F.col("newly_approved")).select(
+            "facility_id",
+            day_of("event_date").alias("date"),
+            F.lit(1).alias("event_rows"),
+            F.col("event_units").alias("total_event_units"),
+        )
+        # The days go first. Until the ledger has this batch, a restart finds the same entries to be new.
         self.days.merge(_add_up(counted), _add_up, batch)
+        self.ledger.append(entries.where("is_new").drop("is_new"), batch)
+
+    def _with_history(self, arrived: DataFrame) -> DataFrame:
+        """The distinct entries, old and new, of the event ids in a batch. Those not in the ledger have ``is_new``."""
+        new = arrived.withColumn("is_new", F.lit(True))
+        if not self.ledger.part_folders():
+            return new
+        stored = self.ledger.read(self.ledger.parts_of(arrived))
+        known = lookup_join(stored, arrived.select("event_id").distinct(), ["event_id"], "semi")
+        both = known.withColumn("is_new", F.lit(False)).unionByName(new)
+        return materialize(summarize(both, arrived.columns, {"is_new": F.min("is_new")}))
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from gaugehouse.session import build_session, session_settings
+from gaugehouse.session import build_session
 from gaugehouse.sources.versions import Versions
 from tests.odd_tables import odd_tables
-from tests.support import save_warehouse
+from tests.support import save_warehouse, session_settings
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",

@@ -4,10 +4,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gaugehouse.operators import columns, conversion, filters
-from gaugehouse.session import session_settings
 from gaugehouse.sources.schemas import SchemaError
 from gaugehouse.sources.tables import inline_table
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 
 @pytest.fixture

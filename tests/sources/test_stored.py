@@ -51,6 +51,14 @@ def test_parts_can_be_appended_to_and_emptied(spark, table):
     assert table.applied_sources() == ["first", "second", "third"]
 
 
+def test_appending_gathers_a_part_that_lies_in_many_folders(spark, table, monkeypatch):
+    monkeypatch.setattr("gaugehouse.sources.stored.MAX_FOLDERS_PER_PART", 2)
+    for number in range(3):
+        table.append(inline_table(spark, [("mon", number)], "day string, n bigint"), BatchId("feed", number))
+    assert len(table.part_folders()["mon"]) == 1
+    assert rows_of(table.read()) == [("mon", 0), ("mon", 1), ("mon", 2)]
+
+
 def test_an_empty_batch_makes_a_readable_table(table):
     with pytest.raises(FileNotFoundError):
         table.read()

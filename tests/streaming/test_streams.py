@@ -70,6 +70,15 @@ def test_quality_units_when_a_stored_batch_is_repeated(spark, odd_folder, tmp_pa
     assert rows_of(stream.result().drop("event_rows")) == rows_of(expected)
 
 
+@pytest.mark.parametrize("stopped_table", ["days", "ledger"])
+def test_quality_units_when_stopped_before_either_commit(spark, odd_folder, tmp_path, stop_before_commit, stopped_table):
+    stream = QualityUnitsStream(spark, str(tmp_path / "stream"))
+    stop_before_commit(stopped_table, skipped=1)
+    stop_and_resume(stream, *(feed_of_three(tmp_path, name) for name in ("fact_quality_events", "fact_event_status")))
+    expected = approved_quality_units(spark, odd_folder).drop("week_number", "year")
+    assert rows_of(stream.result().drop("event_rows")) == rows_of(expected)
+
+
 def test_daily_candles_when_stopped_between_hours_and_days(spark, odd_folder, tmp_path, stop_before_commit):
     stream = DailyCandleStream(spark, str(tmp_path / "stream"))
     stop_before_commit("days", skipped=2)
