@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,7 @@ from gaugehouse.plans.sales import breakdowns
 from gaugehouse.plans.sites import review
 from gaugehouse.plans.volumes import periods
 from gaugehouse.session import build_session
+from gaugehouse.sources.csv import CsvFiles
 from gaugehouse.sources.reports import FileFormat, Report
 from gaugehouse.sources.schemas import SchemaError
 from gaugehouse.sources.tables import Warehouse
@@ -47,6 +49,11 @@ def sla_target(text: str) -> SlaTarget:
 
 # The flag and argparse settings for each keyword argument of the jobs. A flag that is not given is not passed on.
 OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
+    "output": ("--output", {"required": True, "help": "the folder that holds the result's versions"}),
+    "folder": ("--input", {"help": "a folder of <table>.parquet (default: the session's catalog)"}),
+    "names": ("--table", {"type": assignment, "action": "append", "metavar": "STANDARD_NAME=OWN_NAME"}),
+    "csv": ("--csv", {"help": "read the table from this CSV file or folder instead"}),
+    "multiline": ("--multiline", {"action": argparse.BooleanOptionalAction, "help": "allow line breaks in CSV cells"}),
     "file_format": ("--format", {"choices": ["parquet", "csv"], "help": "of the output (default: parquet)"}),
     "cutoff": ("--cutoff", {"type": date.fromisoformat, "help": "the last day before the reporting time"}),
     "sla_targets": ("--sla", {"type": sla_target, "action": "append", "metavar": "FACILITY:PROCESS:MINUTES"}),
@@ -54,52 +61,51 @@ OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     "days": ("--days", {"type": int, "help": "how far to look back"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail if any row is quarantined"}),
     "run_id": ("--run-id", {"help": "names the run to resume (default: a fingerprint of the input files)"}),
-    "multiline": ("--multiline", {"action": "store_true", "help": "cells may hold line breaks"}),
     "focus_year": ("--focus-year", {"type": int, "help": "the year to show by week"}),
     "seed": ("--seed", {"type": int, "help": "of the sample"}),
     "interval": ("--interval", {"help": "keep running with a batch every '1 minute', say (default: stop when done)"}),
 }
 
-# Jobs on warehouse tables, each with its options.
+# Jobs on several warehouse tables, each with its options.
 WAREHOUSE_JOBS = {
     "scorecard": (scorecard.publish_scorecard, "cutoff", "sla_targets"),
     "integrity-audit": (integrity.publish_integrity_audit,),
-    "forecast-accuracy": (accuracy.publish_accuracy, "cutoff"),
     "forecast-incidents": (incidents.publish_incidents, "cutoff"),
     "weekly-review": (review.publish_weekly_review, "run_id"),
+    "sales-breakdowns": (breakdowns.publish_sales_breakdowns,),
+}
+
+# Jobs on a single table, from the warehouse or from CSV, each with its options.
+TABLE_JOBS = {
+    "forecast-accuracy": (accuracy.publish_accuracy, "cutoff"),
     "rate-review": (review.publish_rate_review,),
+    "shift-variance": (variance.publish_shift_variance,),
+    "rate-comparison": (comparison.publish_rate_comparison,),
+    "ingest-rates": (exports.publish_typed_lines, "strict"),
     "split-rates": (exports.publish_split,),
     "price-history": (history.publish_price_history, "as_of", "days"),
     "price-rejects": (history.publish_rejects, "strict"),
-    "company-validation": (validation.publish_validation,),
-    "company-fill": (gaps.publish_filled,),
-    "sales-breakdowns": (breakdowns.publish_sales_breakdowns,),
-    "risk-model": (risk.publish_risk_model,),
-}
-
-# Jobs on one CSV file or folder, each with its options.
-CSV_JOBS = {
-    "shift-variance": (variance.publish_shift_variance, "multiline"),
-    "rate-comparison": (comparison.publish_rate_comparison, "multiline"),
-    "ingest-rates": (exports.publish_typed_lines, "strict", "multiline"),
     "company-overview": (overview.publish_overview, "seed"),
     "company-cohorts": (cohorts.publish_cohorts, "focus_year"),
     "company-gaps": (gaps.publish_missing_audit,),
+    "company-fill": (gaps.publish_filled,),
     "company-markets": (markets.publish_markets,),
+    "company-validation": (validation.publish_validation,),
     "company-features": (features.publish_features,),
     "valuation-trend": (trend.publish_valuation_trend,),
     "period-totals": (periods.publish_period_totals, "focus_year"),
     "demographics": (demographics.publish_demographics,),
     "health-indicators": (examinations.publish_indicators,),
     "health-correlations": (examinations.publish_correlations,),
+    "risk-model": (risk.publish_risk_model,),
 }
 
-# Streams, each with the format of its feeds and their number.
+# Streams, each with the format and the names of its feeds.
 STREAMS = {
-    "stream-shift-variance": (ShiftVarianceStream, "csv", 1),
-    "stream-forecast-accuracy": (ForecastAccuracyStream, "parquet", 1),
-    "stream-quality-units": (QualityUnitsStream, "parquet", 2),
-    "stream-daily-candles": (DailyCandleStream, "parquet", 1),
+    "stream-shift-variance": (ShiftVarianceStream, "csv", ("EXPORTS",)),
+    "stream-forecast-accuracy": (ForecastAccuracyStream, "parquet", ("FORECASTS",)),
+    "stream-quality-units": (QualityUnitsStream, "parquet", ("EVENTS", "STATUSES")),
+    "stream-daily-candles": (DailyCandleStream, "parquet", ("RESPONSES",)),
 }
 
 
@@ -108,31 +114,33 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugehouse", description="Operational reports on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
-    def add(name: str, job: Callable, run: Callable, options: Sequence[str], **source: Any) -> argparse.ArgumentParser:
+    def add(name: str, job: Callable, run: Callable, *options: str) -> argparse.ArgumentParser:
         summary = job.__doc__.splitlines()[0].replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
-        command.add_argument("--input", dest="source", required="default" not in source, **source)
-        command.add_argument("--output", required=True, help="the folder that holds the result's versions")
-        for option in options:
+        listed = summary.replace("%", "%%")
+        command = commands.add_parser(name, help=listed, description=summary, argument_default=argparse.SUPPRESS)
+        command.set_defaults(run=run, job=job)
+        for option in ("output", *options):
             flag, settings = OPTIONS[option]
             command.add_argument(flag, dest=option, **settings)
-        command.set_defaults(run=run, job=job)
         return command
 
+    def add_with_inputs(name: str, job: Callable, run: Callable, inputs: str | tuple[str, ...], *options: str) -> None:
+        """``inputs`` names each input, or as a single text any number of them."""
+        count = "+" if isinstance(inputs, str) else len(inputs)
+        add(name, job, run, *options).add_argument("--input", dest="inputs", required=True, nargs=count, metavar=inputs)
+
     for name, (job, *options) in WAREHOUSE_JOBS.items():
-        where = "a folder of <table>.parquet (default: the catalog)"
-        command = add(name, job, _run_on_warehouse, ["file_format", *options], default=None, help=where)
-        command.add_argument("--table", dest="names", type=assignment, action="append", metavar="STANDARD=ACTUAL")
-    for name, (job, *options) in CSV_JOBS.items():
-        add(name, job, _run_on_files, ["file_format", *options], help="a headed CSV file or a folder of them")
-    add("month-shares", periods.publish_month_shares, _run_on_files, ["file_format"], nargs="+", metavar="EXTRACT")
-    add("pairing", pairing.publish_pairing_study, _run_on_each, ["file_format"], nargs=2, metavar=("HOURS", "EVENTS"))
-    add("infer-csv", inference.publish_inferred, _run_on_named, ["file_format"], nargs="+", metavar="NAME=PATH")
-    add("refresh-metrics", refresh.refresh_metrics, _run_on_files, [], help="the delivery to apply")
-    add("merge-forecasts", ForecastStore, _merge_landed, [], help="a folder of Parquet batches")
-    add("merge-candles", CandleStore, _merge_landed, [], help="a folder of Parquet batches")
+        add(name, job, _run_on_source, "folder", "names", "file_format", *options)
+    for name, (job, *options) in TABLE_JOBS.items():
+        add(name, job, _run_on_source, "folder", "names", "csv", "multiline", "file_format", *options)
+    add_with_inputs("month-shares", periods.publish_month_shares, _run_on_extracts, "CSV", "file_format")
+    add_with_inputs("pairing", pairing.publish_pairing_study, _run_on_logs, ("HOURS_CSV", "EVENTS_CSV"), "file_format")
+    add_with_inputs("infer-csv", inference.publish_inferred, _run_on_named, "NAME=CSV", "file_format")
+    add_with_inputs("refresh-metrics", refresh.refresh_metrics, _run_on_deliveries, "DELIVERY", "cutoff")
+    add_with_inputs("merge-forecasts", ForecastStore, _merge_landed, ("LANDING",))
+    add_with_inputs("merge-candles", CandleStore, _merge_landed, ("LANDING",))
     for name, (stream, feed_format, feeds) in STREAMS.items():
-        add(name, stream, _follow, ["interval"], nargs=feeds, metavar="FEED").set_defaults(feed_format=feed_format)
+        add_with_inputs(name, stream, partial(_follow, feed_format=feed_format), feeds, "interval")
     return parser
 
 
@@ -149,29 +157,40 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run_on_warehouse(
-    spark: SparkSession, job: Callable, source: str | None, names: Sequence[tuple[str, str]] = (), **options: Any
+def _run_on_source(
+    spark: SparkSession,
+    job: Callable,
+    folder: str | None = None,
+    names: Sequence[tuple[str, str]] = (),
+    csv: str | None = None,
+    multiline: bool | None = None,
+    **options: Any,
 ) -> Any:
-    return job(Warehouse(spark, source, dict(names)), **options)
+    return job(Warehouse(spark, folder, dict(names)) if csv is None else CsvFiles(spark, csv, multiline), **options)
+
+
+def _run_on_extracts(spark: SparkSession, job: Callable, inputs: Sequence[str], **options: Any) -> Report:
+    return job([CsvFiles(spark, path) for path in inputs], **options)
 
 
-def _run_on_files(spark: SparkSession, job: Callable, source: Any, output: str, **options: Any) -> Any:
-    return job(spark, source, output, **options)
+def _run_on_logs(spark: SparkSession, job: Callable, inputs: Sequence[str], **options: Any) -> Report:
+    return job(*(CsvFiles(spark, path) for path in inputs), **options)
 
 
-def _run_on_each(spark: SparkSession, job: Callable, source: Sequence[str], **options: Any) -> Any:
-    return job(spark, *source, **options)
+def _run_on_named(spark: SparkSession, job: Callable, inputs: Sequence[str], **options: Any) -> Report:
+    return job(spark, dict(map(assignment, inputs)), **options)
 
 
-def _run_on_named(spark: SparkSession, job: Callable, source: Sequence[str], **options: Any) -> Any:
-    return job(spark, dict(map(assignment, source)), **options)
+def _run_on_deliveries(spark: SparkSession, job: Callable, inputs: Sequence[str], output: str, **options: Any) -> None:
+    for delivery in inputs:
+        job(spark, delivery, output, **options)
 
 
-def _merge_landed(spark: SparkSession, job: Callable, source: str, output: str) -> None:
-    job(spark, output).merge_landed(source)
+def _merge_landed(spark: SparkSession, job: Callable, inputs: Sequence[str], output: str) -> None:
+    job(spark, output).merge_landed(*inputs)
 
 
 def _follow(
-    spark: SparkSession, job: Callable, source: Sequence[str], output: str, feed_format: FileFormat, **options: Any
+    spark: SparkSession, job: Callable, inputs: Sequence[str], output: str, feed_format: FileFormat, **options: Any
 ) -> None:
-    job(spark, output).start(*(Feed(folder, feed_format) for folder in source), **options).awaitTermination()
+    job(spark, output).start(*(Feed(folder, feed_format) for folder in inputs), **options).awaitTermination()

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.expressions import ColumnOrName, column, columns
+from gaugehouse.functions.expressions import ColumnOrName, column, columns, named
 from gaugehouse.functions.metrics import total
 from gaugehouse.operators.aggregates import sum_numeric, summarize
 from gaugehouse.operators.filters import filter_not_null
@@ -85,10 +85,12 @@ def point_series(
     df: DataFrame, x: str, y: str, row_key: str, by: Sequence[str] = (), max_points: int | None = None, seed: int = 1
 ) -> DataFrame:
     """``row_key``, ``by``, ``x`` and ``y`` of the complete points, or a repeatable ``max_points`` of each series."""
-    points = filter_not_null(df, [*by, x, y]).select(*columns([row_key, *by]), column(x).alias("x"), column(y).alias("y"))
+    points = filter_not_null(df, [*by, x, y]).select(*columns([row_key, *by]), *named({"x": x, "y": y}))
     if max_points is None:
         return points
-    return sample_per_group(points, by, max_points, row_key, seed) if by else sample_n(points, max_points, row_key, seed)
+    if by:
+        return sample_per_group(points, by, max_points, row_key, seed)
+    return sample_n(points, max_points, row_key, seed)
 
 
 def _widened(low: float, high: float) -> tuple[float, float]:

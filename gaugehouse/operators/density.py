@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.expressions import ColumnOrName, column
+from gaugehouse.session import full_parallelism
 from gaugehouse.sources.tables import inline_table
 
 GRID_POINTS = 1_000
@@ -75,9 +76,8 @@ def _curve(weighted: DataFrame, spread: _Spread, points: int, reach: float) -> D
     radius = math.ceil(reach * spread.bandwidth / step)
     within_reach = F.sequence(F.greatest(nearest - radius, F.lit(0)), F.least(nearest + radius, F.lit(points - 1)))
     distance = (x - F.col("centre")) / spread.bandwidth
-    # The weighted values are few bytes but much work, so they are spread out instead of being coalesced by size.
     heights = (
-        weighted.repartition(spark.sparkContext.defaultParallelism)
+        weighted.repartition(full_parallelism(spark))
         .withColumn("point", F.explode(within_reach))
         .select("point", (F.col("weight") * F.exp(-0.5 * distance * distance)).alias("height"))
     )

@@ -21,19 +21,23 @@ SLICE = "_slice"
 _ROW_BITS = 33
 
 
-def ordered_slices(df: DataFrame, order_by: SortOrder, split_ties: bool = False) -> DataFrame:
+def ordered_slices(df: DataFrame, order_by: SortOrder, slices: int | None = None) -> DataFrame:
     """The rows in materialized partitions that are rising ranges of a sort order, numbered in the column ``SLICE``.
 
-    Tied rows share a slice, unless ``split_ties`` lets a large set of them be divided like any other rows.
+    Tied rows share a slice. Without ``slices``, their number follows the size of the table.
     """
-    keys = sort_keys([*order_by, "_tie"] if split_ties else order_by)
-    ranged = df.withColumn("_tie", spread_hash(df)).repartitionByRange(*keys)
-    return materialize(ranged.drop("_tie").withColumn(SLICE, F.spark_partition_id()))
+    keys = sort_keys(order_by)
+    ranged = df.repartitionByRange(*keys) if slices is None else df.repartitionByRange(slices, *keys)
+    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
 def number_rows(df: DataFrame, order_by: SortOrder, name: str = "row_num") -> DataFrame:
-    """Add a leading column that counts from 1 in the given order, without gaps. Shuffles the rows once."""
-    return number_sliced_rows(ordered_slices(df, order_by, split_ties=True), order_by, name)
+    """Add a leading column that counts from 1 in the given order, without gaps. Shuffles the rows once.
+
+    Tied rows take consecutive numbers, and a large set of them is divided among slices like any other rows.
+    """
+    sliced = ordered_slices(df.withColumn("_tie", spread_hash(df)), [*order_by, "_tie"])
+    return number_sliced_rows(sliced.drop("_tie"), order_by, name)
 
 
 def number_sliced_rows(

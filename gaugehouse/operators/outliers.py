@@ -115,7 +115,8 @@ def _stable_ranges_in_task(compact: Distribution, rounds_done: int) -> DataFrame
             outside = (values < q1 - reach) | (values > q3 + reach)
             if not outside.any():
                 group = {name: counts[name][:1] for name in by}
-                return pa.table({**group, "rounds": [np.int32(rounds)], "kept_min": values[:1], "kept_max": values[-1:]})
+                found = {"rounds": [np.int32(rounds)], "kept_min": values[:1], "kept_max": values[-1:]}
+                return pa.table(group | found)
             values, frequencies, rounds = values[~outside], frequencies[~outside], rounds + 1
 
     schema = compact.counts.select(columns(by)).schema

@@ -28,6 +28,11 @@ def sort_keys(order_by: SortOrder) -> list[Column]:
     return [key if isinstance(key, Column) else column(key).asc_nulls_last() for key in order_by]
 
 
+def sort_summary(df: DataFrame, order_by: SortOrder) -> DataFrame:
+    """Sort an aggregate with a fixed, small number of rows, such as one per weekday, into a single partition."""
+    return df.coalesce(1).sortWithinPartitions(sort_keys(order_by))
+
+
 def top_k(df: DataFrame, k: int, order_by: SortOrder, position: str | None = None) -> DataFrame:
     """The first ``k`` rows in an order, numbered from 1 in ``position`` if given. Each task keeps only k rows."""
     keys = sort_keys(order_by)
@@ -37,12 +42,6 @@ def top_k(df: DataFrame, k: int, order_by: SortOrder, position: str | None = Non
     return first.select(F.row_number().over(Window.orderBy(keys)).alias(position), "*")
 
 
-def skip_rows(df: DataFrame, n: int, row_key: str) -> DataFrame:
-    """All rows but the ``n`` with the lowest unique ``row_key``. Runs one top-k job and then only filters."""
-    last_skipped = top_k(df.select(column(row_key)), n, [row_key]).agg(F.max(column(row_key))).first()[0]
-    return df if last_skipped is None else df.where(column(row_key) > last_skipped)
-
-
 def top_k_per_group(df: DataFrame, by: Sequence[str], k: int, order_by: SortOrder) -> DataFrame:
     """The first ``k`` rows of every group.
 
@@ -58,6 +57,16 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], k: int, order_by: SortOrde
     return keep_first(candidates.drop("_way"), by)
 
 
+def skip_rows(df: DataFrame, n: int, row_key: str, by: Sequence[str] = ()) -> DataFrame:
+    """All rows but the ``n`` with the lowest unique ``row_key``, in the table or in each group.
+
+    The skipped rows are removed by their keys, so a large group is spread out like any other rows.
+    """
+    keys = df.select(columns([*by, row_key]))
+    skipped = top_k_per_group(keys, by, n, [row_key]) if by else top_k(keys, n, [row_key])
+    return df.join(skipped.select(column(row_key)), row_key, "anti").select(columns(df.columns))
+
+
 def greatest_per_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """For each key the row that is greatest in the ``precedence`` columns, where null ranks lowest.
 

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.expressions import column, columns, named
+from gaugehouse.functions.expressions import column, columns, named, quoted
 from gaugehouse.operators.filters import filter_not_null
 from gaugehouse.sources.tables import collect_bounded
 
@@ -78,5 +78,6 @@ def pivot_sum(
 ) -> DataFrame:
     """Long to wide, summing each cell and filling empty ones with 0. Rows without a name or a value are left out."""
     rows = filter_not_null(df, [names_from, value])
-    cells = rows.groupBy(columns([*ids, names_from])).agg(F.sum(column(value)).alias(value))
-    return pivot_values(cells, ids, names_from, value, column_levels(rows, names_from) if levels is None else levels, 0)
+    levels = column_levels(rows, names_from) if levels is None else levels
+    wide = rows.groupBy(columns(ids)).pivot(quoted(names_from), list(levels)).agg(F.sum(column(value)))
+    return wide.fillna(0, [quoted(str(level)) for level in levels])

@@ -1,15 +1,16 @@
 """Companies grouped by when they were founded and when they joined the list."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import MONTH_NAMES, name_of, period_label
 from gaugehouse.operators.duplicates import duplicate_report
 from gaugehouse.operators.outliers import box_stats
-from gaugehouse.operators.ranking import top_k
+from gaugehouse.operators.ranking import sort_summary
 from gaugehouse.operators.reshape import stack_rows
-from gaugehouse.plans.companies.listings import ROW_ID, parse_listings, read_listings
+from gaugehouse.plans.companies.listings import ROW_ID, parse_listings
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
+from gaugehouse.sources.tables import TableSource
 
 FOCUS_YEAR = 2021
 
@@ -52,13 +53,16 @@ def years_to_join_boxes(companies: DataFrame) -> DataFrame:
     listings = parse_listings(companies).withColumn("month_number", F.month("joined_on"))
     boxes = box_stats(listings, "years_to_join", ["month_number"]).drop("mean")
     month_name = name_of("month_number", MONTH_NAMES).alias("month_name")
-    return top_k(boxes.select("month_number", month_name, *boxes.columns[1:]), len(MONTH_NAMES), ["month_number"])
+    return sort_summary(boxes.select("month_number", month_name, *boxes.columns[1:]), ["month_number"])
 
 
 def publish_cohorts(
-    spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet", focus_year: int = FOCUS_YEAR
+    source: TableSource, output: str, file_format: FileFormat = "parquet", focus_year: int = FOCUS_YEAR
 ) -> Report:
-    """Publish the ``cohorts``, in one folder each, and the row counts with and without ``duplicates``."""
-    companies = read_listings(spark, source)
+    """Publish the numbers of companies by founding year and by the year, quarter and week they joined.
+
+    The report has the ``cohorts``, in one folder each, and the row counts with and without ``duplicates``.
+    """
+    companies = source.table("companies")
     tables = {"cohorts": cohort_sizes(companies, focus_year), "duplicates": duplicate_report(companies.drop(ROW_ID))}
     return publish_report(tables, output, file_format, split_by={"cohorts": ["cohort"]})

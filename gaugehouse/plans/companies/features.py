@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.expressions import lookup
@@ -11,10 +11,11 @@ from gaugehouse.operators.duplicates import flag_duplicates
 from gaugehouse.operators.encoding import code_table, one_hot, quantile_bin, with_codes
 from gaugehouse.operators.reshape import column_levels, union_labelled
 from gaugehouse.operators.validation import count_violations, patch_by_key, recode_values, rule_violations
-from gaugehouse.plans.companies.listings import ROW_ID, parse_listings, read_listings
+from gaugehouse.plans.companies.listings import ROW_ID, parse_listings
 from gaugehouse.plans.companies.validation import repairable_rules
 from gaugehouse.session import run_together
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
+from gaugehouse.sources.tables import TableSource
 from gaugehouse.workspace import materialize
 
 # Founding years that the list is known to have wrong.
@@ -78,15 +79,17 @@ def encode_listings(companies: DataFrame) -> DataFrame:
 
 
 def publish_features(
-    spark: SparkSession,
-    source: str,
+    source: TableSource,
     output: str,
     file_format: FileFormat = "parquet",
     founding_years: Mapping[str, int] = FOUNDING_YEARS,
     spellings: Mapping[str, str] = INDUSTRY_SPELLINGS,
 ) -> Report:
-    """Publish the ``features``, and as ``checks`` the bad durations and industries before and after the repair."""
-    raw = materialize(read_listings(spark, source).drop("city", "select_investors"))
+    """Repair the company list and publish it encoded as features.
+
+    The report has the ``features``, and as ``checks`` the bad durations and industries before and after the repair.
+    """
+    raw = materialize(source.table("companies").drop("city", "select_investors"))
     repaired = repair_listings(raw, founding_years, spellings)
     rules = repairable_rules()
     checks = {

@@ -1,6 +1,6 @@
 """Where the company list has gaps, what dropping them would cost, and filling them instead."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.expressions import any_of
@@ -9,9 +9,9 @@ from gaugehouse.operators.duplicates import copy_counts, count_copies, summarize
 from gaugehouse.operators.missing import has_nulls, null_counts, null_drop_impact, null_flags, rows_with_nulls
 from gaugehouse.operators.ordered import back_fill
 from gaugehouse.operators.reshape import melt, union_labelled, union_named
-from gaugehouse.plans.companies.listings import ROW_ID, read_listings
+from gaugehouse.plans.companies.listings import ROW_ID
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
-from gaugehouse.sources.tables import Warehouse
+from gaugehouse.sources.tables import TableSource
 from gaugehouse.workspace import materialize
 
 WAS_INCOMPLETE = "was_incomplete"
@@ -41,13 +41,19 @@ def fill_gaps(companies: DataFrame) -> DataFrame:
     return back_fill(companies.withColumn(WAS_INCOMPLETE, has_nulls(content)), content, ROW_ID)
 
 
-def publish_missing_audit(spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet") -> Report:
-    """Read the list from CSV, and publish the ``audit`` and the ``incomplete_rows``."""
-    companies = read_listings(spark, source)
+def publish_missing_audit(source: TableSource, output: str, file_format: FileFormat = "parquet") -> Report:
+    """Publish where the company list has gaps, and what dropping them would cost.
+
+    The report has the ``audit`` and the ``incomplete_rows``.
+    """
+    companies = source.table("companies")
     tables = {"audit": missing_audit(companies), "incomplete_rows": rows_with_nulls(companies)}
     return publish_report(tables, output, file_format)
 
 
-def publish_filled(warehouse: Warehouse, output: str, file_format: FileFormat = "parquet") -> Report:
-    """Publish the whole ``filled`` list."""
-    return publish_report({"filled": fill_gaps(warehouse.table("companies"))}, output, file_format)
+def publish_filled(source: TableSource, output: str, file_format: FileFormat = "parquet") -> Report:
+    """Publish the company list with every gap filled from the next value in file order.
+
+    The report has the table ``filled``.
+    """
+    return publish_report({"filled": fill_gaps(source.table("companies"))}, output, file_format)

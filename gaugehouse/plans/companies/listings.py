@@ -1,21 +1,14 @@
-"""Reading the company list and the values that it holds as text."""
+"""The values that the company list holds as text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gaugehouse.functions.dates import parse_date, years_since
 from gaugehouse.functions.numbers import parse_billions
-from gaugehouse.sources.csv import read_csv
-from gaugehouse.sources.schemas import SCHEMAS
 
 # Unique, and rising in the order of the file.
 ROW_ID = "row_id"
 
 
-def read_listings(spark: SparkSession, path: str) -> DataFrame:
-    """The company list from headed CSV."""
-    return read_csv(spark, path, SCHEMAS["companies"])
-
-
 def parse_listings(companies: DataFrame) -> DataFrame:
     """Add ``joined_on``, ``valuation_billions`` and ``years_to_join``, which are null where the text is unreadable."""
     parsed = {"joined_on": parse_date("date_joined"), "valuation_billions": parse_billions("valuation")}

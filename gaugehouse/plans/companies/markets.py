@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.expressions import any_of
@@ -11,8 +11,9 @@ from gaugehouse.operators.aggregates import summarize
 from gaugehouse.operators.filters import filter_not_null
 from gaugehouse.operators.ordered import number_rows
 from gaugehouse.operators.ranking import descending
-from gaugehouse.plans.companies.listings import ROW_ID, parse_listings, read_listings
+from gaugehouse.plans.companies.listings import ROW_ID, parse_listings
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
+from gaugehouse.sources.tables import TableSource
 
 # The first few markets dwarf the others, so a second ranking leaves them out.
 LEADERS = 4
@@ -27,7 +28,10 @@ SCREEN = {
 def market_ranking(companies: DataFrame, leaders: int = LEADERS) -> DataFrame:
     """Countries by total valuation: ``market_rank`` among all, and ``rank_without_leaders`` among the rest."""
     totals = summarize(
-        parse_listings(companies), ["country_region"], {"total_billions": total("valuation_billions")}, drop_null_keys=True
+        parse_listings(companies),
+        ["country_region"],
+        {"total_billions": total("valuation_billions")},
+        drop_null_keys=True,
     )
     rank = F.col("market_rank")
     return number_rows(totals, [descending("total_billions"), "country_region"], "market_rank").select(
@@ -38,16 +42,20 @@ def market_ranking(companies: DataFrame, leaders: int = LEADERS) -> DataFrame:
 def screen_listings(companies: DataFrame, cities_by_industry: Mapping[str, Sequence[str]] = SCREEN) -> DataFrame:
     """The listings whose industry is followed in their city."""
     wanted = any_of(
-        (F.col("industry") == industry) & F.col("city").isin(list(cities)) for industry, cities in cities_by_industry.items()
+        (F.col("industry") == industry) & F.col("city").isin(list(cities))
+        for industry, cities in cities_by_industry.items()
     )
     matches = parse_listings(companies.where(wanted))
     return matches.select(ROW_ID, "company", "industry", "city", "country_region", "valuation_billions")
 
 
 def publish_markets(
-    spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet", leaders: int = LEADERS
+    source: TableSource, output: str, file_format: FileFormat = "parquet", leaders: int = LEADERS
 ) -> Report:
-    """Publish the ``ranking`` of countries, and the same ``without_leaders``."""
-    ranking = market_ranking(read_listings(spark, source), leaders)
+    """Publish countries ranked by the total valuation of their companies.
+
+    The report has the full ``ranking``, and the same ``without_leaders``.
+    """
+    ranking = market_ranking(source.table("companies"), leaders)
     tables = {"ranking": ranking, "without_leaders": filter_not_null(ranking, ["rank_without_leaders"])}
     return publish_report(tables, output, file_format)

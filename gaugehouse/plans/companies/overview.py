@@ -2,15 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.aggregates import summarize
 from gaugehouse.operators.profile import describe_numeric, table_shape
 from gaugehouse.operators.sampling import sample_n
-from gaugehouse.plans.companies.listings import ROW_ID, parse_listings, read_listings
+from gaugehouse.plans.companies.listings import ROW_ID, parse_listings
 from gaugehouse.session import run_together
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
+from gaugehouse.sources.tables import TableSource
 from gaugehouse.workspace import materialize
 
 SAMPLE_SIZE = 50
@@ -28,13 +29,15 @@ def industry_maxima(listings: DataFrame) -> DataFrame:
     return summarize(listings, ["industry"], maxima, drop_null_keys=True)
 
 
-def publish_overview(
-    spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet", seed: int = 1
-) -> Report:
-    """Publish the whole list's ``profile`` and ``numeric_summary``, a ``sample`` and its ``industry_maxima``."""
-    companies = read_listings(spark, source)
+def publish_overview(source: TableSource, output: str, file_format: FileFormat = "parquet", seed: int = 1) -> Report:
+    """Publish a first look at the company list: its profile, and each industry's extremes in a sample.
+
+    The report has the whole list's ``profile`` and ``numeric_summary``, the ``sample`` and its ``industry_maxima``.
+    """
+    companies = source.table("companies")
+    drawn = draw_listings(companies, seed=seed)
     sample, numeric_summary = run_together(
-        spark, [partial(materialize, draw_listings(companies, seed=seed)), partial(describe_numeric, companies.drop(ROW_ID))]
+        companies.sparkSession, [partial(materialize, drawn), partial(describe_numeric, companies.drop(ROW_ID))]
     )
     maxima = industry_maxima(sample)
     tables = {

@@ -37,7 +37,8 @@ def company_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first listing of every company name, and how many it has."""
-    listings = read_table(spark, data_dir, "companies").select(ROW_ID, "company", "valuation", "date_joined", "industry")
+    companies = read_table(spark, data_dir, "companies")
+    listings = companies.select(ROW_ID, "company", "valuation", "date_joined", "industry")
     return keep_first(listings, ["company"], ROW_ID, count_name="listings")
 
 

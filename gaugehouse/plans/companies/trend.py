@@ -1,12 +1,13 @@
 """A long-run and a recent trend of valuation against founding year, projected ahead."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.regression import fit_line, project_line
 from gaugehouse.operators.reshape import union_labelled
-from gaugehouse.plans.companies.listings import parse_listings, read_listings
+from gaugehouse.plans.companies.listings import parse_listings
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
+from gaugehouse.sources.tables import TableSource
 from gaugehouse.workspace import materialize
 
 FIRST_YEAR = 1880
@@ -32,10 +33,11 @@ def trend_projection(lines: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:
     return years.select("fit", "year", "slope", "intercept", "predicted")
 
 
-def publish_valuation_trend(
-    spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet"
-) -> Report:
-    """Publish the ``coefficients`` of both valuation trends and their ``projection``."""
-    listings = parse_listings(read_listings(spark, source))
+def publish_valuation_trend(source: TableSource, output: str, file_format: FileFormat = "parquet") -> Report:
+    """Publish the long-run and the recent trend of valuation against founding year, projected to 2050.
+
+    The report has the lines' ``coefficients`` and their ``projection``.
+    """
+    listings = parse_listings(source.table("companies"))
     lines = materialize(trend_lines(listings, "year_founded", "valuation_billions"))
     return publish_report({"coefficients": lines, "projection": trend_projection(lines)}, output, file_format)

@@ -2,7 +2,8 @@ WITH cells AS (
     SELECT 'fact_performance' AS table_name, *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM fact_performance) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'fact_buffer_events', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM fact_buffer_events) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM fact_buffer_events)
+         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'companies', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM companies) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )

@@ -16,7 +16,10 @@ INFERRED_COLUMNS = "inferred_columns"
 def publish_inferred(
     spark: SparkSession, sources: Mapping[str, str], output: str, file_format: FileFormat = "parquet"
 ) -> Report:
-    """Publish each CSV source under its name with the types that all its cells fit, and the ``inferred_columns``."""
+    """Load CSV files that come without a schema, with the column types that all their cells fit.
+
+    The report has each source under its name, and the verdict on every column as ``inferred_columns``.
+    """
     if INFERRED_COLUMNS in sources:
         raise ValueError(f"{INFERRED_COLUMNS} is the name of the report's own table")
     loaded = run_together(spark, [partial(read_inferred, spark, path) for path in sources.values()])

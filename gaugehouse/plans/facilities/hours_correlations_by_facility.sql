@@ -1,6 +1,6 @@
 WITH measures AS (
     SELECT name, place
-    FROM unnest(['total_hours', 'metric_a_hours', 'metric_b_hours', 'metric_c_hours', 'metric_d_hours', 'metric_e_hours'])
+    FROM unnest(['total_hours'] || ['metric_' || kind || '_hours' FOR kind IN ['a', 'b', 'c', 'd', 'e']])
          WITH ORDINALITY AS listed(name, place)
 ), bookings AS (
     SELECT facility_id, list_value(*COLUMNS('_hours$')) AS hours FROM fact_performance WHERE facility_id IS NOT NULL

@@ -52,7 +52,10 @@ def audit_table(name: str, tables: dict[str, DataFrame]) -> tuple[DataFrame, Dat
 
 
 def publish_integrity_audit(warehouse: Warehouse, output: str, file_format: FileFormat = "parquet") -> Report:
-    """Publish each table's breaking rows under its name, and their counts per table and rule as ``summary``."""
+    """Publish the warehouse rows that the scorecard would silently drop or distort.
+
+    The report has each table's breaking rows under its name, and their counts per table and rule as ``summary``.
+    """
     tables = warehouse.tables_by_name(*AUDITED_TABLES)
     findings = run_together(warehouse.spark, [partial(audit_table, name, tables) for name in tables])
     breaking = {name: rows for name, (rows, _) in zip(tables, findings, strict=True)}

@@ -86,7 +86,9 @@ def hours_per_volume(
         .agg(*(F.sum(name).alias(name) for name in BPS_OF_HOURS))
     )
     at_midnight = F.col("snapshot_date") == F.col("date").cast("timestamp_ntz")
-    rates = [basis_points(F.when(at_midnight, F.col(hours)), "avg_volume").alias(n) for hours, n in BPS_OF_HOURS.items()]
+    rates = [
+        basis_points(F.when(at_midnight, F.col(hours)), "avg_volume").alias(bps) for hours, bps in BPS_OF_HOURS.items()
+    ]
     return (
         _snapshot_volumes(facilities, volumes, values, cutoff, match_year)
         .withColumn("date", day_of("snapshot_date"))
@@ -141,7 +143,7 @@ def daily_metrics(tables: FacilityTables, cutoff: date = CUTOFF) -> DataFrame:
     )
     cost = daily_buffer_hours(tables.fact_buffer_events, tables.dim_facility, cutoff)
     quality = daily_quality_units(tables.fact_quality_events, tables.fact_event_status, cutoff)
-    return join_full([speed, cost, quality], FACILITY_DAY).select(
+    return join_full([cost, quality, speed], FACILITY_DAY).select(
         *FACILITY_DAY,
         *week_and_year("date"),
         F.coalesce("country_code", "region_code").alias("region"),

@@ -6,20 +6,21 @@ row with k partners simply counts k times, so both logs are reduced per facility
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import WEEKDAY_NAMES, day_of, name_of, weekday_number
 from gaugehouse.functions.metrics import total
 from gaugehouse.operators.aggregates import count_unique, summarize
+from gaugehouse.operators.columns import date_columns, numeric_columns
 from gaugehouse.operators.filters import filter_not_null
 from gaugehouse.operators.profile import describe_numeric, summarize_dates
+from gaugehouse.operators.ranking import by_levels, sort_summary
 from gaugehouse.operators.regression import fit_band, line_moments
 from gaugehouse.operators.reshape import melt, union_labelled
 from gaugehouse.session import run_together
-from gaugehouse.sources.csv import read_csv
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
-from gaugehouse.sources.schemas import SCHEMAS, TEXT
+from gaugehouse.sources.tables import TableSource
 from gaugehouse.workspace import materialize
 
 STACKED_HOURS = ("metric_a_hours", "metric_b_hours", "metric_c_hours", "metric_d_hours")
@@ -42,8 +43,10 @@ def paired_totals(performance: DataFrame, buffer_events: DataFrame, same_date: b
         *(F.sum(F.col(name) * F.col("event_rows")).alias(name) for name in STACKED_HOURS),
         F.sum(F.col("minutes_affected") * F.col("hours_rows")).alias("minutes_affected"),
     )
-    stacked = melt(weekdays, ["weekday", "pairs", "facilities"], [*STACKED_HOURS, "minutes_affected"], "measure", "total")
-    return stacked.select("weekday", "measure", "total", "pairs", "facilities")
+    measures = [*STACKED_HOURS, "minutes_affected"]
+    stacked = melt(weekdays, ["weekday", "pairs", "facilities"], measures, "measure", "total")
+    in_calendar_order = sort_summary(stacked, [by_levels("weekday", WEEKDAY_NAMES), "measure"])
+    return in_calendar_order.select("weekday", "measure", "total", "pairs", "facilities")
 
 
 def paired_fit_band(performance: DataFrame, buffer_events: DataFrame) -> DataFrame:
@@ -55,18 +58,16 @@ def paired_fit_band(performance: DataFrame, buffer_events: DataFrame) -> DataFra
 
 
 def publish_pairing_study(
-    spark: SparkSession, performance_csv: str, buffer_events_csv: str, output: str, file_format: FileFormat = "parquet"
+    hours_log: TableSource, event_log: TableSource, output: str, file_format: FileFormat = "parquet"
 ) -> Report:
-    """Read both logs from CSV, and publish the weekday totals, each log's facility count and its column summaries."""
+    """Publish booked hours and disturbed minutes per weekday, pairing the two logs by facility and weekday.
 
-    def load(path: str, table_name: str) -> DataFrame:
-        schema = SCHEMAS[table_name]
-        measured = [field.name for field in schema if field.dataType != TEXT]
-        return materialize(read_csv(spark, path, schema).select("facility_id", *measured))
-
-    performance, buffer_events = run_together(
-        spark, [partial(load, performance_csv, "fact_performance"), partial(load, buffer_events_csv, "fact_buffer_events")]
-    )
+    The report has the ``weekday_totals``, each log's number of ``facilities``, and summaries of its numbers and dates.
+    Each log is read once.
+    """
+    narrow = [_measured(hours_log.table("fact_performance")), _measured(event_log.table("fact_buffer_events"))]
+    spark = narrow[0].sparkSession
+    performance, buffer_events = run_together(spark, [partial(materialize, log) for log in narrow])
     logs = {"performance": performance, "buffer_events": buffer_events}
     summaries = {
         **{f"{name}_numbers": partial(describe_numeric, log) for name, log in logs.items()},
@@ -81,6 +82,10 @@ def publish_pairing_study(
     return publish_report(tables, output, file_format)
 
 
+def _measured(log: DataFrame) -> DataFrame:
+    return log.select("facility_id", *date_columns(log), *numeric_columns(log))
+
+
 def _keyed(log: DataFrame, start: str) -> DataFrame:
     """The rows that can have partners, with their ``date`` and its ``day_number`` in the week."""
     rows = filter_not_null(log, ["facility_id", start])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators.correlation import correlation_matrix
 from gaugehouse.operators.filters import filter_not_null, lookup_key
-from gaugehouse.plans.facilities import integrity, metrics, pairing, scorecard, sla
+from gaugehouse.plans.facilities import breakdowns, integrity, metrics, pairing, scorecard, sla
 from gaugehouse.sources.tables import Warehouse, read_table
 from gaugehouse.workspace import scratch_folder
 
@@ -43,6 +43,17 @@ def buffer_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.daily_buffer_hours(*Warehouse(spark, data_dir).tables("fact_buffer_events", "dim_facility"))
 
 
+def defects_per_million(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved defective units per million processed units, per facility and month."""
+    tables = Warehouse(spark, data_dir).tables("fact_quality_events", "fact_event_status", "fact_volume")
+    return breakdowns.monthly_defect_rates(*tables)
+
+
+def process_hours_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked hours per process, with a subtotal for each process group."""
+    return breakdowns.hours_by_process(read_table(spark, data_dir, "fact_performance"))
+
+
 def sla_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many work intervals met their SLA target, per facility, process and day."""
     return sla.daily_attainment(read_table(spark, data_dir, "fact_performance"))

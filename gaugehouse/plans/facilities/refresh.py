@@ -16,7 +16,7 @@ from gaugehouse.operators.filters import filter_days, filter_since
 from gaugehouse.operators.reshape import union_named
 from gaugehouse.plans.facilities.metrics import CUTOFF, FacilityTables, approved_ids, daily_metrics
 from gaugehouse.plans.volumes.counts import units_processed
-from gaugehouse.session import run_together
+from gaugehouse.session import full_parallelism, run_together
 from gaugehouse.sources.schemas import SCHEMAS, conform
 from gaugehouse.sources.stored import MAX_PARTS_PER_BATCH, BatchId, StoredTable
 from gaugehouse.sources.tables import collect_bounded, inline_table
@@ -37,7 +37,10 @@ def metrics_store(spark: SparkSession, location: str) -> StoredTable:
 
 
 def refresh_metrics(spark: SparkSession, delivery: str, location: str, cutoff: date = CUTOFF) -> StoredTable:
-    """Apply a delivery to the metrics stored at ``location``. One that was applied before changes nothing."""
+    """Bring the stored daily facility metrics up to date with a delivery of new and late facts.
+
+    A delivery that was applied before changes nothing. One with facilities restates every date.
+    """
     store, batch = metrics_store(spark, location), BatchId(delivery.rstrip("/"))
     if store.has_applied(batch):
         return store
@@ -51,7 +54,7 @@ def refresh_metrics(spark: SparkSession, delivery: str, location: str, cutoff: d
     else:
         days = _affected_days(_read_deliveries(spark, [batch.source]), tables, cutoff)
         tables, replaced = _restricted_to(tables, days), {day.isoformat() for day in days}
-    store.replace_parts(daily_metrics(tables, cutoff), replaced, batch, writers=spark.sparkContext.defaultParallelism)
+    store.replace_parts(daily_metrics(tables, cutoff), replaced, batch, writers=full_parallelism(spark))
     return store
 
 

@@ -13,6 +13,7 @@ from gaugehouse.operators.ordered import SLICE, number_sliced_rows, ordered_slic
 from gaugehouse.operators.ranking import sort_keys
 from gaugehouse.plans.facilities.metrics import CUTOFF, FacilityTables, daily_metrics
 from gaugehouse.plans.facilities.sla import SLA_TARGETS, SlaTarget
+from gaugehouse.session import full_parallelism
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
 from gaugehouse.sources.tables import Warehouse, inline_table
 
@@ -56,7 +57,8 @@ def scorecard(
     ``row_num`` counts metric by metric, and within a metric by date and facility. Both orders come from one range
     shuffle of the daily rows, before they multiply: every later step stays inside its partition.
     """
-    lines = _metric_lines(ordered_slices(days, ["date", "facility_id"]), sla_targets, metrics)
+    sliced = ordered_slices(days, ["date", "facility_id"], full_parallelism(days.sparkSession))
+    lines = _metric_lines(sliced, sla_targets, metrics)
     numbered = number_sliced_rows(
         lines, ["date", "facility_id", "process_type", "region", "metric_value"], sections=["rank"]
     )
@@ -86,7 +88,10 @@ def publish_scorecard(
     cutoff: date = CUTOFF,
     sla_targets: Sequence[SlaTarget] = SLA_TARGETS,
 ) -> Report:
-    """Build the scorecard from the seven warehouse tables and publish it in place of the previous one."""
+    """Publish speed, SLA, quality and cost metrics per facility and day, from the seven warehouse tables.
+
+    The report has the table ``scorecard``, and takes the place of the previous one.
+    """
     days = daily_metrics(FacilityTables.read(warehouse), cutoff)
     return publish_report({"scorecard": scorecard(days, sla_targets)}, output, file_format)
 

@@ -12,14 +12,14 @@ from gaugehouse.functions.numbers import round_half_away
 from gaugehouse.operators.filters import filter_since
 from gaugehouse.plans.facilities.metrics import CUTOFF
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
-from gaugehouse.sources.tables import Warehouse
+from gaugehouse.sources.tables import TableSource
 
 FORECAST_DAY = ("region", "facility_id", "forecast_date")
 VALUES = ("forecast_value_a", "forecast_value_b", "actual_value_a", "actual_value_b")
 
 
 def daily_totals(forecasts: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
-    """Sums and the row count per facility-day, over the rows after the cutoff day's last second with four positive values.
+    """Sums and counts per facility-day of the rows after the cutoff's last second that have four positive values.
 
     Every saved version of a forecast counts. Totals of different batches can be combined with ``add_totals``.
     """
@@ -36,12 +36,12 @@ def add_totals(totals: DataFrame) -> DataFrame:
 
 def score_totals(totals: DataFrame, tolerance: float = TOLERANCE_PCT) -> DataFrame:
     """Means, percentage differences and verdicts from ``daily_totals``. The verdict uses the unrounded difference."""
-    variances = {kind: percent_variance(f"actual_value_{kind}", f"forecast_value_{kind}") for kind in "ab"}
+    variances = {x: percent_variance(f"actual_value_{x}", f"forecast_value_{x}") for x in "ab"}
     return totals.withColumns({name: F.col(name) / F.col("row_count") for name in VALUES}).select(
         *FORECAST_DAY,
         *VALUES,
-        *(round_half_away(pct, 2).alias(f"forecast_{kind}_pct_diff") for kind, pct in variances.items()),
-        *(alignment_status(pct, tolerance).alias(f"forecast_{kind}_alignment_status") for kind, pct in variances.items()),
+        *(round_half_away(pct, 2).alias(f"forecast_{x}_pct_diff") for x, pct in variances.items()),
+        *(alignment_status(pct, tolerance).alias(f"forecast_{x}_alignment_status") for x, pct in variances.items()),
         "last_update_date",
     )
 
@@ -52,7 +52,10 @@ def daily_accuracy(forecasts: DataFrame, cutoff: date = CUTOFF, tolerance: float
 
 
 def publish_accuracy(
-    warehouse: Warehouse, output: str, file_format: FileFormat = "parquet", cutoff: date = CUTOFF
+    source: TableSource, output: str, file_format: FileFormat = "parquet", cutoff: date = CUTOFF
 ) -> Report:
-    """Publish the daily forecast ``accuracy`` of every facility."""
-    return publish_report({"accuracy": daily_accuracy(warehouse.table("fact_forecast"), cutoff)}, output, file_format)
+    """Publish daily forecast against actual per facility, with a 5% verdict.
+
+    The report has the table ``accuracy``.
+    """
+    return publish_report({"accuracy": daily_accuracy(source.table("fact_forecast"), cutoff)}, output, file_format)

@@ -91,6 +91,9 @@ def load_by_alignment(
 def publish_incidents(
     warehouse: Warehouse, output: str, file_format: FileFormat = "parquet", cutoff: date = CUTOFF
 ) -> Report:
-    """Publish each forecast day beside its downtimes and incidents, as the table ``combined``."""
+    """Publish each day's forecast accuracy beside that day's downtimes and incidents.
+
+    The report has the table ``combined``.
+    """
     combined = accuracy_with_incidents(*warehouse.tables(*INPUT_TABLES), cutoff)
     return publish_report({"combined": combined}, output, file_format)

@@ -25,7 +25,10 @@ def current_versions(forecasts: DataFrame) -> DataFrame:
 
 
 class ForecastStore:
-    """The ``current`` versions, stored by forecast week, and a ``quarantine`` of rows without a facility or hour."""
+    """Merges batches of forecast revisions into the current version for each facility and hour.
+
+    It holds the ``current`` versions, by forecast week, and a ``quarantine`` of rows without a facility or hour.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark

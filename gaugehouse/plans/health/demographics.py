@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.expressions import is_not_in
@@ -13,9 +13,8 @@ from gaugehouse.operators.conversion import tokens_to_null
 from gaugehouse.operators.duplicates import copy_counts, count_copies, summarize_copies
 from gaugehouse.operators.missing import null_counts, null_flags
 from gaugehouse.operators.reshape import melt, union_labelled, union_named
-from gaugehouse.sources.csv import read_csv
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
-from gaugehouse.sources.schemas import SCHEMAS
+from gaugehouse.sources.tables import TableSource
 from gaugehouse.workspace import materialize
 
 # How the census writes an unknown answer, a high salary and the degrees that count as higher education.
@@ -73,9 +72,12 @@ def demographic_measures(groups: DataFrame, focus_country: str = FOCUS_COUNTRY)
     return union_named([union_labelled(labelled, "measure"), *unlabelled])
 
 
-def publish_demographics(spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet") -> Report:
-    """Read the census from CSV once, and publish the ``report``, its ``missing_values`` and its ``duplicates``."""
-    groups = materialize(census_groups(read_csv(spark, source, SCHEMAS["health_survey"], missing_tokens=[UNKNOWN])))
+def publish_demographics(source: TableSource, output: str, file_format: FileFormat = "parquet") -> Report:
+    """Publish who earns a high salary, by education, working hours, country and occupation.
+
+    The report has the measures as ``report``, and the census's ``missing_values`` and ``duplicates``.
+    """
+    groups = materialize(census_groups(source.table("health_survey")))
     tables = {
         "report": demographic_measures(groups),
         "missing_values": null_counts(groups.select("gaps.*", "row_count"), "row_count"),

@@ -1,19 +1,22 @@
 """Risk indicators from the medical examinations, and how the measures correlate."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.metrics import binary_flag, body_mass_index, days_to_years
 from gaugehouse.operators.charts import facet_counts
 from gaugehouse.operators.correlation import correlation_matrix
 from gaugehouse.operators.outliers import trim_quantiles
-from gaugehouse.sources.csv import read_csv
+from gaugehouse.operators.validation import rule_violations
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
-from gaugehouse.sources.schemas import SCHEMAS
+from gaugehouse.sources.tables import TableSource
 
 OVERWEIGHT_ABOVE = 25
 NORMAL_LEVEL = 1
 
+# What an adult's measures can be, in centimetres, kilograms and millimetres of mercury.
+PLAUSIBLE_RANGES = {"height": (100, 230), "weight": (30, 300), "ap_hi": (60, 260), "ap_lo": (30, 180)}
+
 INDICATORS = ("cholesterol", "gluc", "smoke", "alco", "active")
 
 # The measures of the heat map, in the order of its rows and columns.
@@ -30,6 +33,15 @@ def with_indicators(examinations: DataFrame) -> DataFrame:
     )
 
 
+def implausible_examinations(examinations: DataFrame) -> DataFrame:
+    """The measures of each examination that was probably mistyped, once for every ``rule`` that it breaks."""
+    rules = {
+        "pressures_swapped": F.col("ap_lo") > F.col("ap_hi"),
+        **{f"{name}_out_of_range": ~F.col(name).between(*limits) for name, limits in PLAUSIBLE_RANGES.items()},
+    }
+    return rule_violations(examinations, rules).select("person_id", "rule", *PLAUSIBLE_RANGES)
+
+
 def indicator_counts(examinations: DataFrame) -> DataFrame:
     """How many people with and without the diagnosis have each value of the five indicators."""
     return facet_counts(with_indicators(examinations), "cardio", INDICATORS)
@@ -41,14 +53,20 @@ def measure_correlations(examinations: DataFrame) -> DataFrame:
     return correlation_matrix(with_indicators(plausible), MEASURES)
 
 
-def publish_indicators(spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet") -> Report:
-    """Read the examinations from CSV, and publish them with their indicators as ``examinations``, and the ``counts``."""
-    examinations = read_csv(spark, source, SCHEMAS["health_survey"])
+def publish_indicators(source: TableSource, output: str, file_format: FileFormat = "parquet") -> Report:
+    """Publish body mass and risk flags for every examination, and their counts by heart diagnosis.
+
+    The report has the ``examinations`` and the ``counts``.
+    """
+    examinations = source.table("health_survey")
     tables = {"examinations": with_indicators(examinations), "counts": indicator_counts(examinations)}
     return publish_report(tables, output, file_format)
 
 
-def publish_correlations(spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet") -> Report:
-    """Read the examinations from CSV and publish the ``correlations`` of their measures."""
-    examinations = read_csv(spark, source, SCHEMAS["health_survey"])
+def publish_correlations(source: TableSource, output: str, file_format: FileFormat = "parquet") -> Report:
+    """Publish how the measures of plausible examinations correlate, for a heat map.
+
+    The report has the table ``correlations``.
+    """
+    examinations = source.table("health_survey")
     return publish_report({"correlations": measure_correlations(examinations)}, output, file_format)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators.aggregates import band_counts
-from gaugehouse.plans.health import demographics, risk
+from gaugehouse.plans.health import demographics, examinations, risk
 from gaugehouse.sources.tables import Warehouse, read_table
 from gaugehouse.workspace import scratch_folder
 
@@ -17,6 +17,11 @@ def high_earner_share_by_country(spark: SparkSession, data_dir: str) -> DataFram
     return demographics.country_shares(groups)
 
 
+def examination_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The examinations with swapped pressures or impossible measures, by rule."""
+    return examinations.implausible_examinations(read_table(spark, data_dir, "health_survey"))
+
+
 def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many satisfaction scores are negative, neutral and positive."""
     return band_counts(read_table(spark, data_dir, "health_survey"), "score", SCORE_BANDS)

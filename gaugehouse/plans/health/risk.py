@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.ordered import running_total
+from gaugehouse.plans.health.examinations import PLAUSIBLE_RANGES
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
-from gaugehouse.sources.tables import Warehouse
+from gaugehouse.sources.tables import TableSource
 from gaugehouse.sources.versions import Versions
 from gaugehouse.workspace import materialize
 
@@ -21,8 +22,8 @@ PREDICTORS = {
     "years": ("age / 365", 10, 110),
     "male": ("CAST(lower(trim(sex)) = 'male' AS INT)", 0, 1),
     "body_mass": ("try_divide(weight * 10000, pow(height, 2))", 12, 70),
-    "systolic": ("ap_hi", 60, 260),
-    "diastolic": ("ap_lo", 30, 180),
+    "systolic": ("ap_hi", *PLAUSIBLE_RANGES["ap_hi"]),
+    "diastolic": ("ap_lo", *PLAUSIBLE_RANGES["ap_lo"]),
     "cholesterol_level": ("cholesterol", 1, 3),
     "glucose_level": ("gluc", 1, 3),
     "smokes": ("smoke", 0, 1),
@@ -44,7 +45,8 @@ def train(examinations: DataFrame) -> PipelineModel:
         name: f"CASE WHEN {value} BETWEEN {low} AND {high} THEN {value} END"
         for name, (value, low, high) in PREDICTORS.items()
     }
-    means = examinations.selectExpr(*(f"coalesce(avg({value}), 0) AS {name}" for name, value in plausible.items())).first()
+    averages = [f"coalesce(avg({value}), 0) AS {name}" for name, value in plausible.items()]
+    means = examinations.selectExpr(*averages).first()
     cleaned = ", ".join(f"coalesce({value}, {means[name]}D) AS {name}" for name, value in plausible.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {cleaned} FROM __THIS__"),
@@ -91,13 +93,14 @@ def model_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def publish_risk_model(warehouse: Warehouse, output: str, file_format: FileFormat = "parquet") -> Report:
-    """Train and save the model under ``model``, and publish its held-out ``scores`` and ``quality`` under ``held_out``.
+def publish_risk_model(source: TableSource, output: str, file_format: FileFormat = "parquet") -> Report:
+    """Train and save a model of heart disease, and publish how it scores people that it has not seen.
 
-    The scores come from the reloaded model, so they also show that what was saved works.
+    The model lies under ``model``, and the report of ``scores`` and ``quality`` under ``held_out``. The scores come
+    from the reloaded model, so they also show that what was saved works.
     """
-    training, held_out = split_people(warehouse.table("health_survey"))
-    save_model(warehouse.spark, train(training), f"{output}/model")
-    model = load_model(warehouse.spark, f"{output}/model")
+    training, held_out = split_people(source.table("health_survey"))
+    save_model(training.sparkSession, train(training), f"{output}/model")
+    model = load_model(training.sparkSession, f"{output}/model")
     scores = materialize(score(model, held_out).select("person_id", "cardio", "risk"))
     return publish_report({"scores": scores, "quality": model_quality(scores)}, f"{output}/held_out", file_format)

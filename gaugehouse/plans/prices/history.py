@@ -11,7 +11,7 @@ from gaugehouse.operators.ranking import greatest_per_key
 from gaugehouse.operators.validation import require_empty
 from gaugehouse.sources.candles import MEASURES, decode_responses, decoded_candles, rejected_responses
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
-from gaugehouse.sources.tables import Warehouse
+from gaugehouse.sources.tables import TableSource
 from gaugehouse.workspace import materialize
 
 CANDLE_KEY = ("pair", "close_time")
@@ -45,10 +45,13 @@ def daily_candles(hourly: DataFrame) -> DataFrame:
 
 
 def publish_price_history(
-    warehouse: Warehouse, output: str, as_of: datetime, days: int = LOOKBACK_DAYS, file_format: FileFormat = "parquet"
+    source: TableSource, output: str, as_of: datetime, days: int = LOOKBACK_DAYS, file_format: FileFormat = "parquet"
 ) -> Report:
-    """Publish the recent ``candles``, in one folder per pair, and the ``rejects``. Each payload is parsed once."""
-    decoded = materialize(decode_responses(warehouse.table("price_responses")))
+    """Publish the last days' hourly candles per market pair, from saved answers of the price service.
+
+    The report has the ``candles``, in one folder per pair, and the ``rejects``. Each payload is decoded once.
+    """
+    decoded = materialize(decode_responses(source.table("price_responses")))
     tables = {
         "candles": recent_candles(decoded, as_of, days).hint("rebalance", "pair"),
         "rejects": rejected_responses(decoded),
@@ -57,10 +60,13 @@ def publish_price_history(
 
 
 def publish_rejects(
-    warehouse: Warehouse, output: str, file_format: FileFormat = "parquet", strict: bool = False
+    source: TableSource, output: str, file_format: FileFormat = "parquet", strict: bool = False
 ) -> Report:
-    """Publish the unusable responses as ``rejects``. If ``strict``, then fail if there are any."""
-    rejects = rejected_responses(decode_responses(warehouse.table("price_responses")))
+    """Quarantine the price responses that report an error, hold no data or cannot be decoded.
+
+    The report has the table ``rejects``. If ``strict``, the job then fails if there are any.
+    """
+    rejects = rejected_responses(decode_responses(source.table("price_responses")))
     report = publish_report({"rejects": rejects}, output, file_format)
     if strict:
         require_empty(report.table("rejects"), f"price responses were rejected; see {report.path('rejects')}")

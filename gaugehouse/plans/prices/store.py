@@ -13,7 +13,10 @@ from gaugehouse.workspace import materialize
 
 
 class CandleStore:
-    """The ``hourly`` candles and a ``quarantine`` that holds each rejected response once, both stored by week."""
+    """Merges batches of overlapping price responses into a lasting table of hourly candles.
+
+    It holds the ``hourly`` candles and a ``quarantine`` with each rejected response once, both stored by week.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import clock_text, minute_of_day, parse_local_iso
@@ -13,8 +13,9 @@ from gaugehouse.operators.aggregates import rounded_means
 from gaugehouse.operators.conversion import coerce_numeric
 from gaugehouse.operators.filters import filter_not_null
 from gaugehouse.operators.reshape import melt, with_columns_once
-from gaugehouse.plans.rates.exports import PROCESSES, RATES, read_exports, shift_lines
+from gaugehouse.plans.rates.exports import PROCESSES, RATES, shift_lines
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
+from gaugehouse.sources.tables import TableSource
 from gaugehouse.workspace import materialize
 
 NEEDED_COLUMNS = ("process_group", "dow", "shift", "interval_start_local", "interval_end_local", *RATES)
@@ -63,11 +64,12 @@ def prediction_deviation(means: DataFrame) -> DataFrame:
     return interval_summary(rates.withColumn("deviation_text", F.concat(percent.cast("string"), F.lit("%"))))
 
 
-def publish_rate_comparison(
-    spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet", multiline: bool = False
-) -> Report:
-    """Read the CSV exports once and publish the ``summary``, the ``curves`` and the ``deviation``."""
-    means = materialize(interval_means(read_exports(spark, source, NEEDED_COLUMNS, multiline)))
+def publish_rate_comparison(source: TableSource, output: str, file_format: FileFormat = "parquet") -> Report:
+    """Publish predicted, actual and planned work rates by process, crew, shift and time of day.
+
+    The report has the ``summary`` per interval, the ``curves`` over the day and the prediction's ``deviation``.
+    """
+    means = materialize(interval_means(source.table("rate_exports", NEEDED_COLUMNS)))
     tables = {
         "summary": interval_summary(means),
         "curves": daily_curves(means),

@@ -1,10 +1,9 @@
-"""Reading the rate exports, loading them into a typed table and splitting them by process and shift."""
+"""Loading the rate exports into a typed table, and splitting them by process and shift."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gaugehouse.functions.dates import day_of, parse_local_iso
 from gaugehouse.functions.expressions import named
@@ -15,10 +14,9 @@ from gaugehouse.operators.conversion import convert_checked
 from gaugehouse.operators.filters import filter_sentinel, lookup_key
 from gaugehouse.operators.reshape import with_columns_once
 from gaugehouse.operators.validation import require_empty
-from gaugehouse.sources.csv import MISSING_TOKENS, read_csv
+from gaugehouse.sources.csv import MISSING_TOKENS
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
-from gaugehouse.sources.schemas import SCHEMAS
-from gaugehouse.sources.tables import Warehouse
+from gaugehouse.sources.tables import TableSource
 
 # The processes whose rates are compared.
 PROCESSES = ("PROCESS_A", "PROCESS_B", "PROCESS_C", "PROCESS_D")
@@ -34,16 +32,6 @@ QUARANTINED = "quarantined"
 NO_PLAN = "null"
 
 
-def read_exports(spark: SparkSession, path: str, needed: Sequence[str] | None = None, multiline: bool = False) -> DataFrame:
-    """The ``needed`` columns of the CSV exports, by default all. Others, such as override columns, are ignored.
-
-    Exports hold one reading per line, so large files are split among tasks unless ``multiline`` says otherwise.
-    """
-    declared = SCHEMAS["rate_exports"]
-    schema = declared if needed is None else StructType([declared[name] for name in needed])
-    return read_csv(spark, path, schema, multiline=multiline)
-
-
 def convert_lines(exports: DataFrame) -> DataFrame:
     """Each line with its times and rates typed, and its ``status``.
 
@@ -67,18 +55,14 @@ def convert_lines(exports: DataFrame) -> DataFrame:
 
 
 def publish_typed_lines(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    file_format: FileFormat = "parquet",
-    strict: bool = False,
-    multiline: bool = False,
+    source: TableSource, output: str, file_format: FileFormat = "parquet", strict: bool = False
 ) -> Report:
-    """Publish the typed ``lines`` in one pass, the accepted and the quarantined ones in a folder each.
+    """Load the raw rate exports into a typed table, and quarantine the lines that cannot be converted.
 
-    If ``strict``, then fail if any line was quarantined.
+    The report has the table ``lines``, written in one pass with a folder each for the accepted and the quarantined
+    ones. If ``strict``, the job then fails if any line was quarantined.
     """
-    lines = convert_lines(read_exports(spark, source, multiline=multiline))
+    lines = convert_lines(source.table("rate_exports"))
     report = publish_report({"lines": lines}, output, file_format, split_by={"lines": ["status"]})
     if strict:
         quarantined = lookup_key(report.table("lines"), "status", QUARANTINED)
@@ -93,11 +77,12 @@ def shift_lines(exports: DataFrame, processes: Sequence[str] = PROCESSES) -> Dat
     return trimmed.where(F.col("shift") != "").select(exports.columns)
 
 
-def publish_split(warehouse: Warehouse, output: str, file_format: FileFormat = "parquet") -> Report:
-    """Publish the planned ``lines`` of the day and night shifts, in one folder per process and shift.
+def publish_split(source: TableSource, output: str, file_format: FileFormat = "parquet") -> Report:
+    """Publish the planned rate lines of the day and night shifts in one folder per process and shift.
 
-    There are only a few folders, so every task writes to all of them and nothing is shuffled.
+    The report has the table ``lines``. There are only a few folders, so every task writes to all of them and nothing is
+    shuffled.
     """
-    planned = filter_sentinel(warehouse.table("rate_exports"), ["planned_rate"], NO_PLAN)
+    planned = filter_sentinel(source.table("rate_exports"), ["planned_rate"], NO_PLAN)
     lines = shift_lines(planned).where(F.col("shift").isin(list(SHIFTS)))
     return publish_report({"lines": lines}, output, file_format, split_by={"lines": ["process_group", "shift"]})

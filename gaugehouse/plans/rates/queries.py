@@ -7,7 +7,7 @@ from gaugehouse.functions.numbers import parse_number
 from gaugehouse.operators.charts import point_series
 from gaugehouse.operators.reshape import with_columns_once
 from gaugehouse.operators.sampling import sample_n
-from gaugehouse.plans.rates import comparison, exports
+from gaugehouse.plans.rates import comparison, exports, variance
 from gaugehouse.sources.tables import Warehouse, read_table
 from gaugehouse.workspace import scratch_folder
 
@@ -36,6 +36,11 @@ def split_by_process_and_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def readings_after_warm_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single readings behind the shift variance, each with its period and shift, for drilling down."""
+    return variance.labelled_readings(read_table(spark, data_dir, "rate_exports"))
+
+
 def exact_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """A repeatable random tenth of the exported lines, rounded down."""
     lines = read_table(spark, data_dir, "rate_exports").select("line_id", "export_file", "process_group", "actual_rate")

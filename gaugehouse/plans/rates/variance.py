@@ -1,6 +1,6 @@
 """Planned against actual performance per reporting period and shift."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import minute_of_day, parse_local_iso
@@ -9,10 +9,10 @@ from gaugehouse.functions.numbers import EXACT_DECIMAL, exact_quotient
 from gaugehouse.functions.schedules import PERIODS, SHIFTS, TimeBands, assign_band
 from gaugehouse.operators.aggregates import summarize
 from gaugehouse.operators.conversion import coerce_numeric
-from gaugehouse.operators.ranking import top_k_per_group
+from gaugehouse.operators.ranking import skip_rows, sort_summary, top_k_per_group
 from gaugehouse.operators.reshape import with_columns_once
-from gaugehouse.plans.rates.exports import read_exports
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
+from gaugehouse.sources.tables import TableSource
 
 # Every export starts with this many readings that were taken while the line warmed up.
 WARM_UP_LINES = 5
@@ -20,6 +20,22 @@ WARM_UP_LINES = 5
 READING_COLUMNS = ("line_id", "export_file", "interval_start_local", "planned_rate", "actual_rate")
 TOTALS = ("readings", "planned_total", "actual_total")
 
+_RATES = ("planned_rate", "actual_rate")
+
+
+def labelled_readings(exports: DataFrame, warm_up_lines: int = WARM_UP_LINES) -> DataFrame:
+    """Every line after its file's warm-up, with its time, period, shift and rates, which are null where unusable."""
+    lines = skip_rows(exports.select(*READING_COLUMNS), warm_up_lines, "line_id", by=["export_file"])
+    timed = coerce_numeric(lines, _RATES).withColumn("interval_start", parse_local_iso("interval_start_local"))
+    return timed.withColumn("minute", minute_of_day("interval_start")).select(
+        "line_id",
+        "export_file",
+        "interval_start",
+        assign_band("minute", PERIODS).alias("period"),
+        assign_band("minute", SHIFTS).alias("shift"),
+        *_RATES,
+    )
+
 
 def shift_totals(
     exports: DataFrame, periods: TimeBands = PERIODS, shifts: TimeBands = SHIFTS, warm_up_lines: int = WARM_UP_LINES
@@ -39,7 +55,7 @@ def shift_totals(
         return F.sum(F.when(has_both, F.when(F.col("adds"), value).otherwise(-value)))
 
     per_minute = (
-        coerce_numeric(signed, ["planned_rate", "actual_rate"], EXACT_DECIMAL)
+        coerce_numeric(signed, _RATES, EXACT_DECIMAL)
         .withColumn("start", parse_local_iso("interval_start_local"))
         .groupBy(minute_of_day("start").alias("minute"))
         .agg(
@@ -74,9 +90,7 @@ def score_totals(totals: DataFrame, tolerance: float = TOLERANCE_PCT) -> DataFra
             *(F.col(name).cast("double") for name in ("variance_pct", "planned_average", "actual_average")),
             alignment_status("variance_pct", tolerance).alias("status"),
         )
-        # There is at most one row per period and shift, so the summary is a single sorted file.
-        .coalesce(1)
-        .sortWithinPartitions("period", "shift")
+        .transform(sort_summary, ["period", "shift"])
     )
 
 
@@ -85,9 +99,10 @@ def shift_summary(exports: DataFrame) -> DataFrame:
     return score_totals(shift_totals(exports))
 
 
-def publish_shift_variance(
-    spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet", multiline: bool = False
-) -> Report:
-    """Read the CSV exports and publish planned against actual per period and shift as ``summary``."""
-    exports = read_exports(spark, source, READING_COLUMNS, multiline)
+def publish_shift_variance(source: TableSource, output: str, file_format: FileFormat = "parquet") -> Report:
+    """Publish planned against actual work rates per reporting period and shift, with a 5% verdict.
+
+    The report has the table ``summary``. Only the reading columns are read, so exports may carry override columns.
+    """
+    exports = source.table("rate_exports", READING_COLUMNS)
     return publish_report({"summary": shift_summary(exports)}, output, file_format)

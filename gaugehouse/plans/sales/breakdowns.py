@@ -96,7 +96,10 @@ def sales_breakdowns(counts: SalesCounts, focus: SalesFocus = STANDARD_FOCUS) ->
 def publish_sales_breakdowns(
     warehouse: Warehouse, output: str, file_format: FileFormat = "parquet", focus: SalesFocus = STANDARD_FOCUS
 ) -> Report:
-    """Publish the ``breakdowns``, in one folder each, the distinct ``products`` sold and the ``mean_quantity``."""
+    """Publish counts and shares of sales by time, place, product and category.
+
+    The report has the ``breakdowns``, in one folder each, the distinct ``products`` sold and the ``mean_quantity``.
+    """
     counts = count_sales(SalesTables.read(warehouse), focus)
     tables = {
         "breakdowns": sales_breakdowns(counts, focus),
@@ -119,7 +122,7 @@ def _per_product(tables: SalesTables) -> DataFrame:
 
 def _per_place(tables: SalesTables, focus: SalesFocus) -> DataFrame:
     focus_parts = tables.part.where(F.col("p_brand") == focus.sub_category)
-    sales = lookup_join(tables.lineitem, focus_parts.select(F.col("p_partkey").alias("l_partkey"), "p_brand"), ["l_partkey"])
+    sales = lookup_join(tables.lineitem, focus_parts.withColumnRenamed("p_partkey", "l_partkey"), ["l_partkey"])
     sums = {"sales": F.sum("sales"), "focus_sales": F.sum("focus_sales")}
     per_order = summarize(sales, ["l_orderkey"], {"sales": F.count("*"), "focus_sales": F.count("p_brand")})
     ordered = per_order.join(tables.orders, F.col("l_orderkey") == F.col("o_orderkey"))

@@ -24,8 +24,9 @@ def revenue_boxes(
     sales = lineitem.withColumn("revenue", F.col("l_extendedprice") + SURCHARGE)
     buyers = customer.join(nation, F.col("c_nationkey") == F.col("n_nationkey"))
     placed = orders.join(buyers, F.col("o_custkey") == F.col("c_custkey"))
+    in_focus_year = filter_years(sales, "l_shipdate", focus_year)
     breakdowns = {
         "nation": sales.join(placed, F.col("l_orderkey") == F.col("o_orderkey")).withColumn("label", F.col("n_name")),
-        f"month_{focus_year}": filter_years(sales, "l_shipdate", focus_year).withColumn("label", month_name("l_shipdate")),
+        f"month_{focus_year}": in_focus_year.withColumn("label", month_name("l_shipdate")),
     }
     return box_stats(union_labelled(breakdowns, "breakdown"), "revenue", ["breakdown", "label"]).drop("mean")

@@ -17,7 +17,7 @@ from gaugehouse.workspace import scratch_folder
 def site_rate_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly rate of every site and week, with its conflicts marked, and each site's average."""
     report = review.publish_rate_review(Warehouse(spark, data_dir), scratch_folder(spark, "rate-review"))
-    conflicts = report.table("conflicts").dropna(subset="week").select("site", "week", F.lit(True).alias("conflict"))
+    conflicts = report.table("conflicts").select("site", "week", F.lit(True).alias("conflict"))
     cells = _wide_and_total(report, "rate_text")
     return join_null_safe(cells, conflicts, ["site", "week"], "left").fillna(False, ["conflict"])
 

@@ -16,7 +16,7 @@ from gaugehouse.operators.aggregates import summarize
 from gaugehouse.operators.reshape import pivot_sum, pivot_values
 from gaugehouse.session import run_together
 from gaugehouse.sources.reports import FileFormat, Report, current_report, publish_report
-from gaugehouse.sources.tables import Warehouse
+from gaugehouse.sources.tables import TableSource, Warehouse
 from gaugehouse.workspace import materialize
 
 RATE_METRIC = "metric_a_rate"
@@ -48,11 +48,12 @@ def rate_sheets(volumes: DataFrame) -> Sheets:
     figures = {"lowest": F.min("value"), "highest": F.max("value"), "sum": F.sum("value"), "n": F.count("value")}
     cells = materialize(summarize(readings, ["site", "week"], figures))
     agreed = F.when(F.col("lowest") == F.col("highest"), F.col("lowest"))
+    conflicting = F.col("week").isNotNull() & (F.col("lowest") < F.col("highest"))
     return {
-        "dashboard": readings.select("site", "week", "metric_date", "value", format_percent("value").alias("rate_text")),
+        "dashboard": readings.drop("metric").withColumn("rate_text", format_percent("value")),
         "wide": pivot_values(cells.withColumn("rate_text", format_percent(agreed)), ["site"], "week", "rate_text"),
         "total": summarize(cells, ["site"], {"rate_text": format_percent(F.try_divide(F.sum("sum"), F.sum("n")))}),
-        "conflicts": cells.where(F.col("lowest") < F.col("highest")).select("site", "week", "lowest", "highest"),
+        "conflicts": cells.where(conflicting).select("site", "week", "lowest", "highest"),
     }
 
 
@@ -89,14 +90,13 @@ def publish_weekly_review(
     run_id: str | None = None,
     reports: Sequence[str] = REPORTS,
 ) -> dict[str, Report]:
-    """Publish each report to a folder of its name, skipping those that this run has already finished.
+    """Publish the five reports of the weekly site review, resuming a run that was stopped.
 
-    A run is known by ``run_id``, by default a fingerprint of the input files. So a restart completes the missing
-    reports, while changed inputs are published afresh.
+    Each report gets a folder of its name. A run is known by ``run_id``, by default a fingerprint of the input files. So
+    a restart keeps the finished reports and completes the others, while changed inputs are published afresh.
     """
-    needed = list(dict.fromkeys(_input_of(name) for name in reports))
-    tables = dict(zip(needed, warehouse.tables(*needed), strict=True))
-    run_id = run_id or warehouse.fingerprint(*needed)
+    tables = warehouse.tables_by_name(*{_input_of(name) for name in reports})
+    run_id = run_id or warehouse.fingerprint(*tables)
     builders: dict[str, Callable[[DataFrame], Sheets]] = {
         RATE_METRIC: _rate_sheets_without_conflicts,
         ROOT_CAUSE: root_cause_sheets,
@@ -113,9 +113,12 @@ def publish_weekly_review(
     return dict(zip(reports, run_together(warehouse.spark, [partial(finish, name) for name in reports]), strict=True))
 
 
-def publish_rate_review(warehouse: Warehouse, output: str, file_format: FileFormat = "parquet") -> Report:
-    """Publish the weekly rate's three sheets together with its conflicting cells."""
-    return publish_report(rate_sheets(warehouse.table("fact_volume")), output, file_format)
+def publish_rate_review(source: TableSource, output: str, file_format: FileFormat = "parquet") -> Report:
+    """Publish each site's weekly rate, and the weeks for which a site reported different rates.
+
+    The report has the tables of ``rate_sheets``.
+    """
+    return publish_report(rate_sheets(source.table("fact_volume")), output, file_format)
 
 
 def _input_of(report: str) -> str:

@@ -1,7 +1,8 @@
 WITH readings AS (SELECT * FROM ${site_readings} WHERE metric <> 'metric_a_rate'), complete AS (
     SELECT * FROM readings WHERE week IS NOT NULL AND value IS NOT NULL
 ), grid AS (
-    SELECT * FROM (SELECT DISTINCT metric, site FROM complete) JOIN (SELECT DISTINCT metric, week FROM complete) USING (metric)
+    SELECT *
+    FROM (SELECT DISTINCT metric, site FROM complete) JOIN (SELECT DISTINCT metric, week FROM complete) USING (metric)
 )
 SELECT grid.metric, 'wide' AS sheet, grid.site, grid.week, coalesce(sum(value), 0) AS value
 FROM grid

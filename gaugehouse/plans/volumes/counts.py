@@ -9,7 +9,7 @@ from gaugehouse.functions.dates import WEEKDAY_NAMES, day_of, name_of, weekday_n
 from gaugehouse.operators.aggregates import top_frequent
 from gaugehouse.operators.filters import filter_not_null, lookup_key
 from gaugehouse.operators.outliers import box_stats
-from gaugehouse.operators.ranking import descending, top_k
+from gaugehouse.operators.ranking import descending, sort_summary, top_k
 from gaugehouse.operators.regression import fit_line, line_at
 
 # The metric type under which facilities report whole units processed.
@@ -38,12 +38,15 @@ def largest_counts(volumes: DataFrame, rows: int = 10) -> DataFrame:
 def boxes_by_weekday(volumes: DataFrame) -> DataFrame:
     """The mean and box-plot figures of the counts per weekday, Monday first."""
     dated = filter_not_null(units_processed(volumes), ["metric_date"])
-    boxes = box_stats(dated.withColumn("weekday_number", weekday_number("metric_date")), "volume_metric", ["weekday_number"])
+    numbered = dated.withColumn("weekday_number", weekday_number("metric_date"))
+    boxes = box_stats(numbered, "volume_metric", ["weekday_number"])
     weekday = name_of("weekday_number", WEEKDAY_NAMES).alias("weekday")
-    return top_k(boxes.select("weekday_number", weekday, *boxes.columns[1:]), len(WEEKDAY_NAMES), ["weekday_number"])
+    return sort_summary(boxes.select("weekday_number", weekday, *boxes.columns[1:]), ["weekday_number"])
 
 
-def facility_trends(volumes: DataFrame, origin: date = TREND_ORIGIN, horizon_days: int = TREND_HORIZON_DAYS) -> DataFrame:
+def facility_trends(
+    volumes: DataFrame, origin: date = TREND_ORIGIN, horizon_days: int = TREND_HORIZON_DAYS
+) -> DataFrame:
     """Each facility's line of volume against days since ``origin``, and its value some days after the last report."""
     points = filter_not_null(units_processed(volumes), ["facility_id"])
     lines = fit_line(points, F.datediff(day_of("metric_date"), F.lit(origin)), "volume_metric", ["facility_id"])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import MONTH_NAMES, day_of, month_name, name_of, period_label
@@ -12,11 +12,10 @@ from gaugehouse.operators.aggregates import share_of_parent, summarize
 from gaugehouse.operators.duplicates import duplicate_report
 from gaugehouse.operators.filters import filter_not_null
 from gaugehouse.operators.ranking import descending, top_k
-from gaugehouse.operators.reshape import stack_rows, union_named
+from gaugehouse.operators.reshape import melt, union_named
 from gaugehouse.plans.volumes.counts import units_processed
-from gaugehouse.sources.csv import read_csv
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
-from gaugehouse.sources.schemas import SCHEMAS
+from gaugehouse.sources.tables import TableSource
 from gaugehouse.workspace import materialize
 
 FOCUS_YEAR = 2025
@@ -37,9 +36,10 @@ def period_totals(volumes: DataFrame, focus_year: int = FOCUS_YEAR) -> DataFrame
         "year": period_label("day", "year"),
         "week": F.when(F.year("day") == focus_year, period_label("day", "week")),
     }
-    memberships = stack_rows(days, ["total"], [{"grain": F.lit(grain), "period": label} for grain, label in periods.items()])
+    memberships = melt(days.withColumns(periods), ["total"], list(periods), "grain", "period")
     rolled_up = summarize(memberships, ["grain", "period"], {"total": total("total")}, drop_null_keys=True)
-    busiest = top_k(days, TOP_DAYS, [descending("total"), "day"]).select(F.lit("top_day"), period_label("day", "day"), "total")
+    top_days = top_k(days, TOP_DAYS, [descending("total"), "day"])
+    busiest = top_days.select(F.lit("top_day"), period_label("day", "day"), "total")
     return rolled_up.union(busiest).withColumn("total_label", format_millions("total"))
 
 
@@ -58,18 +58,23 @@ def month_shares(volumes: DataFrame) -> DataFrame:
 
 
 def publish_period_totals(
-    spark: SparkSession, source: str, output: str, file_format: FileFormat = "parquet", focus_year: int = FOCUS_YEAR
+    source: TableSource, output: str, file_format: FileFormat = "parquet", focus_year: int = FOCUS_YEAR
 ) -> Report:
-    """Read the volumes from CSV and publish the ``totals``, in one folder per grain."""
-    totals = period_totals(read_csv(spark, source, SCHEMAS["fact_volume"]), focus_year)
+    """Publish processed units by month, week, quarter and year, and the busiest days.
+
+    The report has the ``totals``, in one folder per grain.
+    """
+    totals = period_totals(source.table("fact_volume"), focus_year)
     return publish_report({"totals": totals}, output, file_format, split_by={"totals": ["grain"]})
 
 
-def publish_month_shares(
-    spark: SparkSession, extracts: Sequence[str], output: str, file_format: FileFormat = "parquet"
-) -> Report:
-    """Stack CSV extracts, whatever their column order, and publish ``month_shares``, ``year_totals`` and ``duplicates``."""
-    volumes = union_named(read_csv(spark, extract, SCHEMAS["fact_volume"]) for extract in extracts)
+def publish_month_shares(extracts: Sequence[TableSource], output: str, file_format: FileFormat = "parquet") -> Report:
+    """Stack several extracts of processed units, and publish each month's share of its year.
+
+    Extracts are matched by column name. The report has the ``month_shares``, the ``year_totals`` and the row counts
+    with and without ``duplicates``.
+    """
+    volumes = union_named(extract.table("fact_volume") for extract in extracts)
     shares = materialize(month_shares(volumes))
     tables = {
         "month_shares": shares,

@@ -33,6 +33,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def full_parallelism(spark: SparkSession) -> int:
+    """The number of tasks for a step whose work is large for its input, which adaptive execution would coalesce."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one job's last tasks do not leave the cluster idle.
 

@@ -4,7 +4,9 @@ An empty cell is null and ``""`` is empty text, so a table comes back as it was
 NUL character, which Spark's CSV parser does not preserve.
 """
 
+import csv
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +15,16 @@ from pyspark.sql.types import StructField, StructType
 from gaugehouse.functions.expressions import columns, first_match
 from gaugehouse.functions.numbers import PLAIN_DECIMAL
 from gaugehouse.operators.conversion import cast_strict, tokens_to_null
-from gaugehouse.sources.schemas import BIGINT, DOUBLE, TEXT, SchemaError, conform
+from gaugehouse.sources.schemas import BIGINT, DOUBLE, TEXT, SchemaError, conform, declared_schema
 from gaugehouse.sources.tables import inline_table
 
 # The texts that exports commonly use for a missing value.
 MISSING_TOKENS = ("", "null", "NA", "NaN", "n/a", "?")
 
+# How the exports of single tables differ from the rest.
+TABLES_WITH_FREE_TEXT = ("companies", "fact_buffer_events", "price_responses")
+MISSING_TOKENS_OF = {"health_survey": ("?",)}
+
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -30,12 +36,33 @@ WRITE_OPTIONS = {
 
 # Spark reads an empty cell as nullValue and then turns every cell equal to nullValue into null. A nullValue that no
 # file can hold therefore keeps quoted empty text apart from a missing cell.
-READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\0missing\0", "mode": "FAILFAST"}
+_NULL_VALUE = "\0missing\0"
+
+READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": _NULL_VALUE, "mode": "FAILFAST"}
 
 # The types that can be inferred, each of which also holds the values of those before it.
 _INFERRED_TYPES = {"bigint": BIGINT, "double": DOUBLE, "string": TEXT}
 
 
+@dataclass(frozen=True)
+class CsvFiles:
+    """One table as a headed CSV file or a folder of them.
+
+    ``multiline`` allows line breaks inside cells, at the price that a file is read by a single task. By default only
+    the tables with free text are read that way.
+    """
+
+    spark: SparkSession
+    path: str
+    multiline: bool | None = None
+
+    def table(self, table_name: str, needed: Sequence[str] | None = None) -> DataFrame:
+        """The table's declared, or just the ``needed``, columns. Other columns in the files are ignored."""
+        multiline = table_name in TABLES_WITH_FREE_TEXT if self.multiline is None else self.multiline
+        schema = declared_schema(table_name, needed)
+        return read_csv(self.spark, self.path, schema, MISSING_TOKENS_OF.get(table_name, ()), multiline)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, missing_tokens: Sequence[str] = (), multiline: bool = True
 ) -> DataFrame:
@@ -45,26 +72,26 @@ def read_csv(
     is an error. Pass ``multiline=False`` if no cell holds a line break: Spark can then split large files among tasks,
     and files may differ in trailing columns that are not read.
     """
-    options = {**READ_OPTIONS, "multiLine": multiline, "enforceSchema": False}
-    header = spark.read.options(**options).csv(path).columns or schema.names
+    # A blank name, such as the one over an exported row index, reaches Spark's header check as the null value.
+    header = [name or _NULL_VALUE for name in read_header(spark, path)] or schema.names
     absent = [name for name in schema.names if name not in header]
     if absent:
         raise SchemaError(f"{path}: the header lacks {', '.join(absent)}")
-    cells = spark.read.options(**options).schema(text_schema(header)).csv(path)
-    return typed(cells, schema, missing_tokens)
+    return typed(read_cells(spark, path, header, multiline), schema, missing_tokens)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The header cells as written, including blank and repeated names, which Spark would rename."""
-    first = spark.read.options(**{**READ_OPTIONS, "header": False, "multiLine": True}).csv(path).first()
-    if first is None:
-        raise SchemaError(f"{path}: there is no header line")
-    return [name or "" for name in first]
+    """One file's header as written, including blank and repeated names, which Spark would rename."""
+    first_line = spark.read.text(path).first()
+    return [] if first_line is None else next(csv.reader([first_line.value]))
 
 
-def read_by_position(spark: SparkSession, path: str, names: Sequence[str], multiline: bool = True) -> DataFrame:
-    """Every cell as text, under ``names`` instead of the files' own header."""
-    return spark.read.options(**READ_OPTIONS, multiLine=multiline).schema(text_schema(names)).csv(path)
+def read_cells(
+    spark: SparkSession, path: str, names: Sequence[str], multiline: bool = True, check_headers: bool = True
+) -> DataFrame:
+    """Every cell as text, under ``names``. With ``check_headers``, a file that is headed otherwise fails the job."""
+    reader = spark.read.options(**READ_OPTIONS, multiLine=multiline, enforceSchema=not check_headers)
+    return reader.schema(text_schema(names)).csv(path)
 
 
 def infer_types(cells: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
@@ -99,7 +126,7 @@ def read_inferred(
     spark: SparkSession, path: str, missing_tokens: Sequence[str] = MISSING_TOKENS, multiline: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """CSV without a declared schema: the typed table, and the verdicts of ``infer_types`` behind its types."""
-    cells = spark.read.options(**READ_OPTIONS, multiLine=multiline, enforceSchema=False).csv(path)
+    cells = read_cells(spark, path, read_header(spark, path), multiline)
     inferred = infer_types(cells, missing_tokens)
     verdicts = inferred.orderBy("position").take(len(cells.columns))
     schema = StructType([StructField(row.column_name, _INFERRED_TYPES[row.inferred_type]) for row in verdicts])

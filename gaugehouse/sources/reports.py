@@ -43,7 +43,7 @@ class Report:
         """One table, read from its files with the types it was written with."""
         schema = StructType.fromJson(self.schemas[name])
         if self.file_format == "csv":
-            return csv.typed(csv.read_by_position(self.spark, self.path(name), schema.names), schema)
+            return csv.typed(csv.read_cells(self.spark, self.path(name), schema.names), schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(columns(schema.names))
 
     def row_counts(self, label: str = "table_name") -> DataFrame:

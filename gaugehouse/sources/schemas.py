@@ -1,5 +1,7 @@
 """The columns that the reports need from each input table, and the check that an input has them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,6 +144,12 @@ _READABLE_AS = {
 }
 
 
+def declared_schema(table_name: str, needed: Sequence[str] | None = None) -> T.StructType:
+    """A table's declared columns, or just the ``needed`` ones."""
+    schema = SCHEMAS[table_name]
+    return schema if needed is None else T.StructType([schema[name] for name in needed])
+
+
 def conform(df: DataFrame, schema: T.StructType, table_name: str) -> DataFrame:
     """The columns of ``schema`` in their declared order and types, with NaN as null.
 

@@ -67,6 +67,15 @@ class StoredTable:
         """The folders that currently hold each part."""
         return self._folders(self._state())
 
+    def superseded_folders(self) -> list[str]:
+        """The older versions that no longer hold a current part. Only these may be removed, however old the others."""
+        current = self._versions.current()
+        if current is None:
+            return []
+        latest, record = current
+        live = {version for versions in _State(**record).parts.values() for version in versions}
+        return [self._versions.folder(old) for old in self._versions.started() if old < latest and old not in live]
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of the whole table or of some parts."""
         state = self._state()
@@ -100,7 +109,9 @@ class StoredTable:
             changes = self.read(parts).unionByName(changes)
         self.replace_parts(combine(changes), parts, batch)
 
-    def replace_parts(self, rows: DataFrame, parts: Collection[str], batch: BatchId, writers: int | None = None) -> None:
+    def replace_parts(
+        self, rows: DataFrame, parts: Collection[str], batch: BatchId, writers: int | None = None
+    ) -> None:
         """Empty ``parts`` and add ``rows``, in one step. The files of other parts stay as they are.
 
         A small part is gathered in one file and a large one is split among tasks. The number of tasks follows the

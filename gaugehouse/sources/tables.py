@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,7 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugehouse.session import run_together
-from gaugehouse.sources.schemas import SCHEMAS, conform
+from gaugehouse.sources.schemas import conform, declared_schema
+
+
+class TableSource(Protocol):
+    """Where a job gets its input: a ``Warehouse``, or ``CsvFiles``."""
+
+    def table(self, table_name: str, needed: Sequence[str] | None = None) -> DataFrame:
+        """The declared, or just the ``needed``, columns of a table. Fails if any of them is absent."""
 
 
 @dataclass(frozen=True)
@@ -29,10 +37,10 @@ class Warehouse:
         name = self.names.get(table_name, table_name)
         return name if self.folder is None else f"{self.folder}/{name}.parquet"
 
-    def table(self, table_name: str) -> DataFrame:
+    def table(self, table_name: str, needed: Sequence[str] | None = None) -> DataFrame:
         """A table, checked against its declared schema."""
         read = self.spark.table if self.folder is None else self.spark.read.parquet
-        return conform(read(self.location(table_name)), SCHEMAS[table_name], table_name)
+        return conform(read(self.location(table_name)), declared_schema(table_name, needed), table_name)
 
     def tables(self, *table_names: str) -> list[DataFrame]:
         """Several tables, all checked before any is returned."""

@@ -2,12 +2,11 @@
 
 A writer fills ``<location>/v000007`` and then adds ``_commit.json`` to it. Readers use the highest committed
 version, so they never see half a result, and a run that fails leaves the previous one in place. One writer at a time
-may use a location. Old versions are left for the storage's retention rules.
+may use a location. Removing old versions is left to whoever owns the location.
 """
 
 import json
 import re
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,12 +16,13 @@ COMMIT_FILE = "_commit.json"
 _VERSION_NAME = re.compile(r"v([0-9]+)")
 
 
-@dataclass(frozen=True)
 class Versions:
     """The versions under one location, on any file system that Spark can write to."""
 
-    spark: SparkSession
-    location: str
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self.location = location
+        self._highest_seen = 0
 
     def folder(self, version: int) -> str:
         """The path of a version."""
@@ -30,7 +30,7 @@ class Versions:
 
     def next(self) -> int:
         """The number for a new version, past any that a failed run left behind."""
-        return max(self._started(), default=0) + 1
+        return self._highest() + 1
 
     def commit(self, version: int, record: dict[str, Any]) -> None:
         """Make a version the current one. The record appears whole or not at all."""
@@ -46,7 +46,7 @@ class Versions:
 
     def current(self) -> tuple[int, dict[str, Any]] | None:
         """The highest committed version and its record, or None if there is none."""
-        for version in sorted(self._started(), reverse=True):
+        for version in range(self._highest(), 0, -1):
             file_system, path = _resolve(self.spark, f"{self.folder(version)}/{COMMIT_FILE}")
             if file_system.exists(path):
                 stream = file_system.open(path)
@@ -56,9 +56,18 @@ class Versions:
                     stream.close()
         return None
 
-    def _started(self) -> list[int]:
+    def started(self) -> list[int]:
+        """Every version that has a folder, committed or not."""
         matches = map(_VERSION_NAME.fullmatch, list_folder(self.spark, self.location))
-        return [int(match[1]) for match in matches if match]
+        return sorted(int(match[1]) for match in matches if match)
+
+    def _highest(self) -> int:
+        """Lists the location only once, because a stream adds a version with every batch."""
+        highest = self._highest_seen or max(self.started(), default=0)
+        while _exists(self.spark, self.folder(highest + 1)):
+            highest += 1
+        self._highest_seen = highest
+        return highest
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
@@ -69,6 +78,11 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def _exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """Hadoop's file system and path for a location. PySpark has no public way to reach them."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -11,9 +11,10 @@ from gaugehouse.streaming.feeds import Feed, start_batches
 
 
 class DailyCandleStream:
-    """Merges each batch into a ``CandleStore`` and restates the days of the weeks that changed.
+    """Keeps daily price candles current while hourly ones arrive and are revised.
 
-    A revision can lower a day's high, so days are recomputed from their hours and not updated in place.
+    Each batch is merged into a ``CandleStore``. A revision can lower a day's high, so the days of the changed weeks are
+    recomputed from their hours and not updated in place.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:

@@ -15,12 +15,15 @@ _SOURCE = "stream"
 
 
 class Feed(NamedTuple):
-    """A folder where the files of one table land. ``files_per_batch`` bounds the work of a batch after a backlog."""
+    """A folder where the files of one table land.
+
+    ``files_per_batch`` bounds the work of a batch after a backlog. ``multiline`` allows line breaks in CSV cells.
+    """
 
     folder: str
     file_format: FileFormat = "parquet"
     files_per_batch: int = 1_000
-    multiline: bool = True
+    multiline: bool = False
 
     def read(self, spark: SparkSession, table_name: str) -> DataFrame:
         """The arriving rows, with the table's declared schema. CSV headers must list its columns in order."""

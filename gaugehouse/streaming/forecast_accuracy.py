@@ -13,10 +13,10 @@ from gaugehouse.streaming.feeds import Feed, start_batches
 
 
 class ForecastAccuracyStream:
-    """Stores sums per facility-day, divided by week.
+    """Keeps daily forecast accuracy current while forecasts and their late revisions arrive.
 
-    The stored sums are the only state. A streaming aggregation would have to keep every day ever seen in its state
-    store, whereas a batch here reads and rewrites just the weeks that it has rows for.
+    Sums per facility-day, stored by week, are the only state. A streaming aggregation would have to keep every day ever
+    seen in its state store, whereas a batch here reads and rewrites just the weeks that it has rows for.
     """
 
     def __init__(self, spark: SparkSession, location: str, cutoff: date = CUTOFF) -> None:

@@ -23,11 +23,11 @@ _LEDGER_PARTS = 1_024
 
 
 class QualityUnitsStream:
-    """Keeps a ledger of the distinct event rows and approvals seen so far, and adds each new match to the stored days.
+    """Keeps approved quality units per facility and day current while events and their approvals arrive.
 
     An approval may come any time before or after its event, and a copy of either any time later, so nothing can be
-    forgotten. A stream-stream join would hold all of it in executor state, and send every copy of an event to one
-    task. The ledger is Parquet instead, of which a batch reads the parts with its own ids.
+    forgotten. A stream-stream join would hold all of it in executor state, and send every copy of an event to one task.
+    Instead a Parquet ledger has the distinct entries, of which a batch reads the parts with its own ids.
     """
 
     def __init__(self, spark: SparkSession, location: str, cutoff: date = CUTOFF) -> None:

@@ -9,7 +9,10 @@ from gaugehouse.streaming.feeds import Feed, start_batches
 
 
 class ShiftVarianceStream:
-    """Stores exact sums per period and shift, to which each batch adds its own. An export must arrive whole."""
+    """Keeps planned against actual per period and shift current while export files arrive.
+
+    It stores exact sums per period and shift, to which each batch adds its own. An export must arrive whole.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark

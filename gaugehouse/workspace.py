@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep its rows in the shared folder, for tables that several steps read."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
+    context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return df.checkpoint(eager=True)

@@ -61,4 +61,5 @@ def test_epoch_seconds_round_down(spark):
 def test_minutes_are_elapsed_and_cut_toward_zero(spark):
     start = datetime(2025, 3, 30, 1, 59, 59)
     ends = [start + timedelta(seconds=seconds) for seconds in (2, 119, -119, 7200)]
-    assert evaluate(spark, dates.minutes_between(dates.wall_clock(start), "x"), ends, "timestamp_ntz") == [0, 1, -1, 120]
+    minutes = dates.minutes_between(dates.wall_clock(start), "x")
+    assert evaluate(spark, minutes, ends, "timestamp_ntz") == [0, 1, -1, 120]

@@ -9,6 +9,8 @@ import random
 from datetime import datetime, timedelta
 from typing import Any
 
+from gaugehouse.plans.forecasts.accuracy import VALUES as FORECAST_VALUES
+
 FACILITIES = ["FAC001", "FAC001", "FAC001", "FAC002", "FAC003", "FAC0020", "fac001", "FAC001 ", "", "Ｆ", "📦"]
 MIDNIGHTS = [datetime(*day) for day in [(2024, 12, 31), (2025, 1, 1), (2025, 6, 3), (2025, 12, 30), (2026, 1, 1)]]
 MOMENTS = [
@@ -92,7 +94,7 @@ CHOICES: dict[str, dict[str, list]] = {
         "region": ["R01", "R02"],
         "forecast_timestamp": MOMENTS,
         "last_update_date": MIDNIGHTS,
-        **{f"{kind}_value_{x}": [*[101.0, 107.0, 113.0] * 4, 0.0, -1.0] for kind in ("forecast", "actual") for x in "ab"},
+        **dict.fromkeys(FORECAST_VALUES, [*[101.0, 107.0, 113.0] * 4, 0.0, -1.0]),
     },
     "rate_exports": {
         "export_file": [*["large.csv"] * 60, *["small.csv"] * 10, "tiny.csv"],
@@ -111,7 +113,7 @@ CHOICES: dict[str, dict[str, list]] = {
         "company": [*FREE_TEXT, *["Zelmorvique Labs"] * 3, "ZELMORVIQUE LABS", "📦", "～"],
         "valuation": ["$1B", "$1B", "$2B", "$12B", "$180B", "$1.5B", "$900M", "$B", ""],
         "date_joined": ["2021-01-01", "12/31/2021", "2020-02-29", "2/29/2021", "7/4/2010", "2022-07-27", "TBD", ""],
-        "industry": ["Hardware", "hardware", "Artificial Intelligence", "Artificial intelligence", "FinTech", "a.`b` & c"],
+        "industry": ["Hardware", "hardware", "Artificial Intelligence", "Artificial intelligence", "FinTech", "a.`b`&"],
         "city": ["London", "London ", "san  FRANCISCO\t", "Beijing", "", "åbo-north"],
         "country_region": [*"abcdefB", ""],
         "continent": ["Asia", "Africa", "asia"],

@@ -54,7 +54,8 @@ def test_a_strict_cast_fails_in_any_session(spark, ansi):
 
 
 def test_time_limits(spark):
-    moments = [datetime(2024, 12, 31), datetime(2024, 12, 31, 23, 59, 59, 1), datetime(2025, 1, 1), datetime(2025, 1, 3)]
+    last_day = [datetime(2024, 12, 31), datetime(2024, 12, 31, 23, 59, 59, 1)]
+    moments = [*last_day, datetime(2025, 1, 1), datetime(2025, 1, 3)]
     table = inline_table(spark, list(enumerate([*moments, None])), "id int, at timestamp_ntz")
 
     def kept(df):

@@ -46,7 +46,8 @@ def test_hot_keys_beyond_the_tracked_ones_still_join(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     facts = keyed(spark, "fact", 400, [1, 2, 3], seed=1)
     lookup = inline_table(spark, [(key, str(key)) for key in range(5)], "key int, label string")
-    assert rows_of(joins.lookup_join(facts, lookup, ["key"], rows_per_task=20)) == rows_of(facts.join(lookup, "key", "left"))
+    salted = joins.lookup_join(facts, lookup, ["key"], rows_per_task=20)
+    assert rows_of(salted) == rows_of(facts.join(lookup, "key", "left"))
 
 
 def test_null_keys_can_match(spark):

@@ -38,7 +38,7 @@ def test_row_numbers_hold_under_later_filters_and_projections(amounts):
 
 def test_copies_do_not_end_up_in_one_slice(spark):
     copies = spark.range(8_000, numPartitions=32).select(F.lit("same").alias("key"))
-    sizes = ordered.ordered_slices(copies, ["key"], split_ties=True).groupBy(ordered.SLICE).count()
+    sizes = ordered.number_rows(copies, ["key"]).groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] <= 2_000
 
 
@@ -53,7 +53,8 @@ def test_running_totals_equal_those_of_one_window(amounts, by):
 def test_back_fill_crosses_slices_without_values(spark):
     rare = {5: "a", 450: "", 451: "c"}
     rows = [(key, rare.get(key), key if key % 7 == 0 else None, None) for key in range(600)]
-    filled = ordered.back_fill(inline_table(spark, rows[::-1], "key int, a string, b int, c int"), ["a", "b", "c"], "key")
+    reversed_table = inline_table(spark, rows[::-1], "key int, a string, b int, c int")
+    filled = ordered.back_fill(reversed_table, ["a", "b", "c"], "key")
     expected = pd.DataFrame(rows).convert_dtypes().astype({3: "Int64"}).bfill()
     assert rows_of(filled) == [tuple(None if pd.isna(cell) else cell for cell in row) for row in expected.to_numpy()]
 

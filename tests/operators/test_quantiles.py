@@ -37,7 +37,7 @@ def test_summaries_agree_with_numpy(values, rows_per_task):
     shares = {"low": 0.025, "third": 1 / 3, "median": 0.5, "top": 1.0}
     distribution = Distribution.of(values, "value", ["group"], rows_per_task=rows_per_task)
     expected = [
-        (group, len(numbers), 1, np.mean(numbers), min(numbers), *np.quantile(numbers, [*shares.values()]), max(numbers))
+        (group, len(numbers), 1, np.mean(numbers), *np.quantile(numbers, [0, *shares.values(), 1]))
         for group, numbers in GROUPS.items()
     ]
     assert distribution.compact == (rows_per_task == TASK_SIZES[0])
@@ -80,5 +80,6 @@ def test_trimming_bounds_come_from_the_whole_table_and_are_included(spark):
 
 
 def test_the_deviation_survives_a_large_offset(spark):
-    described = profile.describe_numeric(inline_table(spark, [(1e9 + step,) for step in (1, 2, 3, 4)], "x double")).first()
+    offset = inline_table(spark, [(1e9 + step,) for step in (1, 2, 3, 4)], "x double")
+    described = profile.describe_numeric(offset).first()
     assert (described.q1 - 1e9, described.std) == pytest.approx((1.75, np.std([1, 2, 3, 4], ddof=1)))

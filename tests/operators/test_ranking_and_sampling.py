@@ -16,7 +16,8 @@ def ids(df):
 def test_top_k_puts_nulls_last_in_both_directions(spark):
     table = inline_table(spark, [(2,), (None,), (1,), (2,)], "x int")
     assert rows_of(ranking.top_k(table, 2, ["x"], "position")) == [(1, 1), (2, 2)]
-    assert rows_of(ranking.top_k(table, 9, [ranking.descending("x")], "position")) == [(1, 2), (2, 2), (3, 1), (4, None)]
+    largest = ranking.top_k(table, 9, [ranking.descending("x")], "position")
+    assert rows_of(largest) == [(1, 2), (2, 2), (3, 1), (4, None)]
 
 
 def test_levels_sort_in_their_own_order(spark):
@@ -30,6 +31,10 @@ def test_skipping_rows(spark, skipped, kept):
     assert ids(ranking.skip_rows(spark.range(0, 30, 10), skipped, "id")) == kept
 
 
+def test_skipping_rows_in_each_group(spark):
+    assert ids(ranking.skip_rows(spark.range(5).withColumn("late", F.col("id") > 0), 2, "id", ["late"])) == [3, 4]
+
+
 def test_top_k_per_group_merges_all_tasks(spark):
     rows = spark.range(900, numPartitions=9).withColumn("group", F.when(F.col("id") > 1, F.col("id") % 2))
     assert ids(ranking.top_k_per_group(rows, ["group"], 3, [ranking.descending("id")])) == [0, 1, *range(894, 900)]
@@ -38,7 +43,8 @@ def test_top_k_per_group_merges_all_tasks(spark):
 def test_the_greatest_row_wins_whole(spark):
     rows = [("a", 1, None, "old"), ("a", 2, None, None), ("a", None, 9, "undated"), ("b", 1, 1, "x"), ("b", 1, 1, "y")]
     table = inline_table(spark, rows, "key string, version int, size int, note string")
-    assert rows_of(ranking.greatest_per_key(table, ["key"], ["version", "size"])) == [("a", 2, None, None), ("b", 1, 1, "y")]
+    winners = ranking.greatest_per_key(table, ["key"], ["version", "size"])
+    assert rows_of(winners) == [("a", 2, None, None), ("b", 1, 1, "y")]
 
 
 @pytest.mark.parametrize("n", [0, 1, 700, 2_000, 2_001])

@@ -29,7 +29,8 @@ def test_an_empty_table_still_has_its_matrix(spark):
 
 
 def test_lines_need_two_distinct_x(spark):
-    rows = [("line", 1, 3.0), ("line", 3, 7.0), ("line", None, 50.0), ("line", 9, None), ("pole", 1, 1.0), ("pole", 1, 2.0)]
+    upright = [("pole", 1, 1.0), ("pole", 1, 2.0)]
+    rows = [("line", 1, 3.0), ("line", 3, 7.0), ("line", None, 50.0), ("line", 9, None), *upright]
     lines = regression.fit_line(inline_table(spark, rows, "kind string, x int, y double"), "x", "y", ["kind"])
     projected = regression.project_line(lines, 4, 5).select("kind", "n", "x", "predicted")
     expected = [("line", 2, 4, 9.0), ("line", 2, 5, 11.0), ("pole", 2, 4, None), ("pole", 2, 5, None)]
@@ -46,12 +47,14 @@ def test_student_bounds(degrees, bound):
 
 
 def test_student_bounds_do_not_jump_where_the_method_changes():
-    assert regression.student_t_bound(0.95, 10_000) == pytest.approx(regression.student_t_bound(0.95, 10_000.001), abs=1e-9)
+    below, above = (regression.student_t_bound(0.95, degrees) for degrees in (10_000, 10_000.001))
+    assert below == pytest.approx(above, abs=1e-9)
 
 
 def test_a_weighted_band_equals_the_band_of_repeated_points(spark):
     rows = [(1, 1.0, 2.0), (1, 2.0, 5.0), (2, 4.0, 4.0), (2, 7.0, 11.0), (3, 3.0, 9.0), (3, 9.0, 10.0)]
-    moments = regression.line_moments(inline_table(spark, rows, "repeats int, x double, y double"), "x", "y", ["repeats"])
+    points = inline_table(spark, rows, "repeats int, x double, y double")
+    moments = regression.line_moments(points, "x", "y", ["repeats"])
     band = np.array(rows_of(regression.fit_band(moments, weight="repeats", points=5)))
 
     x, y = np.array([(x, y) for repeats, x, y in rows for _ in range(repeats)]).T
@@ -63,4 +66,5 @@ def test_a_weighted_band_equals_the_band_of_repeated_points(spark):
 
 @pytest.mark.parametrize("points", [[], [(1, 1), (2, 2)], [(1, 1), (1, 2), (1, 3)]])
 def test_too_few_points_give_no_band(spark, points):
-    assert regression.fit_band(regression.line_moments(inline_table(spark, points, "x int, y int"), "x", "y")).count() == 0
+    moments = regression.line_moments(inline_table(spark, points, "x int, y int"), "x", "y")
+    assert regression.fit_band(moments).count() == 0

@@ -9,6 +9,7 @@ from gaugehouse.plans.facilities import pairing
 from gaugehouse.plans.health import demographics, examinations
 from gaugehouse.plans.volumes import periods
 from gaugehouse.plans.volumes.counts import UNITS_PROCESSED
+from gaugehouse.sources.csv import CsvFiles
 from gaugehouse.sources.reports import write_table
 from gaugehouse.sources.schemas import SchemaError
 from tests.support import make_table, rows_of
@@ -19,7 +20,7 @@ def as_csv(spark, tmp_path_factory):
     def export(table_name, records, reverse_columns=False):
         table, path = make_table(spark, table_name, records), str(tmp_path_factory.mktemp("export") / table_name)
         write_table(table.select(table.columns[::-1]) if reverse_columns else table, path, "csv")
-        return path
+        return CsvFiles(spark, path)
 
     return export
 
@@ -28,19 +29,21 @@ def units(moment, value):
     return {"metric_type": UNITS_PROCESSED, "metric_date": moment, "volume_metric": value}
 
 
-def test_period_totals(spark, as_csv, tmp_path):
-    counts = [units(datetime(2025, 1, 2), 1e6), units(datetime(2025, 12, 30, 8), 250e3), units(datetime(2026, 1, 5), None)]
-    report = periods.publish_period_totals(spark, as_csv("fact_volume", [*counts, units(None, 5.0)]), str(tmp_path))
+def test_period_totals(as_csv, tmp_path):
+    in_week_one = [units(datetime(2025, 1, 2), 1e6), units(datetime(2025, 12, 30, 8), 250e3)]
+    counts = [*in_week_one, units(datetime(2026, 1, 5), None)]
+    report = periods.publish_period_totals(as_csv("fact_volume", [*counts, units(None, 5.0)]), str(tmp_path))
     labels = {(row.grain, row.period): row.total_label for row in report.table("totals").collect()}
     assert len(labels) == 14
     assert (labels["week", "2025-W01"], labels["month_name", "Jan"], labels["year", "2026"]) == ("1.2M", "1.0M", "0.0M")
     assert (labels["top_day", "2025-12-30"], labels["quarter", "2025-Q4"]) == ("0.2M", "0.2M")
 
 
-def test_month_shares_stack_extracts_by_column_name(spark, as_csv, tmp_path):
+def test_month_shares_stack_extracts_by_column_name(as_csv, tmp_path):
     current = as_csv("fact_volume", [units(datetime(2026, 1, 5), 0.0)])
-    earlier = as_csv("fact_volume", [units(datetime(2025, month, 1), 1.0) for month in (1, 2, 2, 2)], reverse_columns=True)
-    report = periods.publish_month_shares(spark, [current, earlier], str(tmp_path))
+    last_year = [units(datetime(2025, month, 1), 1.0) for month in (1, 2, 2, 2)]
+    earlier = as_csv("fact_volume", last_year, reverse_columns=True)
+    report = periods.publish_month_shares([current, earlier], str(tmp_path))
     assert rows_of(report.table("month_shares")) == [
         (2025, 1, "January", 1, 4, 25),
         (2025, 2, "February", 3, 4, 75),
@@ -50,11 +53,11 @@ def test_month_shares_stack_extracts_by_column_name(spark, as_csv, tmp_path):
     assert rows_of(report.table("duplicates")) == [(5, 3, 2, 3)]
 
 
-def test_demographics(spark, as_csv, tmp_path):
+def test_demographics(as_csv, tmp_path):
     graduate = {"person_id": 1, "sex": "Male", "age": 7_300, "education": "Bachelors", "salary": ">50K", "race": "A"}
     unknown = {"person_id": 2, "education": "?", "native_country": "Norland", "hours_per_week": 3}
     people = [graduate, graduate, unknown, {**unknown, "education": None}]
-    report = demographics.publish_demographics(spark, as_csv("health_survey", people), str(tmp_path))
+    report = demographics.publish_demographics(as_csv("health_survey", people), str(tmp_path))
     assert rows_of(report.table("report")) == [
         ("bachelors_pct", None, 100),
         ("higher_education_rich_pct", None, 100),
@@ -70,37 +73,38 @@ def test_demographics(spark, as_csv, tmp_path):
     assert rows_of(report.table("duplicates")) == [(4, 2, 2, 2)]
 
 
-def test_health_indicators(spark, as_csv, tmp_path):
+def test_health_indicators(as_csv, tmp_path):
     people = [
-        {"person_id": 1, "age": 730, "height": 140, "weight": 49.0, "cholesterol": 1, "gluc": 3, "smoke": 1, "cardio": 1},
-        {"person_id": 2, "height": 100, "weight": 26.0},
+        {"age": 730, "height": 140, "weight": 49.0, "cholesterol": 1, "gluc": 3, "smoke": 1, "cardio": 1},
+        {"height": 100, "weight": 26.0},
     ]
-    report = examinations.publish_indicators(spark, as_csv("health_survey", people), str(tmp_path))
+    report = examinations.publish_indicators(as_csv("health_survey", people), str(tmp_path))
     derived = report.table("examinations").select("bmi", "overweight", "years_old", "cholesterol", "gluc")
     assert rows_of(derived) == [(25, 0, 2, 0, 1), (26, 1, None, 1, 1)]
     assert rows_of(report.table("counts")) == [(1, "cholesterol", 0, 1), (1, "gluc", 1, 1), (1, "smoke", 1, 1)]
 
 
-def test_health_correlations(spark, as_csv, tmp_path):
+def test_health_correlations(as_csv, tmp_path):
     people = [{"height": 150 + step, "weight": 90.0 - step, "ap_hi": 120, "ap_lo": 80} for step in range(10)]
     people[4]["ap_lo"] = 1_000
-    report = examinations.publish_correlations(spark, as_csv("health_survey", people), str(tmp_path))
+    report = examinations.publish_correlations(as_csv("health_survey", people), str(tmp_path))
     matrix = {row[:2]: row[2:] for row in rows_of(report.table("correlations"))}
     assert len(matrix) == 91
     assert matrix["weight", "height"] == pytest.approx((7, -1))
     assert matrix["ap_hi", "height"] == (7, None)
 
 
-def test_pairing_study(spark, as_csv, tmp_path):
+def test_pairing_study(as_csv, tmp_path):
     mondays = [datetime(2025, 1, 6), datetime(2025, 1, 13), datetime(2025, 1, 20)]
     hours = [{"facility_id": "FAC001", "start_time": day, "metric_a_hours": 1.0} for day in mondays[:2]]
     events = [{"facility_id": "FAC001", "event_start": day, "minutes_affected": 10.0} for day in mondays]
     logs = as_csv("fact_performance", [*hours, {"start_time": mondays[0]}]), as_csv("fact_buffer_events", events)
-    report = pairing.publish_pairing_study(spark, *logs, str(tmp_path))
+    report = pairing.publish_pairing_study(*logs, str(tmp_path))
     totals = rows_of(report.table("weekday_totals"))
     assert (totals[0], totals[-1]) == (("Monday", "metric_a_hours", 6, 6, 1), ("Monday", "minutes_affected", 60, 6, 1))
     assert rows_of(report.table("facilities")) == [("buffer_events", 1), ("performance", 2)]
-    assert rows_of(report.table("buffer_events_dates").select("n", "median_date")) == [(0, None), (3, mondays[1].date())]
+    median_dates = report.table("buffer_events_dates").select("n", "median_date")
+    assert rows_of(median_dates) == [(0, None), (3, mondays[1].date())]
 
 
 def test_values_never_move_between_repaired_columns(spark, tmp_path):
@@ -123,4 +127,5 @@ def test_inferred_tables_are_published_typed(spark, tmp_path):
     (tmp_path / "sizes.csv").write_text("size,note\n1,NA\n")
     report = inference.publish_inferred(spark, {"sizes": str(tmp_path / "sizes.csv")}, str(tmp_path / "out"))
     assert rows_of(report.table("sizes")) == [(1, None)]
-    assert rows_of(report.table("inferred_columns")) == [("sizes", "note", 2, "string", 1), ("sizes", "size", 1, "bigint", 0)]
+    verdicts = rows_of(report.table("inferred_columns"))
+    assert verdicts == [("sizes", "note", 2, "string", 1), ("sizes", "size", 1, "bigint", 0)]

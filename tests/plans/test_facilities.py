@@ -16,20 +16,21 @@ DAY = datetime(2025, 1, 7)
 SAME_WEEK_NUMBER = datetime(2026, 1, 6)
 OTHER_DAY = datetime(2025, 6, 3)
 
+FACILITY = {"facility_id": "FAC001"}
 ONE_FULL_DAY = {
-    "dim_facility": [{"facility_id": "FAC001", "facility_type": "hub", "country": "Country1", "hub_id": "H1"}],
-    "fact_volume": [{"facility_id": "FAC001", "metric_type": UNITS_PROCESSED, "metric_date": DAY, "volume_metric": 400}],
+    "dim_facility": [{**FACILITY, "facility_type": "hub", "country": "Country1", "hub_id": "H1"}],
+    "fact_volume": [{**FACILITY, "metric_type": UNITS_PROCESSED, "metric_date": DAY, "volume_metric": 400}],
     "fact_daily_value": [{"country_code": "C1", "snapshot_date": DAY, "total_value": 1}],
     "fact_performance": [
-        {"facility_id": "FAC001", "facility_type": "hub", "start_time": DAY, **dict.fromkeys(metrics.BPS_OF_HOURS, hours)}
+        {**FACILITY, "facility_type": "hub", "start_time": DAY, **dict.fromkeys(metrics.BPS_OF_HOURS, hours)}
         for hours in (1, 3)
     ],
     "fact_quality_events": [
-        {"event_id": 1, "facility_id": "FAC001", "event_date": DAY, "event_units": 9},
+        {"event_id": 1, **FACILITY, "event_date": DAY, "event_units": 9},
         {"event_id": 2, "facility_id": "FAC009", "event_date": OTHER_DAY, "event_units": 4},
     ],
     "fact_event_status": [{"event_id": 1, "status": "approved"}],
-    "fact_buffer_events": [{"facility_id": "FAC001", "event_start": DAY, "minutes_affected": 90}],
+    "fact_buffer_events": [{**FACILITY, "event_start": DAY, "minutes_affected": 90}],
 }
 
 
@@ -43,7 +44,8 @@ def test_a_day_with_every_measure_has_fourteen_lines(spark, tmp_path):
     lines = rows_of(queries.facility_scorecard(spark, save_warehouse(tmp_path, **ONE_FULL_DAY)))
     assert [line[0] for line in lines] == list(range(1, 15))
     assert [line[-1] for line in lines] == [*[50] * 5, 90, 120, 9, *[1.5] * 6]
-    assert lines[5][1:] == ("Output", "Speed", "SLA - ProcessA", "mins", DAY.date(), 2, 2025, "C1", "FAC001", "ProcessA", 90)
+    assert lines[5][1:5] == ("Output", "Speed", "SLA - ProcessA", "mins")
+    assert lines[5][5:] == (DAY.date(), 2, 2025, "C1", "FAC001", "ProcessA", 90)
 
 
 def test_the_cutoff_and_the_targets_are_parameters(spark, tmp_path):
@@ -52,7 +54,8 @@ def test_the_cutoff_and_the_targets_are_parameters(spark, tmp_path):
     assert rows_of(own_targets.table("scorecard").where("unit = 'mins'").select("metric", "metric_value")) == [
         ("SLA - Pack", 30)
     ]
-    assert scorecard.publish_scorecard(warehouse, output, cutoff=date(2025, 2, 1), sla_targets=[]).table("scorecard").isEmpty()
+    later_cutoff = scorecard.publish_scorecard(warehouse, output, cutoff=date(2025, 2, 1), sla_targets=[])
+    assert later_cutoff.table("scorecard").isEmpty()
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -102,7 +105,8 @@ def test_a_refresh_restates_just_the_affected_dates(spark, tmp_path):
 def test_stopped_and_repeated_deliveries_give_the_metrics_of_all_facts(spark, odd_folder, tmp_path, stop_before_commit):
     tables = {name: records for name, records in odd_tables().items() if name in metrics.FacilityTables._fields}
     facilities = tables.pop("dim_facility")
-    first = deliver(tmp_path / "first", dim_facility=facilities[::2], **{name: rows[3:] for name, rows in tables.items()})
+    on_time = {name: rows[3:] for name, rows in tables.items()}
+    first = deliver(tmp_path / "first", dim_facility=facilities[::2], **on_time)
     new_facilities = deliver(tmp_path / "facilities", dim_facility=facilities[1::2])
     late = deliver(tmp_path / "late", **{name: rows[:3] for name, rows in tables.items()})
 

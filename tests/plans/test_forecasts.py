@@ -12,7 +12,8 @@ FORECAST = {"facility_id": "FAC001", "forecast_timestamp": HOUR, **dict.fromkeys
 
 
 def test_the_verdict_uses_the_unrounded_difference(spark):
-    forecasts = make_table(spark, "fact_forecast", [{**FORECAST, "actual_value_a": 1_050.04, "actual_value_b": 1_050.0}])
+    actuals = {"actual_value_a": 1_050.04, "actual_value_b": 1_050.0}
+    forecasts = make_table(spark, "fact_forecast", [FORECAST | actuals])
     day = accuracy.daily_accuracy(forecasts).first()
     assert (day.forecast_a_pct_diff, day.forecast_a_alignment_status) == (5.0, "Not Aligned")
     assert (day.forecast_b_pct_diff, day.forecast_b_alignment_status) == (5.0, "Aligned")
@@ -20,11 +21,12 @@ def test_the_verdict_uses_the_unrounded_difference(spark):
 
 def test_incidents_multiply_in_the_listing_but_not_in_the_loads(spark, tmp_path):
     stop = {"facility_id": "FAC001", "facility_type": "hub", "start_time": HOUR, "total_hours": 2}
+    incident = {"facility_id": "FAC001", "event_date": HOUR, "event_units": 5}
     folder = save_warehouse(
         tmp_path,
         fact_forecast=[FORECAST],
         fact_performance=[{**stop, "process_name": name} for name in "ab"],
-        fact_quality_events=[{"event_id": n, "facility_id": "FAC001", "event_date": HOUR, "event_units": 5} for n in range(3)],
+        fact_quality_events=[{**incident, "event_id": n} for n in range(3)],
         fact_event_status=[{"event_id": n, "status": "approved"} for n in range(3)] * 2,
     )
     assert queries.forecast_incidents(spark, folder).count() == 6

@@ -80,7 +80,8 @@ def test_the_approximate_density_is_close(spark, folder):
 
 
 def test_the_band_equals_a_fit_over_all_pairs(spark, folder):
-    sql = f"SELECT minutes_affected AS x, impact_bps AS y FROM ({sql_definition('weekday_pairs')}) WHERE x + y IS NOT NULL"
+    pairs = sql_definition("weekday_pairs")
+    sql = f"SELECT minutes_affected AS x, impact_bps AS y FROM ({pairs}) WHERE x + y IS NOT NULL"
     x, y = run_sql(sql, folder).fetchnumpy().values()
     coefficients, covariance = np.polyfit(x, y, 1, cov=True)
     grid = np.vander(np.linspace(x.min(), x.max(), 80), 2)

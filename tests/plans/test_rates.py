@@ -4,6 +4,7 @@ import pytest
 
 from gaugehouse.operators.validation import RejectedRowsError
 from gaugehouse.plans.rates import comparison, exports, variance
+from gaugehouse.sources.csv import CsvFiles
 from gaugehouse.sources.reports import write_table
 from gaugehouse.sources.schemas import SchemaError
 from gaugehouse.sources.tables import Warehouse
@@ -31,7 +32,7 @@ def test_shift_variance_from_exports_with_and_without_overrides(spark, tmp_path)
     (source / "b.csv").write_text(export_text("b", 0, [*WARM_UP, *unusable], overrides=True))
     (source / "short.csv").write_text(export_text("short", 200, [("21:00", "1", "1")] * 3))
 
-    summary = variance.publish_shift_variance(spark, str(source), str(tmp_path / "out")).table("summary")
+    summary = variance.publish_shift_variance(CsvFiles(spark, str(source)), str(tmp_path / "out")).table("summary")
     assert [tuple(row) for row in summary.collect()] == [
         ("P1", "Day", 5.0, 1000.0, 1050.04, "Aligned"),
         ("P2", "Day", 16.67, 0.12, 0.14, "Not Aligned"),
@@ -40,12 +41,13 @@ def test_shift_variance_from_exports_with_and_without_overrides(spark, tmp_path)
 
 
 def test_rate_comparison_takes_means_of_means(spark, tmp_path):
-    line = {"process_group": "PROCESS_A", "shift": " Day\t", "dow": "mon", "interval_start_local": "2025-03-30 02:15:00"}
+    crew = {"process_group": "PROCESS_A", "shift": " Day\t", "dow": "mon"}
+    line = {**crew, "interval_start_local": "2025-03-30 02:15:00"}
     busy = {**line, "interval_end_local": "2025-03-30 03:00:00", "predicted_rate": "90", "actual_rate": "100"}
     quiet = {**line, "interval_end_local": "2025-03-30 04:00:00", "predicted_rate": "103.8", "actual_rate": "n/a"}
     write_table(make_table(spark, "rate_exports", [*[busy] * 9, quiet]), str(tmp_path / "exports"), "csv")
 
-    report = comparison.publish_rate_comparison(spark, str(tmp_path / "exports"), str(tmp_path / "out"))
+    report = comparison.publish_rate_comparison(CsvFiles(spark, str(tmp_path / "exports")), str(tmp_path / "out"))
     assert rows_of(report.table("summary")) == [
         ("PROCESS_A", "Front End", "Day", "02:15 GMT", "03:00 GMT", 90, 100, None),
         ("PROCESS_A", "Front End", "Day", "02:15 GMT", "04:00 GMT", 103.8, None, None),
@@ -56,7 +58,7 @@ def test_rate_comparison_takes_means_of_means(spark, tmp_path):
 def test_rate_comparison_needs_its_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text(export_text("a", 0, WARM_UP))
     with pytest.raises(SchemaError, match="process_group"):
-        comparison.publish_rate_comparison(spark, str(tmp_path), str(tmp_path / "out"))
+        comparison.publish_rate_comparison(CsvFiles(spark, str(tmp_path)), str(tmp_path / "out"))
 
 
 def test_unconvertible_lines_are_quarantined_with_their_text(spark, tmp_path):
@@ -68,13 +70,14 @@ def test_unconvertible_lines_are_quarantined_with_their_text(spark, tmp_path):
     source, output = str(tmp_path / "exports"), str(tmp_path / "out")
     write_table(make_table(spark, "rate_exports", lines), source, "csv")
 
-    typed = exports.publish_typed_lines(spark, source, output).table("lines")
-    assert rows_of(typed.select("status", "day_date", "interval_start", "planned_rate", "bad_column", "raw_planned_rate")) == [
+    typed = exports.publish_typed_lines(CsvFiles(spark, source), output).table("lines")
+    shown = typed.select("status", "day_date", "interval_start", "planned_rate", "bad_column", "raw_planned_rate")
+    assert rows_of(shown) == [
         ("accepted", date(2025, 3, 30), None, 7.5, None, None),
         ("quarantined", None, datetime(2025, 3, 30, 2, 15), None, "predicted_rate", "12,5"),
     ]
     with pytest.raises(RejectedRowsError, match="1 lines"):
-        exports.publish_typed_lines(spark, source, output, strict=True)
+        exports.publish_typed_lines(CsvFiles(spark, source), output, strict=True)
 
 
 def test_each_split_folder_reads_alone_and_a_rerun_adds_nothing(spark, odd_folder, tmp_path):

@@ -12,9 +12,10 @@ from gaugehouse.session import run_together
 from tests.support import assert_matches_sql, data_folder, physical_plan
 
 SUBJECTS = ("companies", "exports", "facilities", "forecasts", "health", "prices", "rates", "sales", "sites", "volumes")
+EXPLORATIONS = ("distributions", "labels", "orderings", "profiles")
 MODULES = [
     *(import_module(f"gaugehouse.plans.{subject}.queries") for subject in SUBJECTS),
-    *(import_module(f"gaugehouse.plans.exploration.{name}") for name in ("distributions", "labels", "orderings", "profiles")),
+    *(import_module(f"gaugehouse.plans.exploration.{name}") for name in EXPLORATIONS),
 ]
 QUERIES = {
     name: query

@@ -9,7 +9,7 @@ GOOD = candle(HOUR)
 
 # Made-up answers, many of them deliberately corrupted, under the reason that each should get.
 ANSWERS = {
-    None: [payload(), payload(GOOD), f" {payload(GOOD)}\n", payload(GOOD, error="x"), payload([*GOOD[:5], None, 1, [2]])],
+    None: [payload(), f" {payload(GOOD)}\n", payload(GOOD, error="x"), payload([*GOOD[:5], None, 1, [2]])],
     "unreadable": [None, "", "null", "7", f"[{payload()}]", payload()[:-1], payload() + "]", payload() * 2, "{'a':1}"],
     "api_error": [payload(GOOD, error=["Busy", "Later"]), '{"result":5,"error":["Busy"]}'],
     "no_data": ["{}", payload(result={"last": 1}), payload(result=[1]), payload(result='{"M":[]}')],

@@ -31,7 +31,7 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
 
 
 def test_columns_are_matched_by_name(spark, tmp_path):
-    (tmp_path / "people.csv").write_bytes(b"age,note,name,born\r\n41,x,Ada,1984-02-29\r\n?,y,?,\r\n")
+    (tmp_path / "people.csv").write_bytes("age,,name,born\r\n41,x,Ada,1984-02-29\r\n?,y,?,\r\n".encode("utf-8-sig"))
     schema = schema_of(name=TEXT, age=BIGINT, born=DateType())
     people = csv.read_csv(spark, str(tmp_path), schema, missing_tokens=["?"])
     assert rows_of(people) == [(None, None, None), ("Ada", 41, date(1984, 2, 29))]

@@ -26,6 +26,19 @@ def test_only_touched_parts_are_rewritten(table):
     assert table.last_changed_parts() == ["tue", "wed"]
 
 
+def test_a_version_is_superseded_once_it_holds_no_current_part(table):
+    for number, day in enumerate(["mon", "tue", "tue"]):
+        add(table, [(day, 1)], number)
+    assert table.superseded_folders() == [f"{table.location}/v000002"]
+
+
+def test_a_reader_sees_the_batches_of_another_writer(spark, table):
+    reader = StoredTable(spark, table.location)
+    for number in range(2):
+        add(table, [("mon", 1)], number)
+        assert rows_of(reader.read()) == [("mon", number + 1)]
+
+
 def test_a_repeated_batch_counts_once(table):
     for number in (0, 1, 1, 0):
         add(table, [("mon", 1)], number)

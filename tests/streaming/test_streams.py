@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,6 +12,7 @@ from gaugehouse.plans.prices.history import daily_candles, latest_candles
 from gaugehouse.plans.rates.variance import shift_summary
 from gaugehouse.sources.candles import decode_responses, decoded_candles
 from gaugehouse.sources.reports import write_table
+from gaugehouse.sources.schemas import SCHEMAS
 from gaugehouse.sources.tables import read_table
 from gaugehouse.streaming.daily_candles import DailyCandleStream
 from gaugehouse.streaming.feeds import Feed
@@ -40,10 +42,23 @@ def test_shift_variance(spark, odd_folder, tmp_path, stop_before_commit):
     write_table(exports.repartitionByRange(3, "export_file"), str(tmp_path / "feed"), "csv")
     stream = ShiftVarianceStream(spark, str(tmp_path / "stream"))
     stop_before_commit("totals", skipped=2)
-    stop_and_resume(stream, Feed(str(tmp_path / "feed"), "csv", files_per_batch=1))
+    stop_and_resume(stream, Feed(str(tmp_path / "feed"), "csv", files_per_batch=1, multiline=True))
     assert rows_of(stream.result()) == rows_of(shift_summary(exports))
 
 
+def test_streamed_exports_may_end_in_override_columns(spark, tmp_path):
+    # Made-up exports of six equal readings each.
+    reading = {"interval_start_local": "2025-01-06 09:00:00", "planned_rate": "100"}
+    (tmp_path / "feed").mkdir()
+    for name, actual, extra in [("plain", "102", []), ("overridden", "104", ["override_column_1"])]:
+        lines = [{**reading, "line_id": number, "export_file": name, "actual_rate": actual} for number in range(6)]
+        header = [*SCHEMAS["rate_exports"].names, *extra]
+        pd.DataFrame(lines, columns=header).to_csv(tmp_path / "feed" / f"{name}.csv", index=False)
+    stream = ShiftVarianceStream(spark, str(tmp_path / "stream"))
+    stream.start(Feed(str(tmp_path / "feed"), "csv")).awaitTermination()
+    assert rows_of(stream.result()) == [("P1", "Day", 3, 100, 103, "Aligned")]
+
+
 def test_forecast_accuracy(spark, odd_folder, tmp_path, stop_before_commit):
     stream = ForecastAccuracyStream(spark, str(tmp_path / "stream"))
     stop_before_commit("totals", skipped=1)
@@ -71,7 +86,7 @@ def test_quality_units_when_a_stored_batch_is_repeated(spark, odd_folder, tmp_pa
 
 
 @pytest.mark.parametrize("stopped_table", ["days", "ledger"])
-def test_quality_units_when_stopped_before_either_commit(spark, odd_folder, tmp_path, stop_before_commit, stopped_table):
+def test_quality_units_when_stopped_before_a_commit(spark, odd_folder, tmp_path, stop_before_commit, stopped_table):
     stream = QualityUnitsStream(spark, str(tmp_path / "stream"))
     stop_before_commit(stopped_table, skipped=1)
     stop_and_resume(stream, *(feed_of_three(tmp_path, name) for name in ("fact_quality_events", "fact_event_status")))

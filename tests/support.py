@@ -1,10 +1,9 @@
 """Building small tables and comparing results."""
 
-import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -104,16 +103,15 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as a DuckDB query over the same tables."""
     expected = run_sql(sql, data_dir)
-    columns = [(name, SPARK_TYPE_OF.get(str(kind))) for name, kind in zip(expected.columns, expected.types, strict=True)]
+    types = [SPARK_TYPE_OF.get(str(kind)) for kind in expected.types]
+    columns = list(zip(expected.columns, types, strict=True))
     assert df.dtypes == columns, f"{df.dtypes} instead of {columns}"
     assert_same_rows(df.collect(), expected.fetchall())
 
 
 def physical_plan(df: DataFrame) -> str:
-    """The text that ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    """The text that ``explain`` prints. Redirecting its output would not be safe while tests use threads."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def _sort_key(row: tuple) -> list[tuple]:

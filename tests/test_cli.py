@@ -4,15 +4,16 @@ import pytest
 
 from gaugehouse import cli
 from gaugehouse.plans.forecasts.store import ForecastStore
-from gaugehouse.sources.reports import current_report
+from gaugehouse.sources.reports import current_report, write_table
+from gaugehouse.sources.tables import read_table
 from gaugehouse.streaming.forecast_accuracy import ForecastAccuracyStream
 from tests.odd_tables import odd_tables
 from tests.support import rows_of, save_table
 
 
-@pytest.mark.parametrize("name", [*cli.WAREHOUSE_JOBS, *cli.CSV_JOBS])
+@pytest.mark.parametrize("name", [*cli.WAREHOUSE_JOBS, *cli.TABLE_JOBS])
 def test_every_option_is_an_argument_of_its_job(name):
-    job, *options = (cli.WAREHOUSE_JOBS | cli.CSV_JOBS)[name]
+    job, *options = (cli.WAREHOUSE_JOBS | cli.TABLE_JOBS)[name]
     assert {"output", "file_format", *options} <= set(inspect.signature(job).parameters)
 
 
@@ -29,8 +30,19 @@ def test_options_reach_the_job(spark, odd_folder, tmp_path, capsys):
     assert rows_of(targets) == [("SLA - Pack", 2026)]
 
 
+def test_a_job_gives_the_same_report_from_csv_and_from_parquet(spark, odd_folder, tmp_path):
+    write_table(read_table(spark, odd_folder, "companies"), str(tmp_path / "export"), "csv")
+    sources = {"--input": odd_folder, "--csv": str(tmp_path / "export")}
+    rankings = []
+    for flag, path in sources.items():
+        assert cli.main(["company-markets", flag, path, "--output", str(tmp_path / "out")]) == 0
+        rankings.append(rows_of(current_report(spark, str(tmp_path / "out")).table("ranking")))
+    assert rankings[0] == rankings[1] != []
+
+
 def test_a_wrong_table_gives_a_short_message(spark, odd_folder, tmp_path, capsys):
-    arguments = ["forecast-accuracy", "--input", odd_folder, "--output", str(tmp_path), "--table", "fact_forecast=region"]
+    wrong_table = ["--table", "fact_forecast=region"]
+    arguments = ["forecast-accuracy", "--input", odd_folder, "--output", str(tmp_path), *wrong_table]
     assert cli.main(arguments) == 1
     assert "facility_id is absent" in capsys.readouterr().err
 
