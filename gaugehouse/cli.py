@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 from gaugehouse.operators.validation import RejectedRowsError
 from gaugehouse.plans.companies import cohorts, features, gaps, markets, overview, trend, validation
 from gaugehouse.plans.exports import inference
-from gaugehouse.plans.facilities import integrity, pairing, refresh, scorecard
+from gaugehouse.plans.facilities import integrity, pairing, scorecard
+from gaugehouse.plans.facilities.refresh import MetricsStore
 from gaugehouse.plans.facilities.sla import SlaTarget
 from gaugehouse.plans.forecasts import accuracy, incidents
 from gaugehouse.plans.forecasts.store import ForecastStore
@@ -136,7 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
     add_with_inputs("month-shares", periods.publish_month_shares, _run_on_extracts, "CSV", "file_format")
     add_with_inputs("pairing", pairing.publish_pairing_study, _run_on_logs, ("HOURS_CSV", "EVENTS_CSV"), "file_format")
     add_with_inputs("infer-csv", inference.publish_inferred, _run_on_named, "NAME=CSV", "file_format")
-    add_with_inputs("refresh-metrics", refresh.refresh_metrics, _run_on_deliveries, "DELIVERY", "cutoff")
+    add_with_inputs("refresh-metrics", MetricsStore, _merge_landed, ("LANDING",), "cutoff")
     add_with_inputs("merge-forecasts", ForecastStore, _merge_landed, ("LANDING",))
     add_with_inputs("merge-candles", CandleStore, _merge_landed, ("LANDING",))
     for name, (stream, feed_format, feeds) in STREAMS.items():
@@ -181,13 +182,8 @@ def _run_on_named(spark: SparkSession, job: Callable, inputs: Sequence[str], **o
     return job(spark, dict(map(assignment, inputs)), **options)
 
 
-def _run_on_deliveries(spark: SparkSession, job: Callable, inputs: Sequence[str], output: str, **options: Any) -> None:
-    for delivery in inputs:
-        job(spark, delivery, output, **options)
-
-
-def _merge_landed(spark: SparkSession, job: Callable, inputs: Sequence[str], output: str) -> None:
-    job(spark, output).merge_landed(*inputs)
+def _merge_landed(spark: SparkSession, job: Callable, inputs: Sequence[str], output: str, **options: Any) -> None:
+    job(spark, output, **options).merge_landed(*inputs)
 
 
 def _follow(

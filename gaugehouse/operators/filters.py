@@ -1,6 +1,6 @@
 """Row filters whose handling of time limits or missing values is easy to get wrong.
 
-The time filters compare the stored column with literals, so Spark can skip files and row groups.
+The time filters compare the stored column with literals, which Spark hands to the source to skip what it can.
 """
 
 from collections.abc import Collection, Iterable, Sequence

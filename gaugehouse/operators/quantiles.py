@@ -23,7 +23,7 @@ from gaugehouse.workspace import materialize
 VALUE = "_value"
 FREQUENCY = "_frequency"
 
-MAX_BROADCAST_GROUPS = 1_000
+MAX_BROADCAST_GROUPS = 50_000
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -56,9 +56,8 @@ class Distribution:
         grouped = df.groupBy(*columns(by), column(value).cast("double").alias(VALUE))
         counts = materialize(grouped.agg(frequency.alias(FREQUENCY)))
         sizes = counts.groupBy(columns(by)).agg(F.count("*").alias("_size"))
-        largest = sizes.select("_size").orderBy(F.desc("_size")).take(MAX_BROADCAST_GROUPS + 1)
-        compact = not largest or largest[0][0] <= rows_per_task
-        return cls(counts, by, compact, len(largest) <= MAX_BROADCAST_GROUPS, rows_per_task)
+        groups, largest = sizes.agg(F.count("*"), F.coalesce(F.max("_size"), F.lit(0))).first()
+        return cls(counts, by, largest <= rows_per_task, groups <= MAX_BROADCAST_GROUPS, rows_per_task)
 
     def summary(self, quantiles: Mapping[str, float | Fraction] = QUARTILES) -> DataFrame:
         """One row per group: ``n, missing, mean, min_value``, the named quantiles and ``max_value``.

@@ -39,7 +39,7 @@ def sample_n(df: DataFrame, n: int, row_key: str, seed: int, top_k_limit: int =
         else:
             return df
         candidates = candidates.where(prefix == value)
-        if n <= top_k_limit:
+        if rows <= top_k_limit:
             break
     last = max(top_k(candidates, n, ["draw", "key"]).collect())
     return df.where((draw < last.draw) | ((draw == last.draw) & (column(row_key) <= last.key)))

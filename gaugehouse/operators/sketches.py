@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.expressions import ColumnOrName, column, columns
+from gaugehouse.session import full_parallelism
 
 # The rank of an approximate quantile is off by at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
@@ -22,7 +23,7 @@ def approx_quantiles(df: DataFrame, value: ColumnOrName, by: Sequence[str], perm
     """``permille``, the exact ``n`` and the ``estimate`` for every group with values, in one pass."""
     shares = [permille / 1000 for permille in permilles]
     sketched = (
-        df.where(column(value).isNotNull())
+        _few_tasks(df.where(column(value).isNotNull()))
         .groupBy(columns(by))
         .agg(F.count("*").alias("n"), F.percentile_approx(column(value), shares, QUANTILE_ACCURACY).alias("_found"))
     )
@@ -36,7 +37,7 @@ def approx_distinct(df: DataFrame, by: str, counted: Mapping[str, Sequence[str]]
     Gives a row for each value of the text column ``by``, and one labelled ``overall``, which is merged from the
     groups' sketches without a second pass. Null counts as a value.
     """
-    sketches = df.groupBy(column(by)).agg(
+    sketches = _few_tasks(df).groupBy(column(by)).agg(
         F.count("*").alias("row_count"),
         *(F.hll_sketch_agg(_fingerprint(names), HLL_REGISTER_BITS).alias(name) for name, names in counted.items()),
     )
@@ -61,6 +62,11 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], min_share: float) -> DataF
     return counts.where(F.try_divide("row_count", F.lit(sum(sizes.values()))) >= min_share)
 
 
+def _few_tasks(df: DataFrame) -> DataFrame:
+    """One task merges a group's sketches, one from every reading task, so their number must not grow with the files."""
+    return df.coalesce(full_parallelism(df.sparkSession))
+
+
 def _fingerprint(names: Sequence[str]) -> Column:
     """A hash of several columns. ``xxhash64`` skips nulls, so where they stand is hashed as well."""
     return F.xxhash64(*(part for value in columns(names) for part in (value.isNull(), value)))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.expressions import column
 from gaugehouse.operators.regression import fit_line, project_line
-from gaugehouse.operators.reshape import union_labelled
 from gaugehouse.plans.companies.listings import parse_listings
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
-from gaugehouse.sources.tables import TableSource
+from gaugehouse.sources.tables import TableSource, inline_table
 from gaugehouse.workspace import materialize
 
 FIRST_YEAR = 1880
@@ -19,12 +19,11 @@ def trend_lines(
     points: DataFrame, year: str, value: str, first_year: int = FIRST_YEAR, recent_from: int = RECENT_FROM
 ) -> DataFrame:
     """The ``all`` and the ``recent`` line of any yearly measure, each with the ``first_year`` it is drawn from."""
-    recent = points.where(F.col(year) >= recent_from)
-    lines = {
-        "all": fit_line(points, year, value).withColumn("first_year", F.lit(first_year)),
-        "recent": fit_line(recent, year, value).withColumn("first_year", F.lit(recent_from)),
-    }
-    return union_labelled(lines, "fit")
+    member_of = F.array(F.lit("all"), F.when(column(year) >= recent_from, "recent"))
+    lines = fit_line(points.withColumn("fit", F.explode(member_of)), year, value, ["fit"])
+    first_years = [("all", first_year), ("recent", recent_from)]
+    fits = inline_table(points.sparkSession, first_years, "fit string, first_year int")
+    return fits.join(lines, "fit", "left").fillna(0, ["n"])
 
 
 def trend_projection(lines: DataFrame, last_year: int = LAST_YEAR) -> DataFrame:

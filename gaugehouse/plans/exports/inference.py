@@ -1,12 +1,11 @@
 """Loading CSV files that come without a schema."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from gaugehouse.operators.reshape import union_labelled
-from gaugehouse.session import run_together
+from gaugehouse.session import map_together
 from gaugehouse.sources.csv import read_inferred
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
 
@@ -22,7 +21,7 @@ def publish_inferred(
     """
     if INFERRED_COLUMNS in sources:
         raise ValueError(f"{INFERRED_COLUMNS} is the name of the report's own table")
-    loaded = run_together(spark, [partial(read_inferred, spark, path) for path in sources.values()])
-    tables = {name: typed for name, (typed, _) in zip(sources, loaded, strict=True)}
-    verdicts = {name: found for name, (_, found) in zip(sources, loaded, strict=True)}
+    loaded = map_together(spark, lambda name: read_inferred(spark, sources[name]), sources)
+    tables = {name: typed for name, (typed, _) in loaded.items()}
+    verdicts = {name: found for name, (_, found) in loaded.items()}
     return publish_report({**tables, INFERRED_COLUMNS: union_labelled(verdicts, "table_name")}, output, file_format)

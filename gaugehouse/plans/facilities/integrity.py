@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.reshape import union_labelled
 from gaugehouse.operators.validation import count_violations, rule_violations
-from gaugehouse.session import run_together
+from gaugehouse.session import map_together
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
 from gaugehouse.sources.tables import Warehouse
 from gaugehouse.workspace import materialize
@@ -57,9 +57,9 @@ def publish_integrity_audit(warehouse: Warehouse, output: str, file_format: File
     The report has each table's breaking rows under its name, and their counts per table and rule as ``summary``.
     """
     tables = warehouse.tables_by_name(*AUDITED_TABLES)
-    findings = run_together(warehouse.spark, [partial(audit_table, name, tables) for name in tables])
-    breaking = {name: rows for name, (rows, _) in zip(tables, findings, strict=True)}
-    counts = {name: counted for name, (_, counted) in zip(tables, findings, strict=True)}
+    findings = map_together(warehouse.spark, partial(audit_table, tables=tables), tables)
+    breaking = {name: rows for name, (rows, _) in findings.items()}
+    counts = {name: counted for name, (_, counted) in findings.items()}
     return publish_report({"summary": union_labelled(counts, "table_name"), **breaking}, output, file_format)
 
 

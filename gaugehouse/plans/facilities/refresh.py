@@ -1,10 +1,6 @@
-"""Keeping the scorecard's daily metrics stored by date, and restating the dates that new and late facts affect.
+"""Keeping the scorecard's daily metrics stored by date, and restating the dates that new and late facts affect."""
 
-A delivery is a folder with new rows for any of the seven tables, as ``<table>.parquet``. Deliveries must stay where
-they are once applied, because a date is always recomputed from all of them.
-"""
-
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -13,13 +9,14 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import day_of, period_label
 from gaugehouse.operators.filters import filter_days, filter_since
+from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.reshape import union_named
-from gaugehouse.plans.facilities.metrics import CUTOFF, FacilityTables, approved_ids, daily_metrics
+from gaugehouse.plans.facilities.metrics import APPROVED, CUTOFF, FacilityTables, approved_ids, daily_metrics
 from gaugehouse.plans.volumes.counts import units_processed
 from gaugehouse.session import full_parallelism, run_together
-from gaugehouse.sources.schemas import SCHEMAS, conform
-from gaugehouse.sources.stored import MAX_PARTS_PER_BATCH, BatchId, StoredTable
-from gaugehouse.sources.tables import collect_bounded, inline_table
+from gaugehouse.sources.schemas import SCHEMAS
+from gaugehouse.sources.stored import MAX_PARTS_PER_BATCH, BatchId, StoredTable, landed_names
+from gaugehouse.sources.tables import Warehouse, collect_bounded, inline_table
 from gaugehouse.sources.versions import list_folder
 
 # The tables whose rows affect their own day only, and the column that dates them.
@@ -31,74 +28,82 @@ DATED_BY = {
 }
 
 
-def metrics_store(spark: SparkSession, location: str) -> StoredTable:
-    """The stored rows of ``daily_metrics``, one part per date."""
-    return StoredTable(spark, location, period_label("date", "day"))
-
+class MetricsStore:
+    """Brings the stored daily facility metrics up to date with deliveries of new and late facts.
 
-def refresh_metrics(spark: SparkSession, delivery: str, location: str, cutoff: date = CUTOFF) -> StoredTable:
-    """Bring the stored daily facility metrics up to date with a delivery of new and late facts.
-
-    A delivery that was applied before changes nothing. One with facilities restates every date.
+    A late row can restate an interval or repeat an event, so a date is always recomputed from all its facts. These are
+    filed under ``facts`` by month, and volumes by week number, so that a refresh reads only the parts that it needs.
+    The cutoff cannot change for a location that is in use.
     """
-    store, batch = metrics_store(spark, location), BatchId(delivery.rstrip("/"))
-    if store.has_applied(batch):
-        return store
-    delivered = _tables_in(spark, batch.source)
-    if not delivered:
-        raise FileNotFoundError(f"{delivery} holds none of the scorecard's tables")
-
-    tables = _read_deliveries(spark, [*store.applied_sources(), batch.source])
-    if "dim_facility" in delivered:
-        replaced = set(store.part_folders())
-    else:
-        days = _affected_days(_read_deliveries(spark, [batch.source]), tables, cutoff)
-        tables, replaced = _restricted_to(tables, days), {day.isoformat() for day in days}
-    store.replace_parts(daily_metrics(tables, cutoff), replaced, batch, writers=full_parallelism(spark))
-    return store
-
-
-def _tables_in(spark: SparkSession, delivery: str) -> list[str]:
-    present = list_folder(spark, delivery)
-    return [name for name in FacilityTables._fields if f"{name}.parquet" in present]
-
-
-def _read_deliveries(spark: SparkSession, deliveries: Sequence[str]) -> FacilityTables:
-    contents = {delivery: _tables_in(spark, delivery) for delivery in deliveries}
-
-    def read(name: str) -> DataFrame:
-        paths = [f"{delivery}/{name}.parquet" for delivery, names in contents.items() if name in names]
-        if not paths:
-            return inline_table(spark, [], SCHEMAS[name])
-        return conform(spark.read.parquet(*paths), SCHEMAS[name], name)
-
-    return FacilityTables(*run_together(spark, [partial(read, name) for name in FacilityTables._fields]))
-
-
-def _affected_days(new: FacilityTables, everything: FacilityTables, cutoff: date) -> set[date]:
-    """The days of new facts, of events with a new approval, and of snapshots whose week number has new volumes."""
-
-    def days_of(df: DataFrame, name: str) -> DataFrame:
-        return filter_since(df, name, cutoff).select(day_of(name).alias("date"))
-
-    new_volumes = filter_since(units_processed(new.fact_volume), "metric_date", cutoff, inclusive=False)
-    new_weeks = new_volumes.select(F.weekofyear("metric_date").alias("week")).distinct()
-    snapshots = everything.fact_daily_value.withColumn("week", F.weekofyear("snapshot_date"))
-    event_days = everything.fact_quality_events.select("event_id", "event_date").distinct()
-    affected = union_named(
-        [
-            *(days_of(getattr(new, table), name) for table, name in DATED_BY.items()),
-            days_of(snapshots.join(new_weeks, "week", "semi"), "snapshot_date"),
-            days_of(event_days.join(approved_ids(new.fact_event_status), "event_id", "semi"), "event_date"),
-        ]
-    )
-    return {row.date for row in collect_bounded(affected.distinct(), MAX_PARTS_PER_BATCH, "affected days")}
-
-
-def _restricted_to(tables: FacilityTables, days: Collection[date]) -> FacilityTables:
-    """Just the rows that the metrics of ``days`` depend on."""
-    weeks = sorted({day.isocalendar().week for day in days})
-    return tables._replace(
-        fact_volume=tables.fact_volume.where(F.weekofyear("metric_date").isin(weeks)),
-        **{table: filter_days(getattr(tables, table), name, days) for table, name in DATED_BY.items()},
-    )
+
+    def __init__(self, spark: SparkSession, location: str, cutoff: date = CUTOFF) -> None:
+        self.spark = spark
+        self.cutoff = cutoff
+        self.metrics = StoredTable(spark, f"{location}/metrics", period_label("date", "day"))
+        parts = {name: period_label(moment, "month") for name, moment in DATED_BY.items()}
+        parts["fact_volume"] = F.weekofyear("metric_date").cast("string")
+        self.facts = {
+            name: StoredTable(spark, f"{location}/facts/{name}", parts.get(name)) for name in FacilityTables._fields
+        }
+
+    def apply(self, delivery: str) -> None:
+        """Take in a folder with new rows for any of the seven tables, as ``<table>.parquet``.
+
+        A delivery is known by its folder's name. Applying it again completes it after a stop and otherwise changes
+        nothing. One with facilities restates every date.
+        """
+        batch = BatchId(delivery.rstrip("/").rpartition("/")[2])
+        if self.metrics.has_applied(batch):
+            return
+        present = list_folder(self.spark, delivery)
+        delivered = [name for name in self.facts if f"{name}.parquet" in present]
+        if not delivered:
+            raise FileNotFoundError(f"{delivery} holds none of the scorecard's tables")
+
+        new = self._relevant_rows(Warehouse(self.spark, delivery).tables_by_name(*delivered))
+        to_file = [name for name, table in self.facts.items() if name in delivered or not table.applied_sources()]
+        run_together(self.spark, [partial(self.facts[name].append, new[name], batch) for name in to_file])
+
+        if "dim_facility" in delivered:
+            tables = FacilityTables(*run_together(self.spark, [table.read for table in self.facts.values()]))
+            replaced = set(self.metrics.part_folders())
+        else:
+            days = self._affected_days({name: new[name] for name in delivered})
+            tables, replaced = self._facts_of(days), {day.isoformat() for day in days}
+        self.metrics.replace_parts(daily_metrics(tables, self.cutoff), replaced, batch, full_parallelism(self.spark))
+
+    def merge_landed(self, landing: str) -> None:
+        """Apply every delivery in a landing folder that is new or was left unfinished, in order of name."""
+        for name in landed_names(self.spark, landing):
+            self.apply(f"{landing}/{name}")
+
+    def _relevant_rows(self, delivered: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """All seven tables, empty if not delivered, without the rows that no metric uses."""
+        rows = {name: inline_table(self.spark, [], SCHEMAS[name]) for name in self.facts} | delivered
+        rows["fact_volume"] = filter_since(units_processed(rows["fact_volume"]), "metric_date", self.cutoff)
+        rows["fact_event_status"] = rows["fact_event_status"].where(F.col("status") == APPROVED)
+        return rows | {name: filter_since(rows[name], moment, self.cutoff) for name, moment in DATED_BY.items()}
+
+    def _affected_days(self, new: dict[str, DataFrame]) -> set[date]:
+        """The days of new facts, of snapshots whose week number has new volumes, and of newly approved events."""
+        moments = [new[name].select(moment) for name, moment in DATED_BY.items() if name in new]
+        if "fact_volume" in new:
+            weeks = [int(week) for week in self.facts["fact_volume"].parts_of(new["fact_volume"])]
+            snapshots = self.facts["fact_daily_value"].read().select("snapshot_date")
+            moments.append(snapshots.where(F.weekofyear("snapshot_date").isin(weeks)))
+        if "fact_event_status" in new:
+            events = self.facts["fact_quality_events"].read().select("event_id", "event_date")
+            approved = lookup_join(events, approved_ids(new["fact_event_status"]), ["event_id"], "semi")
+            moments.append(approved.select("event_date"))
+        days = union_named(df.toDF("moment") for df in moments).select(day_of("moment")).distinct()
+        return {row[0] for row in collect_bounded(days, MAX_PARTS_PER_BATCH, "affected days")}
+
+    def _facts_of(self, days: Collection[date]) -> FacilityTables:
+        """Just the rows that the metrics of ``days`` depend on."""
+        months, weeks = {f"{day:%Y-%m}" for day in days}, {str(day.isocalendar().week) for day in days}
+        return FacilityTables(
+            dim_facility=self.facts["dim_facility"].read(),
+            fact_event_status=self.facts["fact_event_status"].read(),
+            fact_volume=self.facts["fact_volume"].read(weeks),
+            **{name: filter_days(self.facts[name].read(months), moment, days) for name, moment in DATED_BY.items()},
+        )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import month_name
 from gaugehouse.operators.filters import filter_years
+from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.outliers import box_stats
 from gaugehouse.operators.reshape import union_labelled
 
@@ -16,17 +17,14 @@ FOCUS_YEAR = 1998
 def revenue_boxes(
     lineitem: DataFrame, orders: DataFrame, customer: DataFrame, nation: DataFrame, focus_year: int = FOCUS_YEAR
 ) -> DataFrame:
-    """Box-plot figures of revenue with the surcharge, per buyer's nation and per month of the focus year.
-
-    Each join is on a new key between tables that are not aggregated, which is the case where adaptive execution
-    splits a busy order, customer or nation by itself.
-    """
-    sales = lineitem.withColumn("revenue", F.col("l_extendedprice") + SURCHARGE)
-    buyers = customer.join(nation, F.col("c_nationkey") == F.col("n_nationkey"))
-    placed = orders.join(buyers, F.col("o_custkey") == F.col("c_custkey"))
+    """Box-plot figures of revenue with the surcharge, per buyer's nation and per month of the focus year."""
+    sales = lineitem.select("l_orderkey", "l_shipdate", (F.col("l_extendedprice") + SURCHARGE).alias("revenue"))
+    nations = nation.select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name").alias("label"))
+    buyers = customer.join(nations, "c_nationkey").select(F.col("c_custkey").alias("o_custkey"), "label")
+    placed = lookup_join(orders, buyers, ["o_custkey"], "inner").withColumnRenamed("o_orderkey", "l_orderkey")
     in_focus_year = filter_years(sales, "l_shipdate", focus_year)
     breakdowns = {
-        "nation": sales.join(placed, F.col("l_orderkey") == F.col("o_orderkey")).withColumn("label", F.col("n_name")),
+        "nation": lookup_join(sales.drop("l_shipdate"), placed, ["l_orderkey"], "inner"),
         f"month_{focus_year}": in_focus_year.withColumn("label", month_name("l_shipdate")),
     }
     return box_stats(union_labelled(breakdowns, "breakdown"), "revenue", ["breakdown", "label"]).drop("mean")

@@ -3,8 +3,7 @@
 Site-by-week sheets have one column per ISO week, named like ``202507``, in numeric order.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +12,9 @@ from gaugehouse.functions.dates import day_of, iso_week_key, time_text, weekday_
 from gaugehouse.functions.metrics import total
 from gaugehouse.functions.numbers import format_percent
 from gaugehouse.operators.aggregates import summarize
+from gaugehouse.operators.filters import filter_not_null, lookup_key
 from gaugehouse.operators.reshape import pivot_sum, pivot_values
-from gaugehouse.session import run_together
+from gaugehouse.session import map_together
 from gaugehouse.sources.reports import FileFormat, Report, current_report, publish_report
 from gaugehouse.sources.tables import TableSource, Warehouse
 from gaugehouse.workspace import materialize
@@ -38,32 +38,35 @@ def metric_readings(volumes: DataFrame, metrics: Sequence[str]) -> DataFrame:
     )
 
 
-def rate_sheets(volumes: DataFrame) -> Sheets:
-    """``dashboard``, ``wide`` and ``total`` of the weekly rate in whole percents, and its ``conflicts``.
+def site_weeks(volumes: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The sum, number and range of each metric's values per site and week, materialized in one pass for all."""
+    figures = {"value": F.sum("value"), "n": F.count("value"), "lowest": F.min("value"), "highest": F.max("value")}
+    return materialize(summarize(metric_readings(volumes, metrics), ["metric", "site", "week"], figures))
 
-    A site should report one rate a week. Where it reports different ones, its cell stays empty and is listed among
-    the conflicts. Reduces the readings to site-weeks, and finds the weeks, when called.
+
+def rate_sheets(volumes: DataFrame, weeks: DataFrame) -> Sheets:
+    """``dashboard``, ``wide`` and ``total`` of the weekly rate in whole percents, given the ``site_weeks``.
+
+    A site should report one rate a week. Where it reports different ones, its cell stays empty.
     """
-    readings = metric_readings(volumes, [RATE_METRIC])
-    figures = {"lowest": F.min("value"), "highest": F.max("value"), "sum": F.sum("value"), "n": F.count("value")}
-    cells = materialize(summarize(readings, ["site", "week"], figures))
+    readings, cells = metric_readings(volumes, [RATE_METRIC]), lookup_key(weeks, "metric", RATE_METRIC)
     agreed = F.when(F.col("lowest") == F.col("highest"), F.col("lowest"))
-    conflicting = F.col("week").isNotNull() & (F.col("lowest") < F.col("highest"))
     return {
         "dashboard": readings.drop("metric").withColumn("rate_text", format_percent("value")),
         "wide": pivot_values(cells.withColumn("rate_text", format_percent(agreed)), ["site"], "week", "rate_text"),
-        "total": summarize(cells, ["site"], {"rate_text": format_percent(F.try_divide(F.sum("sum"), F.sum("n")))}),
-        "conflicts": cells.where(conflicting).select("site", "week", "lowest", "highest"),
+        "total": summarize(cells, ["site"], {"rate_text": format_percent(F.try_divide(F.sum("value"), F.sum("n")))}),
     }
 
 
-def metric_sheets(volumes: DataFrame, metric: str) -> Sheets:
-    """``dashboard``, the zero-filled ``wide`` and ``total`` of a summed metric. The total includes undated rows.
+def rate_conflicts(weeks: DataFrame) -> DataFrame:
+    """The ``site_weeks`` for which different rates were reported, with the lowest and the highest."""
+    cells = filter_not_null(lookup_key(weeks, "metric", RATE_METRIC), ["week"])
+    return cells.where(F.col("lowest") < F.col("highest")).select("site", "week", "lowest", "highest")
 
-    Reduces the readings to site-weeks, and finds the weeks, when called.
-    """
-    readings = metric_readings(volumes, [metric])
-    cells = materialize(summarize(readings, ["site", "week"], {"value": F.sum("value")}))
+
+def metric_sheets(volumes: DataFrame, weeks: DataFrame, metric: str) -> Sheets:
+    """``dashboard``, the zero-filled ``wide`` and ``total`` of a summed metric. The total includes undated rows."""
+    readings, cells = metric_readings(volumes, [metric]), lookup_key(weeks, "metric", metric)
     return {
         "dashboard": readings.select("site", "week", *_calendar_fields("metric_date"), "value"),
         "wide": pivot_sum(cells, ["site"], "week", "value"),
@@ -95,38 +98,39 @@ def publish_weekly_review(
     Each report gets a folder of its name. A run is known by ``run_id``, by default a fingerprint of the input files. So
     a restart keeps the finished reports and completes the others, while changed inputs are published afresh.
     """
-    tables = warehouse.tables_by_name(*{_input_of(name) for name in reports})
-    run_id = run_id or warehouse.fingerprint(*tables)
-    builders: dict[str, Callable[[DataFrame], Sheets]] = {
-        RATE_METRIC: _rate_sheets_without_conflicts,
-        ROOT_CAUSE: root_cause_sheets,
-        **{metric: partial(metric_sheets, metric=metric) for metric in SUMMED_METRICS},
-    }
+    spark = warehouse.spark
+    inputs = {"fact_buffer_events" if name == ROOT_CAUSE else "fact_volume" for name in reports}
+    tables = warehouse.tables_by_name(*inputs)
+    run_id = run_id or warehouse.fingerprint(*inputs)
+
+    def is_finished(report: Report | None) -> bool:
+        return report is not None and (report.run_id, report.file_format) == (run_id, file_format)
 
-    def finish(name: str) -> Report:
-        location = f"{output}/{name}"
-        published = current_report(warehouse.spark, location)
-        if published is not None and (published.run_id, published.file_format) == (run_id, file_format):
-            return published
-        return publish_report(builders[name](tables[_input_of(name)]), location, file_format, run_id=run_id)
+    published = {name: current_report(spark, f"{output}/{name}") for name in reports}
+    missing = [name for name in reports if not is_finished(published[name])]
+    metrics = [name for name in missing if name != ROOT_CAUSE]
+    weeks = site_weeks(tables["fact_volume"], metrics) if metrics else None
 
-    return dict(zip(reports, run_together(warehouse.spark, [partial(finish, name) for name in reports]), strict=True))
+    def publish(name: str) -> Report:
+        if name == ROOT_CAUSE:
+            sheets = root_cause_sheets(tables["fact_buffer_events"])
+        elif name == RATE_METRIC:
+            sheets = rate_sheets(tables["fact_volume"], weeks)
+        else:
+            sheets = metric_sheets(tables["fact_volume"], weeks, name)
+        return publish_report(sheets, f"{output}/{name}", file_format, run_id=run_id)
+
+    return published | map_together(spark, publish, missing)
 
 
 def publish_rate_review(source: TableSource, output: str, file_format: FileFormat = "parquet") -> Report:
     """Publish each site's weekly rate, and the weeks for which a site reported different rates.
 
-    The report has the tables of ``rate_sheets``.
+    The report has the tables of ``rate_sheets`` and the ``conflicts``.
     """
-    return publish_report(rate_sheets(source.table("fact_volume")), output, file_format)
-
-
-def _input_of(report: str) -> str:
-    return "fact_buffer_events" if report == ROOT_CAUSE else "fact_volume"
-
-
-def _rate_sheets_without_conflicts(volumes: DataFrame) -> Sheets:
-    return {name: sheet for name, sheet in rate_sheets(volumes).items() if name != "conflicts"}
+    volumes = source.table("fact_volume")
+    weeks = site_weeks(volumes, [RATE_METRIC])
+    return publish_report({**rate_sheets(volumes, weeks), "conflicts": rate_conflicts(weeks)}, output, file_format)
 
 
 def _calendar_fields(moment: str, prefix: str = "") -> list[Column]:

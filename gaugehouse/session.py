@@ -1,12 +1,14 @@
 """The Spark session of the command-line jobs, and a way to submit independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
@@ -34,8 +36,8 @@ def build_session(
 
 
 def full_parallelism(spark: SparkSession) -> int:
-    """The number of tasks for a step whose work is large for its input, which adaptive execution would coalesce."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """A number of tasks that fills the cluster, for steps whose work does not follow the size of their input."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -46,3 +48,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def map_together(spark: SparkSession, action: Callable[[Key], Result], keys: Collection[Key]) -> dict[Key, Result]:
+    """``run_together`` for one action on each of several keys, such as table names."""
+    return dict(zip(keys, run_together(spark, [partial(action, key) for key in keys]), strict=True))

@@ -146,10 +146,15 @@ class StoredTable:
         }
 
 
+def landed_names(spark: SparkSession, landing: str) -> list[str]:
+    """What lies in a landing folder, in order. A sender keeps ``_`` or ``.`` before a name until it is complete."""
+    return sorted(name for name in list_folder(spark, landing) if not name.startswith(("_", ".")))
+
+
 def pending_batches(landing: str, table_name: str, *targets: StoredTable) -> Iterator[tuple[DataFrame, BatchId]]:
     """The batches in a landing folder, each a Parquet file or subfolder, that some target has not applied yet."""
     spark = targets[0].spark
     finished = set.intersection(*(set(target.applied_sources()) for target in targets))
-    for name in sorted(list_folder(spark, landing)):
-        if name not in finished and not name.startswith(("_", ".")):
+    for name in landed_names(spark, landing):
+        if name not in finished:
             yield conform(spark.read.parquet(f"{landing}/{name}"), SCHEMAS[table_name], name), BatchId(name)

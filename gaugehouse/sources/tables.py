@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugehouse.session import run_together
+from gaugehouse.session import map_together
 from gaugehouse.sources.schemas import conform, declared_schema
 
 
@@ -44,11 +43,11 @@ class Warehouse:
 
     def tables(self, *table_names: str) -> list[DataFrame]:
         """Several tables, all checked before any is returned."""
-        return run_together(self.spark, [partial(self.table, name) for name in table_names])
+        return list(self.tables_by_name(*table_names).values())
 
     def tables_by_name(self, *table_names: str) -> dict[str, DataFrame]:
         """``tables``, keyed by their names."""
-        return dict(zip(table_names, self.tables(*table_names), strict=True))
+        return map_together(self.spark, self.table, table_names)
 
     def fingerprint(self, *table_names: str) -> str:
         """Text that changes whenever a file of the tables is added, removed or rewritten. No file is opened."""

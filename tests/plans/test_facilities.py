@@ -85,18 +85,17 @@ def test_the_audit_publishes_the_breaking_rows(spark, tmp_path):
 
 
 def test_a_refresh_restates_just_the_affected_dates(spark, tmp_path):
-    location = str(tmp_path / "metrics")
-    refresh.refresh_metrics(spark, deliver(tmp_path / "first", **ONE_FULL_DAY), location)
+    store = refresh.MetricsStore(spark, str(tmp_path / "store"))
+    store.apply(deliver(tmp_path / "first", **ONE_FULL_DAY))
 
-    approval = deliver(tmp_path / "approval", fact_event_status=[{"event_id": 2, "status": "approved"}])
-    store = refresh.refresh_metrics(spark, approval, location)
-    assert store.last_changed_parts() == ["2025-06-03"]
-    june = store.part_folders()["2025-06-03"]
+    store.apply(deliver(tmp_path / "approval", fact_event_status=[{"event_id": 2, "status": "approved"}]))
+    assert store.metrics.last_changed_parts() == ["2025-06-03"]
+    june = store.metrics.part_folders()["2025-06-03"]
 
     next_year = {**ONE_FULL_DAY["fact_volume"][0], "metric_date": SAME_WEEK_NUMBER, "volume_metric": 1_200}
-    refresh.refresh_metrics(spark, deliver(tmp_path / "volumes", fact_volume=[next_year]), location)
-    assert store.part_folders()["2025-06-03"] == june
-    assert rows_of(store.read().select("date", "metric_a_bps", "total_event_units")) == [
+    store.apply(deliver(tmp_path / "volumes", fact_volume=[next_year]))
+    assert store.metrics.part_folders()["2025-06-03"] == june
+    assert rows_of(store.metrics.read().select("date", "metric_a_bps", "total_event_units")) == [
         (DAY.date(), 25, 9),
         (OTHER_DAY.date(), None, 4),
     ]
@@ -104,23 +103,23 @@ def test_a_refresh_restates_just_the_affected_dates(spark, tmp_path):
 
 def test_stopped_and_repeated_deliveries_give_the_metrics_of_all_facts(spark, odd_folder, tmp_path, stop_before_commit):
     tables = {name: records for name, records in odd_tables().items() if name in metrics.FacilityTables._fields}
-    facilities = tables.pop("dim_facility")
-    on_time = {name: rows[3:] for name, rows in tables.items()}
-    first = deliver(tmp_path / "first", dim_facility=facilities[::2], **on_time)
-    new_facilities = deliver(tmp_path / "facilities", dim_facility=facilities[1::2])
-    late = deliver(tmp_path / "late", **{name: rows[:3] for name, rows in tables.items()})
+    facilities, landing = tables.pop("dim_facility"), tmp_path / "landing"
+    deliver(landing / "1-most", dim_facility=facilities[::2], **{name: rows[3:] for name, rows in tables.items()})
+    deliver(landing / "2-facilities", dim_facility=facilities[1::2])
+    deliver(landing / "3-late", **{name: rows[:3] for name, rows in tables.items()})
 
-    location = str(tmp_path / "metrics")
+    store = refresh.MetricsStore(spark, str(tmp_path / "store"))
+    stop_before_commit("fact_performance")
     stop_before_commit("metrics", skipped=2)
-    with pytest.raises(InterruptedError):
-        for delivery in (first, new_facilities, late):
-            refresh.refresh_metrics(spark, delivery, location)
-    for delivery in (first, new_facilities, late, f"{late}/"):
-        store = refresh.refresh_metrics(spark, delivery, location)
-    assert store.applied_sources() == [first, new_facilities, late]
-    assert_matches_sql(store.read(), sql_definition("facility_day_metrics"), odd_folder)
+    for _ in range(2):
+        with pytest.raises(InterruptedError):
+            store.merge_landed(str(landing))
+    for _ in range(2):
+        store.merge_landed(f"{landing}/")
+    assert store.metrics.applied_sources() == ["1-most", "2-facilities", "3-late"]
+    assert_matches_sql(store.metrics.read(), sql_definition("facility_day_metrics"), odd_folder)
 
 
 def test_a_mistyped_delivery_is_not_recorded(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        refresh.refresh_metrics(spark, str(tmp_path / "absent"), str(tmp_path / "metrics"))
+        refresh.MetricsStore(spark, str(tmp_path / "store")).apply(str(tmp_path / "absent"))

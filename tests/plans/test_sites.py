@@ -19,16 +19,19 @@ def test_conflicting_rates_leave_their_cell_empty(spark):
         reading("metric_a_rate", datetime(2025, 3, 4), 0.7),
         *[reading("metric_a_rate", datetime(2024, 12, 30), 0.9)] * 2,
     ]
-    sheets = review.rate_sheets(make_table(spark, "fact_volume", readings))
+    volumes = make_table(spark, "fact_volume", readings)
+    weeks = review.site_weeks(volumes, ["metric_a_rate"])
+    sheets = review.rate_sheets(volumes, weeks)
     assert sheets["wide"].columns == ["site", "202501", "202510"]
     assert rows_of(sheets["wide"]) == [("FAC001", "90%", None)]
     assert rows_of(sheets["total"]) == [("FAC001", "75%")]
-    assert rows_of(sheets["conflicts"]) == [("FAC001", 202510, 0.5, 0.7)]
+    assert rows_of(review.rate_conflicts(weeks)) == [("FAC001", 202510, 0.5, 0.7)]
 
 
 def test_the_dashboard_spells_out_each_readings_time(spark):
     volumes = make_table(spark, "fact_volume", [reading("metric_c_count", datetime(2025, 3, 30, 2, 30), 4.0)])
-    dashboard = review.metric_sheets(volumes, "metric_c_count")["dashboard"]
+    weeks = review.site_weeks(volumes, ["metric_c_count"])
+    dashboard = review.metric_sheets(volumes, weeks, "metric_c_count")["dashboard"]
     assert rows_of(dashboard) == [("FAC001", 202513, date(2025, 3, 30), "02:30:00", "Sunday", 4)]
 
 
