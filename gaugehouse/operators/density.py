@@ -45,9 +45,8 @@ def kernel_density(df: DataFrame, value: ColumnOrName, points: int = GRID_POINTS
         return inline_table(df.sparkSession, [], _SCHEMA)
     # Past this reach, all values together add less than a rounding error to the smallest density that is shown.
     reach = math.sqrt(2 * max(-math.log(DENSITY_FLOOR * sys.float_info.epsilon * spread.bandwidth), 0))
-    weighted = df.where(value.isNotNull()).groupBy(value.alias("centre")).agg(F.count("*").alias("weight"))
     shown = F.when(F.col("density") >= DENSITY_FLOOR, F.col("density")).otherwise(0.0)
-    return _curve(weighted, spread, points, reach).withColumn("density", shown)
+    return _curve(_pooled(df, value, pool=value), spread, points, reach).withColumn("density", shown)
 
 
 def binned_density(df: DataFrame, value: ColumnOrName, points: int = GRID_POINTS) -> DataFrame:
@@ -57,8 +56,14 @@ def binned_density(df: DataFrame, value: ColumnOrName, points: int = GRID_POINTS
     if spread is None:
         return inline_table(df.sparkSession, [], _SCHEMA)
     narrow_bin = F.floor((value - spread.low) * (BINS_PER_BANDWIDTH / spread.bandwidth))
-    pooled = df.where(value.isNotNull()).groupBy(narrow_bin)
-    return _curve(pooled.agg(F.avg(value).alias("centre"), F.count("*").alias("weight")), spread, points, _FULL_REACH)
+    return _curve(_pooled(df, value, pool=narrow_bin), spread, points, _FULL_REACH)
+
+
+def _pooled(df: DataFrame, value: Column, pool: Column) -> DataFrame:
+    """The mean value and the ``weight`` of each pool. They are few bytes but much work, so they are spread out."""
+    pools = df.where(value.isNotNull()).groupBy(pool.alias("pool"))
+    weighted = pools.agg(F.avg(value).alias("centre"), F.count("*").alias("weight"))
+    return weighted.repartition(full_parallelism(df.sparkSession), F.xxhash64("pool"))
 
 
 def _measure(df: DataFrame, value: Column) -> _Spread | None:
@@ -76,11 +81,8 @@ def _curve(weighted: DataFrame, spread: _Spread, points: int, reach: float) -> D
     radius = math.ceil(reach * spread.bandwidth / step)
     within_reach = F.sequence(F.greatest(nearest - radius, F.lit(0)), F.least(nearest + radius, F.lit(points - 1)))
     distance = (x - F.col("centre")) / spread.bandwidth
-    heights = (
-        weighted.repartition(full_parallelism(spark))
-        .withColumn("point", F.explode(within_reach))
-        .select("point", (F.col("weight") * F.exp(-0.5 * distance * distance)).alias("height"))
-    )
+    height = F.col("weight") * F.exp(-0.5 * distance * distance)
+    heights = weighted.withColumn("point", F.explode(within_reach)).select("point", height.alias("height"))
     every_point = spark.range(points, numPartitions=1).select(F.col("id").cast("int"), F.lit(0.0))
     area = spread.n * spread.bandwidth * math.sqrt(2 * math.pi)
     curve = heights.union(every_point).groupBy("point").agg((F.sum("height") / area).alias("density"))

@@ -53,30 +53,21 @@ def join_many_to_many(
     Each table's hot keys are cut into blocks, and every combination of blocks is a join key of its own. So a task
     multiplies about ``rows_per_block`` rows of each table, however large the key.
     """
+    tables = [base, *(filter_not_null(detail, on) for detail in details)]
+    blocks = [f"_block_{number}" for number in range(len(tables))]
+    cutting = [partial(_cut, table, on, block, rows_per_block) for table, block in zip(tables, blocks, strict=True)]
+    (joined, base_hot), *others = run_together(base.sparkSession, cutting)
 
-    def measure(df: DataFrame) -> tuple[DataFrame, HotKeys | None]:
-        df = materialize(df)
-        return df, find_hot_keys(df, on, rows_per_block)
-
-    inputs = [base, *(filter_not_null(detail, on) for detail in details)]
-    (joined, base_hot), *others = run_together(base.sparkSession, [partial(measure, df) for df in inputs])
-    cuts: dict[str, HotKeys] = {}
-    if base_hot is not None:
-        cuts["_block_0"] = base_hot
-        joined = base_hot.scatter(joined, "_block_0")
-
-    for number, (detail, hot) in enumerate(others, 1):
-        block = f"_block_{number}"
-        if hot is not None:
-            detail, joined = hot.scatter(detail, block), hot.replicate(joined, block)
+    cuts = {} if base_hot is None else {blocks[0]: base_hot}
+    for block, (detail, hot) in zip(blocks[1:], others, strict=True):
         for earlier_block, earlier in cuts.items():
             detail = earlier.replicate(detail, earlier_block)
         if hot is None:
             joined = joined.join(detail, [*on, *cuts], how)
         else:
             cuts[block] = hot
+            joined = hot.replicate(joined, block).join(detail.withColumn("_matched", F.lit(True)), [*on, *cuts], how)
             # A hot key has partners, so a copy that met an empty block must not pass as an unmatched row.
-            joined = joined.join(detail.withColumn("_matched", F.lit(True)), [*on, *cuts], how)
             joined = joined.where(F.col("_matched") | (F.col(block) == 0)).drop("_matched")
     return joined.drop(*cuts)
 
@@ -90,3 +81,10 @@ def aligned_ratio(numerator: DataFrame, denominator: DataFrame, on: Sequence[str
     """Divide two keyed tables' ``value`` columns key by key. A key that one side lacks gives null, not 0."""
     both = join_full([numerator, denominator.select(*columns(on), column(value).alias("_divisor"))], on)
     return both.select(*columns(on), F.try_divide(column(value), "_divisor").alias(value))
+
+
+def _cut(df: DataFrame, on: Sequence[str], block: str, rows_per_block: int) -> tuple[DataFrame, HotKeys | None]:
+    """A materialized table with its hot keys, if any, scattered over blocks. A row id spreads even equal rows."""
+    numbered = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+    hot = find_hot_keys(numbered, on, rows_per_block)
+    return (numbered if hot is None else hot.scatter(numbered, block)).drop("_row"), hot

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql import types as T
 
 from gaugehouse.functions.expressions import all_of, column, columns
 from gaugehouse.sources.tables import inline_table
@@ -16,14 +16,17 @@ MAX_HOT_KEYS = 10_000
 # A key of the size that counts as hot shows up about this often in the sample, which measures it to within 10%.
 _SAMPLE_HITS = 100
 
+_STABLE_TYPES = (T.IntegralType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def spread_hash(df: DataFrame) -> Column:
     """A hash that tells rows apart even if they are copies read by different tasks.
 
-    It depends on which partition holds a row but not on the order within it, so a retried task repeats it.
+    A task that is repeated after its executor was lost must send every row where it went before. So the hash does
+    not depend on the order of rows, nor on floating-point columns, whose last bits follow the order of a summation.
     """
-    plain = [field.name for field in df.schema if isinstance(field.dataType, AtomicType)]
-    return F.xxhash64(F.spark_partition_id(), *columns(plain))
+    stable = [field.name for field in df.schema if isinstance(field.dataType, _STABLE_TYPES)]
+    return F.xxhash64(F.spark_partition_id(), *columns(stable))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.ordered import running_total
+from gaugehouse.operators.reshape import union_named
 from gaugehouse.plans.health.examinations import PLAUSIBLE_RANGES
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
-from gaugehouse.sources.tables import TableSource
+from gaugehouse.sources.tables import TableSource, inline_table
 from gaugehouse.sources.versions import Versions
 from gaugehouse.workspace import materialize
 
@@ -53,7 +54,9 @@ def train(examinations: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=list(PREDICTORS), outputCol="features"),
         LogisticRegression(labelCol="cardio", family="binomial", regParam=1e-3, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(examinations)
+    # One average person of each kind is Laplace's prior: it keeps the risk uncertain when a kind was never seen.
+    prior = inline_table(examinations.sparkSession, [(0,), (1,)], "cardio bigint")
+    return Pipeline(stages=stages).fit(union_named([examinations, prior]))
 
 
 def save_model(spark: SparkSession, model: PipelineModel, location: str) -> None:

@@ -23,8 +23,9 @@ MEASURES = ("open_price", "high_price", "low_price", "close_price", "volume")
 
 _CURSOR_KEY = "last"
 
-# A candle's time and measures, joined by spaces: epoch seconds up to the year 5000 or so, then five numbers.
-_WELL_FORMED = r"\A-?[0-9]{1,11}(?: [+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?){5}\z"
+# Epoch seconds up to the year 5000 or so, and a number as JSON or the service writes it.
+_TIME = r"-?[0-9]{1,11}"
+_NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 _ENVELOPE = "array<struct<error: variant, result: map<string, string>, _seal: bigint>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -37,7 +38,7 @@ def market_pair(symbol: ColumnOrName, currency: ColumnOrName, aliases: Mapping[s
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """Each response with its ``candles`` as text, or with the ``reason`` and ``first_error`` that reject it.
+    """Each response with its ``candles`` as a JSON list, or with the ``reason`` and ``first_error`` that reject it.
 
     The reason is the first of ``unreadable``, ``api_error``, ``no_data`` and ``bad_candle`` that applies. Only
     rejected responses keep their ``payload``.
@@ -52,21 +53,20 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         responses.withColumn("_envelope", F.from_json(sealed, _ENVELOPE, _STRICT_JSON))
         .withColumn("_market", F.get(markets, 0))
         .withColumn("_errors", F.try_variant_get(answer["error"], "$", "array<string>"))
-        .withColumn("_candles", F.from_json("_market.value", "array<array<string>>"))
     )
     reason = first_match(
         [
             (answer.isNull() | ~F.get("_envelope", 1)["_seal"].eqNullSafe(seal), "unreadable"),
             (F.array_size("_errors") > 0, "api_error"),
             (F.col("_market").isNull(), "no_data"),
-            (~F.forall("_candles", _is_candle).eqNullSafe(True) | _is_quoted(F.col("_market.key")), "bad_candle"),
+            (~_is_candle_list(F.col("_market.value")) | _is_quoted(F.col("_market.key")), "bad_candle"),
         ]
     )
     verdict = {
         "reason": F.col("_reason"),
         "first_error": F.when(F.col("_reason") == "api_error", F.get("_errors", 0)),
         "payload": F.when(F.col("_reason").isNotNull(), F.col("payload")),
-        "candles": F.when(F.col("_reason").isNull(), F.col("_candles")),
+        "candles": F.when(F.col("_reason").isNull(), F.col("_market.value")),
     }
     judged = with_columns_once(parsed.withColumn("_reason", reason), verdict)
     return judged.select("response_id", "symbol", "currency", "fetched_at", *verdict)
@@ -80,7 +80,7 @@ def rejected_responses(decoded: DataFrame) -> DataFrame:
 def decoded_candles(decoded: DataFrame) -> DataFrame:
     """Every candle of the accepted responses, with the response it came from and its ``list_position`` there."""
     paired = decoded.withColumn("pair", market_pair("symbol", "currency"))
-    listed = paired.select("*", F.posexplode("candles").alias("list_position", "candle"))
+    listed = paired.select("*", F.posexplode(_parse_list(F.col("candles"))).alias("list_position", "candle"))
     candle = F.col("candle")
     return listed.select(
         "pair",
@@ -96,9 +96,19 @@ def _field(candle: Column, name: str) -> Column:
     return F.get(candle, CANDLE_FIELDS.index(name))
 
 
-def _is_candle(candle: Column) -> Column:
-    used = concat_text(*(_field(candle, name) for name in ("time", *MEASURES)), separator=" ")
-    return (F.array_size(candle) == len(CANDLE_FIELDS)) & used.rlike(_WELL_FORMED)
+def _parse_list(listed: Column) -> Column:
+    return F.from_json(listed, "array<array<string>>")
+
+
+def _is_candle_list(listed: Column) -> Column:
+    """Lists in the service's usual form are recognised by one pattern, which is several times faster than parsing."""
+    usual_form = rf'\A\[(?:\[{_TIME}(?:,"{_NUMBER}"){{6}}+,[0-9]++\],?+)*+\]\z'
+
+    def is_candle(candle: Column) -> Column:
+        used = concat_text(*(_field(candle, name) for name in ("time", *MEASURES)), separator=" ")
+        return (F.array_size(candle) == len(CANDLE_FIELDS)) & used.rlike(rf"\A{_TIME}(?: {_NUMBER}){{5}}\z")
+
+    return (listed.rlike(usual_form) | F.forall(_parse_list(listed), is_candle)).eqNullSafe(True)
 
 
 def _is_quoted(market: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugehouse.functions.expressions import columns
+from gaugehouse.operators.skew import spread_hash
 from gaugehouse.sources.reports import write_table
 from gaugehouse.sources.schemas import SCHEMAS, conform
 from gaugehouse.sources.tables import collect_bounded, inline_table
@@ -125,7 +125,8 @@ class StoredTable:
         if writers is None:
             arranged = labelled.hint("rebalance", PART)
         else:
-            arranged = labelled.repartitionByRange(writers, PART, F.hash(*columns(rows.columns)))
+            spread = labelled.withColumn("_spread", spread_hash(rows))
+            arranged = spread.repartitionByRange(writers, PART, "_spread").drop("_spread")
         write_table(arranged, folder, split_by=[PART])
         written = [name.partition("=")[2] for name in list_folder(self.spark, folder) if name.startswith(f"{PART}=")]
 

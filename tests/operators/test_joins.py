@@ -34,6 +34,13 @@ def test_copies_of_one_row_are_spread_too(spark):
     assert scattered.groupBy("block").count().agg(F.max("count")).first()[0] < 2_000
 
 
+def test_a_recomputed_row_keeps_its_hash(spark):
+    first_attempt = spark.range(100, numPartitions=4).withColumn("mean", F.col("id") / 3)
+    recomputed = first_attempt.withColumn("mean", F.col("mean") * (1 + 1e-15)).sortWithinPartitions(F.desc("id"))
+    before, after = (rows_of(df.select("id", skew.spread_hash(df))) for df in (first_attempt, recomputed))
+    assert before == after
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
     facts = keyed(spark, "fact", 400, [1, 2, None], seed=1)

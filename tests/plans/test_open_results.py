@@ -120,6 +120,8 @@ def test_held_out_people_are_never_trained_on(spark, odd_folder):
     assert training.count() + held_out.count() == examinations.where(F.col("cardio").isin(0, 1)).count()
 
 
-def test_a_model_can_be_trained_on_one_class(spark):
+@pytest.mark.parametrize("people", [0, 3])
+def test_without_any_sick_people_the_risk_follows_the_rule_of_succession(spark, people):
     healthy = make_table(spark, "health_survey", [{"person_id": 1, "cardio": 0, "ap_hi": 120}] * 3)
-    assert {row.risk for row in risk.score(risk.train(healthy), healthy).collect()} == {0.0}
+    scores = risk.score(risk.train(healthy.limit(people)), healthy)
+    assert [row.risk for row in scores.collect()] == pytest.approx([1 / (people + 2)] * 3)

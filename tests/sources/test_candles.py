@@ -40,6 +40,12 @@ def test_each_answer_gets_the_first_reason_that_applies(spark):
     assert [row.first_error for row in decoded] == ["Busy" if reason == "api_error" else None for _, reason in expected]
 
 
+def test_a_long_list_is_checked_to_its_end(spark):
+    decoded = decode(spark, [payload(*[GOOD] * 20_000), payload(*[GOOD] * 20_000, GOOD[:7])])
+    assert rows_of(decoded.select("response_id", "reason")) == [(0, None), (1, "bad_candle")]
+    assert decoded_candles(decoded).count() == 20_000
+
+
 def test_candles_come_from_the_first_market_as_written(spark):
     decoded = decode(spark, [payload([GOOD[0], "1", 2, "0.5", 0.00001, "9", "12345678.5", 3])], symbol="Btc")
     assert rows_of(decoded_candles(decoded)) == [("XBTUSD", HOUR, 1, 2, 0.5, 0.00001, 12345678.5, HOUR, 0, 0)]
