@@ -5,6 +5,8 @@ side is an aggregate, and it judges by input size, which says little when rows m
 and salt the hot ones themselves. Without hot keys they are plain joins, which Spark broadcasts if a side is small.
 """
 
+import math
+import operator
 from collections.abc import Sequence
 from functools import partial, reduce
 from typing import Literal
@@ -14,12 +16,12 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.expressions import column, columns
 from gaugehouse.operators.filters import filter_not_null
-from gaugehouse.operators.skew import ROWS_PER_TASK, HotKeys, find_hot_keys, join_null_safe
-from gaugehouse.session import run_together
+from gaugehouse.operators.skew import ROWS_PER_TASK, find_hot_keys, hot_keys_among, join_null_safe, will_be_broadcast
+from gaugehouse.session import full_parallelism, run_together, task_count
 from gaugehouse.workspace import materialize
 
-# Two blocks of this many rows multiply to a few million, which is a fair load for one task.
-ROWS_PER_BLOCK = 2_000
+# Two blocks of this many rows multiply to a million, which is a fair load for one task.
+ROWS_PER_BLOCK = 1_000
 
 
 def lookup_join(
@@ -30,9 +32,12 @@ def lookup_join(
     nulls_match: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Join facts, whose keys may be skewed, to a table of any size with few rows per key. Runs one sampling job."""
+    """Join facts, whose keys may be skewed, to a table of any size with few rows per key.
+
+    Runs one sampling job over the facts, unless the lookup is small enough for Spark to broadcast it.
+    """
     join = join_null_safe if nulls_match else DataFrame.join
-    hot = find_hot_keys(facts, on, rows_per_task)
+    hot = None if will_be_broadcast(lookup) else find_hot_keys(facts, on, rows_per_task)
     if hot is None:
         joined = join(facts, lookup, list(on), how)
     else:
@@ -50,23 +55,38 @@ def join_many_to_many(
 ) -> DataFrame:
     """Join tables that all repeat their keys, for reports that list every combination. Materializes the inputs.
 
-    Each table's hot keys are cut into blocks, and every combination of blocks is a join key of its own. So a task
-    multiplies about ``rows_per_block`` rows of each table, however large the key.
+    Each table's hot keys are cut into blocks, and every combination of blocks is a join key of its own. The number
+    of tasks follows the size of the result, counted over all keys, so that a task makes about ``rows_per_block``
+    squared rows whether they come from one large key or from many middling ones.
     """
-    tables = [base, *(filter_not_null(detail, on) for detail in details)]
-    blocks = [f"_block_{number}" for number in range(len(tables))]
-    cutting = [partial(_cut, table, on, block, rows_per_block) for table, block in zip(tables, blocks, strict=True)]
-    (joined, base_hot), *others = run_together(base.sparkSession, cutting)
-
-    cuts = {} if base_hot is None else {blocks[0]: base_hot}
-    for block, (detail, hot) in zip(blocks[1:], others, strict=True):
+    spark = base.sparkSession
+    inputs = [base, *(filter_not_null(detail, on) for detail in details)]
+    # A row id lets even equal rows be scattered over blocks.
+    numbered = [table.withColumn("_row", F.monotonically_increasing_id()) for table in inputs]
+    tables = run_together(spark, [partial(materialize, table) for table in numbered])
+
+    counts = [f"_rows_{number}" for number in range(len(tables))]
+    sizes = _rows_per_key(tables, on, counts)
+    combinations = reduce(operator.mul, (F.greatest(count, F.lit(1)) for count in counts[1:]), F.col(counts[0]) * 1.0)
+    result_rows, *largest = (value or 0 for value in sizes.agg(F.sum(combinations), *map(F.max, counts)).first())
+    tasks = task_count(spark, math.ceil(result_rows / rows_per_block**2))
+
+    joined, cuts = None, {}
+    for table, count, most in zip(tables, counts, largest, strict=True):
+        block = f"_block{count}"
+        hot = hot_keys_among(sizes, on, F.col(count), rows_per_block) if most > rows_per_block else None
+        table = (table if hot is None else hot.scatter(table, block)).drop("_row")
         for earlier_block, earlier in cuts.items():
-            detail = earlier.replicate(detail, earlier_block)
-        if hot is None:
-            joined = joined.join(detail, [*on, *cuts], how)
-        else:
+            table = earlier.replicate(table, earlier_block)
+        if hot is not None:
             cuts[block] = hot
-            joined = hot.replicate(joined, block).join(detail.withColumn("_matched", F.lit(True)), [*on, *cuts], how)
+        if joined is None:
+            joined = table
+        elif hot is None:
+            joined = _join_in_tasks(joined, table, [*on, *cuts], how, tasks)
+        else:
+            marked = table.withColumn("_matched", F.lit(True))
+            joined = _join_in_tasks(hot.replicate(joined, block), marked, [*on, *cuts], how, tasks)
             # A hot key has partners, so a copy that met an empty block must not pass as an unmatched row.
             joined = joined.where(F.col("_matched") | (F.col(block) == 0)).drop("_matched")
     return joined.drop(*cuts)
@@ -83,8 +103,16 @@ def aligned_ratio(numerator: DataFrame, denominator: DataFrame, on: Sequence[str
     return both.select(*columns(on), F.try_divide(column(value), "_divisor").alias(value))
 
 
-def _cut(df: DataFrame, on: Sequence[str], block: str, rows_per_block: int) -> tuple[DataFrame, HotKeys | None]:
-    """A materialized table with its hot keys, if any, scattered over blocks. A row id spreads even equal rows."""
-    numbered = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
-    hot = find_hot_keys(numbered, on, rows_per_block)
-    return (numbered if hot is None else hot.scatter(numbered, block)).drop("_row"), hot
+def _rows_per_key(tables: Sequence[DataFrame], on: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """One row per key, with each table's number of rows in the column that ``counts`` names for it."""
+    tagged = (table.select(*columns(on), F.lit(number).alias("_table")) for number, table in enumerate(tables))
+    per_table = (F.count_if(F.col("_table") == number).alias(count) for number, count in enumerate(counts))
+    return reduce(DataFrame.union, tagged).groupBy(columns(on)).agg(*per_table)
+
+
+def _join_in_tasks(left: DataFrame, right: DataFrame, on: list[str], how: str, tasks: int) -> DataFrame:
+    """A join in at least ``tasks`` tasks. Spark would broadcast or merge small inputs, however large their product."""
+    if tasks <= 1:
+        return left.join(right, on, how)
+    width = max(tasks, full_parallelism(left.sparkSession))
+    return left.repartition(width, *columns(on)).join(right.repartition(width, *columns(on)).hint("merge"), on, how)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugehouse.functions.expressions import all_of, column, columns
-from gaugehouse.sources.tables import inline_table
+from gaugehouse.workspace import materialize
 
 ROWS_PER_TASK = 1_000_000
-MAX_HOT_KEYS = 10_000
+
+# A table of a few keys and numbers per row takes some tens of megabytes at this size.
+BROADCAST_ROWS = 1_000_000
 
 # A key of the size that counts as hot shows up about this often in the sample, which measures it to within 10%.
 _SAMPLE_HITS = 100
@@ -36,9 +38,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def broadcast_if_small(narrow: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark a table of narrow rows for broadcast if it has at most ``BROADCAST_ROWS``; a larger one is shuffled.
+
+    The rows are counted unless their number is given.
+    """
+    return F.broadcast(narrow) if (narrow.count() if rows is None else rows) <= BROADCAST_ROWS else narrow
+
+
+def will_be_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's own estimate of the table is within the session's broadcast threshold. Runs no job."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The largest keys of a table, at most ``MAX_HOT_KEYS``, and how many blocks each should be cut into.
+    """All keys of a table that are too large for one task, and how many ``_blocks`` each should be cut into.
 
     One side of a join is scattered over the blocks and the other is replicated to all of them. Joining on the block
     as well then gives the same rows as before. Blocks count from 1; every other key has the single block 0.
@@ -58,7 +74,7 @@ class HotKeys:
         return self._with_blocks(df).withColumn(block, F.explode(every)).drop("_blocks")
 
     def _with_blocks(self, df: DataFrame) -> DataFrame:
-        return join_null_safe(df, F.broadcast(self.blocks), self.keys, "left")
+        return join_null_safe(df, self.blocks, self.keys, "left")
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> HotKeys | None:
@@ -67,11 +83,12 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_
     Sizes are estimated from a sample. They only decide how work is divided, never which rows come out.
     """
     fraction = min(1.0, _SAMPLE_HITS / rows_per_task)
-    sizes = (
-        df.select(columns(keys))
-        .sample(fraction, seed=0)
-        .groupBy(columns(keys))
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("_blocks"))
-    )
-    hot = sizes.where(F.col("_blocks") > 1).orderBy(F.desc("_blocks")).limit(MAX_HOT_KEYS).collect()
-    return HotKeys(keys, inline_table(df.sparkSession, hot, sizes.schema)) if hot else None
+    sampled = df.select(columns(keys)).sample(fraction, seed=0).groupBy(columns(keys)).agg(F.count("*").alias("_rows"))
+    return hot_keys_among(sampled, keys, F.col("_rows") / fraction, rows_per_task)
+
+
+def hot_keys_among(sizes: DataFrame, keys: Sequence[str], rows: Column, rows_per_task: int) -> HotKeys | None:
+    """``find_hot_keys`` for a table that has one row per key and already knows its number of ``rows``."""
+    hot = sizes.select(*columns(keys), F.ceil(rows / rows_per_task).alias("_blocks")).where(F.col("_blocks") > 1)
+    found = hot.count()
+    return HotKeys(keys, broadcast_if_small(materialize(hot), found)) if found else None

@@ -12,6 +12,7 @@ Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+MAX_WAVES = 64
 
 # No result depends on these settings, so the library also runs in a session that was built elsewhere.
 DEFAULT_SETTINGS = {
@@ -42,6 +43,11 @@ def full_parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def task_count(spark: SparkSession, wanted: int) -> int:
+    """``wanted`` tasks, unless that is too many to schedule; then each task gets more of the work."""
+    return min(wanted, MAX_WAVES * full_parallelism(spark))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one job's last tasks do not leave the cluster idle.
 

@@ -49,8 +49,13 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
 
 
-def test_hot_keys_beyond_the_tracked_ones_still_join(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+def test_every_hot_key_is_split(spark):
+    rows = spark.range(60_000).select((F.col("id") % 12_000).alias("key"))
+    assert skew.find_hot_keys(rows, ["key"], rows_per_task=4).blocks.count() == 12_000
+
+
+def test_hot_keys_too_many_to_broadcast_still_join(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 1)
     facts = keyed(spark, "fact", 400, [1, 2, 3], seed=1)
     lookup = inline_table(spark, [(key, str(key)) for key in range(5)], "key int, label string")
     salted = joins.lookup_join(facts, lookup, ["key"], rows_per_task=20)
