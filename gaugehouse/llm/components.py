@@ -28,7 +28,7 @@ def _components(edges: DataFrame, links_per_task: int, depth: int) -> DataFrame:
         return stage(map_groups(together, "task", _union_find, "doc_id long, component_id long", 1), "components")
 
     ends = F.array("left_id", "right_id")
-    favourite = F.array_min(F.transform(ends, lambda end: F.struct(F.xxhash64(F.lit(depth), end), end.alias("id"))))
+    favourite = F.least(*(F.struct(F.xxhash64(F.lit(depth), end), F.col(end).alias("id")) for end in edges.columns))
     choices = edges.select(F.explode(ends).alias("doc_id"), favourite.alias("favourite"))
     merged = stage(choices.groupBy("doc_id").agg(F.min("favourite")["id"].alias("merged_id")), "merged-nodes")
 
