@@ -61,7 +61,7 @@ def _walk(start: Column, size: Column, turns: list[int], double_round: Callable[
         return F.aggregate(F.lit(turns), cell, double_round)
 
     def back_in_range(first: Column) -> Column:
-        steps = F.array_repeat(F.lit(True), (rows * width - size).cast("int"))
+        steps = F.array_repeat(first, (rows * width - size).cast("int"))
         walked = F.aggregate(steps, first, lambda cell, _: F.when(cell < size, cell).otherwise(network(cell)))
         return F.when(first < size, first).otherwise(walked)
 
