@@ -3,6 +3,7 @@
 The trees are oblivious: all nodes of a level ask the same question, so scoring is a few comparisons of whole columns.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,9 +33,19 @@ class BoostedTrees:
 
 
 def fit_trees(
-    features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 3, rate: float = 0.2, ridge: float = 1.0
+    features: np.ndarray,
+    labels: np.ndarray,
+    trees: int = 80,
+    depth: int = 3,
+    rate: float = 0.15,
+    ridge: float = 3.0,
+    column_share: float = 0.3,
 ) -> BoostedTrees:
-    """Newton boosting on quantile bins of the features. Of equally good splits, the first column's is taken."""
+    """Newton boosting on quantile bins of the features.
+
+    Each split is chosen among a seeded random ``column_share`` of the features, so that the trees do not all lean on
+    one of several that happen to be equally good on the sample.
+    """
     rows, width = features.shape
     prior = float(np.log((labels.sum() + 0.5) / (rows - labels.sum() + 0.5)))
     model = BoostedTrees(prior, np.zeros((trees, depth), int), np.zeros((trees, depth)), np.zeros((trees, 1 << depth)))
@@ -43,13 +54,15 @@ def fit_trees(
     edges = np.array([_bin_edges(values) for values in features.T])
     binned = np.array([np.searchsorted(own, values) for own, values in zip(edges, features.T, strict=True)])
 
-    margins = np.full(rows, prior)
+    margins, generator = np.full(rows, prior), np.random.default_rng(0)
     for tree in range(trees):
         predicted = sigmoid(margins)
         residual, curvature = labels - predicted, predicted * (1 - predicted)
         node = np.zeros(rows, int)
         for level in range(depth):
-            column, edge = _best_split(node * _BINS + binned, 1 << level, residual, curvature, ridge)
+            offered = generator.choice(width, math.ceil(column_share * width), replace=False)
+            choice, edge = _best_split(node * _BINS + binned[offered], 1 << level, residual, curvature, ridge)
+            column = offered[choice]
             model.columns[tree, level], model.thresholds[tree, level] = column, edges[column, edge]
             node = 2 * node + (binned[column] > edge)
         pull, weight = (np.bincount(node, values, 1 << depth) for values in (residual, curvature))

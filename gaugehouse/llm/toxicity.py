@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.expressions import ColumnOrName, column
 from gaugehouse.llm.arrays import binary_runs, factorize, run_maxima, unpacked
 from gaugehouse.llm.boosting import BoostedTrees, Isotonic, fit_isotonic, fit_trees, sigmoid
 from gaugehouse.llm.shingles import shingle_sets
@@ -23,7 +24,7 @@ from gaugehouse.workspace import stage
 MAX_TRAINING_ROWS = 20_000
 FOLDS = 4
 
-# A term enters a lexicon only if this many toxic documents have it.
+# A term enters a lexicon only if toxic documents use it this often.
 _LEAST_SUPPORT = 2
 
 # The share of the uncalibrated probability in a score, which orders the documents on a flat step of the calibration.
@@ -108,23 +109,15 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
 def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
     """The lexicon without each of the folds, and last the one of all folds."""
 
-    def count_terms(chunk: pa.RecordBatch) -> Columns:
-        read, cells = read_texts(chunk["text"]), chunk["cell"].to_numpy()
-        codes, terms = factorize(read.terms.ravel())
-        size = max(len(terms), 1)
-        _, present = factorize((read.words.owners * size + codes.reshape(read.terms.shape)[:, read.words.codes]).ravel())
-        keys, docs = np.unique(cells[present // size] * np.int64(size) + present % size, return_counts=True)
-        return {"term": terms[keys % size].view(np.int64), "cell": keys // size, "docs": docs}
-
-    def per_cell(docs: Column) -> list[Column]:
-        return [F.sum(F.when(F.col("cell") == cell, docs).otherwise(0)).alias(str(cell)) for cell in range(2 * FOLDS)]
+    def per_cell(amount: ColumnOrName) -> list[Column]:
+        return [F.sum(F.when(F.col("cell") == n, column(amount)).otherwise(0)).alias(str(n)) for n in range(2 * FOLDS)]
 
     def as_array(table: pa.Table) -> np.ndarray:
         cells = [table[str(cell)].fill_null(0).to_numpy() for cell in range(2 * FOLDS)]
         return np.array(cells).reshape(2, FOLDS, table.num_rows)
 
     celled = sample.select("text", (F.col("toxic") * FOLDS + F.col("fold")).alias("cell"))
-    counts = map_chunks(celled, count_terms, "term long, cell int, docs long").groupBy("term").agg(*per_cell(F.col("docs")))
+    counts = map_chunks(celled, _count_terms, "term long, cell int, uses long").groupBy("term").agg(*per_cell("uses"))
     in_toxic_docs = sum(F.col(str(cell)) for cell in range(FOLDS, 2 * FOLDS))
     supported = counts.where(in_toxic_docs >= _LEAST_SUPPORT).toArrow()
     terms, with_term = supported["term"].to_numpy().view(np.uint64), as_array(supported)
@@ -134,8 +127,19 @@ def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
     return [_lexicon(terms, with_term[:, used].sum(axis=1), all_docs[:, used].sum(axis=1)) for used in chosen_folds]
 
 
+def _count_terms(chunk: pa.RecordBatch) -> Columns:
+    """The ``uses`` of each term in each cell. A document uses a word once, and a stem once per word that has it."""
+    read, cells = read_texts(chunk["text"]), chunk["cell"].to_numpy().astype(np.int64)
+    _, spellings, word_of = np.unique(read.terms[0], return_index=True, return_inverse=True)
+    size = max(len(spellings), 1)
+    _, used = factorize(read.words.owners * size + word_of[read.words.codes])
+    codes, terms = factorize(read.terms[:, spellings[used % size]].ravel())
+    keys, uses = np.unique(codes * 2 * FOLDS + np.tile(cells[used // size], len(read.terms)), return_counts=True)
+    return {"term": terms[keys // (2 * FOLDS)].view(np.int64), "cell": keys % (2 * FOLDS), "uses": uses}
+
+
 def _lexicon(terms: np.ndarray, with_term: np.ndarray, all_docs: np.ndarray) -> Lexicon:
-    """Terms whose documents are toxic at least halfway from the usual share to always. Rows are clean, then toxic.
+    """Terms whose uses are toxic at least halfway from the usual share to always. Rows are clean, then toxic.
 
     The evidence is the log-likelihood ratio of a term's own share against the usual one.
     """
