@@ -1,4 +1,4 @@
-"""Reading the corpus tables, holding documents out, and finding the head of a frequency table."""
+"""Reading the corpus tables, holding out and drawing rows, and finding the head of a frequency table."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,15 @@ def in_fold(fold: int, folds: int, key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
 
 
+def draw_rows(df: DataFrame, key: str, at_most: int, rows: int) -> DataFrame:
+    """Up to ``at_most`` of a table's about ``rows`` rows: those whose keys have the lowest hashes.
+
+    The hashes are first cut off well above the last one needed, so the tasks do not each send ``at_most`` candidates.
+    """
+    share = (2 * at_most + 100) / max(rows, 1)
+    return df.where(F.xxhash64(key) / 2.0**64 + 0.5 <= share).orderBy(F.xxhash64(key), *df.columns).limit(at_most)
+
+
 def most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
     """The rows whose ``count`` reaches the lowest power of two that no more than ``at_most`` rows reach.
 

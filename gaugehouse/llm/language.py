@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import run_sums
+from gaugehouse.llm.corpus import draw_rows
 from gaugehouse.llm.kneser_ney import MAX_GRAMS, ORDER, SPELLING_BYTES, CharacterModel, estimate_models, spell
 from gaugehouse.llm.texts import Columns, id_and_text, map_chunks, split_words
 
@@ -79,10 +80,9 @@ def train_identifier(
     tolerance so that the share ``false_rejections`` of them would seem strange. All other documents are counted.
     """
     labelled = id_and_text(docs.where(F.col("lang").isNotNull()), "lang")
-    shuffled = F.xxhash64("doc_id")
     usable = labelled.where((F.octet_length("text") <= CALIBRATION_DOC_BYTES) & F.col("text").rlike(r"\p{L}"))
-    drawn = usable.select("doc_id", "lang").orderBy(shuffled).limit(calibration_docs * _CALIBRATION_STRIDE).distinct()
-    numbered = drawn.withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy(shuffled)))
+    drawn = draw_rows(usable.drop("text"), "doc_id", calibration_docs * _CALIBRATION_STRIDE, labelled.count()).distinct()
+    numbered = drawn.withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("doc_id")))
     chosen = [row.doc_id for row in numbered.where(F.col("number") % _CALIBRATION_STRIDE == 0).collect()]
     set_aside = F.col("doc_id").isin(chosen)
 

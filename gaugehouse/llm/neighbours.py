@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import run_offsets, unpacked
+from gaugehouse.llm.corpus import draw_rows
 from gaugehouse.llm.texts import Columns, map_batches, map_groups
 from gaugehouse.session import task_count
 from gaugehouse.workspace import stage
@@ -104,7 +105,7 @@ def build_index(
     commonest = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
     length, rows = commonest or (1, 0)
     vectors = usable.where(F.size("embedding") == length)
-    chosen = np.unique(_matrix(vectors.orderBy(F.xxhash64("vec_id"), "embedding").limit(pivots).toArrow(), length), axis=0)
+    chosen = np.unique(_matrix(draw_rows(vectors, "vec_id", pivots, rows).toArrow(), length), axis=0)
     posted = min(posted, len(chosen))
 
     def invert(group: pa.Table) -> Columns:

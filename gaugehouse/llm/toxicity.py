@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.expressions import ColumnOrName, column
 from gaugehouse.llm.arrays import binary_runs, factorize, run_maxima, unpacked
 from gaugehouse.llm.boosting import BoostedTrees, Isotonic, fit_isotonic, fit_trees, sigmoid
+from gaugehouse.llm.corpus import draw_rows
 from gaugehouse.llm.shingles import shingle_sets
 from gaugehouse.llm.texts import Columns, chunks_of, id_and_text, map_batches, map_chunks
 from gaugehouse.llm.toxicity_features import EVIDENCE_TIERS, Lexicon, dense_features, read_texts
@@ -99,8 +100,9 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
         return {"family": family.view(np.int64), "toxic": chunk["toxic"], "text": chunk["text"]}
 
     verdict = F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("toxic")
-    known = labels.where(F.col("toxic").isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(verdict)
-    drawn = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    given = labels.where(F.col("toxic").isNotNull())
+    known = given.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(verdict)
+    drawn = F.broadcast(draw_rows(known, "doc_id", max_rows, given.count()))
     families = map_chunks(id_and_text(docs).join(drawn, "doc_id"), with_family, "family long, toxic int, text string")
     one_each = families.groupBy("family", "toxic").agg(F.min("text").alias("text"))
     return one_each.withColumn("fold", F.pmod(F.xxhash64("family"), F.lit(FOLDS)).cast("int"))
