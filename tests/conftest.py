@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from gaugehouse.session import build_session
 from gaugehouse.sources.versions import Versions
 from tests.odd_tables import odd_tables
-from tests.support import save_warehouse, session_settings
+from tests.support import physical_plan, save_warehouse, session_settings
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -34,6 +34,24 @@ def like_a_cluster(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def written_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plan of every table that is written or checkpointed. A job's result is often just a scan of those."""
+    frame, plans = type(spark.range(0)), []
+    write, checkpoint = frame.write.fget, frame.checkpoint
+
+    def recording(method: Callable) -> Callable:
+        def recorded(df, *arguments, **options):
+            plans.append(physical_plan(df))
+            return method(df, *arguments, **options)
+
+        return recorded
+
+    monkeypatch.setattr(frame, "write", property(recording(write)))
+    monkeypatch.setattr(frame, "checkpoint", recording(checkpoint))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return save_warehouse(tmp_path_factory.mktemp("odd"), **odd_tables())

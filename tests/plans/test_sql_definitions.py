@@ -9,7 +9,7 @@ import pytest
 
 from gaugehouse.plans.definitions import sql_definition
 from gaugehouse.session import run_together
-from tests.support import assert_matches_sql, data_folder, physical_plan
+from tests.support import UNSCALABLE_STEPS, assert_matches_sql, data_folder, physical_plan
 
 SUBJECTS = ("companies", "exports", "facilities", "forecasts", "health", "prices", "rates", "sales", "sites", "volumes")
 EXPLORATIONS = ("distributions", "labels", "orderings", "profiles")
@@ -26,11 +26,11 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition(spark, odd_folder, empty_folder, name):
+def test_query_matches_its_definition(spark, odd_folder, empty_folder, written_plans, name):
     def check(folder):
         result = QUERIES[name](spark, folder)
-        plan = physical_plan(result)
-        assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+        written_plans.append(physical_plan(result))
         assert_matches_sql(result, sql_definition(name), folder)
 
     run_together(spark, [partial(check, folder) for folder in (data_folder("sf0.001"), odd_folder, empty_folder)])
+    assert not [step for step in UNSCALABLE_STEPS for plan in written_plans if step in plan]

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -28,6 +29,8 @@ SPARK_TYPE_OF = {
     "VARCHAR": "string",
 }
 
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
 
 def data_folder(name: str) -> str:
     """One of the folders of sample tables."""
@@ -95,8 +98,8 @@ def true_density(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """A DuckDB query over a folder of tables."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
     return connection.sql(sql)
 
 
@@ -114,6 +117,20 @@ def physical_plan(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def tasks_per_stage(spark: SparkSession, action: Callable[[], Any]) -> list[int]:
+    """Run an action, and count the tasks of each stage of its jobs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return [info.numTasks for info in map(tracker.getStageInfo, stages) if info is not None]
+
+
 def _sort_key(row: tuple) -> list[tuple]:
     exact = [(place, value) for place, value in enumerate(row) if value is not None and not isinstance(value, float)]
     rounded = [(place, float(f"{value:.7g}")) for place, value in enumerate(row) if isinstance(value, float)]
