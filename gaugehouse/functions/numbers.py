@@ -10,8 +10,12 @@ from gaugehouse.functions.expressions import ColumnOrName, column
 PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 WHOLE_BILLIONS = r"\A\$([0-9]+)B\z"
 
-# Holds 18 digits before the point and 15 after it, and leaves a sum five more before it.
-EXACT_DECIMAL = "decimal(33,15)"
+# An exact number is held as two decimals, each with room for sums over 10 ** 13 rows: a coarse one with the whole
+# digits and the first places after the point, and a fine one that counts units of the last of all the places.
+WHOLE_DIGITS = 21
+_COARSE_PLACES = 4
+_FINE_PLACES = 25
+EXACT_PLACES = _COARSE_PLACES + _FINE_PLACES
 
 
 def parse_number(text: ColumnOrName, data_type: str = "double") -> Column:
@@ -48,7 +52,49 @@ def exact_quotient(numerator: Column, denominator: Column, digits: int) -> Colum
     past_even = F.pmod(dividend, step * 2)
     steps_up = F.when(past_even <= step * Decimal("0.5"), 0).when(past_even < step * Decimal("1.5"), 1).otherwise(2)
     steps = ((dividend - past_even) / step).cast("decimal(30,0)") + steps_up
-    return (steps * unit).cast(f"decimal({24 + digits},{digits})")
+    return (steps * unit).cast(f"decimal({26 + digits},{digits})")
+
+
+def parse_exact(text: ColumnOrName) -> Column:
+    """A plain decimal with all its digits, as a struct for ``sum_exact``; null for other text.
+
+    One with more than ``WHOLE_DIGITS`` before the point or ``EXACT_PLACES`` after it fails the job.
+    """
+    text = column(text)
+    coarse_type, fine_type = f"decimal(28,{_COARSE_PLACES})", "decimal(28,0)"
+    whole = rf"\A *[+-]?0*[0-9]{{1,{WHOLE_DIGITS}}}"
+    coarse = F.regexp_extract(text, rf"[+-]?[0-9]+(\.[0-9]{{1,{_COARSE_PLACES}}})?", 0)
+    places = F.regexp_extract(text, rf"\.[0-9]{{{_COARSE_PLACES}}}([0-9]*)", 1)
+    fine = F.concat(F.when(text.contains("-"), "-").otherwise(""), F.rpad(places, _FINE_PLACES, "0"))
+
+    def parts(coarse: Column, fine: Column) -> Column:
+        return F.struct(coarse.try_cast(coarse_type).alias("coarse"), fine.try_cast(fine_type).alias("fine"))
+
+    return (
+        F.when(text.rlike(rf"{whole}(\.[0-9]{{1,{_COARSE_PLACES}}})? *\z"), parts(text, F.lit(None)))
+        .when(text.rlike(rf"{whole}\.[0-9]{{1,{EXACT_PLACES}}}0* *\z"), parts(coarse, fine))
+        .when(text.rlike(PLAIN_DECIMAL), F.raise_error(F.concat(F.lit("too many digits for an exact sum: "), text)))
+    )
+
+
+def sum_exact(value: ColumnOrName, negated: Column | None = None) -> Column:
+    """Aggregate: the sum of results of ``parse_exact``, or of such sums. Values count negatively where ``negated``."""
+
+    def total(part: Column) -> Column:
+        return F.sum(part if negated is None else F.when(negated, -part).otherwise(part))
+
+    return F.struct(*(total(column(value)[name]).alias(name) for name in ("coarse", "fine")))
+
+
+def exact_total(summed: ColumnOrName) -> Column:
+    """A ``sum_exact`` as one decimal, whose ``exact_quotient`` by a count, to at most three digits, is the true one.
+
+    All ties of such a quotient lie on the coarse places. So of anything beyond those, it only matters that it is there.
+    """
+    fine, carry_unit = F.coalesce(column(summed)["fine"], F.lit(0)), F.lit(Decimal(10**_FINE_PLACES))
+    beyond, step = F.pmod(fine, carry_unit), Decimal(1).scaleb(-_COARSE_PLACES)
+    carried = ((fine - beyond) / carry_unit).cast("decimal(15,0)") * step
+    return column(summed)["coarse"].cast("decimal(37,5)") + (carried + F.when(beyond > 0, step / 2).otherwise(0))
 
 
 def exact_mean(value: ColumnOrName, digits: int) -> Column:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import clock_text, minute_of_day, parse_local_iso
-from gaugehouse.functions.numbers import EXACT_DECIMAL, exact_quotient
+from gaugehouse.functions.numbers import exact_quotient, exact_total, parse_exact, sum_exact
 from gaugehouse.functions.schedules import assign_schedule_group
 from gaugehouse.functions.text import concat_text
-from gaugehouse.operators.aggregates import rounded_means
-from gaugehouse.operators.conversion import coerce_numeric
+from gaugehouse.operators.aggregates import rounded_means, summarize
 from gaugehouse.operators.filters import filter_not_null
 from gaugehouse.operators.reshape import melt, with_columns_once
 from gaugehouse.plans.rates.exports import PROCESSES, RATES, shift_lines
@@ -41,7 +40,11 @@ def interval_means(exports: DataFrame, processes: Sequence[str] = PROCESSES) ->
     times = ["interval_start", "interval_end"]
     slotted = filter_not_null(with_columns_once(lines, slot), times)
     keys = ["process_group", "schedule_group", "shift", *times]
-    means = rounded_means(coerce_numeric(slotted, RATES, EXACT_DECIMAL), keys, RATES, DIGITS)
+    measures = {name: sum_exact(name) for name in RATES} | {f"{name}_count": F.count(name) for name in RATES}
+    sums = summarize(with_columns_once(slotted, {name: parse_exact(name) for name in RATES}), keys, measures)
+    means = sums.withColumns({name: exact_total(name) for name in RATES}).select(
+        *keys, *(exact_quotient(F.col(name), F.col(f"{name}_count"), DIGITS).alias(name) for name in RATES)
+    )
     return means.withColumns({name: clock_text(name, TIME_SUFFIX) for name in times})
 
 

@@ -1,14 +1,15 @@
 """Planned against actual performance per reporting period and shift."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import minute_of_day, parse_local_iso
 from gaugehouse.functions.metrics import TOLERANCE_PCT, alignment_status
-from gaugehouse.functions.numbers import EXACT_DECIMAL, exact_quotient
+from gaugehouse.functions.numbers import exact_quotient, exact_total, parse_exact, sum_exact
 from gaugehouse.functions.schedules import PERIODS, SHIFTS, TimeBands, assign_band
 from gaugehouse.operators.aggregates import summarize
 from gaugehouse.operators.conversion import coerce_numeric
+from gaugehouse.operators.filters import filter_not_null
 from gaugehouse.operators.ranking import skip_rows, sort_summary, top_k_per_group
 from gaugehouse.operators.reshape import with_columns_once
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
@@ -18,7 +19,6 @@ from gaugehouse.sources.tables import TableSource
 WARM_UP_LINES = 5
 
 READING_COLUMNS = ("line_id", "export_file", "interval_start_local", "planned_rate", "actual_rate")
-TOTALS = ("readings", "planned_total", "actual_total")
 
 _RATES = ("planned_rate", "actual_rate")
 
@@ -50,18 +50,14 @@ def shift_totals(
     warm_up = top_k_per_group(lines, ["export_file"], warm_up_lines, ["line_id"])
     signed = lines.withColumn("adds", F.lit(True)).union(warm_up.withColumn("adds", F.lit(False)))
 
-    def net(value: Column) -> Column:
-        has_both = F.col("planned_rate").isNotNull() & F.col("actual_rate").isNotNull()
-        return F.sum(F.when(has_both, F.when(F.col("adds"), value).otherwise(-value)))
-
+    parsed = {name: parse_exact(name) for name in _RATES} | {"start": parse_local_iso("interval_start_local")}
     per_minute = (
-        coerce_numeric(signed, _RATES, EXACT_DECIMAL)
-        .withColumn("start", parse_local_iso("interval_start_local"))
+        filter_not_null(with_columns_once(signed, parsed), _RATES)
         .groupBy(minute_of_day("start").alias("minute"))
         .agg(
-            net(F.lit(1)).alias("readings"),
-            net(F.col("planned_rate")).alias("planned_total"),
-            net(F.col("actual_rate")).alias("actual_total"),
+            F.sum(F.when(F.col("adds"), 1).otherwise(-1)).alias("readings"),
+            sum_exact("planned_rate", negated=~F.col("adds")).alias("planned_total"),
+            sum_exact("actual_rate", negated=~F.col("adds")).alias("actual_total"),
         )
     )
     labels = {"period": assign_band("minute", periods), "shift": assign_band("minute", shifts)}
@@ -70,7 +66,8 @@ def shift_totals(
 
 def add_totals(totals: DataFrame) -> DataFrame:
     """Combine the rows of ``shift_totals`` that belong to the same period and shift."""
-    return summarize(totals, ["period", "shift"], {name: F.sum(name) for name in TOTALS}, drop_null_keys=True)
+    sums = {"readings": F.sum("readings"), **{name: sum_exact(name) for name in ("planned_total", "actual_total")}}
+    return summarize(totals, ["period", "shift"], sums, drop_null_keys=True)
 
 
 def score_totals(totals: DataFrame, tolerance: float = TOLERANCE_PCT) -> DataFrame:
@@ -81,6 +78,7 @@ def score_totals(totals: DataFrame, tolerance: float = TOLERANCE_PCT) -> DataFra
     planned, actual = F.col("planned_average"), F.col("actual_average")
     return (
         totals.where(F.col("readings") > 0)
+        .withColumns({name: exact_total(name) for name in ("planned_total", "actual_total")})
         .withColumn("planned_average", exact_quotient(F.col("planned_total"), F.col("readings"), 2))
         .withColumn("actual_average", exact_quotient(F.col("actual_total"), F.col("readings"), 2))
         .withColumn("variance_pct", exact_quotient((actual - planned) * 100, planned, 2))

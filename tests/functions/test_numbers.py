@@ -3,13 +3,15 @@ from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gaugehouse.functions import numbers
 from gaugehouse.sources.tables import inline_table
-from tests.support import evaluate
+from tests.support import evaluate, rows_of
 
 
 def test_only_plain_decimals_are_numbers(spark):
@@ -75,3 +77,32 @@ def test_millions_text(spark):
     values = [12_340_000.0, 250_000.0, 350_000.0, 1_150_000.0, -40_000.0, -2_000_000.0]
     texts = evaluate(spark, numbers.format_millions("x"), values, "double")
     assert texts == ["12.3M", "0.2M", "0.4M", "1.2M", "0.0M", "-2.0M"]
+
+
+def exact_means(spark, groups, digits):
+    rows = [(number, text) for number, texts in enumerate(groups) for text in texts]
+    parsed = inline_table(spark, rows, "group int, text string").withColumn("value", numbers.parse_exact("text"))
+    sums = parsed.groupBy("group").agg(numbers.sum_exact("value").alias("sum"), F.count("value").alias("n"))
+    means = sums.select("group", numbers.exact_quotient(numbers.exact_total("sum"), F.col("n"), digits))
+    return [mean for _, mean in rows_of(means)]
+
+
+def test_exact_means_use_every_digit(spark):
+    generator = random.Random(1)
+
+    def near_a_tie():
+        tail = generator.choice(["", "5", "4" + "9" * 25, "5" + "0" * 24 + "1", "0" * 25 + "1", "9" * 26 + "000"])
+        whole = generator.choice([0, 7, 10**18, 10**21 - 1])
+        return f" {generator.choice(['', '+', '-', '00'])}{whole}.{generator.randrange(4):03}{tail}"
+
+    groups = [[near_a_tie() for _ in range(generator.randint(1, 3))] for _ in range(3_000)]
+    groups += [["1.0014999999999998"], ["1000000000000000000", "2"]]
+    found = exact_means(spark, groups, 3)
+    assert found == [round(sum(map(Fraction, texts)) / len(texts), 3) for texts in groups]
+    assert found[-2:] == [Decimal("1.001"), 500_000_000_000_000_001]
+
+
+@pytest.mark.parametrize("text", ["1" + "0" * numbers.WHOLE_DIGITS, "0." + "0" * numbers.EXACT_PLACES + "1"])
+def test_a_number_that_cannot_be_summed_exactly_fails_the_job(spark, text):
+    with pytest.raises(PySparkException, match="too many digits"):
+        exact_means(spark, [[text]], 3)
