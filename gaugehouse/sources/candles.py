@@ -23,8 +23,11 @@ MEASURES = ("open_price", "high_price", "low_price", "close_price", "volume")
 
 _CURSOR_KEY = "last"
 
-# Epoch seconds up to the year 5000 or so, and a number as JSON or the service writes it.
-_TIME = r"-?[0-9]{1,11}"
+# A timestamp is a signed 64-bit count of microseconds. Any number of seconds with up to 12 digits fits.
+_MAX_EPOCH_SECONDS = 2**63 // 10**6
+_SURELY_A_TIME = r"-?[0-9]{1,12}"
+
+# A number as JSON or the service writes it.
 _NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 _ENVELOPE = "array<struct<error: variant, result: map<string, string>, _seal: bigint>>"
@@ -102,11 +105,13 @@ def _parse_list(listed: Column) -> Column:
 
 def _is_candle_list(listed: Column) -> Column:
     """Lists in the service's usual form are recognised by one pattern, which is several times faster than parsing."""
-    usual_form = rf'\A\[(?:\[{_TIME}(?:,"{_NUMBER}"){{6}}+,[0-9]++\],?+)*+\]\z'
+    usual_form = rf'\A\[(?:\[{_SURELY_A_TIME}(?:,"{_NUMBER}"){{6}}+,[0-9]++\],?+)*+\]\z'
 
     def is_candle(candle: Column) -> Column:
         used = concat_text(*(_field(candle, name) for name in ("time", *MEASURES)), separator=" ")
-        return (F.array_size(candle) == len(CANDLE_FIELDS)) & used.rlike(rf"\A{_TIME}(?: {_NUMBER}){{5}}\z")
+        in_range = _field(candle, "time").try_cast("bigint").between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
+        well_formed = used.rlike(rf"\A-?[0-9]++(?: {_NUMBER}){{5}}\z")
+        return (F.array_size(candle) == len(CANDLE_FIELDS)) & well_formed & in_range
 
     return (listed.rlike(usual_form) | F.forall(_parse_list(listed), is_candle)).eqNullSafe(True)
 

@@ -1,5 +1,6 @@
 from datetime import datetime
 
+from gaugehouse.functions.dates import to_epoch_seconds
 from gaugehouse.sources.candles import decode_responses, decoded_candles
 from tests.odd_tables import candle, payload
 from tests.support import make_table, rows_of
@@ -49,3 +50,10 @@ def test_a_long_list_is_checked_to_its_end(spark):
 def test_candles_come_from_the_first_market_as_written(spark):
     decoded = decode(spark, [payload([GOOD[0], "1", 2, "0.5", 0.00001, "9", "12345678.5", 3])], symbol="Btc")
     assert rows_of(decoded_candles(decoded)) == [("XBTUSD", HOUR, 1, 2, 0.5, 0.00001, 12345678.5, HOUR, 0, 0)]
+
+
+def test_every_time_that_a_timestamp_holds_is_accepted(spark):
+    held = [100_000_000_000, 9_223_372_036_854, -9_223_372_036_854]
+    decoded = decode(spark, [payload([time, *GOOD[1:]]) for time in [*held, 9_223_372_036_855, 10**30]])
+    assert rows_of(decoded.select("response_id", "reason")) == [*enumerate([None] * 3 + ["bad_candle"] * 2)]
+    assert rows_of(decoded_candles(decoded).select("response_id", to_epoch_seconds("close_time"))) == [*enumerate(held)]
