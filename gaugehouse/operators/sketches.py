@@ -3,14 +3,18 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.expressions import ColumnOrName, column, columns
-from gaugehouse.session import full_parallelism
 
-# The rank of an approximate quantile is off by at most n / QUANTILE_ACCURACY.
+# The rank of an approximate quantile is off by less than n / QUANTILE_ACCURACY. For a KLL sketch of this size, that is
+# about seven standard deviations of its random error.
 QUANTILE_ACCURACY = 2_000
+_KLL_SIZE = 16_384
+
+# The reading tasks' sketches of a group are merged by this many tasks, and their results by one.
+_MERGE_WAYS = 256
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
@@ -22,10 +26,13 @@ _BUCKETS_PER_HITTER = 50
 def approx_quantiles(df: DataFrame, value: ColumnOrName, by: Sequence[str], permilles: Sequence[int]) -> DataFrame:
     """``permille``, the exact ``n`` and the ``estimate`` for every group with values, in one pass."""
     shares = [permille / 1000 for permille in permilles]
+    sketch = F.kll_sketch_agg_double(column(value).cast("double"), _KLL_SIZE)
+    found = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("_sketch", _KLL_SIZE), F.lit(shares))
     sketched = (
-        _few_tasks(df.where(column(value).isNotNull()))
+        _grouped_in_ways(df.where(column(value).isNotNull()), by)
+        .agg(F.count("*").alias("n"), sketch.alias("_sketch"))
         .groupBy(columns(by))
-        .agg(F.count("*").alias("n"), F.percentile_approx(column(value), shares, QUANTILE_ACCURACY).alias("_found"))
+        .agg(F.sum("n").alias("n"), found.alias("_found"))
     )
     estimates = F.explode(F.map_from_arrays(F.lit(list(permilles)), "_found")).alias("permille", "estimate")
     return sketched.select(*columns(by), "n", estimates).select(*columns(by), "permille", "n", "estimate")
@@ -37,7 +44,7 @@ def approx_distinct(df: DataFrame, by: str, counted: Mapping[str, Sequence[str]]
     Gives a row for each value of the text column ``by``, and one labelled ``overall``, which is merged from the
     groups' sketches without a second pass. Null counts as a value.
     """
-    sketches = _few_tasks(df).groupBy(column(by)).agg(
+    sketches = _grouped_in_ways(df, [by]).agg(
         F.count("*").alias("row_count"),
         *(F.hll_sketch_agg(_fingerprint(names), HLL_REGISTER_BITS).alias(name) for name, names in counted.items()),
     )
@@ -62,9 +69,9 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], min_share: float) -> DataF
     return counts.where(F.try_divide("row_count", F.lit(sum(sizes.values()))) >= min_share)
 
 
-def _few_tasks(df: DataFrame) -> DataFrame:
-    """One task merges a group's sketches, one from every reading task, so their number must not grow with the files."""
-    return df.coalesce(full_parallelism(df.sparkSession))
+def _grouped_in_ways(df: DataFrame, by: Sequence[str]) -> GroupedData:
+    """The first of two levels of merging, so that no task gets a sketch from every task of a full-width scan."""
+    return df.withColumn("_way", F.spark_partition_id() % _MERGE_WAYS).groupBy(*columns(by), "_way")
 
 
 def _fingerprint(names: Sequence[str]) -> Column:

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.operators import sketches
 from gaugehouse.sources.tables import inline_table
-from tests.support import rows_of
+from tests.support import rows_of, tasks_per_stage
 
 
 def test_quantile_ranks_are_close(spark):
@@ -31,3 +31,13 @@ def test_heavy_hitters_are_exact_at_the_threshold(spark):
     rows = spark.range(100_000).select(key.alias("key"))
     assert rows_of(sketches.heavy_hitters(rows, ["key"], 0.01)) == [(-2, 1_000), (-1, 30_000)]
     assert sketches.heavy_hitters(rows.limit(0), ["key"], 0.01).count() == 0
+
+
+@pytest.mark.parametrize("kind", ["quantiles", "distinct"])
+def test_sketches_scan_at_full_width(spark, kind):
+    rows = spark.range(6_000, numPartitions=60).withColumn("group", F.lit("g"))
+    summaries = {
+        "quantiles": sketches.approx_quantiles(rows, "id", ["group"], [500]),
+        "distinct": sketches.approx_distinct(rows, "group", {"ids": ["id"]}),
+    }
+    assert max(tasks_per_stage(spark, summaries[kind].collect)) == 60
