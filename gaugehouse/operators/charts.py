@@ -13,6 +13,7 @@ from gaugehouse.operators.filters import filter_not_null
 from gaugehouse.operators.quantiles import FREQUENCY, VALUE, Distribution
 from gaugehouse.operators.reshape import melt
 from gaugehouse.operators.sampling import sample_n, sample_per_group
+from gaugehouse.operators.skew import ROWS_PER_TASK
 from gaugehouse.sources.tables import inline_table
 
 _HISTOGRAM_SCHEMA = "bin int, lower_edge double, upper_edge double, row_count bigint"
@@ -29,7 +30,7 @@ def histogram_fixed(
     rows = F.lit(1) if weight is None else column(weight)
     number = F.least(F.floor((value - low) * bins / span), F.lit(bins - 1))
     binned = df.where(value.between(low, high)).select(number.alias("bin"), rows.alias("rows"))
-    every_bin = df.sparkSession.range(bins, numPartitions=1).select("id", F.lit(0))
+    every_bin = df.sparkSession.range(bins, numPartitions=math.ceil(bins / ROWS_PER_TASK)).select("id", F.lit(0))
 
     def edge(bin_number: Column) -> Column:
         return low + bin_number * span / bins

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from gaugehouse.functions.expressions import column, first_match
+from gaugehouse.functions.expressions import ColumnOrName, column, first_match
 from gaugehouse.functions.numbers import parse_number
 from gaugehouse.operators.columns import text_columns
 
@@ -24,15 +24,16 @@ def coerce_numeric(df: DataFrame, names: Sequence[str], data_type: str = "double
     return df.withColumns({name: parse_number(name, data_type) for name in names})
 
 
-def cast_strict(df: DataFrame, types: Mapping[str, DataType | str], missing_tokens: Sequence[str] = ()) -> DataFrame:
-    """Cast text columns, with ``missing_tokens`` as null. Other text that does not fit fails the job in any session."""
+def strictly_cast(text: ColumnOrName, data_type: DataType | str, name: str | None = None) -> Column:
+    """Text as ``data_type``. Null stays null; other text that does not fit fails the job, citing the column's ``name``."""
+    failure = F.raise_error(F.concat(F.lit(f"cannot convert {name or text}: "), column(text)))
+    return F.when(column(text).isNotNull(), F.coalesce(column(text).try_cast(data_type), failure))
 
-    def converted(name: str, data_type: DataType | str) -> Column:
-        text = column(name)
-        failure = F.raise_error(F.concat(F.lit(f"cannot convert {name}: "), text))
-        return F.when(_is_present(text, missing_tokens), F.coalesce(text.try_cast(data_type), failure))
 
-    return df.withColumns({name: converted(name, data_type) for name, data_type in types.items()})
+def cast_strict(df: DataFrame, types: Mapping[str, DataType | str], missing_tokens: Sequence[str] = ()) -> DataFrame:
+    """Cast text columns, with ``missing_tokens`` as null. Other text that does not fit fails the job in any session."""
+    present = {name: _is_present(column(name), missing_tokens) for name in types}
+    return df.withColumns({name: F.when(present[name], strictly_cast(name, kind)) for name, kind in types.items()})
 
 
 def convert_checked(

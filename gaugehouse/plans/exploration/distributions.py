@@ -8,7 +8,7 @@ from gaugehouse.functions.metrics import days_to_years
 from gaugehouse.operators import charts, density, sketches
 from gaugehouse.operators.encoding import quantile_bin
 from gaugehouse.operators.outliers import trim_until_stable
-from gaugehouse.sources.tables import read_table
+from gaugehouse.sources.tables import Warehouse, read_table
 
 SIZE_BINS = ("low", "mid_low", "mid_high", "high")
 
@@ -25,7 +25,9 @@ def histogram_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Body weights from 40 to 100 kg in steps of 5."""
-    return charts.histogram_fixed(read_table(spark, data_dir, "health_survey"), "weight", low=40, high=100, bins=12)
+    low, high = 40, 100
+    weighed = Warehouse(spark, data_dir).table("health_survey", where=F.col("weight").between(low, high))
+    return charts.histogram_fixed(weighed, "weight", low, high, bins=12)
 
 
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:

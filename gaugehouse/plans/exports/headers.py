@@ -11,12 +11,13 @@ from gaugehouse.operators.columns import (
     rename_positional,
     repair_blank_names,
 )
-from gaugehouse.sources.csv import read_cells, read_header
+from gaugehouse.sources.csv import read_cells, read_header, require_one_header
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
 
 
 def read_as_headed(spark: SparkSession, path: str) -> DataFrame:
     """Every cell as text under the header exactly as written, so names may be blank or repeated until repaired."""
+    require_one_header(spark, path)
     header = read_header(spark, path)
     placeholders = [f"_c{position}" for position in range(len(header))]
     return read_cells(spark, path, placeholders, check_headers=False).toDF(*header)

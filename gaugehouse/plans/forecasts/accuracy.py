@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import day_of
@@ -18,13 +18,18 @@ FORECAST_DAY = ("region", "facility_id", "forecast_date")
 VALUES = ("forecast_value_a", "forecast_value_b", "actual_value_a", "actual_value_b")
 
 
+def has_positive_values() -> Column:
+    """Whether a forecast row can be compared with its actuals."""
+    return all_of(F.col(name) > 0 for name in VALUES)
+
+
 def daily_totals(forecasts: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """Sums and counts per facility-day of the rows after the cutoff's last second that have four positive values.
 
     Every saved version of a forecast counts. Totals of different batches can be combined with ``add_totals``.
     """
     recent = filter_since(forecasts, "forecast_timestamp", datetime.combine(cutoff, time(23, 59, 59)), inclusive=False)
-    usable = recent.where(all_of(F.col(name) > 0 for name in VALUES))
+    usable = recent.where(has_positive_values())
     return add_totals(usable.withColumns({"forecast_date": day_of("forecast_timestamp"), "row_count": F.lit(1)}))
 
 
@@ -58,4 +63,5 @@ def publish_accuracy(
 
     The report has the table ``accuracy``.
     """
-    return publish_report({"accuracy": daily_accuracy(source.table("fact_forecast"), cutoff)}, output, file_format)
+    forecasts = source.table("fact_forecast", where=has_positive_values())
+    return publish_report({"accuracy": daily_accuracy(forecasts, cutoff)}, output, file_format)

@@ -8,7 +8,7 @@ import csv
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -21,8 +21,7 @@ from gaugehouse.sources.tables import inline_table
 # The texts that exports commonly use for a missing value.
 MISSING_TOKENS = ("", "null", "NA", "NaN", "n/a", "?")
 
-# How the exports of single tables differ from the rest.
-TABLES_WITH_FREE_TEXT = ("companies", "fact_buffer_events", "price_responses")
+# Tables whose exports mark missing values in their text columns too.
 MISSING_TOKENS_OF = {"health_survey": ("?",)}
 
 WRITE_OPTIONS = {
@@ -40,6 +39,8 @@ _NULL_VALUE = "\0missing\0"
 
 READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": _NULL_VALUE, "mode": "FAILFAST"}
 
+_FILE = "_metadata.file_path"
+
 # The types that can be inferred, each of which also holds the values of those before it.
 _INFERRED_TYPES = {"bigint": BIGINT, "double": DOUBLE, "string": TEXT}
 
@@ -48,29 +49,31 @@ _INFERRED_TYPES = {"bigint": BIGINT, "double": DOUBLE, "string": TEXT}
 class CsvFiles:
     """One table as a headed CSV file or a folder of them.
 
-    ``multiline`` allows line breaks inside cells, at the price that a file is read by a single task. By default only
-    the tables with free text are read that way.
+    ``multiline`` says whether cells hold line breaks. By default the files are checked; see ``read_cells``.
     """
 
     spark: SparkSession
     path: str
     multiline: bool | None = None
 
-    def table(self, table_name: str, needed: Sequence[str] | None = None) -> DataFrame:
+    def table(self, table_name: str, needed: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
         """The table's declared, or just the ``needed``, columns. Other columns in the files are ignored."""
-        multiline = table_name in TABLES_WITH_FREE_TEXT if self.multiline is None else self.multiline
         schema = declared_schema(table_name, needed)
-        return read_csv(self.spark, self.path, schema, MISSING_TOKENS_OF.get(table_name, ()), multiline)
+        rows = read_csv(self.spark, self.path, schema, MISSING_TOKENS_OF.get(table_name, ()), self.multiline)
+        return rows if where is None else rows.where(where)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, missing_tokens: Sequence[str] = (), multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    missing_tokens: Sequence[str] = (),
+    multiline: bool | None = None,
 ) -> DataFrame:
     """The columns of ``schema`` from a CSV file or folder, matched by header name; other columns are ignored.
 
     An absent column, a file that orders its columns differently from the others, or a cell that does not fit its type
-    is an error. Pass ``multiline=False`` if no cell holds a line break: Spark can then split large files among tasks,
-    and files may differ in trailing columns that are not read.
+    is an error. Files without line breaks in their cells may differ in trailing columns that are not read.
     """
     # A blank name, such as the one over an exported row index, reaches Spark's header check as the null value.
     header = [name or _NULL_VALUE for name in read_header(spark, path)] or schema.names
@@ -86,12 +89,43 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return [] if first_line is None else next(csv.reader([first_line.value]))
 
 
+def require_one_header(spark: SparkSession, path: str) -> None:
+    """Fail unless every file has the header of the first, however it is quoted. Runs one job over the lines."""
+    lines = spark.read.text(path).select(F.col(_FILE).alias("file"), F.replace("value", F.lit('"')).alias("line"))
+    if (first := lines.first()) is not None:
+        headed = lines.groupBy("file").agg(F.bool_or(F.col("line") == first.line).alias("has_header"))
+        if (other := headed.where(~F.col("has_header")).first()) is not None:
+            raise SchemaError(f"{other.file} is not headed like {first.file}")
+
+
+def files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    """The files in which a line ends inside quotes. Runs one job over the lines, in which every file can be split."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    unclosed = spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1))
+    return [row[0] for row in unclosed.select(_FILE).distinct().collect()]
+
+
 def read_cells(
-    spark: SparkSession, path: str, names: Sequence[str], multiline: bool = True, check_headers: bool = True
+    spark: SparkSession, path: str, names: Sequence[str], multiline: bool | None = None, check_headers: bool = True
 ) -> DataFrame:
-    """Every cell as text, under ``names``. With ``check_headers``, a file that is headed otherwise fails the job."""
-    reader = spark.read.options(**READ_OPTIONS, multiLine=multiline, enforceSchema=not check_headers)
-    return reader.schema(text_schema(names)).csv(path)
+    """Every cell as text, under ``names``. With ``check_headers``, a file that is headed otherwise fails the job.
+
+    Spark can divide a file among tasks only if no cell holds a line break. Unless ``multiline`` says so for all files,
+    they are checked, and only those that have such a cell are read whole.
+    """
+
+    def read(whole_files: bool) -> DataFrame:
+        reader = spark.read.options(**READ_OPTIONS, multiLine=whole_files, enforceSchema=not check_headers)
+        return reader.schema(text_schema(names)).csv(path)
+
+    if multiline is not None:
+        return read(multiline)
+    unsplittable, split = files_with_line_breaks(spark, path), read(False)
+    if not unsplittable:
+        return split
+    if len(unsplittable) == len(split.inputFiles()):
+        return read(True)
+    return split.where(~F.col(_FILE).isin(unsplittable)).union(read(True).where(F.col(_FILE).isin(unsplittable)))
 
 
 def infer_types(cells: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
@@ -123,7 +157,7 @@ def infer_types(cells: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS
 
 
 def read_inferred(
-    spark: SparkSession, path: str, missing_tokens: Sequence[str] = MISSING_TOKENS, multiline: bool = True
+    spark: SparkSession, path: str, missing_tokens: Sequence[str] = MISSING_TOKENS, multiline: bool | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """CSV without a declared schema: the typed table, and the verdicts of ``infer_types`` behind its types."""
     cells = read_cells(spark, path, read_header(spark, path), multiline)
@@ -139,7 +173,10 @@ def text_schema(names: Sequence[str]) -> StructType:
 
 
 def typed(cells: DataFrame, schema: StructType, missing_tokens: Sequence[str] = ()) -> DataFrame:
-    """Text cells converted to ``schema``, failing on any that is neither missing nor fits."""
+    """Text cells converted to ``schema``, failing on any that is neither missing nor fits.
+
+    ``missing_tokens`` are null in every column, and ``MISSING_TOKENS`` in the columns that are not text.
+    """
     types = {field.name: field.dataType for field in schema if field.dataType != TEXT}
-    converted = cast_strict(cells, types, ["", *missing_tokens])
+    converted = cast_strict(cells, types, [*MISSING_TOKENS, *missing_tokens])
     return conform(tokens_to_null(converted, missing_tokens), schema, "CSV input")

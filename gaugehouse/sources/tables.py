@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,8 +16,11 @@ from gaugehouse.sources.schemas import conform, declared_schema
 class TableSource(Protocol):
     """Where a job gets its input: a ``Warehouse``, or ``CsvFiles``."""
 
-    def table(self, table_name: str, needed: Sequence[str] | None = None) -> DataFrame:
-        """The declared, or just the ``needed``, columns of a table. Fails if any of them is absent."""
+    def table(self, table_name: str, needed: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
+        """The declared, or just the ``needed``, columns of a table. Fails if any of them is absent.
+
+        ``where`` keeps the rows that pass comparisons of numeric columns, which a missing value must fail.
+        """
 
 
 @dataclass(frozen=True)
@@ -36,10 +39,15 @@ class Warehouse:
         name = self.names.get(table_name, table_name)
         return name if self.folder is None else f"{self.folder}/{name}.parquet"
 
-    def table(self, table_name: str, needed: Sequence[str] | None = None) -> DataFrame:
-        """A table, checked against its declared schema."""
+    def table(self, table_name: str, needed: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
+        """A table, checked against its declared schema.
+
+        Reading NaN as null keeps later filters on doubles from the scan, so ``where`` also tests the stored values.
+        """
         read = self.spark.table if self.folder is None else self.spark.read.parquet
-        return conform(read(self.location(table_name)), declared_schema(table_name, needed), table_name)
+        stored, schema = read(self.location(table_name)), declared_schema(table_name, needed)
+        whole = conform(stored, schema, table_name)
+        return whole if where is None else conform(stored.where(where), schema, table_name).where(where)
 
     def tables(self, *table_names: str) -> list[DataFrame]:
         """Several tables, all checked before any is returned."""

@@ -17,18 +17,21 @@ _SOURCE = "stream"
 class Feed(NamedTuple):
     """A folder where the files of one table land.
 
-    ``files_per_batch`` bounds the work of a batch after a backlog. ``multiline`` allows line breaks in CSV cells.
+    ``files_per_batch`` bounds the work of a batch after a backlog; with None, a batch takes all that has landed.
+    ``multiline`` allows line breaks in CSV cells, at the price that each file is read by a single task.
     """
 
     folder: str
     file_format: FileFormat = "parquet"
-    files_per_batch: int = 1_000
+    files_per_batch: int | None = 1_000
     multiline: bool = False
 
     def read(self, spark: SparkSession, table_name: str) -> DataFrame:
         """The arriving rows, with the table's declared schema. CSV headers must list its columns in order."""
         schema = SCHEMAS[table_name]
-        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = spark.readStream
+        if self.files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.file_format == "csv":
             reader = reader.options(**csv.READ_OPTIONS, multiLine=self.multiline, enforceSchema=False)
             return csv.typed(reader.schema(csv.text_schema(schema.names)).csv(self.folder), schema)

@@ -4,13 +4,15 @@ from datetime import date, datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from gaugehouse.plans.exports.headers import read_as_headed
 from gaugehouse.sources import csv
 from gaugehouse.sources.reports import write_table
 from gaugehouse.sources.schemas import BIGINT, DOUBLE, TEXT, WALL_CLOCK, SchemaError, schema_of
 from gaugehouse.sources.tables import inline_table
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 PEOPLE = schema_of(name=TEXT, age=BIGINT)
 
@@ -58,3 +60,31 @@ def test_one_odd_cell_decides_the_inferred_type(spark, tmp_path):
     assert [data_type for _, data_type in table.dtypes] == ["bigint", "double", "double", "string", "string", "string"]
     assert [row.missing_cells for row in verdicts.orderBy("position").collect()] == [0, 0, 0, 0, 1, 51]
     assert rows_of(table)[-1] == (2, 2.0**63, 2.5, "1d", None, None)
+
+
+def test_a_large_file_is_split_even_beside_one_with_line_breaks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("name,age\n" + '"Lovelace, ""Ada""",36\n' * 20_000)
+    (tmp_path / "two lines.csv").write_text('name,age\n"Grace\nHopper",85\n')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40000"}):
+        loaded = [
+            csv.read_csv(spark, str(tmp_path), PEOPLE),
+            csv.read_inferred(spark, str(tmp_path))[0],
+            read_as_headed(spark, str(tmp_path)),
+        ]
+        for people in loaded:
+            assert rows_of(people.groupBy("name").count()) == [("Grace\nHopper", 1), ('Lovelace, "Ada"', 20_000)]
+            assert people.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_000
+
+
+def test_missing_tokens_are_null_in_typed_columns_only(spark, tmp_path):
+    (tmp_path / "people.csv").write_text("name,age\nNA,NA\nnull,n/a\n")
+    assert rows_of(csv.read_csv(spark, str(tmp_path), PEOPLE)) == [("NA", None), ("null", None)]
+
+
+def test_a_header_is_repaired_only_if_all_files_share_it(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("Name,,Age\nAda,x,36\n")
+    (tmp_path / "quoted.csv").write_text('"Name","","Age"\nGrace,y,85\n')
+    assert read_as_headed(spark, str(tmp_path)).count() == 2
+    (tmp_path / "swapped.csv").write_text("Age,,Name\n41,z,Alan\n")
+    with pytest.raises(SchemaError, match="is not headed like"):
+        read_as_headed(spark, str(tmp_path))
