@@ -4,13 +4,13 @@ The time filters compare the stored column with literals, which Spark hands to t
 """
 
 from collections.abc import Collection, Iterable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from gaugehouse.functions.dates import wall_clock
-from gaugehouse.functions.expressions import all_of, any_of, column
+from gaugehouse.functions.dates import day_of, wall_clock
+from gaugehouse.functions.expressions import all_of, column
 
 
 def filter_not_null(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -35,12 +35,11 @@ def filter_years(df: DataFrame, name: str, first: int, last: int | None = None)
 
 
 def filter_days(df: DataFrame, name: str, days: Collection[date]) -> DataFrame:
-    """Rows on any of the given days, tested as one time range per run of consecutive days."""
-    days, one_day = set(days), timedelta(days=1)
-    starts = sorted(day for day in days if day - one_day not in days)
-    ends = sorted(day + one_day for day in days if day + one_day not in days)
-    runs = zip(map(wall_clock, starts), map(wall_clock, ends), strict=True)
-    return df.where(any_of((column(name) >= start) & (column(name) < end) for start, end in runs))
+    """Rows on any of the given days. The range from the first to the last of them reaches the scan."""
+    if not days:
+        return df.limit(0)
+    within = filter_since(df, name, min(days)).where(column(name) <= wall_clock(datetime.combine(max(days), time.max)))
+    return within.where(day_of(name).isin(sorted(days)))
 
 
 def filter_lookback(df: DataFrame, name: str, days: int, as_of: datetime) -> DataFrame:

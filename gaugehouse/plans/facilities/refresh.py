@@ -15,7 +15,7 @@ from gaugehouse.plans.facilities.metrics import APPROVED, CUTOFF, FacilityTables
 from gaugehouse.plans.volumes.counts import units_processed
 from gaugehouse.session import full_parallelism, run_together
 from gaugehouse.sources.schemas import SCHEMAS
-from gaugehouse.sources.stored import MAX_PARTS_PER_BATCH, BatchId, StoredTable, landed_names
+from gaugehouse.sources.stored import MAX_PARTS_PER_BATCH, BatchId, Ledger, StoredTable, landed_names
 from gaugehouse.sources.tables import Warehouse, collect_bounded, inline_table
 from gaugehouse.sources.versions import list_folder
 
@@ -32,7 +32,9 @@ class MetricsStore:
     """Brings the stored daily facility metrics up to date with deliveries of new and late facts.
 
     A late row can restate an interval or repeat an event, so a date is always recomputed from all its facts. These are
-    filed under ``facts`` by month, and volumes by week number, so that a refresh reads only the parts that it needs.
+    filed under ``facts`` by month, volumes by week number and approvals by event id, and ``event_dates`` tells when
+    an id's events took place. So a refresh reads only the parts that it needs.
+
     The cutoff cannot change for a location that is in use.
     """
 
@@ -45,6 +47,8 @@ class MetricsStore:
         self.facts = {
             name: StoredTable(spark, f"{location}/facts/{name}", parts.get(name)) for name in FacilityTables._fields
         }
+        self.approvals = self.facts["fact_event_status"] = Ledger(spark, f"{location}/facts/approvals", "event_id")
+        self.event_dates = Ledger(spark, f"{location}/event_dates", "event_id")
 
     def apply(self, delivery: str) -> None:
         """Take in a folder with new rows for any of the seven tables, as ``<table>.parquet``.
@@ -62,7 +66,9 @@ class MetricsStore:
 
         new = self._relevant_rows(Warehouse(self.spark, delivery).tables_by_name(*delivered))
         to_file = [name for name, table in self.facts.items() if name in delivered or not table.applied_sources()]
-        run_together(self.spark, [partial(self.facts[name].append, new[name], batch) for name in to_file])
+        filing = [partial(self.facts[name].append, new[name], batch) for name in to_file]
+        dated = new["fact_quality_events"].select("event_id", "event_date")
+        run_together(self.spark, [*filing, partial(self.event_dates.append, dated, batch)])
 
         if "dim_facility" in delivered:
             tables = FacilityTables(*run_together(self.spark, [table.read for table in self.facts.values()]))
@@ -92,7 +98,7 @@ class MetricsStore:
             snapshots = self.facts["fact_daily_value"].read().select("snapshot_date")
             moments.append(snapshots.where(F.weekofyear("snapshot_date").isin(weeks)))
         if "fact_event_status" in new:
-            events = self.facts["fact_quality_events"].read().select("event_id", "event_date")
+            events = self.event_dates.read_for(new["fact_event_status"])
             approved = lookup_join(events, approved_ids(new["fact_event_status"]), ["event_id"], "semi")
             moments.append(approved.select("event_date"))
         days = union_named(df.toDF("moment") for df in moments).select(day_of("moment")).distinct()
@@ -101,9 +107,10 @@ class MetricsStore:
     def _facts_of(self, days: Collection[date]) -> FacilityTables:
         """Just the rows that the metrics of ``days`` depend on."""
         months, weeks = {f"{day:%Y-%m}" for day in days}, {str(day.isocalendar().week) for day in days}
+        dated = {name: filter_days(self.facts[name].read(months), moment, days) for name, moment in DATED_BY.items()}
         return FacilityTables(
             dim_facility=self.facts["dim_facility"].read(),
-            fact_event_status=self.facts["fact_event_status"].read(),
+            fact_event_status=self.approvals.read_for(dated["fact_quality_events"]),
             fact_volume=self.facts["fact_volume"].read(weeks),
-            **{name: filter_days(self.facts[name].read(months), moment, days) for name, moment in DATED_BY.items()},
+            **dated,
         )

@@ -27,12 +27,12 @@ def current_versions(forecasts: DataFrame) -> DataFrame:
 class ForecastStore:
     """Merges batches of forecast revisions into the current version for each facility and hour.
 
-    It holds the ``current`` versions, by forecast week, and a ``quarantine`` of rows without a facility or hour.
+    It holds the ``current`` versions, by forecast day, and a ``quarantine`` of rows without a facility or hour.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.current = StoredTable(spark, f"{location}/current", period_label("forecast_timestamp", "iso_week"))
+        self.current = StoredTable(spark, f"{location}/current", period_label("forecast_timestamp", "day"))
         self.quarantine = StoredTable(spark, f"{location}/quarantine")
 
     def merge(self, revisions: DataFrame, batch: BatchId) -> None:

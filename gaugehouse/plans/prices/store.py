@@ -15,13 +15,13 @@ from gaugehouse.workspace import materialize
 class CandleStore:
     """Merges batches of overlapping price responses into a lasting table of hourly candles.
 
-    It holds the ``hourly`` candles and a ``quarantine`` with each rejected response once, both stored by week.
+    It holds the ``hourly`` candles and a ``quarantine`` with each rejected response once, both stored by day.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.hourly = StoredTable(spark, f"{location}/hourly", period_label("close_time", "iso_week"))
-        self.quarantine = StoredTable(spark, f"{location}/quarantine", period_label("fetched_at", "iso_week"))
+        self.hourly = StoredTable(spark, f"{location}/hourly", period_label("close_time", "day"))
+        self.quarantine = StoredTable(spark, f"{location}/quarantine", period_label("fetched_at", "day"))
 
     def merge(self, responses: DataFrame, batch: BatchId) -> None:
         """Insert new candles and update revised ones. After a stop, merging the same batch again completes it."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugehouse.operators.skew import spread_hash
+from gaugehouse.session import full_parallelism
 from gaugehouse.sources.reports import write_table
 from gaugehouse.sources.schemas import SCHEMAS, conform
 from gaugehouse.sources.tables import collect_bounded, inline_table
@@ -19,6 +20,13 @@ PART = "part"
 MAX_PARTS_PER_BATCH = 100_000
 MAX_FOLDERS_PER_PART = 32
 
+_MANY_PARTS = 64
+
+# A ledger's first batch covers about this many runs of ids. Runs are dealt out over a bounded number of parts.
+_RUNS_IN_FIRST_BATCH = 8
+_SHORTEST_RUN_BITS = 8
+_LEDGER_PARTS = 8_192
+
 
 class BatchId(NamedTuple):
     """What identifies a batch: the name of a one-off delivery, or a feed's name and its rising batch number."""
@@ -107,7 +115,8 @@ class StoredTable:
         parts = self.parts_of(changes)
         if parts & self._state().parts.keys():
             changes = self.read(parts).unionByName(changes)
-        self.replace_parts(combine(changes), parts, batch)
+        writers = full_parallelism(self.spark) if len(parts) >= _MANY_PARTS else None
+        self.replace_parts(combine(changes), parts, batch, writers)
 
     def replace_parts(
         self, rows: DataFrame, parts: Collection[str], batch: BatchId, writers: int | None = None
@@ -147,6 +156,39 @@ class StoredTable:
         }
 
 
+class Ledger(StoredTable):
+    """A growing table whose rows are looked up by an integer id. Its parts hold runs of neighbouring ids.
+
+    The length of a run is chosen from the spread of the first ids, and is then kept in the parts' names. So ids that
+    are issued in rising order, however densely, lead a batch to a few parts.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, key: str) -> None:
+        super().__init__(spark, location)
+        self._key = F.col(key)
+
+    def append(self, rows: DataFrame, batch: BatchId) -> None:
+        """Add rows, whose ids must not be null."""
+        self._divide(rows)
+        super().append(rows, batch)
+
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the parts that can hold the ids of ``rows``. Runs a job."""
+        if not self.part_folders():
+            return self.read()
+        self._divide(rows)
+        return self.read(self.parts_of(rows))
+
+    def _divide(self, rows: DataFrame) -> None:
+        if existing := next(iter(self._state().parts), None):
+            run_bits = int(existing.partition("-")[0])
+        else:
+            deciles = rows.agg(F.percentile_approx(self._key, [0.1, 0.9])).first()[0] or [0, 0]
+            run_bits = max(((deciles[1] - deciles[0]) // _RUNS_IN_FIRST_BATCH).bit_length(), _SHORTEST_RUN_BITS)
+        number = F.pmod(F.shiftright(self._key, run_bits), F.lit(_LEDGER_PARTS))
+        self._part = F.concat(F.lit(f"{run_bits}-"), number.cast("string"))
+
+
 def landed_names(spark: SparkSession, landing: str) -> list[str]:
     """What lies in a landing folder, in order. A sender keeps ``_`` or ``.`` before a name until it is complete."""
     return sorted(name for name in list_folder(spark, landing) if not name.startswith(("_", ".")))

@@ -13,15 +13,15 @@ from gaugehouse.streaming.feeds import Feed, start_batches
 class DailyCandleStream:
     """Keeps daily price candles current while hourly ones arrive and are revised.
 
-    Each batch is merged into a ``CandleStore``. A revision can lower a day's high, so the days of the changed weeks are
-    recomputed from their hours and not updated in place.
+    Each batch is merged into a ``CandleStore``. A revision can lower a day's high, so the changed days are recomputed
+    from their hours and not updated in place.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
         self.store = CandleStore(spark, location)
-        self.days = StoredTable(spark, f"{location}/days", period_label("date", "iso_week"))
+        self.days = StoredTable(spark, f"{location}/days", period_label("date", "day"))
 
     def start(self, responses: Feed, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, taking in the feed's responses. Rejected ones are quarantined and stop nothing."""
@@ -33,5 +33,5 @@ class DailyCandleStream:
 
     def _apply(self, responses: DataFrame, batch: BatchId) -> None:
         self.store.merge(responses, batch)
-        weeks = self.store.hourly.last_changed_parts()
-        self.days.replace_parts(daily_candles(self.store.hourly.read(weeks)), weeks, batch)
+        changed = self.store.hourly.last_changed_parts()
+        self.days.replace_parts(daily_candles(self.store.hourly.read(changed)), changed, batch)

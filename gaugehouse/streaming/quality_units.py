@@ -12,15 +12,10 @@ from gaugehouse.operators.filters import filter_since
 from gaugehouse.operators.joins import lookup_join
 from gaugehouse.operators.reshape import union_labelled
 from gaugehouse.plans.facilities.metrics import APPROVED, CUTOFF, FACILITY_DAY
-from gaugehouse.sources.stored import BatchId, StoredTable
+from gaugehouse.sources.stored import BatchId, Ledger, StoredTable
 from gaugehouse.streaming.feeds import Feed, start_batches
 from gaugehouse.workspace import materialize
 
-# The ledger keeps runs of 2 ** 20 event ids together, dealt out over a fixed number of parts. Ids that are issued in
-# order therefore lead a batch to a few parts. Neither number can change for a location that is in use.
-_RUN_BITS = 20
-_LEDGER_PARTS = 1_024
-
 
 class QualityUnitsStream:
     """Keeps approved quality units per facility and day current while events and their approvals arrive.
@@ -34,8 +29,7 @@ class QualityUnitsStream:
         self.spark = spark
         self.location = location
         self.cutoff = cutoff
-        ledger_part = F.pmod(F.shiftright("event_id", _RUN_BITS), F.lit(_LEDGER_PARTS)).cast("string")
-        self.ledger = StoredTable(spark, f"{location}/ledger", ledger_part)
+        self.ledger = Ledger(spark, f"{location}/ledger", "event_id")
         self.days = StoredTable(spark, f"{location}/days", period_label("date", "iso_week"))
 
     def start(self, events: Feed, statuses: Feed, interval: str | None = None) -> StreamingQuery:
@@ -69,7 +63,7 @@ class QualityUnitsStream:
         new = arrived.withColumn("is_new", F.lit(True))
         if not self.ledger.part_folders():
             return new
-        stored = self.ledger.read(self.ledger.parts_of(arrived))
+        stored = self.ledger.read_for(arrived)
         known = lookup_join(stored, arrived.select("event_id").distinct(), ["event_id"], "semi")
         both = known.withColumn("is_new", F.lit(False)).unionByName(new)
         return materialize(summarize(both, arrived.columns, {"is_new": F.min("is_new")}))

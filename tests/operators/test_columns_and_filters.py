@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
@@ -75,3 +75,9 @@ def test_a_sentinel_is_not_a_real_null(spark):
     assert rows_of(filters.filter_sentinel(table, ["plan"], "null")) == [(None,), ("NULL",)]
     parts = filters.split_by_value(table, "plan", ["null", "other"])
     assert {value: rows_of(part) for value, part in parts.items()} == {"null": [("null",)], "other": []}
+
+
+def test_thousands_of_separate_days_can_be_picked(spark):
+    moments = spark.range(5_000).selectExpr("timestamp_ntz '2020-01-01 12:00:00' + make_dt_interval(id) AS at")
+    days = [date(2020, 1, 1) + timedelta(days=2 * step) for step in range(2_000)]
+    assert filters.filter_days(moments, "at", days).count() == 2_000

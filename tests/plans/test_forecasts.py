@@ -2,10 +2,12 @@ from datetime import datetime
 
 import pytest
 
+from gaugehouse.plans.exploration.distributions import histogram_fixed
 from gaugehouse.plans.forecasts import accuracy, queries
 from gaugehouse.plans.forecasts.store import ForecastStore, current_versions
+from gaugehouse.sources.stored import BatchId
 from tests.odd_tables import odd_tables
-from tests.support import make_table, rows_of, save_table, save_warehouse
+from tests.support import make_table, physical_plan, rows_of, save_table, save_warehouse
 
 HOUR = datetime(2025, 1, 7, 9)
 FORECAST = {"facility_id": "FAC001", "forecast_timestamp": HOUR, **dict.fromkeys(accuracy.VALUES, 1_000.0)}
@@ -60,3 +62,19 @@ def test_the_store_does_not_depend_on_batches_or_stops(spark, tmp_path, stop_bef
     assert rows_of(store.current.read()) == rows_of(current_versions(make_table(spark, "fact_forecast", records)))
     keyless = [record for record in records if record["facility_id"] is None or record["forecast_timestamp"] is None]
     assert rows_of(store.quarantine.read()) == rows_of(make_table(spark, "fact_forecast", keyless))
+
+
+def test_a_revision_rewrites_its_own_day_only(spark, tmp_path):
+    week = [{**FORECAST, "forecast_timestamp": HOUR.replace(day=day)} for day in range(6, 13)]
+    store = ForecastStore(spark, str(tmp_path))
+    store.merge(make_table(spark, "fact_forecast", week), BatchId("week"))
+    before = store.current.part_folders()
+    store.merge(make_table(spark, "fact_forecast", [{**FORECAST, "last_update_date": HOUR}]), BatchId("revision"))
+    assert [day for day, folders in store.current.part_folders().items() if folders != before[day]] == ["2025-01-07"]
+
+
+def test_comparisons_of_doubles_reach_the_scan_and_nan_still_counts_as_missing(spark, tmp_path, written_plans):
+    folder = save_warehouse(tmp_path, fact_forecast=[FORECAST, {**FORECAST, "actual_value_a": float("nan")}])
+    assert queries.forecast_accuracy(spark, folder).first().actual_value_a == 1_000
+    assert all(f"GreaterThan({name},0.0)" in written_plans[0] for name in accuracy.VALUES)
+    assert "LessThanOrEqual(weight,100.0)" in physical_plan(histogram_fixed(spark, folder))

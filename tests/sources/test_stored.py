@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gaugehouse.sources.stored import BatchId, StoredTable
+from gaugehouse.sources.stored import BatchId, Ledger, StoredTable
 from gaugehouse.sources.tables import inline_table
 from tests.support import rows_of
 
@@ -77,3 +77,15 @@ def test_an_empty_batch_makes_a_readable_table(table):
         table.read()
     add(table, [], 0)
     assert table.read().dtypes == [("day", "string"), ("n", "bigint")]
+
+
+@pytest.mark.parametrize("id_step", [1, 10**9])
+def test_a_batch_of_recent_ids_skips_most_of_a_ledger(spark, tmp_path, id_step):
+    def ids(start, stop):
+        return spark.range(start * id_step, stop * id_step, id_step)
+
+    for number in range(4):
+        Ledger(spark, str(tmp_path), "id").append(ids(5_000 * number, 5_000 * (number + 1)), BatchId("feed", number))
+    read = Ledger(spark, str(tmp_path), "id").read_for(ids(19_900, 21_000))
+    assert read.intersect(ids(19_900, 21_000)).count() == 100
+    assert read.count() < 20_000 / 10
