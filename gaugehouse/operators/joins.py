@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.expressions import column, columns
 from gaugehouse.operators.filters import filter_not_null
-from gaugehouse.operators.skew import ROWS_PER_TASK, find_hot_keys, hot_keys_among, join_null_safe, will_be_broadcast
+from gaugehouse.operators.skew import (
+    ROWS_PER_TASK,
+    HotKeys,
+    find_hot_keys,
+    hot_keys_among,
+    join_null_safe,
+    will_be_broadcast,
+)
 from gaugehouse.session import full_parallelism, run_together, task_count
 from gaugehouse.workspace import materialize
 
@@ -36,8 +43,20 @@ def lookup_join(
 
     Runs one sampling job over the facts, unless the lookup is small enough for Spark to broadcast it.
     """
-    join = join_null_safe if nulls_match else DataFrame.join
     hot = None if will_be_broadcast(lookup) else find_hot_keys(facts, on, rows_per_task)
+    return salted_join(facts, lookup, on, hot, how, nulls_match)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    hot: HotKeys | None,
+    how: Literal["left", "inner", "semi", "anti"] = "left",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """``lookup_join`` for facts whose hot keys are already known. Runs no job."""
+    join = join_null_safe if nulls_match else DataFrame.join
     if hot is None:
         joined = join(facts, lookup, list(on), how)
     else:
@@ -97,10 +116,13 @@ def join_full(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
     return reduce(lambda left, right: left.join(right, list(on), "full"), tables)
 
 
-def aligned_ratio(numerator: DataFrame, denominator: DataFrame, on: Sequence[str], value: str) -> DataFrame:
-    """Divide two keyed tables' ``value`` columns key by key. A key that one side lacks gives null, not 0."""
+def aligned_ratio(
+    numerator: DataFrame, denominator: DataFrame, on: Sequence[str], value: str, missing_numerator: float | None = None
+) -> DataFrame:
+    """Divide two keyed tables' ``value`` columns key by key. By default, a key that one side lacks gives null."""
     both = join_full([numerator, denominator.select(*columns(on), column(value).alias("_divisor"))], on)
-    return both.select(*columns(on), F.try_divide(column(value), "_divisor").alias(value))
+    dividend = F.coalesce(column(value), F.lit(missing_numerator))
+    return both.select(*columns(on), F.try_divide(dividend, "_divisor").alias(value))
 
 
 def _rows_per_key(tables: Sequence[DataFrame], on: Sequence[str], counts: Sequence[str]) -> DataFrame:

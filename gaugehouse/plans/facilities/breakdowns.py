@@ -17,7 +17,7 @@ from gaugehouse.plans.volumes.counts import units_processed
 def monthly_defect_rates(
     events: DataFrame, statuses: DataFrame, volumes: DataFrame, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Approved defective units per million processed, per facility and month; null if either is not reported.
+    """Approved defective units per million processed, per facility and month: 0 without defects, null without volume.
 
     The scorecard's quality line is a plain sum of units. This is the rate that makes facilities comparable.
     """
@@ -29,7 +29,7 @@ def monthly_defect_rates(
 
     defective = monthly(approved_events(events, statuses, cutoff), "event_date", "event_units")
     processed = monthly(filter_since(units_processed(volumes), "metric_date", cutoff), "metric_date", "volume_metric")
-    shares = aligned_ratio(defective, processed, keys, "units")
+    shares = aligned_ratio(defective, processed, keys, "units", missing_numerator=0)
     return shares.select(*keys, (F.col("units") * 1_000_000).alias("defects_per_million"))
 
 

@@ -6,6 +6,6 @@ WITH defective AS (
     WHERE metric_date >= TIMESTAMP '2024-12-31'
     GROUP BY ALL
 )
-SELECT facility_id, month, 1e6 * defective.units / nullif(processed.units, 0) AS defects_per_million
+SELECT facility_id, month, 1e6 * coalesce(defective.units, 0) / nullif(processed.units, 0) AS defects_per_million
 FROM defective FULL JOIN processed USING (facility_id, month)
 WHERE facility_id IS NOT NULL

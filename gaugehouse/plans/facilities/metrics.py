@@ -8,6 +8,7 @@ midnight, quality events from that midnight, and hours and buffer events from th
 """
 
 from datetime import date
+from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,9 @@ from gaugehouse.operators.filters import filter_after_day, filter_not_null, filt
 from gaugehouse.operators.joins import join_full, lookup_join
 from gaugehouse.operators.reshape import union_named
 from gaugehouse.plans.volumes.counts import units_processed
+from gaugehouse.session import run_together
 from gaugehouse.sources.tables import Warehouse
+from gaugehouse.workspace import materialize
 
 CUTOFF = date(2024, 12, 31)
 APPROVED = "approved"
@@ -173,10 +176,10 @@ def _snapshot_volumes(
         .agg(F.avg("total_value").alias("avg_value"))
         .withColumn("country", lookup("country_code", COUNTRY_NAMES, default=F.col("country_code")))
         .withColumn("week", week_of("snapshot_date"))
+        .join(eligible.select("country").distinct(), "country", "semi")
     )
+    weekly, snapshots = run_together(volumes.sparkSession, [partial(materialize, df) for df in (weekly, snapshots)])
     # A left join would gather the facilities under a few hundred country-weeks. Written as an inner join plus the
     # unmatched snapshots, it lets Spark broadcast the snapshots when they are small and leave the facilities spread.
-    unmatched = snapshots.join(eligible.select("country").distinct(), "country", "semi").join(
-        weekly.select("country", "week").distinct(), ["country", "week"], "anti"
-    )
+    unmatched = snapshots.join(weekly.select("country", "week").distinct(), ["country", "week"], "anti")
     return union_named([weekly.join(snapshots, ["country", "week"]), unmatched])

@@ -21,7 +21,7 @@ from gaugehouse.operators.reshape import melt, union_labelled
 from gaugehouse.session import run_together
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
 from gaugehouse.sources.tables import TableSource
-from gaugehouse.workspace import materialize
+from gaugehouse.workspace import stage
 
 STACKED_HOURS = ("metric_a_hours", "metric_b_hours", "metric_c_hours", "metric_d_hours")
 
@@ -67,7 +67,7 @@ def publish_pairing_study(
     """
     narrow = [_measured(hours_log.table("fact_performance")), _measured(event_log.table("fact_buffer_events"))]
     spark = narrow[0].sparkSession
-    performance, buffer_events = run_together(spark, [partial(materialize, log) for log in narrow])
+    performance, buffer_events = run_together(spark, [partial(stage, log, "log") for log in narrow])
     logs = {"performance": performance, "buffer_events": buffer_events}
     summaries = {
         **{f"{name}_numbers": partial(describe_numeric, log) for name, log in logs.items()},

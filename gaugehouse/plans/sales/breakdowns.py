@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import day_of, month_name, period_label
+from gaugehouse.functions.expressions import named
 from gaugehouse.functions.metrics import total
 from gaugehouse.operators.aggregates import category_shares, summarize
-from gaugehouse.operators.joins import lookup_join
+from gaugehouse.operators.joins import salted_join
 from gaugehouse.operators.ranking import descending, top_k
 from gaugehouse.operators.reshape import melt, union_labelled, union_named
+from gaugehouse.operators.skew import ROWS_PER_TASK, HotKeys, hot_keys_among, will_be_broadcast
 from gaugehouse.session import run_together
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
 from gaugehouse.sources.tables import Warehouse
@@ -65,9 +67,15 @@ STANDARD_FOCUS = SalesFocus()
 
 
 def count_sales(tables: SalesTables, focus: SalesFocus = STANDARD_FOCUS) -> SalesCounts:
-    """Reduce the sales along the three dimensions, side by side. Broken links give null labels or no row."""
-    counts = [_per_day(tables), _per_product(tables), _per_place(tables, focus)]
-    return SalesCounts(*run_together(tables.lineitem.sparkSession, [partial(materialize, df) for df in counts]))
+    """Reduce the sales along the three dimensions, with one scan each. Broken links give null labels or no row."""
+    spark = tables.lineitem.sparkSession
+    focus_parts = tables.part.where(F.col("p_brand") == focus.sub_category).withColumnRenamed("p_partkey", "l_partkey")
+    counting = [partial(materialize, df) for df in (_per_day(tables), _per_product(tables))]
+    if will_be_broadcast(focus_parts):
+        return SalesCounts(*run_together(spark, [*counting, partial(materialize, _per_place(tables, focus_parts))]))
+    days, products = run_together(spark, counting)
+    hot_parts = hot_keys_among(products, ["l_partkey"], F.col("sales"), ROWS_PER_TASK)
+    return SalesCounts(days, products, materialize(_per_place(tables, focus_parts, hot_parts)))
 
 
 def sales_breakdowns(counts: SalesCounts, focus: SalesFocus = STANDARD_FOCUS) -> DataFrame:
@@ -117,12 +125,12 @@ def _per_day(tables: SalesTables) -> DataFrame:
 def _per_product(tables: SalesTables) -> DataFrame:
     per_part = summarize(tables.lineitem, ["l_partkey"], {"sales": F.count("*")})
     described = per_part.join(tables.part, F.col("l_partkey") == F.col("p_partkey"), "left")
-    return described.select("p_name", "p_type", "p_brand", "sales").toDF("product", "category", "sub_category", "sales")
+    labels = {"product": "p_name", "category": "p_type", "sub_category": "p_brand"}
+    return described.select("l_partkey", *named(labels), "sales")
 
 
-def _per_place(tables: SalesTables, focus: SalesFocus) -> DataFrame:
-    focus_parts = tables.part.where(F.col("p_brand") == focus.sub_category)
-    sales = lookup_join(tables.lineitem, focus_parts.withColumnRenamed("p_partkey", "l_partkey"), ["l_partkey"])
+def _per_place(tables: SalesTables, focus_parts: DataFrame, hot_parts: HotKeys | None = None) -> DataFrame:
+    sales = salted_join(tables.lineitem, focus_parts, ["l_partkey"], hot_parts)
     sums = {"sales": F.sum("sales"), "focus_sales": F.sum("focus_sales")}
     per_order = summarize(sales, ["l_orderkey"], {"sales": F.count("*"), "focus_sales": F.count("p_brand")})
     ordered = per_order.join(tables.orders, F.col("l_orderkey") == F.col("o_orderkey"))

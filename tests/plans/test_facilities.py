@@ -1,4 +1,6 @@
-from datetime import date, datetime
+import re
+from collections import Counter
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pandas as pd
@@ -68,8 +70,14 @@ def test_the_scorecard_is_numbered_and_ordered_across_files(spark, odd_folder, t
     assert written.sort_values(["date", "facility_id", "row_num"]).index.is_monotonic_increasing
 
 
-def test_filters_reach_the_scans(spark, odd_folder):
-    plan = physical_plan(queries.performance_bps(spark, odd_folder))
+def test_the_scorecard_scans_each_fact_table_once(spark, odd_folder, written_plans):
+    queries.facility_scorecard(spark, odd_folder)
+    scans = Counter(re.findall(r"Location: .*/(fact_\w+)\.parquet", "\n".join(written_plans)))
+    assert scans == dict.fromkeys(metrics.FacilityTables._fields[1:], 1)
+
+
+def test_filters_reach_the_scans(spark, odd_folder, written_plans):
+    plan = physical_plan(queries.performance_bps(spark, odd_folder)) + "".join(written_plans)
     assert "GreaterThanOrEqual(start_time,2025-01-01T00:00)" in plan
     assert f"EqualTo(metric_type,{UNITS_PROCESSED})" in plan
     assert "total_hours" not in plan
@@ -120,6 +128,15 @@ def test_stopped_and_repeated_deliveries_give_the_metrics_of_all_facts(spark, od
     assert_matches_sql(store.metrics.read(), sql_definition("facility_day_metrics"), odd_folder)
 
 
+def test_a_delivery_may_touch_thousands_of_separate_days(spark, tmp_path):
+    events = [{"event_id": n, **FACILITY, "event_date": DAY + timedelta(days=2 * n), "event_units": n} for n in range(2_000)]
+    approvals = [{"event_id": n, "status": "approved"} for n in (0, 1_999)]
+    store = refresh.MetricsStore(spark, str(tmp_path / "store"))
+    store.apply(deliver(tmp_path / "history", fact_quality_events=events, fact_event_status=approvals))
+    assert len(store.metrics.last_changed_parts()) == 2_000
+    assert rows_of(store.metrics.read().select("total_event_units")) == [(0,), (1_999,)]
+
+
 def test_a_mistyped_delivery_is_not_recorded(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         refresh.MetricsStore(spark, str(tmp_path / "store")).apply(str(tmp_path / "absent"))
