@@ -1,12 +1,19 @@
 """Pearson correlations between columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.expressions import column, columns
 
+# The batches' moments of a matrix cell are merged by this many tasks, and their results by one.
+_MERGE_WAYS = 256
+
+_MOMENTS = ("mean_x", "mean_y", "xx", "yy", "xy", "low_x", "high_x", "low_y", "high_y")
+
 
 def correlation_matrix(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), full: bool = False) -> DataFrame:
     """``row_measure, column_measure, n, correlation`` per group, in one pass.
@@ -16,13 +23,22 @@ def correlation_matrix(df: DataFrame, names: Sequence[str], by: Sequence[str] =
     """
     size = len(names)
     cells = [row * size + other for row in range(size) for other in range(size) if full or other < row]
-    row, other = F.floor(F.col("_cell") / size).cast("int"), F.col("_cell") % size
+    figures = _grouped_figures(df, names, by, cells) if by else _overall_figures(df, names, cells)
+    labels, correlation = F.lit(list(names)), F.col("correlation")
+    return figures.select(
+        *columns(by),
+        F.get(labels, F.floor(F.col("_cell") / size).cast("int")).alias("row_measure"),
+        F.get(labels, F.col("_cell") % size).alias("column_measure"),
+        "n",
+        F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation).alias("correlation"),
+    )
+
 
-    # One small set of aggregates keyed by matrix cell stays in generated code; a set per cell would not.
+def _grouped_figures(df: DataFrame, names: Sequence[str], by: Sequence[str], cells: list[int]) -> DataFrame:
+    """A batch has too few rows of a group for matrix products, so each row is aggregated once per cell in the JVM."""
     measures = df.select(*columns(by), F.array(*(column(name).cast("double") for name in names)).alias("_measures"))
-    if not by:
-        measures = measures.union(df.sparkSession.range(1, numPartitions=1).select(F.lit(None)))
-    x, y = F.get("_measures", row), F.get("_measures", other)
+    x = F.get("_measures", F.floor(F.col("_cell") / len(names)).cast("int"))
+    y = F.get("_measures", F.col("_cell") % len(names))
     points = measures.withColumn("_cell", F.explode(F.lit(cells))).select(
         *columns(by), "_cell", F.when(y.isNotNull(), x).alias("_x"), F.when(x.isNotNull(), y).alias("_y")
     )
@@ -30,14 +46,59 @@ def correlation_matrix(df: DataFrame, names: Sequence[str], by: Sequence[str] =
     # Rounding can leave a constant column a tiny variance, so its range decides whether it varies.
     varies = (F.min("_x") < F.max("_x")) & (F.min("_y") < F.max("_y"))
     coefficient = F.try_divide(F.covar_pop("_x", "_y"), F.stddev_pop("_x") * F.stddev_pop("_y"))
-    figures = points.groupBy(*columns(by), "_cell").agg(
+    return points.groupBy(*columns(by), "_cell").agg(
         F.count("_x").alias("n"), F.when(varies, coefficient).alias("correlation")
     )
-    labels, correlation = F.lit(list(names)), F.col("correlation")
-    return figures.select(
-        *columns(by),
-        F.get(labels, row).alias("row_measure"),
-        F.get(labels, other).alias("column_measure"),
-        "n",
-        F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation).alias("correlation"),
+
+
+def _overall_figures(df: DataFrame, names: Sequence[str], cells: list[int]) -> DataFrame:
+    """Each Arrow batch gives the centred moments of all cells by a few masked matrix products."""
+    rows, others = np.divmod(np.array(cells, int), len(names))
+    fields = ["_cell", "n", *_MOMENTS]
+
+    def moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.array([own.to_numpy(zero_copy_only=False) for own in batch.columns])
+            present = ~np.isnan(values)
+            mask = present.astype(float)
+            centre = np.where(present, values, 0).sum(axis=1) / np.maximum(mask.sum(axis=1), 1)
+            centred = np.where(present, values - centre[:, None], 0)
+
+            # Entry (i, j) of each matrix describes measure i over the rows that also have measure j.
+            n, sums, raw_squares = mask @ mask.T, centred @ mask.T, centred**2 @ mask.T
+            shift = sums / np.maximum(n, 1)
+            means, squares, products = centre[:, None] + shift, raw_squares - sums * shift, centred @ centred.T
+            low, high = np.full(n.shape, -np.inf), np.full(n.shape, np.inf)
+            for i, j in np.argwhere(squares <= 1e-9 * raw_squares):
+                paired = values[i, present[i] & present[j]]
+                low[i, j], high[i, j] = paired.min(initial=np.inf), paired.max(initial=-np.inf)
+            found = [n.astype(int), means, means.T, squares, squares.T, products - sums * shift.T, low, high, low.T, high.T]
+            yield pa.record_batch([pa.array(cells, pa.int32()), *(matrix[rows, others] for matrix in found)], fields)
+
+    schema = ", ".join(["_cell int", "n long", *(f"{name} double" for name in _MOMENTS)])
+    partial = df.select(*(column(name).cast("double") for name in names)).mapInArrow(moments, schema)
+    every_cell = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(cells)).alias("_cell"))
+    partial = partial.unionByName(every_cell.withColumn("n", F.lit(0)), allowMissingColumns=True)
+    merged = _merged(_merged(partial.withColumn("_way", F.spark_partition_id() % _MERGE_WAYS), "_way"))
+    varies = (F.col("low_x") < F.col("high_x")) & (F.col("low_y") < F.col("high_y"))
+    coefficient = F.try_divide("xy", F.sqrt("xx") * F.sqrt("yy"))
+    return merged.select("_cell", "n", F.when(varies, coefficient).alias("correlation"))
+
+
+def _merged(partial: DataFrame, *more_keys: str) -> DataFrame:
+    """Combine centred moments per cell, adding what the distances between their means contribute."""
+    keys, n = ["_cell", *more_keys], F.col("n")
+    together = Window.partitionBy(keys)
+    means = {axis: F.try_divide(F.sum(n * F.col(f"mean_{axis}")).over(together), F.sum(n).over(together)) for axis in "xy"}
+    distance = {axis: F.col(f"mean_{axis}") - F.col(axis) for axis in "xy"}
+    return (
+        partial.withColumns(means)
+        .groupBy(keys)
+        .agg(
+            F.sum(n).alias("n"),
+            *(F.first(axis).alias(f"mean_{axis}") for axis in "xy"),
+            *(F.sum(F.col(a + b) + n * distance[a] * distance[b]).alias(a + b) for a, b in ("xx", "yy", "xy")),
+            *(F.min(f"low_{axis}").alias(f"low_{axis}") for axis in "xy"),
+            *(F.max(f"high_{axis}").alias(f"high_{axis}") for axis in "xy"),
+        )
     )
