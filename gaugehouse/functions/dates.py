@@ -76,6 +76,11 @@ def to_epoch_seconds(moment: ColumnOrName) -> Column:
     return days * 86_400 + minute_of_day(moment) * 60 + F.second(column(moment))
 
 
+def to_epoch_micros(moment: ColumnOrName) -> Column:
+    """Microseconds from 1970-01-01T00:00:00 to a wall-clock time."""
+    return F.call_function("div", column(moment) - wall_clock(EPOCH), F.expr("INTERVAL 1 MICROSECOND"))
+
+
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     """Epoch seconds as the wall-clock time in UTC."""
     return wall_clock(EPOCH) + F.expr("INTERVAL 1 SECOND") * column(seconds)

@@ -67,23 +67,28 @@ def running_total(
     name: str,
     by: Sequence[str] = (),
     total_name: str | None = None,
+    minima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add the sum of ``value`` up to and including each row within its group, nulls counting as 0.
 
-    ``total_name`` also adds the sum over the whole group. ``order_by`` should be unique within a group.
+    ``total_name`` also adds the sum over the whole group, and ``minima`` the smallest value so far of each expression.
+    ``order_by`` should be unique within a group.
     """
-    amount = F.coalesce(column(value), F.lit(0))
+    amount, minima = F.coalesce(column(value), F.lit(0)), minima or {}
     sliced = ordered_slices(df, [*by, *order_by])
+    carried = {own: f"_least_{position}" for position, own in enumerate(minima)}
 
     # Only a group that crosses a slice boundary needs an entry, so there are at most two entries per slice.
     group = Window.partitionBy(columns(by))
+    earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     crossing = (
         sliced.groupBy(SLICE, *columns(by))
-        .agg(F.sum(amount).alias("_sum"))
+        .agg(F.sum(amount).alias("_sum"), *(F.min(minima[own]).alias(least) for own, least in carried.items()))
         .select(
             SLICE,
             *columns(by),
-            F.sum("_sum").over(group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+            *(F.min(least).over(earlier).alias(least) for least in carried.values()),
+            F.sum("_sum").over(earlier).alias("_earlier"),
             F.sum("_sum").over(group).alias("_whole"),
             F.count("*").over(group).alias("_slices"),
         )
@@ -91,11 +96,12 @@ def running_total(
     )
 
     inside = Window.partitionBy(SLICE, *columns(by)).orderBy(sort_keys(order_by))
-    so_far = F.sum(amount).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    added = [(F.coalesce("_earlier", F.lit(0)) + so_far).alias(name)]
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = [(F.coalesce("_earlier", F.lit(0)) + F.sum(amount).over(so_far)).alias(name)]
     if total_name is not None:
         in_slice = F.sum(amount).over(inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         added.append(F.coalesce("_whole", in_slice).alias(total_name))
+    added += [F.least(least, F.min(minima[own]).over(so_far)).alias(own) for own, least in carried.items()]
     with_carry = join_null_safe(_one_task_each(sliced), F.broadcast(crossing), [SLICE, *by], "left")
     return with_carry.select(*columns(df.columns), *added)
 

@@ -16,11 +16,16 @@ from gaugehouse.plans.facilities.metrics import (
     daily_quality_units,
     work_intervals,
 )
-from gaugehouse.plans.forecasts.accuracy import daily_accuracy
+from gaugehouse.plans.forecasts.accuracy import daily_accuracy, has_positive_values
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
 from gaugehouse.sources.tables import Warehouse
 
-INPUT_TABLES = ("fact_forecast", "fact_performance", "fact_quality_events", "fact_event_status")
+INCIDENT_TABLES = ("fact_performance", "fact_quality_events", "fact_event_status")
+
+
+def read_inputs(warehouse: Warehouse) -> list[DataFrame]:
+    """The comparable forecasts, followed by the ``INCIDENT_TABLES``."""
+    return [warehouse.table("fact_forecast", where=has_positive_values()), *warehouse.tables(*INCIDENT_TABLES)]
 
 
 def downtimes(performance: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
@@ -95,5 +100,5 @@ def publish_incidents(
 
     The report has the table ``combined``.
     """
-    combined = accuracy_with_incidents(*warehouse.tables(*INPUT_TABLES), cutoff)
+    combined = accuracy_with_incidents(*read_inputs(warehouse), cutoff)
     return publish_report({"combined": combined}, output, file_format)

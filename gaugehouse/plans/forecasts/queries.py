@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugehouse.plans.forecasts import accuracy, incidents
+from gaugehouse.plans.forecasts import accuracy, downtime, incidents
 from gaugehouse.sources.tables import Warehouse, read_table
 from gaugehouse.workspace import scratch_folder
 
@@ -24,4 +24,15 @@ def forecast_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_miss_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downtime and incident load on days with aligned and missed forecasts, per region."""
-    return incidents.load_by_alignment(*Warehouse(spark, data_dir).tables(*incidents.INPUT_TABLES))
+    return incidents.load_by_alignment(*incidents.read_inputs(Warehouse(spark, data_dir)))
+
+
+def downtime_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published unbroken episodes of downtime per facility."""
+    return downtime.publish_episodes(Warehouse(spark, data_dir), scratch_folder(spark, "episodes")).table("episodes")
+
+
+def incidents_during_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published approved incidents, each with the downtime that was running when it happened."""
+    report = downtime.publish_downtime_incidents(Warehouse(spark, data_dir), scratch_folder(spark, "downtime"))
+    return report.table("incidents")
