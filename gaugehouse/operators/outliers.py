@@ -11,7 +11,7 @@ from gaugehouse.functions.expressions import ColumnOrName, all_of, column, colum
 from gaugehouse.functions.metrics import total
 from gaugehouse.operators.quantiles import FREQUENCY, VALUE, Distribution
 from gaugehouse.operators.reshape import melt, union_named
-from gaugehouse.operators.skew import ROWS_PER_TASK
+from gaugehouse.operators.skew import ROWS_PER_TASK, broadcast_if_small
 from gaugehouse.workspace import materialize
 
 # A value is an outlier if it lies more than this many interquartile ranges outside the quartiles.
@@ -39,6 +39,18 @@ def box_stats(
     )
 
 
+def with_box_band(df: DataFrame, value: ColumnOrName, boxes: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Add where each value lies in its group's ``box_stats``: 0 or 5 for an outlier, else its quarter from 1 to 4.
+
+    A value on a quartile is in the quarter below. A row without a value or a box gets null.
+    """
+    value, box = column(value), F.col("_box")
+    figures = broadcast_if_small(boxes.select(*columns(by), F.struct("*").alias("_box")))
+    quarter = 1 + sum((box[quartile] < value).cast("int") for quartile in ("q1", "median", "q3"))
+    band = F.when(value < box["whisker_low"], 0).when(value > box["whisker_high"], 5).otherwise(quarter)
+    return df.join(figures, list(by), "left").select(*columns(df.columns), band.alias(name))
+
+
 def trim_quantiles(df: DataFrame, names: Sequence[str], low: float = 0.025, high: float = 0.975) -> DataFrame:
     """Rows whose named columns all lie within their own quantiles, ends included; a null fails.
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators.correlation import correlation_matrix
 from gaugehouse.operators.filters import filter_not_null, lookup_key
-from gaugehouse.plans.facilities import breakdowns, integrity, metrics, pairing, scorecard, sla
+from gaugehouse.operators.reshape import union_named
+from gaugehouse.plans.facilities import breakdowns, integrity, metrics, pairing, rollups, scorecard, sla
 from gaugehouse.sources.tables import Warehouse, read_table
 from gaugehouse.workspace import scratch_folder
 
@@ -18,6 +19,12 @@ def facility_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.table("scorecard")
 
 
+def scorecard_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published weekly and annual figures of every scorecard metric, at three levels."""
+    report = rollups.publish_rollups(Warehouse(spark, data_dir), scratch_folder(spark, "rollups"))
+    return union_named(report.table(grain) for grain in rollups.GRAINS)
+
+
 def facility_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed, cost and quality side by side per facility and day."""
     return metrics.daily_metrics(metrics.FacilityTables.read(Warehouse(spark, data_dir)))

@@ -58,20 +58,14 @@ def scorecard(
     shuffle of the daily rows, before they multiply: every later step stays inside its partition.
     """
     sliced = ordered_slices(days, ["date", "facility_id"], full_parallelism(days.sparkSession))
-    lines = _metric_lines(sliced, sla_targets, metrics)
+    lines = metric_lines(sliced, sla_targets, metrics, carry=[SLICE])
     numbered = number_sliced_rows(
         lines, ["date", "facility_id", "process_type", "region", "metric_value"], sections=["rank"]
     )
-
-    def label(field: str) -> Column:
-        return F.get(F.lit([getattr(metric, field) for metric in metrics]), "rank")
-
     return numbered.sortWithinPartitions(sort_keys(["date", "facility_id", "row_num"])).select(
         "row_num",
         F.lit(CATEGORY).alias("category"),
-        label("subcategory").alias("subcategory"),
-        F.concat_ws(" - ", label("name"), "process_type").alias("metric"),
-        label("unit").alias("unit"),
+        *metric_labels(metrics),
         "date",
         *week_and_year("date"),
         "region",
@@ -96,7 +90,19 @@ def publish_scorecard(
     return publish_report({"scorecard": scorecard(days, sla_targets)}, output, file_format)
 
 
-def _metric_lines(days: DataFrame, sla_targets: Sequence[SlaTarget], metrics: Sequence[Metric]) -> DataFrame:
+def metric_labels(metrics: Sequence[Metric]) -> list[Column]:
+    """``subcategory, metric, unit`` for the ``rank`` and ``process_type`` of ``metric_lines``."""
+
+    def label(field: str) -> Column:
+        return F.get(F.lit([getattr(metric, field) for metric in metrics]), "rank")
+
+    name = F.concat_ws(" - ", label("name"), "process_type")
+    return [label("subcategory").alias("subcategory"), name.alias("metric"), label("unit").alias("unit")]
+
+
+def metric_lines(
+    days: DataFrame, sla_targets: Sequence[SlaTarget], metrics: Sequence[Metric], carry: Sequence[str] = ()
+) -> DataFrame:
     """``rank, process_type, metric_value`` for each day, without moving the days between partitions."""
     measured, targets_of = [], defaultdict(list)
     for rank, metric in enumerate(metrics):
@@ -111,6 +117,6 @@ def _metric_lines(days: DataFrame, sla_targets: Sequence[SlaTarget], metrics: Se
     return (
         # The targets are configuration that the caller holds in memory; they do not grow with the facts.
         days.join(F.broadcast(targets), "facility_id", "left")
-        .select(SLICE, "date", "facility_id", "region", F.inline(every_line))
+        .select(*carry, "date", "facility_id", "region", F.inline(every_line))
         .where(F.col("metric_value").isNotNull())
     )

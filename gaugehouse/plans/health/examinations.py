@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.metrics import binary_flag, body_mass_index, days_to_years
+from gaugehouse.operators.aggregates import value_counts
 from gaugehouse.operators.charts import facet_counts
 from gaugehouse.operators.correlation import correlation_matrix
-from gaugehouse.operators.outliers import trim_quantiles
+from gaugehouse.operators.outliers import box_stats, trim_quantiles
+from gaugehouse.operators.reshape import union_labelled
 from gaugehouse.operators.validation import rule_violations
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
 from gaugehouse.sources.tables import TableSource
+from gaugehouse.workspace import stage
 
 OVERWEIGHT_ABOVE = 25
 NORMAL_LEVEL = 1
@@ -20,7 +23,8 @@ PLAUSIBLE_RANGES = {"height": (100, 230), "weight": (30, 300), "ap_hi": (60, 260
 INDICATORS = ("cholesterol", "gluc", "smoke", "alco", "active")
 
 # The measures of the heat map, in the order of its rows and columns.
-MEASURES = ("age", "height", "weight", "ap_hi", "ap_lo", *INDICATORS, "cardio", "bmi", "overweight", "years_old")
+_RECORDED = ("age", "height", "weight", "ap_hi", "ap_lo", *INDICATORS, "cardio")
+MEASURES = (*_RECORDED, "bmi", "overweight", "years_old")
 
 
 def with_indicators(examinations: DataFrame) -> DataFrame:
@@ -47,6 +51,16 @@ def indicator_counts(examinations: DataFrame) -> DataFrame:
     return facet_counts(with_indicators(examinations), "cardio", INDICATORS)
 
 
+def first_look(examinations: DataFrame) -> DataFrame:
+    """Two charts in one table: box-plot figures of the cholesterol flag per glucose flag, and the rows per weight."""
+    flags = with_indicators(examinations).withColumn("x", F.col("gluc").cast("double"))
+    charts = {
+        "cholesterol_by_gluc": box_stats(flags, "cholesterol", ["x"]).drop("mean"),
+        "weight_counts": value_counts(examinations, "weight").toDF("x", "n"),
+    }
+    return union_labelled(charts, "chart")
+
+
 def measure_correlations(examinations: DataFrame) -> DataFrame:
     """Pairwise correlations over the examinations with plausible pressures and the central 95% of height and weight."""
     plausible = trim_quantiles(examinations, ["height", "weight"]).where(F.col("ap_lo") <= F.col("ap_hi"))
@@ -68,5 +82,5 @@ def publish_correlations(source: TableSource, output: str, file_format: FileForm
 
     The report has the table ``correlations``.
     """
-    examinations = source.table("health_survey")
+    examinations = stage(source.table("health_survey", _RECORDED), "examinations")
     return publish_report({"correlations": measure_correlations(examinations)}, output, file_format)

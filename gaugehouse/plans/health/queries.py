@@ -22,6 +22,11 @@ def examination_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return examinations.implausible_examinations(read_table(spark, data_dir, "health_survey"))
 
 
+def health_first_look(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cholesterol flag per glucose flag, and the number of examinations at each weight."""
+    return examinations.first_look(read_table(spark, data_dir, "health_survey"))
+
+
 def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many satisfaction scores are negative, neutral and positive."""
     return band_counts(read_table(spark, data_dir, "health_survey"), "score", SCORE_BANDS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators.charts import histogram
 from gaugehouse.operators.outliers import box_stats
-from gaugehouse.plans.sales import breakdowns, revenue
+from gaugehouse.plans.sales import breakdowns, profit, revenue
 from gaugehouse.sources.tables import Warehouse, read_table
 from gaugehouse.workspace import scratch_folder
 
@@ -15,6 +15,11 @@ def sales_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.table("breakdowns")
 
 
+def sales_profit_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published cost, price and profit of every sale, with its place among its country's and month's profits."""
+    return profit.publish_profit_study(Warehouse(spark, data_dir), scratch_folder(spark, "profit")).table("sales")
+
+
 def sales_revenue_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of adjusted revenue per nation, and per month of one year."""
     return revenue.revenue_boxes(*Warehouse(spark, data_dir).tables("lineitem", "orders", "customer", "nation"))

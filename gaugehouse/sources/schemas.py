@@ -102,6 +102,7 @@ SCHEMAS = {
         year_founded=BIGINT,
         select_investors=TEXT,
     ),
+    "company_corrections": schema_of(key_column=TEXT, key_value=TEXT, column_name=TEXT, new_value=TEXT, priority=BIGINT),
     "health_survey": schema_of(
         person_id=BIGINT,
         age=BIGINT,
@@ -126,13 +127,19 @@ SCHEMAS = {
     ),
     "price_responses": schema_of(response_id=BIGINT, symbol=TEXT, currency=TEXT, fetched_at=WALL_CLOCK, payload=TEXT),
     "lineitem": schema_of(
-        l_orderkey=BIGINT, l_partkey=BIGINT, l_quantity=DOUBLE, l_extendedprice=DOUBLE, l_shipdate=WALL_CLOCK
+        l_orderkey=BIGINT,
+        l_partkey=BIGINT,
+        l_linenumber=INT,
+        l_quantity=DOUBLE,
+        l_extendedprice=DOUBLE,
+        l_discount=DOUBLE,
+        l_shipdate=WALL_CLOCK,
     ),
     "orders": schema_of(o_orderkey=BIGINT, o_custkey=BIGINT),
     "customer": schema_of(c_custkey=BIGINT, c_nationkey=BIGINT),
     "nation": schema_of(n_nationkey=BIGINT, n_name=TEXT, n_regionkey=BIGINT),
     "region": schema_of(r_regionkey=BIGINT, r_name=TEXT),
-    "part": schema_of(p_partkey=BIGINT, p_name=TEXT, p_brand=TEXT, p_type=TEXT),
+    "part": schema_of(p_partkey=BIGINT, p_name=TEXT, p_brand=TEXT, p_type=TEXT, p_retailprice=DOUBLE),
 }
 
 # The stored types that are read as each declared type.

@@ -148,13 +148,20 @@ CHOICES: dict[str, dict[str, list]] = {
     "lineitem": {
         "l_orderkey": [0] * 20 + list(range(45)),
         "l_partkey": list(range(25)),
-        "l_quantity": [1.0, 2.0, 50.0],
+        "l_linenumber": [1, 2],
+        "l_quantity": [0.0, 1.0, 2.0, 50.0],
+        "l_discount": [0.0, 0.25],
         "l_extendedprice": [10.0, 20.5, 21.0, 22.0, 900.0],
         "l_shipdate": [datetime(1998, 5, 1), datetime(1998, 7, 31, 23), datetime(1998, 8, 1), datetime(1999, 5, 1)],
     },
     "orders": {"o_custkey": list(range(12))},
     "customer": {"c_nationkey": list(range(5))},
-    "part": {"p_name": list("abcdefghijklmno"), "p_brand": ["Brand#2", "Brand#22"], "p_type": ["ECONOMY", "LARGE"]},
+    "part": {
+        "p_name": list("abcdefghijklmno"),
+        "p_brand": ["Brand#2", "Brand#22"],
+        "p_type": ["ECONOMY", "LARGE"],
+        "p_retailprice": [0.5, 8.0],
+    },
 }
 
 SIZES = {"dim_facility": 12, "fact_event_status": 90, "price_responses": 60, "orders": 40, "customer": 10, "part": 22}
