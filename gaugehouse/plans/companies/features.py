@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.expressions import lookup
 from gaugehouse.operators.duplicates import flag_duplicates
 from gaugehouse.operators.encoding import code_table, one_hot, quantile_bin, with_codes
-from gaugehouse.operators.reshape import column_levels, union_labelled
-from gaugehouse.operators.validation import count_violations, patch_by_key, recode_values, rule_violations
+from gaugehouse.operators.reshape import column_levels
+from gaugehouse.operators.validation import patch_by_key, recode_values
+from gaugehouse.plans.companies.corrections import repair_checks
 from gaugehouse.plans.companies.listings import ROW_ID, parse_listings
-from gaugehouse.plans.companies.validation import repairable_rules
 from gaugehouse.session import run_together
 from gaugehouse.sources.reports import FileFormat, Report, publish_report
 from gaugehouse.sources.tables import TableSource
@@ -91,10 +91,5 @@ def publish_features(
     """
     raw = materialize(source.table("companies").drop("city", "select_investors"))
     repaired = repair_listings(raw, founding_years, spellings)
-    rules = repairable_rules()
-    checks = {
-        stage: count_violations(rule_violations(parse_listings(listings), rules), rules)
-        for stage, listings in {"before": raw, "after": repaired}.items()
-    }
-    tables = {"features": encode_listings(repaired), "checks": union_labelled(checks, "stage")}
+    tables = {"features": encode_listings(repaired), "checks": repair_checks(raw, repaired)}
     return publish_report(tables, output, file_format)

@@ -7,7 +7,8 @@ from gaugehouse.functions import text
 from gaugehouse.operators.columns import split_column
 from gaugehouse.operators.duplicates import keep_first
 from gaugehouse.operators.encoding import category_codes
-from gaugehouse.plans.companies import cohorts, gaps, markets, validation
+from gaugehouse.operators.validation import length_violations
+from gaugehouse.plans.companies import cohorts, gaps, investors, markets, validation
 from gaugehouse.plans.companies.listings import ROW_ID
 from gaugehouse.sources.tables import Warehouse, read_table
 from gaugehouse.workspace import scratch_folder
@@ -35,6 +36,17 @@ def company_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.table("violations")
 
 
+def name_length_violations(spark: SparkSession, data_dir: str, shortest: int = 8, longest: int = 15) -> DataFrame:
+    """The company and city names that are shorter or longer than allowed."""
+    return length_violations(read_table(spark, data_dir, "companies"), ROW_ID, ["company", "city"], shortest, longest)
+
+
+def investor_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published profile of every investor."""
+    report = investors.publish_investors(Warehouse(spark, data_dir), scratch_folder(spark, "investors"))
+    return report.table("investors")
+
+
 def keep_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first listing of every company name, and how many it has."""
     companies = read_table(spark, data_dir, "companies")
