@@ -3,6 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from gaugehouse.operators.validation import RejectedRowsError
+from gaugehouse.plans.exports.timestamps import publish_timed_lines
 from gaugehouse.plans.rates import comparison, exports, variance
 from gaugehouse.sources.csv import CsvFiles
 from gaugehouse.sources.reports import write_table
@@ -85,3 +86,39 @@ def test_each_split_folder_reads_alone_and_a_rerun_adds_nothing(spark, odd_folde
     assert rows_of(reports[0].table("lines")) == rows_of(reports[1].table("lines"))
     alone = spark.read.parquet(f"{reports[1].path('lines')}/process_group=PROCESS_A/shift=Day")
     assert 0 < alone.count() == reports[1].table("lines").where("process_group = 'PROCESS_A' AND shift = 'Day'").count()
+
+
+def test_shift_means_use_every_digit_and_subtract_long_warm_up_rates(spark, tmp_path):
+    warm_up = [("08:00", "0.99999999999999999", "-0.00000000000000001")] * variance.WARM_UP_LINES
+    readings = [("08:00", "1.0149999999999999", "1000000000000000000"), ("08:00", "1.015", "2")]
+    (tmp_path / "a.csv").write_text(export_text("a", 0, [*warm_up, *readings]))
+    [row] = variance.shift_summary(CsvFiles(spark, str(tmp_path)).table("rate_exports", variance.READING_COLUMNS)).collect()
+    assert (row.planned_average, row.actual_average) == (1.01, 5e17)
+
+
+def test_each_file_is_read_in_the_layout_of_most_of_its_lines(spark, tmp_path):
+    # Made-up times, some of them deliberately unreadable.
+    times = {
+        "british": ["02/04/2025 20:05:00", "30/03/2025 02:30:00", "30/03/2025 02:30:00", "04/13/2025 08:00:00", ""],
+        "either": ["02/04/2025 20:05:00"],
+        "twelve": ["4/2/2025 12:05:00 AM", "04/2/2025 8:05:00 PM", "4/2/2025 13:05:00 PM", "2/30/2025 8:05:00 PM"],
+        "none": ["pending"],
+    }
+    cells = [f"{name},{text}" for name, texts in times.items() for text in texts]
+    lines = ["line_id,export_file,interval_start_local", *(f"{number},{rest}" for number, rest in enumerate(cells))]
+    (tmp_path / "times.csv").write_text("\n".join(lines))
+
+    report = publish_timed_lines(CsvFiles(spark, str(tmp_path / "times.csv")), str(tmp_path / "out"))
+    assert rows_of(report.table("files")) == [
+        ("british", "day_first", False, 5, 3, 1, 1),
+        ("either", "month_first", True, 1, 1, 0, 0),
+        ("none", None, False, 1, 0, 0, 1),
+        ("twelve", "month_first_12h", False, 4, 1, 0, 3),
+    ]
+    parsed = dict(report.table("lines").select("line_id", "parsed_time").collect())
+    assert [parsed[line].isoformat() for line in (0, 1, 5, 6)] == [
+        "2025-04-02T20:05:00",
+        "2025-03-30T02:30:00",
+        "2025-02-04T20:05:00",
+        "2025-04-02T00:05:00",
+    ]
