@@ -10,18 +10,28 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from gaugehouse.operators.validation import RejectedRowsError
-from gaugehouse.plans.companies import cohorts, features, gaps, markets, overview, trend, validation
-from gaugehouse.plans.exports import inference
-from gaugehouse.plans.facilities import integrity, pairing, scorecard
+from gaugehouse.plans.companies import (
+    cohorts,
+    corrections,
+    features,
+    gaps,
+    investors,
+    markets,
+    overview,
+    trend,
+    validation,
+)
+from gaugehouse.plans.exports import inference, timestamps
+from gaugehouse.plans.facilities import integrity, pairing, rollups, scorecard
 from gaugehouse.plans.facilities.refresh import MetricsStore
 from gaugehouse.plans.facilities.sla import SlaTarget
-from gaugehouse.plans.forecasts import accuracy, incidents
+from gaugehouse.plans.forecasts import accuracy, downtime, incidents
 from gaugehouse.plans.forecasts.store import ForecastStore
 from gaugehouse.plans.health import demographics, examinations, risk
 from gaugehouse.plans.prices import history
 from gaugehouse.plans.prices.store import CandleStore
 from gaugehouse.plans.rates import comparison, exports, variance
-from gaugehouse.plans.sales import breakdowns
+from gaugehouse.plans.sales import breakdowns, profit
 from gaugehouse.plans.sites import review
 from gaugehouse.plans.volumes import periods
 from gaugehouse.session import build_session
@@ -70,19 +80,25 @@ OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
 # Jobs on several warehouse tables, each with its options.
 WAREHOUSE_JOBS = {
     "scorecard": (scorecard.publish_scorecard, "cutoff", "sla_targets"),
+    "scorecard-rollups": (rollups.publish_rollups, "cutoff", "sla_targets"),
     "integrity-audit": (integrity.publish_integrity_audit,),
     "forecast-incidents": (incidents.publish_incidents, "cutoff"),
+    "downtime-incidents": (downtime.publish_downtime_incidents, "cutoff"),
     "weekly-review": (review.publish_weekly_review, "run_id"),
     "sales-breakdowns": (breakdowns.publish_sales_breakdowns,),
+    "sales-profit": (profit.publish_profit_study, "focus_year"),
+    "company-corrections": (corrections.publish_corrections,),
 }
 
 # Jobs on a single table, from the warehouse or from CSV, each with its options.
 TABLE_JOBS = {
     "forecast-accuracy": (accuracy.publish_accuracy, "cutoff"),
+    "downtime-episodes": (downtime.publish_episodes, "cutoff"),
     "rate-review": (review.publish_rate_review,),
     "shift-variance": (variance.publish_shift_variance,),
     "rate-comparison": (comparison.publish_rate_comparison,),
     "ingest-rates": (exports.publish_typed_lines, "strict"),
+    "ingest-times": (timestamps.publish_timed_lines,),
     "split-rates": (exports.publish_split,),
     "price-history": (history.publish_price_history, "as_of", "days"),
     "price-rejects": (history.publish_rejects, "strict"),
@@ -93,6 +109,7 @@ TABLE_JOBS = {
     "company-markets": (markets.publish_markets,),
     "company-validation": (validation.publish_validation,),
     "company-features": (features.publish_features,),
+    "investors": (investors.publish_investors,),
     "valuation-trend": (trend.publish_valuation_trend,),
     "period-totals": (periods.publish_period_totals, "focus_year"),
     "demographics": (demographics.publish_demographics,),
