@@ -31,6 +31,11 @@ def named(expressions: Mapping[str, ColumnOrName]) -> list[Column]:
     return [column(expression).alias(name) for name, expression in expressions.items()]
 
 
+def struct_of(**fields: ColumnOrName) -> Column:
+    """A struct with these fields, in the order given."""
+    return F.struct(*named(fields))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and when there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

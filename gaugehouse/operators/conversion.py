@@ -25,7 +25,7 @@ def coerce_numeric(df: DataFrame, names: Sequence[str], data_type: str = "double
 
 
 def strictly_cast(text: ColumnOrName, data_type: DataType | str, name: str | None = None) -> Column:
-    """Text as ``data_type``. Null stays null; other text that does not fit fails the job, citing the column's ``name``."""
+    """Text as ``data_type``. Null stays null; other text that does not fit fails the job, citing ``name``."""
     failure = F.raise_error(F.concat(F.lit(f"cannot convert {name or text}: "), column(text)))
     return F.when(column(text).isNotNull(), F.coalesce(column(text).try_cast(data_type), failure))
 

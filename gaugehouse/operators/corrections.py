@@ -1,7 +1,7 @@
 """Repairing a table from a table of corrections, which may be as long as the table itself.
 
-An entry says: in the rows whose ``key_column`` holds ``key_value``, set ``column_name`` to ``new_value``. Both values are
-text and are converted to their column's type. Where entries compete for a cell, ``priority`` decides.
+An entry says: in the rows whose ``key_column`` holds ``key_value``, set ``column_name`` to ``new_value``. Both values
+are text and are converted to their column's type. Where entries compete for a cell, ``priority`` decides.
 """
 
 from collections.abc import Sequence
@@ -24,8 +24,8 @@ def apply_corrections(df: DataFrame, corrections: DataFrame, key_columns: Sequen
     """The corrected table, with the number of ``changed_cells`` in each row.
 
     Entries match the uncorrected values exactly, and a null key matches nothing. An entry for an earlier one of the
-    ``key_columns`` beats one for a later, then the higher priority wins, and then the greater new value. So the order and
-    the repetition of entries never matter. An entry for any other key, or for an unknown column, is an error.
+    ``key_columns`` beats one for a later, then the higher priority wins, and then the greater new value. So the
+    order and the repetition of entries never matter. An entry for any other key or an unknown column is an error.
     """
     types = {field.name: field.dataType for field in df.schema}
     kinds = corrections.select("key_column", "column_name").distinct()

@@ -67,12 +67,13 @@ def _overall_figures(df: DataFrame, names: Sequence[str], cells: list[int]) -> D
             # Entry (i, j) of each matrix describes measure i over the rows that also have measure j.
             n, sums, raw_squares = mask @ mask.T, centred @ mask.T, centred**2 @ mask.T
             shift = sums / np.maximum(n, 1)
-            means, squares, products = centre[:, None] + shift, raw_squares - sums * shift, centred @ centred.T
+            means, squares = centre[:, None] + shift, raw_squares - sums * shift
+            products = centred @ centred.T - sums * shift.T
             low, high = np.full(n.shape, -np.inf), np.full(n.shape, np.inf)
             for i, j in np.argwhere(squares <= 1e-9 * raw_squares):
                 paired = values[i, present[i] & present[j]]
                 low[i, j], high[i, j] = paired.min(initial=np.inf), paired.max(initial=-np.inf)
-            found = [n.astype(int), means, means.T, squares, squares.T, products - sums * shift.T, low, high, low.T, high.T]
+            found = [n.astype(int), means, means.T, squares, squares.T, products, low, high, low.T, high.T]
             yield pa.record_batch([pa.array(cells, pa.int32()), *(matrix[rows, others] for matrix in found)], fields)
 
     schema = ", ".join(["_cell int", "n long", *(f"{name} double" for name in _MOMENTS)])
@@ -89,7 +90,8 @@ def _merged(partial: DataFrame, *more_keys: str) -> DataFrame:
     """Combine centred moments per cell, adding what the distances between their means contribute."""
     keys, n = ["_cell", *more_keys], F.col("n")
     together = Window.partitionBy(keys)
-    means = {axis: F.try_divide(F.sum(n * F.col(f"mean_{axis}")).over(together), F.sum(n).over(together)) for axis in "xy"}
+    rows = F.sum(n).over(together)
+    means = {axis: F.try_divide(F.sum(n * F.col(f"mean_{axis}")).over(together), rows) for axis in "xy"}
     distance = {axis: F.col(f"mean_{axis}") - F.col(axis) for axis in "xy"}
     return (
         partial.withColumns(means)

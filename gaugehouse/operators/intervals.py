@@ -43,13 +43,14 @@ def merge_intervals(df: DataFrame, by: Sequence[str], start: str, end: str) -> D
         "elapsed_minutes": elapsed / _MICROS_PER_MINUTE,
         "booked_minutes": F.sum("micros") / _MICROS_PER_MINUTE,
     }
-    return summarize(running_total(swept, was_idle, ["moment"], "episode", by), [*by, "episode"], figures).drop("episode")
+    numbered = running_total(swept, was_idle, ["moment"], "episode", by)
+    return summarize(numbered, [*by, "episode"], figures).drop("episode")
 
 
 def covering_intervals(
     instants: DataFrame, intervals: DataFrame, by: Sequence[str], at: str, start: str, end: str, preference: Column
 ) -> DataFrame:
-    """For each distinct group and instant ``at``: how many intervals are ``covering`` it, and the ``preferred`` of them.
+    """For each distinct group and instant ``at``: how many intervals are ``covering`` it, and the ``preferred`` one.
 
     That is the smallest value of ``preference``, an expression on the intervals. Instants that none covers are absent.
 
@@ -85,7 +86,8 @@ def covering_intervals(
     probes = placed(on_levels.withColumn("micros", to_epoch_micros(at)), column(at))
 
     both = union_named([marks, probes]).withColumn("is_probe", column(at).isNotNull())
-    walked = running_total(both, "count", ["way", "is_probe"], "covering", node, minima={"preferred": F.col("preference")})
+    best = {"preferred": F.col("preference")}
+    walked = running_total(both, "count", ["way", "is_probe"], "covering", node, minima=best)
     answers = walked.where(F.col("is_probe") & (F.col("covering") > 0))
     return summarize(answers, [*by, at], {"covering": F.sum("covering"), "preferred": F.min("preferred")})
 

@@ -61,9 +61,10 @@ def publish_investors(source: TableSource, output: str, file_format: FileFormat
 def _shared_companies(backed: DataFrame) -> DataFrame:
     """``investor, partner, companies``. Equal lists are counted first, so each is paired up only once."""
     syndicates = summarize(backed.where(F.size("investors") > 1), ["investors"], {"companies": F.count("*")})
-    blocks = syndicates.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("investors"), F.lit(_NAMES_PER_BLOCK))))
+    block_starts = F.sequence(F.lit(1), F.size("investors"), F.lit(_NAMES_PER_BLOCK))
     pairs = (
-        blocks.repartition(full_parallelism(backed.sparkSession), "investors", "first")
+        syndicates.withColumn("first", F.explode(block_starts))
+        .repartition(full_parallelism(backed.sparkSession), "investors", "first")
         .withColumn("investor", F.explode(F.slice("investors", F.col("first"), _NAMES_PER_BLOCK)))
         .withColumn("partner", F.explode("investors"))
         .where(F.col("investor") != F.col("partner"))

@@ -1,7 +1,7 @@
 """Loading exports whose files write their times in different layouts.
 
-``02/04/2025`` can be read in two ways, but a file keeps to one layout. So the layout is chosen per file, as the one that
-reads most of its lines, and never line by line.
+``02/04/2025`` can be read in two ways, but a file keeps to one layout. So the layout is chosen per file, as the one
+that reads most of its lines, and never line by line.
 """
 
 from collections.abc import Callable, Mapping
@@ -74,7 +74,8 @@ def parse_by_file(
     files = stage(files, "file-layouts")
 
     large_files = hot_keys_among(files, ["export_file"], F.col("lines"), ROWS_PER_TASK)
-    timed = salted_join(lines, files, ["export_file"], large_files).withColumn("parsed_time", F.get("readings", "choice"))
+    joined = salted_join(lines, files, ["export_file"], large_files)
+    timed = joined.withColumn("parsed_time", F.get("readings", "choice"))
     status = first_match([(F.isnull("raw_text"), MISSING), (F.isnull("parsed_time"), UNREADABLE)], PARSED)
     shown = ["line_id", "export_file", "raw_text", "layout", "ambiguous", "parsed_time", status.alias("status")]
     return {"lines": timed.select(shown), "files": files.drop("choice")}

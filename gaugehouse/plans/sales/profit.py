@@ -27,11 +27,11 @@ def priced_sales(tables: SalesTables, focus_year: int = FOCUS_YEAR) -> DataFrame
     buyers = tables.customer.join(countries, F.col("c_nationkey") == F.col("n_nationkey"))
     placed = lookup_join(tables.orders, buyers.select(F.col("c_custkey").alias("o_custkey"), "r_name"), ["o_custkey"])
     orders = placed.select(F.col("o_orderkey").alias("l_orderkey"), "r_name")
-    parts = tables.part.withColumnRenamed("p_partkey", "l_partkey")
+    lookups = {"l_orderkey": orders, "l_partkey": tables.part.withColumnRenamed("p_partkey", "l_partkey")}
 
-    hot = map_together(orders.sparkSession, lambda key: find_hot_keys(tables.lineitem, [key]), ["l_orderkey", "l_partkey"])
+    hot = map_together(orders.sparkSession, lambda key: find_hot_keys(tables.lineitem, [key]), lookups)
     sales = tables.lineitem
-    for key, lookup in (("l_orderkey", orders), ("l_partkey", parts)):
+    for key, lookup in lookups.items():
         sales = salted_join(sales, lookup, [key], hot[key])
 
     revenue = F.col("l_extendedprice") * (1 - F.col("l_discount"))

@@ -102,7 +102,9 @@ SCHEMAS = {
         year_founded=BIGINT,
         select_investors=TEXT,
     ),
-    "company_corrections": schema_of(key_column=TEXT, key_value=TEXT, column_name=TEXT, new_value=TEXT, priority=BIGINT),
+    "company_corrections": schema_of(
+        key_column=TEXT, key_value=TEXT, column_name=TEXT, new_value=TEXT, priority=BIGINT
+    ),
     "health_survey": schema_of(
         person_id=BIGINT,
         age=BIGINT,

@@ -43,7 +43,11 @@ def test_episodes_equal_a_walk_through_the_sorted_intervals(spark, spans):
 
 def test_covering_intervals_equal_a_test_of_every_pair(spark, spans):
     instants = [(site, at(micros)) for site in ("hot", "cold", "other", None) for micros in range(-950, 950)]
-    covering = {(s, t): [name for site, start, end, name in spans if s and site == s and start <= t < end] for s, t in instants}
+    covering = {
+        (place, moment): [name for site, start, end, name in spans if place and site == place and start <= moment < end]
+        for place, moment in instants
+    }
     asked = inline_table(spark, [*instants, *instants[:9], ("hot", None)], "site string, moment timestamp_ntz")
-    found = covering_intervals(asked, inline_table(spark, spans, SPANS), ["site"], "moment", "start", "end", F.col("name"))
+    intervals = inline_table(spark, spans, SPANS)
+    found = covering_intervals(asked, intervals, ["site"], "moment", "start", "end", F.col("name"))
     assert rows_of(found) == sorted((*instant, len(names), min(names)) for instant, names in covering.items() if names)

@@ -26,7 +26,10 @@ def test_a_measure_that_is_constant_beside_the_other_has_no_correlation(spark):
 
 def test_batches_with_different_means_merge_and_constants_stay_constant(spark):
     rows = spark.range(30_000, numPartitions=6).selectExpr(
-        "1e9 + id div 5000 AS step", "sin(id) + id / 9000 AS wave", "if(id % 2 = 0, 0.1, id) AS even", "if(id % 2 = 0, id, null) AS gaps"
+        "1e9 + id div 5000 AS step",
+        "sin(id) + id / 9000 AS wave",
+        "if(id % 2 = 0, 0.1, id) AS even",
+        "if(id % 2 = 0, id, null) AS gaps",
     )
     found = {(row[0], row[1]): row.correlation for row in correlation_matrix(rows, rows.columns).collect()}
     frame = rows.toPandas()

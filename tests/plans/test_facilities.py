@@ -129,7 +129,7 @@ def test_stopped_and_repeated_deliveries_give_the_metrics_of_all_facts(spark, od
 
 
 def test_a_delivery_may_touch_thousands_of_separate_days(spark, tmp_path):
-    events = [{"event_id": n, **FACILITY, "event_date": DAY + timedelta(days=2 * n), "event_units": n} for n in range(2_000)]
+    events = [{"event_id": n, **FACILITY, "event_date": DAY + timedelta(2 * n), "event_units": n} for n in range(2_000)]
     approvals = [{"event_id": n, "status": "approved"} for n in (0, 1_999)]
     store = refresh.MetricsStore(spark, str(tmp_path / "store"))
     store.apply(deliver(tmp_path / "history", fact_quality_events=events, fact_event_status=approvals))

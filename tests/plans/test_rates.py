@@ -92,7 +92,8 @@ def test_shift_means_use_every_digit_and_subtract_long_warm_up_rates(spark, tmp_
     warm_up = [("08:00", "0.99999999999999999", "-0.00000000000000001")] * variance.WARM_UP_LINES
     readings = [("08:00", "1.0149999999999999", "1000000000000000000"), ("08:00", "1.015", "2")]
     (tmp_path / "a.csv").write_text(export_text("a", 0, [*warm_up, *readings]))
-    [row] = variance.shift_summary(CsvFiles(spark, str(tmp_path)).table("rate_exports", variance.READING_COLUMNS)).collect()
+    lines = CsvFiles(spark, str(tmp_path)).table("rate_exports", variance.READING_COLUMNS)
+    [row] = variance.shift_summary(lines).collect()
     assert (row.planned_average, row.actual_average) == (1.01, 5e17)
 
 

@@ -106,7 +106,8 @@ def test_sales_profits(spark, shop, tmp_path):
     ]
     assert rows_of(report.table("country_boxes"))[1] == ("EUROPE", 4, 127.5, 8.75, 12.5, 131.25, 5, 15, 1)
     assert rows_of(report.table("month_boxes").select("month", "n")) == [(5, 3), (8, 1)]
-    assert rows_of(report.table("sub_categories")) == [(None, None, 1), ("ECONOMY", "Brand#1", 4), ("LARGE", "Brand#2", 1)]
+    counts = rows_of(report.table("sub_categories"))
+    assert counts == [(None, None, 1), ("ECONOMY", "Brand#1", 4), ("LARGE", "Brand#2", 1)]
 
 
 def test_sla_attainment_and_process_subtotals(spark, tmp_path):
@@ -123,7 +124,8 @@ def test_sla_attainment_and_process_subtotals(spark, tmp_path):
         start_time=MONDAY,
     )
     folder = save_warehouse(tmp_path, fact_performance=intervals)
-    assert rows_of(facilities.sla_attainment(spark, folder)) == [("FAC001", "ProcessA", MONDAY.date(), 90, 2, 1, 50, 90.5)]
+    attained = rows_of(facilities.sla_attainment(spark, folder))
+    assert attained == [("FAC001", "ProcessA", MONDAY.date(), 90, 2, 1, 50, 90.5)]
     assert rows_of(facilities.process_hours_subtotals(spark, folder)) == [
         ("process", "G", "ProcessA", 2, 6),
         ("process", "G", "ProcessB", 1, 0),
@@ -134,7 +136,8 @@ def test_sla_attainment_and_process_subtotals(spark, tmp_path):
 
 def test_site_trends_and_changes(spark, tmp_path):
     rows = [("S", "metric_a_rate", MONDAY, rate) for rate in (0.25, 0.5, 0.75, 4)]
-    rows += [("S", "metric_b_value", later(days), value) for days, value in [(0, 4), (6, 6), (7, 15), (21, 1), (364, 5)]]
+    values = {0: 4, 6: 6, 7: 15, 21: 1, 364: 5}
+    rows += [("S", "metric_b_value", later(days), value) for days, value in values.items()]
     folder = save_warehouse(tmp_path, fact_volume=volume_rows(*rows, ("S", "metric_c_count", MONDAY, None)))
     assert rows_of(sites.site_weekly_trends(spark, folder)) == [
         ("S", 202502, 0.625, 10, 0, None),
@@ -153,20 +156,20 @@ def test_site_trends_and_changes(spark, tmp_path):
 
 def test_volume_trends_and_largest_reports(spark, tmp_path):
     rising = [("A", UNITS_PROCESSED, datetime(2025, 1, 1 + day), 100 + 2 * day) for day in range(11)]
-    folder = save_warehouse(tmp_path, fact_volume=volume_rows(*rising, ("B", UNITS_PROCESSED, MONDAY, 7), ("C", "x", MONDAY, 999)))
+    others = [("B", UNITS_PROCESSED, MONDAY, 7), ("C", "another type", MONDAY, 999)]
+    folder = save_warehouse(tmp_path, fact_volume=volume_rows(*rising, *others))
     expected = [("A", 11, 2.0, 100.0, date(2025, 2, 8), 176.0), ("B", 1, None, None, date(2025, 2, 3), None)]
     assert_same_rows(volumes.facility_volume_trends(spark, folder).collect(), expected)
     assert sorted(row[-1] for row in volumes.largest_volume_reports(spark, folder).collect()) == [*range(102, 121, 2)]
 
 
 def test_a_month_without_defects_has_the_rate_zero(spark, tmp_path):
-    processed = [("A", UNITS_PROCESSED, datetime(2025, month, 9), units) for month, units in [(1, 2_000), (2, 500), (3, 0)]]
+    days = {month: datetime(2025, month, 9) for month in (1, 2, 3, 4)}
+    processed = [("A", UNITS_PROCESSED, days[month], units) for month, units in [(1, 2_000), (2, 500), (3, 0)]]
     folder = save_warehouse(
         tmp_path,
         fact_volume=volume_rows(*processed),
-        fact_quality_events=records(
-            "event_id event_date", *((month, datetime(2025, month, 9)) for month in (1, 2, 3, 4)), facility_id="A", event_units=3
-        ),
+        fact_quality_events=records("event_id event_date", *days.items(), facility_id="A", event_units=3),
         fact_event_status=records("event_id", (1,), (3,), (4,), status="approved"),
     )
     found = rows_of(facilities.defects_per_million(spark, folder).drop("facility_id"))
@@ -174,9 +177,10 @@ def test_a_month_without_defects_has_the_rate_zero(spark, tmp_path):
 
 
 def test_same_day_pairs_ignore_other_mondays(spark, tmp_path):
+    hours = [(MONDAY, 1), (MONDAY, 2), (later(7), 50)]
     folder = save_warehouse(
         tmp_path,
-        fact_performance=records("start_time metric_a_hours", (MONDAY, 1), (MONDAY, 2), (later(7), 50), facility_id="A"),
+        fact_performance=records("start_time metric_a_hours", *hours, facility_id="A"),
         fact_buffer_events=records("minutes_affected", (10,), (20,), (30,), facility_id="A", event_start=MONDAY),
     )
     found = rows_of(facilities.same_day_pairing_totals(spark, folder).where("total > 0"))
@@ -185,19 +189,21 @@ def test_same_day_pairs_ignore_other_mondays(spark, tmp_path):
 
 def test_downtime_episodes_and_their_incidents(spark, tmp_path):
     spans = [("Pick", 0, 60), ("Sort", 10, 20), ("Pack", 10, 30), ("Load", 60, 90), ("Pick", 91, 100)]
-    stops = [(process, later(minutes=start), later(minutes=end)) for process, start, end in spans]
+    stops = [(process, later(minutes=start), later(minutes=end)) for process, start, end in spans] * 2
+    events = [(minute, later(minutes=minute)) for minute in (10, 30, 90)]
     folder = save_warehouse(
         tmp_path,
-        fact_performance=records("process_name start_time end_time", *stops, *stops, facility_id="A", facility_type="hub"),
-        fact_quality_events=records("event_id event_date", *((n, later(minutes=n)) for n in (10, 30, 90)), facility_id="A"),
+        fact_performance=records("process_name start_time end_time", *stops, facility_id="A", facility_type="hub"),
+        fact_quality_events=records("event_id event_date", *events, facility_id="A"),
         fact_event_status=records("event_id", (10,), (30,), (90,), status="approved"),
     )
     assert rows_of(forecasts.downtime_episodes(spark, folder)) == [
         ("A", MONDAY, later(minutes=90), 4, 3, 90, 120),
         ("A", later(minutes=91), later(minutes=100), 1, 1, 9, 9),
     ]
-    incidents = forecasts.incidents_during_downtime(spark, folder).select("event_id", "running_downtimes", "process_name")
-    assert rows_of(incidents) == [(10, 3, "Pack"), (30, 1, "Pick"), (90, 0, None)]
+    incidents = forecasts.incidents_during_downtime(spark, folder)
+    shown = rows_of(incidents.select("event_id", "running_downtimes", "process_name"))
+    assert shown == [(10, 3, "Pack"), (30, 1, "Pick"), (90, 0, None)]
 
 
 def test_readings_start_after_the_fifth_line(spark, tmp_path):
@@ -233,7 +239,8 @@ def test_examination_violations_and_first_look(spark, tmp_path):
 def test_each_forecast_column_gets_the_figures_of_its_type(spark, tmp_path):
     rows = [("north", 1, MONDAY), ("south", 3, later(4)), ("south", 5, None)]
     folder = save_warehouse(tmp_path, fact_forecast=records("region forecast_value_a forecast_timestamp", *rows))
-    figures = {name: [f for f in rest if f is not None] for name, *rest in profiles.describe_forecasts(spark, folder).collect()}
+    described = profiles.describe_forecasts(spark, folder).collect()
+    figures = {name: [figure for figure in rest if figure is not None] for name, *rest in described}
     assert figures["region"] == [3, 2, "south", 2]
     assert figures["forecast_value_a"] == [3, 3, 2, 1, 2, 3, 4, 5]
     assert figures["forecast_timestamp"] == [2, 1, *(later(days).date() for days in (0, 1, 2, 2, 3, 4))]
