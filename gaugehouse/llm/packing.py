@@ -23,9 +23,6 @@ ID_BYTES = 4
 # Best fit leaves hardly more padding on this many pieces than on a whole corpus.
 PIECES_PER_GROUP = 32_768
 
-# The larger a chunk, the smaller the share of its words that are distinct and have to be encoded.
-_TOKENIZING_BYTES = 24 << 20
-
 
 class OpenWindows:
     """Windows by their remaining capacity, in a segment tree whose nodes hold the largest capacity below them."""
@@ -85,22 +82,25 @@ def cut_documents(docs: DataFrame, tokenizer: TokenizerFile, window: int = WINDO
     document that a mix takes twice is packed twice. Other columns are ignored.
     """
 
+    def pieces_of(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> Columns:
+        doc_tokens = np.diff(offsets) + 1
+        pieces = run_offsets(-(-doc_tokens // window))
+        owners, starts = run_owners(pieces), run_positions(pieces) * window
+        lengths = np.minimum(doc_tokens[owners] - starts, window)
+        return {
+            "doc_id": doc_ids.take(owners),
+            "start": starts,
+            "length": lengths,
+            "doc_tokens": doc_tokens[owners],
+            "ids": binary_runs(np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), run_offsets(lengths)),
+        }
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = None
-        for chunk in chunks_of(batches, chunk_bytes=_TOKENIZING_BYTES):
-            encoder = encoder or WordwiseEncoder(tokenizer)
-            ids, offsets = encoder.encode(chunk["text"])
-            doc_tokens = np.diff(offsets) + 1
-            pieces = run_offsets(-(-doc_tokens // window))
-            owners, starts = run_owners(pieces), run_positions(pieces) * window
-            lengths = np.minimum(doc_tokens[owners] - starts, window)
-            yield {
-                "doc_id": chunk["doc_id"].take(owners),
-                "start": starts,
-                "length": lengths,
-                "doc_tokens": doc_tokens[owners],
-                "ids": binary_runs(np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), run_offsets(lengths)),
-            }
+        for batch in filter(len, batches):
+            encoder, chunks = encoder or WordwiseEncoder(tokenizer), list(chunks_of([batch]))
+            for chunk, encoded in zip(chunks, encoder.encode([chunk["text"] for chunk in chunks]), strict=True):
+                yield pieces_of(chunk["doc_id"], *encoded)
 
     return map_batches(id_and_text(docs), cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -59,13 +60,17 @@ class WordwiseEncoder:
         self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
         self._token_bytes[list(sizes)] = list(sizes.values())
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts without nulls, end to end, and the offsets of each text among them."""
-        data, text_offsets = string_bytes(texts)
-        bounds = _segment_bounds(data, text_offsets)
-        segments = binary_runs(data, bounds).dictionary_encode()
-        spread = self._encode_each(segments.dictionary).take(segments.indices)
-        return spread.values.to_numpy(), spread.offsets.to_numpy()[np.searchsorted(bounds, text_offsets)]
+    def encode(self, chunks: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each chunk of texts without nulls: their ids, end to end, and the offsets of each text among them.
+
+        The chunks share their distinct segments, but only one chunk's ids are in memory at a time.
+        """
+        segments, first_segments = zip(*map(_segments, chunks), strict=True)
+        encoded = pa.chunked_array(segments).dictionary_encode().combine_chunks()
+        ids_of = self._encode_each(encoded.dictionary)
+        for start, own, firsts in zip(run_offsets(list(map(len, segments))), segments, first_segments):
+            spread = ids_of.take(encoded.indices.slice(start, len(own)))
+            yield spread.values.to_numpy(), spread.offsets.to_numpy()[firsts]
 
     def _encode_each(self, segments: pa.Array) -> pa.LargeListArray:
         """The ids of each segment. Segments are passed in long strings wherever joining them moves no boundary."""
@@ -78,10 +83,13 @@ class WordwiseEncoder:
         return pa.LargeListArray.from_arrays(np.searchsorted(run_offsets(self._token_bytes[ids]), offsets), ids)
 
 
-def _segment_bounds(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' segments, and the offsets of each text among them."""
+    data, text_offsets = string_bytes(texts)
     is_bound = _ends_a_word(data)
     is_bound[text_offsets] = True
-    return np.flatnonzero(is_bound)
+    bounds = np.flatnonzero(is_bound)
+    return binary_runs(data, bounds), np.searchsorted(bounds, text_offsets)
 
 
 def _ends_a_word(data: np.ndarray) -> np.ndarray:
