@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,17 +114,16 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, pieces_per_group: int =
     are unique but may skip numbers. Existing columns of the two new names are replaced; no pieces give no rows.
     """
     staged = stage(pieces.drop("sequence_id", "offset"), "pieces")
-    groups = max(1, math.ceil(staged.count() / pieces_per_group))
-    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int")
-    dealt = staged.select(group.alias("group"), "doc_id", "start", "length", F.struct("*").alias("piece"))
+    return _pack(staged, staged.count() / pieces_per_group, window)
 
-    def pack(rows: pa.Table) -> Columns:
-        rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        numbers, offsets = best_fit_decreasing(rows["length"].to_numpy(), window)
-        return {"piece": rows["piece"], "sequence_id": numbers * groups + rows["group"][0].as_py(), "offset": offsets}
 
-    schema = f"piece struct<{staged.schema.toDDL()}>, sequence_id long, offset long"
-    return map_groups(dealt, "group", pack, schema, groups).select("piece.*", "sequence_id", "offset")
+def pack_documents(docs: DataFrame, tokenizer: TokenizerFile, window: int = WINDOW, end_id: int = 0) -> DataFrame:
+    """``cut_documents`` and ``pack_pieces`` in one step, in which the ids are shuffled once and never stored.
+
+    No token is shorter than a byte, so the texts' sizes bound the number of pieces before any is cut.
+    """
+    most_pieces = id_and_text(docs).agg(F.sum(F.floor(F.octet_length("text") / window) + 1)).first()[0] or 0
+    return _pack(cut_documents(docs, tokenizer, window, end_id), most_pieces / PIECES_PER_GROUP, window)
 
 
 def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -141,3 +141,18 @@ def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0)
         F.col("pieces.length").alias("lengths"),
         F.rpad(joined, window * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little"))).alias("ids"),
     )
+
+
+def _pack(pieces: DataFrame, least_groups: float, window: int) -> DataFrame:
+    groups = max(1, math.ceil(least_groups))
+    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int")
+    dealt = pieces.select(group.alias("group"), "doc_id", "start", "length", F.struct("*").alias("piece"))
+
+    def pack(rows: pa.Table) -> Columns:
+        order = pc.sort_indices(rows, [("doc_id", "ascending"), ("start", "ascending")]).to_numpy()
+        numbers, offsets = np.zeros((2, len(order)), np.int64)
+        numbers[order], offsets[order] = best_fit_decreasing(rows["length"].to_numpy()[order], window)
+        return {"piece": rows["piece"], "sequence_id": numbers * groups + rows["group"][0].as_py(), "offset": offsets}
+
+    schema = f"piece struct<{pieces.schema.toDDL()}>, sequence_id long, offset long"
+    return map_groups(dealt, "group", pack, schema, groups).select("piece.*", "sequence_id", "offset")

@@ -90,8 +90,12 @@ def test_ties_and_repeated_rows_pack_alike_in_any_partitioning(spark, tokenizer)
     assert len(packed(1)) == 40
 
 
-def test_no_documents_give_no_pieces(spark):
-    assert queries.packing_plan(documents(spark, [])).count() == 0
+@pytest.mark.parametrize("texts", [[], ODD_TEXTS])
+def test_packing_in_one_step_gives_the_same_pieces(spark, tokenizer, texts):
+    docs = documents(spark, texts)
+    packed = rows_of(packing.pack_documents(docs, tokenizer, 64))
+    assert packed == rows_of(packing.pack_pieces(packing.cut_documents(docs, tokenizer, 64), 64))
+    assert len(packed) == len(texts)
 
 
 def test_the_sample_corpus_packs_with_little_padding(spark, plain_ids):
