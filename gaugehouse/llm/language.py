@@ -80,15 +80,15 @@ def train_identifier(
     tolerance so that the share ``false_rejections`` of them would seem strange. All other documents are counted.
     """
     labelled = id_and_text(docs.where(F.col("lang").isNotNull()), "lang")
-    usable = labelled.where((F.octet_length("text") <= CALIBRATION_DOC_BYTES) & F.col("text").rlike(r"\p{L}"))
-    drawn = draw_rows(usable.drop("text"), "doc_id", calibration_docs * _CALIBRATION_STRIDE, labelled.count()).distinct()
-    numbered = drawn.withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("doc_id")))
+    drawn = draw_rows(labelled.drop("text"), "doc_id", calibration_docs * _CALIBRATION_STRIDE, labelled.count())
+    numbered = drawn.distinct().withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("doc_id")))
     chosen = [row.doc_id for row in numbered.where(F.col("number") % _CALIBRATION_STRIDE == 0).collect()]
-    set_aside = F.col("doc_id").isin(chosen)
+    set_aside = F.col("doc_id").isin(chosen) & (F.octet_length("text") <= CALIBRATION_DOC_BYTES)
 
     models = estimate_models(labelled.where(~F.coalesce(set_aside, F.lit(False))), order, max_grams=max_grams)
     identifier = LanguageIdentifier(models, order, np.zeros(len(models)))
-    examples = usable.where(set_aside).groupBy("doc_id").agg(F.min(F.struct("lang", "text"))).collect()
+    usable = labelled.where(set_aside & F.col("text").rlike(r"\p{L}"))
+    examples = usable.groupBy("doc_id").agg(F.min(F.struct("lang", "text"))).collect()
     known = [(language, text) for _, (language, text) in sorted(examples) if language in models]
     return _calibrated(identifier, known, false_rejections) if known else identifier
 
@@ -101,8 +101,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     """
     schema = "doc_id long, lang_pred string, score double, cross_entropy double, rejected boolean"
     if not identifier.models:
-        unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "cross_entropy": F.lit(None).cast("double"), "rejected": True}
-        return id_and_text(docs).select("doc_id", *(F.lit(value).alias(name) for name, value in unknown.items()))
+        unknown = F.struct("doc_id", *map(F.lit, [UNDETERMINED, 0.0, None, True])).cast(f"struct<{schema}>")
+        return id_and_text(docs).select(F.inline(F.array(unknown)))
 
     def classify(chunk: pa.RecordBatch) -> Columns:
         return {"doc_id": chunk["doc_id"], **identifier.classify(chunk["text"])}

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.expressions import columns, first_match
+from gaugehouse.functions.expressions import columns, first_match, named
 from gaugehouse.llm.permutation import permute, whole_quotient
 from gaugehouse.llm.quota_tree import split_quotas
 from gaugehouse.llm.texts import WORD_PATTERN
@@ -58,14 +58,15 @@ class Recipe:
 class Mix:
     """A planned mix.
 
-    ``sources`` has ``source, source_index, source_size, target, blocks``. ``documents`` has one row per input row:
-    the struct ``row`` of its carried columns, its ``size`` in words, its source's figures, the ``start`` of its words
-    in one pass over the source, and the number of ``copies`` that the mix takes.
+    ``sources`` has ``source, source_index, source_size, target, blocks``. ``documents`` has one row per input row: its
+    ``size`` in words, its source's figures, the ``start`` of its words in one pass over the source, and the number of
+    ``copies`` that the mix takes. Its ``row_key`` finds the struct ``row`` of its carried columns in ``rows``.
     """
 
     recipe: Recipe
     sources: DataFrame
     documents: DataFrame
+    rows: DataFrame
 
     def placed(self) -> DataFrame:
         """``documents`` once per copy, with its ``epoch`` and ``shard``; once with nulls if no copy is taken."""
@@ -87,8 +88,8 @@ class Mix:
         ranges = -(-tasks // self.recipe.shards)
         order = F.shiftrightunsigned(F.xxhash64(F.lit(self.recipe.seed), "doc_id", "epoch"), 1)
         task = F.col("shard") * ranges + whole_quotient(order, (1 << 63) // ranges - 1) % ranges
-        taken = self.placed().where(F.col("epoch").isNotNull())
-        dealt = taken.repartitionById(self.recipe.shards * ranges, task.cast("int"))
+        taken = self.placed().where(F.col("epoch").isNotNull()).select("row_key", "doc_id", "epoch", "shard")
+        dealt = self.rows.join(taken, "row_key").repartitionById(self.recipe.shards * ranges, task.cast("int"))
         return dealt.sortWithinPartitions(order).select("row", "epoch", "shard")
 
     def _block_shards(self) -> DataFrame:
@@ -109,19 +110,21 @@ def mix_sources(docs: DataFrame, recipe: Recipe, carry: Sequence[str] | None = N
 
     Each source's words come within half a document of its target, and its documents' numbers of copies differ by at
     most one. A null source is a source of its own, and a null text has no words. A source without words or weight
-    gives nothing. Repeated rows count as separate documents. Carried columns may have any names. The result depends only
-    on the rows and the recipe, and an empty table gives an empty mix.
+    gives nothing. Repeated rows count as separate documents, and carried columns may have any names. The result depends
+    only on the rows and the recipe, and an empty table gives an empty mix. The table of sources is handled by one task.
     """
-    carried = docs.columns if carry is None else carry
+    row = F.struct(*columns(docs.columns if carry is None else carry))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sized = stage(docs.select("doc_id", "source", size.alias("size"), F.struct(*columns(carried)).alias("row")), "sizes")
+    added = named({"size": size, "row_key": F.monotonically_increasing_id(), "row": row})
+    staged = stage(docs.select("doc_id", "source", *added), "sized-documents")
+    sized = staged.drop("row")
     sources = stage(_source_targets(sized, recipe), "sources")
 
     streamed = _with_starts(join_null_safe(sized, broadcast_if_small(sources), ["source"]), recipe.seed)
     # A copy is taken if the middle of its words lies before the target.
     passes = F.try_divide(F.col("target") - F.col("start") - F.col("size") / 2, F.col("source_size"))
     copies = F.least(F.greatest(F.ceil(passes), F.lit(0)), F.lit(recipe.max_epochs)).cast("int")
-    return Mix(recipe, sources, streamed.withColumn("copies", copies))
+    return Mix(recipe, sources, streamed.withColumn("copies", copies), staged.select("row_key", "row"))
 
 
 def _source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:

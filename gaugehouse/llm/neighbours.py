@@ -97,7 +97,7 @@ def usable_vectors(df: DataFrame) -> DataFrame:
 def build_index(
     df: DataFrame, pivots: int = PIVOTS, posted: int = POSTED_PIVOTS, shard_rows: int = SHARD_ROWS
 ) -> PermutationIndex:
-    """Index all ``usable_vectors`` of the commonest length. Only the ``pivots`` are a sample, drawn by a hash of the id.
+    """Index all ``usable_vectors`` of the commonest length. Only the ``pivots`` are a sample, drawn by hash.
 
     Of rows with the same id, the one with the smallest vector is indexed. An empty table gives an empty index.
     """
@@ -157,7 +157,8 @@ def nearest_neighbours(
     blocks = map_groups(_dealt(usable, block_count), "group", as_block, schema, block_count)
     visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(index.shard_count - 1))))
     tasks = task_count(queries.sparkSession, index.shard_count)
-    met = visits.repartitionById(tasks, "shard").join(index.shards.repartitionById(tasks, "shard").hint("merge"), "shard")
+    shards = index.shards.repartitionById(tasks, "shard").hint("merge")
+    met = visits.repartitionById(tasks, "shard").join(shards, "shard")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     candidates = map_batches(met, search, "query_id long, vec_id long, distance double")
     return candidates.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import factorize, run_maxima, run_offsets, run_owners, run_sums, string_bytes
-from gaugehouse.llm.texts import Columns, Words, id_and_text, map_chunks, split_words
+from gaugehouse.llm.texts import Columns, Words, per_text, split_words
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -104,12 +104,13 @@ def rule_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Every input row gives one row, repeated ones too, and other columns are ignored. A null text is measured as an
     empty one, which fails only for being too short. Texts of any length are measured whole.
     """
-    if len({rule.bit for rule in rules} & set(range(63))) != len(rules):
-        raise ValueError("each rule needs a bit of its own, from 0 to 62")
-    schema = ", ".join(f"{name} long" for name in ["doc_id", *MEASUREMENTS])
-    bits = (F.when(F.expr(rule.fails_when), 1 << rule.bit).otherwise(0) for rule in rules)
-    failures = reduce(operator.add, bits, F.lit(0).cast("long"))
-    return map_chunks(id_and_text(docs), _measure, schema).withColumn("failures", failures)
+    return _judged(docs, F.col("doc_id").cast("long"), rules)
+
+
+def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+    """The rows that the policy keeps, with all their columns. Each is judged by its own text, without a shuffle."""
+    judged = _judged(docs, F.struct("*").alias("row"), policy.rules)
+    return judged.where(policy.keeps(F.col("failures"))).select("row.*")
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
@@ -158,9 +159,18 @@ def policy_changes(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
     )
 
 
-def _measure(chunk: pa.RecordBatch) -> Columns:
-    words = split_words(chunk["text"])
-    return {"doc_id": chunk["doc_id"], **_word_measures(words), **_repetition(words), **_line_measures(chunk["text"])}
+def _judged(docs: DataFrame, carried: Column, rules: Sequence[Rule]) -> DataFrame:
+    if len({rule.bit for rule in rules} & set(range(63))) != len(rules):
+        raise ValueError("each rule needs a bit of its own, from 0 to 62")
+    measures = per_text(_measure, ", ".join(f"{name} long" for name in MEASUREMENTS))
+    measured = docs.select(carried, measures.alias("measures")).select("*", "measures.*").drop("measures")
+    bits = (F.when(F.expr(rule.fails_when), 1 << rule.bit).otherwise(0) for rule in rules)
+    return measured.withColumn("failures", reduce(operator.add, bits, F.lit(0).cast("long")))
+
+
+def _measure(texts: pa.Array) -> Columns:
+    words = split_words(texts)
+    return {**_word_measures(words), **_repetition(words), **_line_measures(texts)}
 
 
 def _word_measures(words: Words) -> Columns:

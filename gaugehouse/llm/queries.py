@@ -13,7 +13,7 @@ from gaugehouse.llm.packing import cut_documents, pack_pieces
 from gaugehouse.llm.quality import BASE_POLICY, apply_policy, rule_ledger
 from gaugehouse.llm.sharding import assign_shards
 from gaugehouse.llm.tokenization import TokenizerFile
-from gaugehouse.llm.toxicity import score_toxicity, train_toxicity
+from gaugehouse.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity
 from gaugehouse.llm.unigram import count_tokens, unigram_scores
 
 # The documents of this fold are never learned from, so that a model can be judged on them.
@@ -21,7 +21,6 @@ HELD_OUT_FOLD = 2
 CLASSIFIER_FOLDS = 4
 LANGUAGE_MODEL_FOLDS = 7
 
-TOXIC_FROM = 0.3
 SHARDS = 16
 QUERY_STRIDE = 100
 STANDARD_RECIPE = Recipe(cyclic_weights([1, 2, 3]), shards=SHARDS)
@@ -47,12 +46,7 @@ def toxicity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    return packing_plan(read_corpus_table(spark, data_dir))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """``packed_sequences`` for the given documents."""
-    pieces = cut_documents(docs, TokenizerFile.read())
+    pieces = cut_documents(read_corpus_table(spark, data_dir), TokenizerFile.read())
     return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
@@ -119,6 +113,6 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the shards of the standard mix take from each document, beside its source's target."""
     placed = mix_sources(read_corpus_table(spark, data_dir), STANDARD_RECIPE, carry=["doc_id"]).placed()
-    return placed.groupBy("doc_id", "size", "source_size", "target").agg(
-        (F.col("size") * F.count("shard")).alias("taken"), F.min("shard").alias("first_shard")
-    )
+    taken = (F.col("size") * F.count("shard")).alias("taken")
+    per_row = placed.groupBy("row_key", "doc_id", "size", "source_size", "target")
+    return per_row.agg(taken, F.min("shard").alias("first_shard")).drop("row_key")

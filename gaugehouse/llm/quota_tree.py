@@ -7,6 +7,7 @@ multivariate hypergeometric draw. Nodes are rows and draws are Spark expressions
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.expressions import struct_of
 from gaugehouse.llm.permutation import whole_quotient
 
 # Further than this many deviations and as many steps from the mean, probabilities are below what a double resolves.
@@ -23,18 +24,13 @@ def hypergeometric(total: Column, marked: Column, draws: Column, key: Column) ->
     lowest = F.greatest(F.lit(0), draws + marked - total, F.floor(draws * share - reach))
     highest = F.least(marked, draws, F.ceil(draws * share + reach))
 
-    def state(log_weight: Column, score: Column, count: Column) -> Column:
-        return F.struct(log_weight.alias("log_weight"), F.struct(score.alias("score"), count.alias("count")).alias("best"))
-
     def consider(so_far: Column, count: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(key, count), 12) + 0.5) / 2.0**52
-        rival = F.struct((so_far["log_weight"] - F.log(-F.log(uniform))).alias("score"), count.alias("count"))
+        rival = struct_of(score=so_far["log_weight"] - F.log(-F.log(uniform)), count=count)
         to_next = (marked - count) / (count + 1) * (draws - count) / (total - marked - draws + count + 1)
-        return F.struct(
-            (so_far["log_weight"] + F.log(to_next)).alias("log_weight"), F.greatest(so_far["best"], rival).alias("best")
-        )
+        return struct_of(log_weight=so_far["log_weight"] + F.log(to_next), best=F.greatest(so_far["best"], rival))
 
-    start = state(F.lit(0.0), F.lit(float("-inf")), lowest)
+    start = struct_of(log_weight=F.lit(0.0), best=struct_of(score=F.lit(float("-inf")), count=lowest))
     return F.aggregate(F.sequence(lowest, highest), start, consider, lambda end: end["best"]["count"])
 
 
@@ -57,8 +53,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
 
 def _share(source_index: Column, first: Column, blocks: Column) -> Column:
-    named = {"source_index": source_index, "first": first.cast("long"), "blocks": blocks.cast("long")}
-    return F.struct(*(value.alias(name) for name, value in named.items()))
+    return struct_of(source_index=source_index, first=first.cast("long"), blocks=blocks.cast("long"))
 
 
 def _halves(nodes: DataFrame, seed: int) -> DataFrame:
@@ -67,7 +62,7 @@ def _halves(nodes: DataFrame, seed: int) -> DataFrame:
     left_shards, left_total = F.col("left_shards"), F.col("left_total")
 
     def urn(remaining: Column, wanted: Column, drawn: Column) -> Column:
-        return F.struct(remaining.alias("remaining"), wanted.alias("wanted"), drawn.alias("drawn"))
+        return struct_of(remaining=remaining, wanted=wanted, drawn=drawn)
 
     def draw_source(state: Column, share: Column) -> Column:
         key = F.xxhash64(F.lit(seed), shard, shards, share["source_index"])
@@ -77,11 +72,12 @@ def _halves(nodes: DataFrame, seed: int) -> DataFrame:
             left = state["remaining"] - share["blocks"]
             return urn(left, state["wanted"] - count, F.array_append(state["drawn"], count))
 
+        # As a lambda's argument, the draw is evaluated once however often it is used.
         return F.transform(drawn, after)[0]
 
     def child(first_shard: Column, width: Column, blocks: Column, shares: Column) -> Column:
         present = F.filter(shares, lambda share: share["blocks"] > 0)
-        return F.struct(first_shard.alias("shard"), width.alias("shards"), blocks.alias("total"), present.alias("shares"))
+        return struct_of(shard=first_shard, shards=width, total=blocks, shares=present)
 
     full_urn = urn(total, left_total, F.array().cast("array<long>"))
     left = F.zip_with("shares", "drawn", lambda own, count: _share(own["source_index"], own["first"], count))

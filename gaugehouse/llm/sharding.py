@@ -35,7 +35,8 @@ class ShardLayout:
 
     def shard_and_slot(self, position: Column) -> list[Column]:
         """The shard that a position is dealt to, and its slot there."""
-        return [(position % self.shards).cast("int").alias("shard"), whole_quotient(position, self.shards).alias("slot")]
+        shard = (position % self.shards).cast("int")
+        return [shard.alias("shard"), whole_quotient(position, self.shards).alias("slot")]
 
     def row_number(self, shard: Column, slot: Column) -> Column:
         """The number of the row that lies in a slot."""

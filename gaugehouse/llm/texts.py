@@ -6,11 +6,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gaugehouse.functions.expressions import ColumnOrName, column
 from gaugehouse.llm.arrays import run_offsets, run_owners, run_sums
 from gaugehouse.session import task_count
 
@@ -101,6 +102,20 @@ def map_chunks(
     return map_batches(df, lambda batches: map(function, chunks_of(batches, sized_by, chunk_bytes)), schema)
 
 
+def per_text(function: Callable[[pa.Array], Columns], schema: str, text: ColumnOrName = "text") -> Column:
+    """A struct column of what ``function`` says about each text, with null read as empty. Other columns stay put."""
+    declared = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(declared)
+
+    def run(texts: pa.Array) -> pa.Array:
+        found = (function(chunk["text"]) for chunk in chunks_of([pa.record_batch({"text": texts})]))
+        table = pa.Table.from_batches([_record_batch(own, arrow_schema) for own in found], arrow_schema)
+        return table.to_struct_array().combine_chunks()
+
+    # Spark would copy a deterministic function into every filter on its result, and so run it twice.
+    return F.arrow_udf(run, declared).asNondeterministic()(F.coalesce(column(text), F.lit("")))
+
+
 def map_groups(df: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str, groups: int) -> DataFrame:
     """Apply ``function`` to each group of rows. The groups are dealt evenly to the tasks.
 

@@ -18,12 +18,13 @@ from gaugehouse.llm.arrays import binary_runs, factorize, run_maxima, unpacked
 from gaugehouse.llm.boosting import BoostedTrees, Isotonic, fit_isotonic, fit_trees, sigmoid
 from gaugehouse.llm.corpus import draw_rows
 from gaugehouse.llm.shingles import shingle_sets
-from gaugehouse.llm.texts import Columns, chunks_of, id_and_text, map_batches, map_chunks
+from gaugehouse.llm.texts import Columns, chunks_of, id_and_text, map_batches, map_chunks, per_text
 from gaugehouse.llm.toxicity_features import EVIDENCE_TIERS, Lexicon, dense_features, read_texts
 from gaugehouse.workspace import stage
 
 MAX_TRAINING_ROWS = 20_000
 FOLDS = 4
+TOXIC_FROM = 0.3
 
 # A term enters a lexicon only if toxic documents use it this often.
 _LEAST_SUPPORT = 2
@@ -82,11 +83,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Every input row gives one row, and other columns are ignored. A null text scores as an empty one.
     """
+    return docs.select(F.col("doc_id").cast("long"), _score(model).alias("score"))
 
-    def score(chunk: pa.RecordBatch) -> Columns:
-        return {"doc_id": chunk["doc_id"], "score": model.scores(chunk["text"])}
 
-    return map_chunks(id_and_text(docs), score, "doc_id long, score double")
+def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
+    """The rows that score below ``toxic_from``, with all their columns. Needs no shuffle."""
+    return docs.where(_score(model) < toxic_from)
+
+
+def _score(model: ToxicityModel) -> Column:
+    return per_text(lambda texts: {"score": model.scores(texts)}, "score double")["score"]
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

@@ -108,7 +108,8 @@ def _closeness(places: np.ndarray, targets: np.ndarray, offsets: np.ndarray) ->
     padded = np.concatenate([[-1], targets, offsets[-1:]])
     following = np.searchsorted(padded, places)
     before, after = padded[following - 1], padded[following]
-    return np.maximum((before >= offsets[text - 1]) / (1 + places - before), (after < offsets[text]) / (1 + after - places))
+    backwards = (before >= offsets[text - 1]) / (1 + places - before)
+    return np.maximum(backwards, (after < offsets[text]) / (1 + after - places))
 
 
 def _style_counts(words: Words) -> list[np.ndarray]:

@@ -69,12 +69,12 @@ def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark):
 
 
 def test_an_endless_conversation_is_formatted_in_segments(spark):
-    turns = spark.range(5_000).select(F.lit(1), "id", F.lit("assistant"), F.lit("x")).toDF("conv_id", "turn", "role", "text")
+    turns = spark.range(5_000).selectExpr("1 AS conv_id", "id AS turn", "'assistant' AS role", "'x' AS text")
     sizes = rows_of(chat.format_conversations(turns).select("segment", F.size("loss_spans")))
     assert sizes == [*enumerate([1_024] * 4 + [904])]
 
 
-@pytest.mark.parametrize("controls", [("<a>", "<a>b", "<c>", "<d>"), ("<<a>", "<b>", "<c>", "<d>"), ("", "[", "{", "(")])
+@pytest.mark.parametrize("controls", ["<a>,<a>b,<c>,<d>", "<<a>,<b>,<c>,<d>", ",[,{,("])
 def test_a_template_that_could_be_misread_is_refused(controls):
     with pytest.raises(ValueError, match="control string"):
-        chat.ChatTemplate(*controls)
+        chat.ChatTemplate(*controls.split(","))

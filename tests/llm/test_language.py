@@ -32,8 +32,8 @@ def kneser_ney_by_hand(training, order):
         if not gram:
             return 1 / kneser_ney.ALPHABET_SIZE
         seen = [count for other, count in counts[len(gram)].items() if other[:-1] == gram[:-1]]
-        kept = max(counts[len(gram)][gram] - kneser_ney.DISCOUNT, 0)
-        return (kept + kneser_ney.DISCOUNT * len(seen) * probability(gram[1:])) / sum(seen) if seen else probability(gram[1:])
+        kept, lower = max(counts[len(gram)][gram] - kneser_ney.DISCOUNT, 0), probability(gram[1:])
+        return (kept + kneser_ney.DISCOUNT * len(seen) * lower) / sum(seen) if seen else lower
 
     return probability
 

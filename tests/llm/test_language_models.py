@@ -35,10 +35,8 @@ def test_unigram_scores_equal_brute_force(spark, head_tokens):
     docs = with_clashing_columns(documents(spark, texts), "token count row")
     model = count_tokens(docs.where("doc_id % 2 = 1"))
     assert (model.tokens, model.distinct) == (counts.total(), len(counts))
-    expected = [
-        (n, len(own), sum(token in counts for token in own), sum(math.log10((counts[token] + 1) / total) for token in own))
-        for n, own in enumerate(tokens)
-    ]
+    scores = [sum(math.log10((counts[token] + 1) / total) for token in own) for own in tokens]
+    expected = [(n, len(own), sum(token in counts for token in own), scores[n]) for n, own in enumerate(tokens)]
     assert_same_rows(unigram_scores(docs.union(docs), model, head_tokens).collect(), expected * 2)
 
 

@@ -59,7 +59,8 @@ def test_among_many_copies_the_smallest_ids_win(spark):
 
 def test_unusable_and_repeated_rows_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
-    rows = [*enumerate(unusable, 10), (None, [1.0, 1.0]), (1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [9.0, 9.0]), (2, [0.0, 4.0])]
+    repeated = [(1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [9.0, 9.0]), (2, [0.0, 4.0])]
+    rows = [*enumerate(unusable, 10), (None, [1.0, 1.0]), *repeated]
     table = with_clashing_columns(inline_table(spark, rows, VECTORS), "group shard rank distance")
     assert rows_of(nearest_neighbours(table, build_index(table))) == [(1, 1, 2, 5), (2, 1, 1, 5)]
     assert neighbours.usable_vectors(table).count() == 5

@@ -8,6 +8,7 @@ import corpus_pipeline
 from gaugehouse.sources.tables import inline_table
 from gaugehouse.workspace import stage
 from tests.llm.corpora import DOCUMENTS, prose, with_clashing_columns
+from tests.support import data_folder, rows_of
 
 CLEAN = {number: prose(number, 70) for number in range(100)} | {100: prose("long", 20_000)}
 TOXIC = {number: f"{prose(number, 35)} you idiot, scum {prose(-number, 35)}" for number in range(200, 230)}
@@ -54,6 +55,14 @@ def test_every_copy_that_the_mix_takes_is_packed(outputs):
     assert Counter(ids_of(outputs["packing"].where("start = 0"))) == copies
 
 
+def test_the_command_writes_full_windows_in_shards(spark, tmp_path, monkeypatch):
+    arguments = ["--input", data_folder("sf0.001"), "--output", str(tmp_path / "shards"), "--shards", "2"]
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", *arguments])
+    corpus_pipeline.main()
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert rows_of(written.selectExpr("shard", "length(ids)").distinct()) == [(0, 4_096), (1, 4_096)]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     save_corpus(spark, tmp_path, {})
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -26,7 +26,7 @@ def test_a_slot_of_a_huge_corpus_is_found_without_any_table(spark):
     layout = ShardLayout(rows=10**15 + 7, shards=1_000, seed=3)
     placed = spark.range(layout.rows - 500, layout.rows).withColumn("position", layout.position(F.col("id")))
     slots = placed.select("id", *layout.shard_and_slot(F.col("position")))
-    assert all(number == back for number, back in slots.select("id", layout.row_number(slots.shard, slots.slot)).collect())
+    assert slots.where(layout.row_number(slots.shard, slots.slot) == slots.id).count() == 500
 
 
 @pytest.mark.usefixtures("like_a_cluster")

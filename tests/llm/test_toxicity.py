@@ -82,7 +82,8 @@ def test_held_out_labels_and_partitions_change_nothing(labelled):
     docs, labels = labelled
     held_out = in_fold(queries.HELD_OUT_FOLD, queries.CLASSIFIER_FOLDS)
     flipped = labels.withColumn("toxic", F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic")))
-    assert rows_of(queries.toxicity_verdicts(docs, labels)) == rows_of(queries.toxicity_verdicts(docs.coalesce(1), flipped))
+    expected = rows_of(queries.toxicity_verdicts(docs, labels))
+    assert rows_of(queries.toxicity_verdicts(docs.coalesce(1), flipped)) == expected
 
 
 @pytest.mark.parametrize("usable", ["false", "toxic = 0"])
