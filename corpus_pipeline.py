@@ -1,41 +1,45 @@
 """From raw documents to packed training sequences: toxicity, quality rules, near duplicates, mixing and packing.
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all of ``docs``, and returns what the next one reads. All but the
-last return the columns of ``docs``, whatever other columns it has. A null text is an empty one, and an empty table gives
-an empty table. The filters decide by ``doc_id``: rows that share one stay or go together, and rows without one go.
+last return the columns of ``docs``, whatever other columns it has. A null text is an empty one, and an empty table
+gives an empty table. Repeated rows pass the first two stages alike and are one document to the third.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.expressions import columns
-from gaugehouse.llm.corpus import read_corpus_table
+from gaugehouse.llm.corpus import in_fold, read_corpus_table
 from gaugehouse.llm.jaccard import drop_near_duplicates
 from gaugehouse.llm.mixing import mix_sources
-from gaugehouse.llm.quality import apply_policy, rule_ledger
-from gaugehouse.llm.queries import STANDARD_RECIPE, packing_plan, toxicity_verdicts
-from gaugehouse.operators.skew import broadcast_if_small
+from gaugehouse.llm.packing import assemble_sequences, pack_documents
+from gaugehouse.llm.quality import keep_passing
+from gaugehouse.llm.queries import CLASSIFIER_FOLDS, HELD_OUT_FOLD, SHARDS, STANDARD_RECIPE
+from gaugehouse.llm.sharding import assign_shards, write_shards
+from gaugehouse.llm.tokenization import TokenizerFile
+from gaugehouse.llm.toxicity import drop_toxic, train_toxicity
+from gaugehouse.session import build_session
 from gaugehouse.workspace import releasing_shuffles, stage
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents that the classifier, trained on the folder's ``labels``, finds toxic."""
-    verdicts = toxicity_verdicts(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return _without(docs, verdicts.where(F.col("predicted") == 1))
+def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Without the documents that the classifier finds toxic. It learns from the ``labels`` that are not held out."""
+    labels = read_corpus_table(spark, sf_dir, "labels").where(~in_fold(HELD_OUT_FOLD, CLASSIFIER_FOLDS))
+    return drop_toxic(docs, train_toxicity(docs, labels))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that the current quality policy rejects, which includes the empty ones."""
-    return _without(docs, apply_policy(rule_ledger(docs)).where(~F.col("kept")))
+    return keep_passing(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each group of near duplicates: that of the smallest id."""
-    return drop_near_duplicates(docs.where(F.col("doc_id").isNotNull()))
+    """One row for each group of near duplicates: that of the smallest id. Rows without an id all stay."""
+    return drop_near_duplicates(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +48,12 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row in the training sequences. A repeated document is packed each time."""
-    return packing_plan(docs)
+    """Every piece's token ids and its place in the training sequences. A repeated document is packed each time."""
+    return pack_documents(docs, TokenizerFile.read()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES: list[tuple[str, Stage]] = [
-    ("toxicity", drop_toxic),
+    ("toxicity", drop_toxic_documents),
     ("quality_rules", drop_low_quality),
     ("near_duplicates", keep_one_of_near_duplicates),
     ("mixing", mix_to_target_weights),
@@ -66,6 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = broadcast_if_small(stage(rejected.select("doc_id"), "rejected"))
-    return docs.where(F.col("doc_id").isNotNull()).join(ids, "doc_id", "anti").select(columns(docs.columns))
+def main() -> None:
+    """Run the pipeline, and write its padded sequences as shuffled shards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    parser.add_argument("--shards", type=int, default=SHARDS)
+    arguments = parser.parse_args()
+    packed = run(SparkSession.getActiveSession() or build_session("corpus-pipeline"), arguments.input)
+    write_shards(assign_shards(assemble_sequences(packed), arguments.shards, key=["sequence_id"]), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
