@@ -1,26 +1,28 @@
-"""Hashed-context bit predictors: what followed each context in the corpus, as log-odds for every bit of a byte.
+"""Hashed-context bit predictors: what followed each context in the corpus, as log-odds for every bit.
 
-A byte is predicted as two half-bytes. A context's hash picks 16 counters for the high half and, after them, 16 for each
-possible high half's low half. The odds of each of a half-byte's four bits follow from sums of those counters, so the
-corpus is counted per half-byte, and one table cell then holds four predictions.
+A context's hash and the node in the code tree pick a slot of 16 counters, one for each nibble. The odds of each of a
+nibble's four bits follow from sums of those counters. So the corpus is counted per nibble, and one table cell then
+holds four predictions.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from gaugehouse.llm.arrays import GOLDEN, binary_runs, run_offsets, run_sums, string_bytes, unpacked
+from gaugehouse.llm.arrays import GOLDEN, binary_runs, run_offsets, unpacked
+from gaugehouse.llm.nibbles import BLANK_HISTORY, NibbleCode, token_bytes
 from gaugehouse.llm.texts import Columns, chunks_of, map_batches
+from gaugehouse.workspace import stage
 
 # The contexts are the last so many bytes, and then the current word so far.
-ORDERS = (1, 3, 5)
+ORDERS = (2, 3, 4)
 PREDICTORS = len(ORDERS) + 1
-HISTORY_BYTES = 8
 
 # The word predictor has two to this power of slots, of 64 bytes each; the others have fewer.
 TABLE_BITS = 18
@@ -28,47 +30,21 @@ TABLE_BITS = 18
 # Log-odds are stored in signed bytes, in steps of this size.
 LOG_ODDS_STEP = 0.1
 
-END_OF_TEXT = 0x0A
-
-_FEWER_BITS = (6, 2, 1, 0)
-_PRIOR_COUNT = 0.4
+_FEWER_BITS = (4, 2, 1, 0)
+_PRIOR_COUNT = 0.1
 _STRIPE_CELLS = 1 << 12
-_COUNTING_BYTES = 1 << 15
 
+# The cells of this many nibbles stay in the processor's cache while they are counted.
+_COUNTING_STEP = 1 << 13
 
-@dataclass(frozen=True)
-class ByteStreams:
-    """Texts as the model reads them: words with A-Z in lower case, a space after each, and then ``END_OF_TEXT``.
+_EVERY_BYTE = np.uint64(0x0101010101010101)
 
-    Text ``i`` lies from ``offsets[i]`` to ``offsets[i + 1]``. For each byte there is its ``history``, the preceding
-    bytes of its text with the latest lowest, and its ``depth``, how many of those are of the same word.
-    """
 
-    data: np.ndarray
-    history: np.ndarray
-    depth: np.ndarray
-    offsets: np.ndarray
-
-
-def byte_streams(texts: pa.Array) -> ByteStreams:
-    """Prepare texts without nulls."""
-    raw, offsets = string_bytes(pc.ascii_lower(texts))
-    raw, offsets = np.insert(raw, offsets[1:], 0x20), offsets + np.arange(len(offsets))
-    blank = (raw == 0x20) | (raw - np.uint8(0x09) <= 4)
-    kept = ~blank
-    kept[1:] |= ~blank[:-1]
-    offsets = run_offsets(run_sums(kept, offsets))
-    data = np.insert(np.where(blank, np.uint8(0x20), raw)[kept], offsets[1:], END_OF_TEXT)
-    offsets += np.arange(len(offsets))
-
-    padded = np.concatenate([np.zeros(HISTORY_BYTES, np.uint8), data])
-    history = np.ndarray(len(data), ">u8", padded, strides=1).astype(np.uint64)
-    depth, in_word = np.zeros(len(data), np.uint8), np.ones(len(data), bool)
-    for known in range(HISTORY_BYTES):
-        history[(offsets[:-1] + known)[np.diff(offsets) > known]] &= np.uint64(256**known - 1)
-        in_word &= padded[HISTORY_BYTES - known - 1 :][: len(data)] > 0x20
-        depth += in_word
-    return ByteStreams(data, history, depth, offsets)
+def word_masks(history: np.ndarray) -> np.ndarray:
+    """The bits of each history that lie after its latest space. Subtracting 1 from every byte finds the lowest 0."""
+    spaces_as_zeros = history ^ np.uint64(BLANK_HISTORY)
+    found = (spaces_as_zeros - _EVERY_BYTE & ~spaces_as_zeros) >> np.uint64(7) & _EVERY_BYTE
+    return found - np.uint64(1) & ~found
 
 
 class TableLayout:
@@ -78,37 +54,51 @@ class TableLayout:
         bits = [max(table_bits - fewer, 8) for fewer in _FEWER_BITS]
         self._shifts = [np.uint64(64 - own) for own in bits]
         self._starts = run_offsets([(16 << own) + _STRIPE_CELLS for own in bits])
-        self._masks = np.array([256**length - 1 for length in range(HISTORY_BYTES + 1)], np.uint64)
         self.size = int(self._starts[-1])
 
-    def cells(self, streams: ByteStreams, places: np.ndarray | slice) -> np.ndarray:
-        """The cells of the bytes at some places, by predictor, place and half-byte."""
-        history, data = streams.history[places], streams.data[places].astype(np.int64)
-        high, low = data >> 4, data + 16
-        masks = [*self._masks[list(ORDERS)], self._masks.take(streams.depth[places])]
-        cells = np.empty((PREDICTORS, *data.shape, 2), np.int64)
-        for predictor, mask in enumerate(masks):
-            slot = ((history & mask) * GOLDEN >> self._shifts[predictor]).view(np.int64)
-            first = 16 * slot + self._starts[predictor]
-            np.add(first, high, out=cells[predictor, ..., 0])
-            np.add(first, low, out=cells[predictor, ..., 1])
+    def cells(self, history: np.ndarray, in_word: np.ndarray, branches: np.ndarray) -> np.ndarray:
+        """The cell of each nibble, given its ``word_masks``, with a last axis for the predictor."""
+        cells, branches = np.empty((*history.shape, PREDICTORS), np.int64), branches.astype(np.int64)
+        for predictor, mask in enumerate([*(np.uint64(256**order - 1) for order in ORDERS), in_word]):
+            slot = history & mask
+            slot *= GOLDEN
+            slot >>= self._shifts[predictor]
+            first = slot.view(np.int64)
+            first <<= 4
+            first += self._starts[predictor]
+            np.add(first, branches, out=cells[..., predictor])
         return cells
 
 
 @dataclass(frozen=True)
 class BitPredictors:
-    """For each cell, four signed bytes: the log-odds that each bit of the cell's half-byte is what it is."""
+    """For each cell, four signed bytes: the log-odds that each bit of the cell's nibble is what it is."""
 
     layout: TableLayout
     table: np.ndarray
 
-    def log_odds(self, streams: ByteStreams, places: np.ndarray) -> np.ndarray:
-        """Log-odds of the actual bits, in units of ``LOG_ODDS_STEP``, by predictor, place and bit."""
-        return self.table.take(self.layout.cells(streams, places)).view(np.int8).astype(np.float32)
+    def log_odds(self, history: np.ndarray, in_word: np.ndarray, branches: np.ndarray) -> np.ndarray:
+        """Log-odds of the actual bits in units of ``LOG_ODDS_STEP``. The last axis runs by predictor, then by bit."""
+        return self.table.take(self.layout.cells(history, in_word, branches)).view(np.int8).astype(np.float32)
 
 
-def count_contexts(texts: DataFrame, table_bits: int = TABLE_BITS) -> tuple[BitPredictors, BitPredictors]:
-    """Predictors from the ``text`` of the rows that are not ``set_aside``, and from all rows, in one pass.
+@dataclass(frozen=True)
+class CountedContexts:
+    """The stored stripes of two tables: the ``partial`` one lacks the texts that were set aside."""
+
+    layout: TableLayout
+    stripes: DataFrame
+
+    def predictors(self, which: Literal["partial", "whole"]) -> BitPredictors:
+        """Fetch one of the tables. Its size is fixed by the layout."""
+        table = np.zeros(self.layout.size, np.uint32).reshape(-1, _STRIPE_CELLS)
+        for batch in self.stripes.select("stripe", which).toArrow().to_batches():
+            table[batch["stripe"].to_numpy()] = unpacked(batch[which], np.uint32).reshape(-1, _STRIPE_CELLS)
+        return BitPredictors(self.layout, table.ravel())
+
+
+def count_contexts(texts: DataFrame, code: NibbleCode, table_bits: int = TABLE_BITS) -> CountedContexts:
+    """Count what follows each context in every ``text``, with and without the rows that are ``set_aside``.
 
     Each task counts into a table of fixed size. The tables are summed in stripes, so no context is a hot key.
     """
@@ -119,9 +109,10 @@ def count_contexts(texts: DataFrame, table_bits: int = TABLE_BITS) -> tuple[BitP
         counts = np.zeros((2, layout.size), np.uint32)
         for chunk in chunks_of(batches):
             for own, flag in zip(counts, (False, True), strict=True):
-                streams = byte_streams(chunk["text"].filter(pc.equal(chunk["set_aside"], flag)))
-                for start in range(0, len(streams.data), _COUNTING_BYTES):
-                    np.add.at(own, layout.cells(streams, slice(start, start + _COUNTING_BYTES)).ravel(), np.uint32(1))
+                streams = code.spell(*token_bytes(chunk["text"].filter(pc.equal(chunk["set_aside"], flag))))
+                for start in range(0, len(streams.history), _COUNTING_STEP):
+                    history, branches = (run[start:][:_COUNTING_STEP] for run in (streams.history, streams.branches))
+                    np.add.at(own, layout.cells(history, word_masks(history), branches).ravel(), np.uint32(1))
         for flag, own in enumerate(counts):
             cells = np.flatnonzero(own)
             bounds = np.searchsorted(cells, np.arange(stripes + 1) * _STRIPE_CELLS)
@@ -143,19 +134,14 @@ def count_contexts(texts: DataFrame, table_bits: int = TABLE_BITS) -> tuple[BitP
             "whole": [_stretched(counts.sum(axis=0)).tobytes() for counts in sums.values()],
         }
 
-    counted = map_batches(texts.select("text", "set_aside"), count, "stripe int, set_aside int, cells binary, counts binary")
-    merged = map_batches(counted.repartition("stripe"), merge, "stripe int, partial binary, whole binary").toArrow()
-
-    def predictors(name: str) -> BitPredictors:
-        table = np.zeros((stripes, _STRIPE_CELLS), np.uint32)
-        table[merged["stripe"].to_numpy()] = unpacked(merged[name], np.uint32).reshape(-1, _STRIPE_CELLS)
-        return BitPredictors(layout, table.ravel())
-
-    return predictors("partial"), predictors("whole")
+    schema = "stripe int, set_aside int, cells binary, counts binary"
+    counted = map_batches(texts.select("text", "set_aside"), count, schema)
+    merged = map_batches(counted.repartition("stripe"), merge, "stripe int, partial binary, whole binary")
+    return CountedContexts(layout, stage(merged, "bit-predictors"))
 
 
 def _stretched(counts: np.ndarray) -> np.ndarray:
-    """From counts of half-bytes, 16 to a slot, to each one's four log-odds. A bit's two values get opposite ones."""
+    """From counts of nibbles, 16 to a slot, to each one's four log-odds. A bit's two values get opposite ones."""
     log_odds = np.empty((len(counts), 4), np.int8)
     for bit in (3, 2, 1, 0):
         zeros, ones = counts[0::2], counts[1::2]

@@ -16,29 +16,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.bit_predictors import (
-    HISTORY_BYTES,
     LOG_ODDS_STEP,
     PREDICTORS,
     TABLE_BITS,
     BitPredictors,
-    ByteStreams,
-    byte_streams,
     count_contexts,
+    word_masks,
 )
 from gaugehouse.llm.boosting import sigmoid
+from gaugehouse.llm.nibbles import HISTORY_BYTES, NibbleCode, NibbleStreams, fit_code, token_bytes
 from gaugehouse.llm.texts import Columns, chunks_of, id_and_text, map_batches, map_chunks
 
-# The weights are updated after every block of this many bytes.
-BLOCK_BYTES = 256
-LEARNING_RATE = 0.002
+# The weights are updated after every block of nibbles. Once they have settled in a long text, blocks are longer and
+# each nibble moves the weights less.
+BLOCK_NIBBLES = 256
+SETTLED_AFTER = 4_096
+SETTLED_BLOCK_NIBBLES = 1_024
+LEARNING_RATE = 0.004
 
 # One training text in this many teaches the mixer, with predictors that have not seen it.
 TUNING_SHARE = 16
 
 # Texts that are read side by side, so that a step's arrays are large enough for NumPy and still fit the cache.
-_LANES = 24
+_LANES = 32
+
+# A byte's first nibble is gated by its depth in the word, and all later nibbles share the last gate.
+_GATES = HISTORY_BYTES + 2
 
-_GATES = HISTORY_BYTES + 1
 _LARGEST_UPDATE = 0.25
 _LARGEST_LOG_ODDS = 12
 _BUCKETS_PER_UNIT = 8
@@ -48,11 +52,12 @@ _MAP_PRIOR = 50
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The predictors, the starting ``weights`` by predictor, gate and bit, and the probability map's ``tallies``.
+    """The code, the predictors, the starting ``weights`` of each gate, and the probability map's ``tallies``.
 
     A tally counts, per bit position, how often the actual bit had been given the log-odds of its bucket.
     """
 
+    code: NibbleCode
     predictors: BitPredictors
     weights: np.ndarray
     tallies: np.ndarray
@@ -65,7 +70,7 @@ class ContextMixer:
         seen = (self.tallies + _MAP_PRIOR * expected) / (self.tallies + self.tallies[:, ::-1] + _MAP_PRIOR)
         return seen.astype(np.float32).ravel()
 
-    def bits(self, streams: ByteStreams) -> np.ndarray:
+    def bits(self, streams: NibbleStreams) -> np.ndarray:
         """The code length of each text."""
         found = np.zeros(len(streams.offsets) - 1)
         for lanes in _lanes(streams):
@@ -73,83 +78,107 @@ class ContextMixer:
         return found
 
     def read(
-        self, streams: ByteStreams, lanes: np.ndarray, tallies: np.ndarray | None = None
+        self, streams: NibbleStreams, lanes: np.ndarray, tallies: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         """The code lengths and final weights of some texts, given longest first. Adds to ``tallies`` if given."""
-        starts, ends = streams.offsets[lanes], streams.offsets[lanes + 1]
-        weights = np.repeat(self.weights[:, None].astype(np.float32), len(lanes), axis=1)
+        starts, ends = streams.offsets[lanes, None], streams.offsets[lanes + 1, None]
+        weights = np.repeat(self.weights[None].astype(np.float32), len(lanes), axis=0)
         bits = np.zeros(len(lanes))
-        gate_of = np.eye(_GATES + 1, _GATES, dtype=np.float32)
-        middle_bucket = np.tile(np.arange(8, dtype=np.float32) * _BUCKETS + _BUCKETS // 2, (BLOCK_BYTES, 1))
 
-        for done in range(0, ends[0] - starts[0], BLOCK_BYTES):
+        # Selecting weights and summing over predictors are products with 0/1 matrices, which NumPy does fastest.
+        gate_of = np.eye(_GATES + 1, _GATES, dtype=np.float32) * np.float32(LOG_ODDS_STEP)
+        bit_of = np.tile(np.eye(4, dtype=np.float32), (PREDICTORS, 1))
+        middle_bucket = np.tile(np.arange(4, dtype=np.float32) * _BUCKETS + _BUCKETS // 2, (SETTLED_BLOCK_NIBBLES, 1))
+
+        for done, block in _blocks((ends - starts).max()):
             active = np.count_nonzero(ends - starts > done)
-            places = starts[:active, None] + np.arange(done, done + BLOCK_BYTES)
-            inside = places < ends[:active, None]
-            places *= inside
-            gates = gate_of.take(np.where(inside, streams.depth[places], _GATES), axis=0)
-            inputs = self.predictors.log_odds(streams, places)
-
-            selected = gates @ (weights[:, :active] * np.float32(LOG_ODDS_STEP))
-            mixed = np.einsum("p...,p...->...", selected, inputs).clip(-_LARGEST_LOG_ODDS, _LARGEST_LOG_ODDS)
+            places = starts[:active] + np.arange(done, done + block)
+            inside = places < ends[:active]
+            history, branches = streams.history.take(places, mode="clip"), streams.branches.take(places, mode="clip")
+            in_word = word_masks(history)
+            gate = np.maximum(np.bitwise_count(in_word) >> 3, (branches >= 16) * np.uint8(_GATES - 1))
+            gates = gate_of.take(np.maximum(gate, ~inside * np.uint8(_GATES)), axis=0)
+            inputs = self.predictors.log_odds(history, in_word, branches)
+
+            weighted = gates @ weights[:active]
+            weighted *= inputs
+            mixed = (weighted @ bit_of).clip(-_LARGEST_LOG_ODDS, _LARGEST_LOG_ODDS)
             probability = 1 / (1 + np.exp(-mixed))
-            buckets = (np.rint(mixed * _BUCKETS_PER_UNIT) + middle_bucket).astype(np.intp)
+            buckets = (np.rint(mixed * _BUCKETS_PER_UNIT) + middle_bucket[:block]).astype(np.intp)
             costs = 1 - np.log2(probability + self.refined.take(buckets))
             bits[:active] += (inside[:, None].astype(np.float32) @ costs).sum(axis=(1, 2), dtype=float)
 
-            inputs *= 1 - probability
-            update = gates.swapaxes(1, 2) @ inputs * np.float32(self.learning_rate * LOG_ODDS_STEP)
-            weights[:, :active] += update.clip(-_LARGEST_UPDATE, _LARGEST_UPDATE)
+            inputs *= np.matmul(1 - probability, bit_of.T.copy(), out=weighted)
+            update = gates.swapaxes(1, 2) @ inputs * np.float32(self.learning_rate * BLOCK_NIBBLES / block)
+            weights[:active] += update.clip(-_LARGEST_UPDATE, _LARGEST_UPDATE)
             if tallies is not None:
                 tallies += np.bincount(buckets[inside].ravel(), minlength=tallies.size).reshape(tallies.shape)
         return bits, weights
 
 
 def train_mixer(docs: DataFrame, table_bits: int = TABLE_BITS) -> ContextMixer:
-    """Count the contexts of all texts, and learn the mixer's starting state from one text in ``TUNING_SHARE``.
+    """Count the contexts of all texts, and learn the code and the starting state from one text in ``TUNING_SHARE``.
 
     Each task learns online from its own texts, and the tasks' weights are averaged by the bytes they read. So the
     weights, unlike the counts, vary slightly with the partitioning. Without texts, every bit has even odds.
     """
     texts = id_and_text(docs).withColumn("set_aside", F.pmod(F.xxhash64("text"), F.lit(TUNING_SHARE)) == 0)
-    partial, whole = count_contexts(texts, table_bits)
-    untrained = ContextMixer(partial, np.full((PREDICTORS, _GATES, 8), 1 / PREDICTORS), np.zeros((8, _BUCKETS)))
+    tuning = texts.where("set_aside")
+    code = fit_code(tuning)
+    counted = count_contexts(texts, code, table_bits)
+    weights, tallies = _starting_state(tuning, code, counted.predictors("partial"))
+    return ContextMixer(code, counted.predictors("whole"), weights, tallies)
+
+
+def score_texts(docs: DataFrame, mixer: ContextMixer) -> DataFrame:
+    """``doc_id``, the ``n_bytes`` of its ``token_bytes``, its ``log10_probability`` and ``bits_per_byte``.
+
+    Every input row gives one row, without a shuffle, and other columns are ignored. A null or empty text is the one
+    byte that ends it. Texts of any length are read whole.
+    """
+
+    def score(chunk: pa.RecordBatch) -> Columns:
+        streams = mixer.code.spell(*token_bytes(chunk["text"]))
+        bits, sizes = mixer.bits(streams), streams.n_bytes
+        found = {"n_bytes": sizes, "log10_probability": -bits * np.log10(2), "bits_per_byte": bits / sizes}
+        return {"doc_id": chunk["doc_id"], **found}
+
+    schema = "doc_id long, n_bytes long, log10_probability double, bits_per_byte double"
+    return map_chunks(id_and_text(docs), score, schema)
+
+
+def _starting_state(texts: DataFrame, code: NibbleCode, predictors: BitPredictors) -> tuple[np.ndarray, np.ndarray]:
+    even_weights = np.full((_GATES, PREDICTORS * 4), 1 / PREDICTORS)
+    untrained = ContextMixer(code, predictors, even_weights, np.zeros((4, _BUCKETS)))
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         mixer, tallies, read = untrained, np.zeros_like(untrained.tallies), 0
         for chunk in chunks_of(batches):
-            streams = byte_streams(chunk["text"])
-            read += len(streams.data)
+            streams = code.spell(*token_bytes(chunk["text"]))
+            read += streams.n_bytes.sum()
             for lanes in _lanes(streams):
-                mixer = replace(mixer, weights=mixer.read(streams, lanes, tallies)[1].mean(axis=1))
+                mixer = replace(mixer, weights=mixer.read(streams, lanes, tallies)[1].mean(axis=0))
         state = np.concatenate([[read], read * mixer.weights.ravel(), tallies.ravel()])
         yield {"entry": np.arange(len(state)), "value": state}
 
-    states = map_batches(texts.where("set_aside"), learn, "entry int, value double")
+    states = map_batches(texts, learn, "entry int, value double")
     summed = [value for _, value in sorted(states.groupBy("entry").agg(F.sum("value")).collect())]
     if not summed or not summed[0]:
-        return replace(untrained, predictors=whole)
+        return untrained.weights, untrained.tallies
     read, weights, tallies = np.split(np.array(summed), [1, 1 + untrained.weights.size])
-    return ContextMixer(whole, (weights / read).reshape(untrained.weights.shape), tallies.reshape(8, _BUCKETS))
-
+    return (weights / read).reshape(untrained.weights.shape), tallies.reshape(untrained.tallies.shape)
 
-def score_texts(docs: DataFrame, mixer: ContextMixer) -> DataFrame:
-    """``doc_id``, the ``n_bytes`` of its ``ByteStreams``, its ``log10_probability`` and ``bits_per_byte``.
-
-    Every input row gives one row, without a shuffle, and other columns are ignored. A null or empty text is the one
-    byte that ends it. Texts of any length are read whole.
-    """
-
-    def score(chunk: pa.RecordBatch) -> Columns:
-        streams = byte_streams(chunk["text"])
-        bits, sizes = mixer.bits(streams), np.diff(streams.offsets)
-        found = {"n_bytes": sizes, "log10_probability": -bits * np.log10(2), "bits_per_byte": bits / sizes}
-        return {"doc_id": chunk["doc_id"], **found}
 
-    return map_chunks(id_and_text(docs), score, "doc_id long, n_bytes long, log10_probability double, bits_per_byte double")
+def _blocks(length: int) -> Iterator[tuple[int, int]]:
+    """The start and the size of each block of a text."""
+    done = 0
+    while done < length:
+        block = BLOCK_NIBBLES if done < SETTLED_AFTER else SETTLED_BLOCK_NIBBLES
+        yield done, block
+        done += block
 
 
-def _lanes(streams: ByteStreams) -> Iterator[np.ndarray]:
+def _lanes(streams: NibbleStreams) -> Iterator[np.ndarray]:
     """The texts' numbers in groups of similar length, longest first."""
     order = np.argsort(-np.diff(streams.offsets), kind="stable")
     for start in range(0, len(order), _LANES):

@@ -87,6 +87,8 @@ def map_batches(df: DataFrame, task: Callable[[Iterable[pa.RecordBatch]], Iterab
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in task(batches):
             yield _record_batch(found, arrow_schema)
+        # The worker lives on, and its next task may need the memory for NumPy rather than for Arrow.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, declared)
 

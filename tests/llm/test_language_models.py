@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -7,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from gaugehouse.llm import context_mixing, queries
-from gaugehouse.llm.bit_predictors import LOG_ODDS_STEP, byte_streams
+from gaugehouse.llm.bit_predictors import LOG_ODDS_STEP, word_masks
 from gaugehouse.llm.context_mixing import score_texts, train_mixer
+from gaugehouse.llm.nibbles import NibbleCode, token_bytes
 from gaugehouse.llm.unigram import count_tokens, unigram_scores
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, data_folder, rows_of
@@ -20,6 +22,10 @@ def stream_of(text):
     return "".join(word + " " for word in words_of(text, lower=True)).encode() + b"\n"
 
 
+def bits_of(mixer, text):
+    return mixer.bits(mixer.code.spell(*token_bytes(pa.array([text or ""]))))[0]
+
+
 @pytest.fixture(scope="module")
 def mixer(spark):
     return train_mixer(with_clashing_columns(documents(spark, [*TRAINING, None]), "set_aside"), table_bits=17)
@@ -40,47 +46,54 @@ def test_unigram_scores_equal_brute_force(spark, head_tokens):
     assert_same_rows(unigram_scores(docs.union(docs), model, head_tokens).collect(), expected * 2)
 
 
-def test_streams_hold_each_texts_own_bytes_and_history():
-    texts = [text or "" for text in [*ODD_TEXTS, "Averyverylongword b"]]
-    streams = byte_streams(pa.array(texts))
-    for text, start in zip(texts, streams.offsets):
-        data = stream_of(text)
-        assert streams.data[start : start + len(data)].tobytes() == data
-        for place in range(len(data)):
-            assert streams.history[start + place] == int.from_bytes(data[:place][-8:])
-    assert streams.depth[-6:].tolist() == [8, 8, 8, 0, 1, 0]
+def test_streams_spell_each_texts_own_bytes_after_its_own_history():
+    texts = [text or "" for text in [*ODD_TEXTS, "Averyverylongword ! b"]]
+    code = NibbleCode(np.bincount(np.frombuffer(stream_of(TRAINING[0]), np.uint8), minlength=256) * 1_000)
+    assert (16.0**-code.lengths).sum() == 1 and code.lengths[ord(" ")] == 1
+
+    streams = code.spell(*token_bytes(pa.array(texts)))
+    found = list(zip(streams.branches, streams.history, streams.history & word_masks(streams.history), strict=True))
+    for text, start, stop in zip(texts, streams.offsets, streams.offsets[1:]):
+        data, expected = stream_of(text), []
+        for place, byte in enumerate(data):
+            history = data[:place].rjust(7)[-7:]
+            contexts = int.from_bytes(history), int.from_bytes(history.split(b" ")[-1])
+            expected += [(branch, *contexts) for branch in code.paths[byte, : code.lengths[byte]]]
+        assert found[start:stop] == expected
 
 
-def test_the_first_predictor_gives_the_odds_of_each_bit_after_a_byte(mixer):
+def test_the_first_predictor_gives_the_odds_of_each_bit_after_two_bytes(mixer):
     data = b"".join(map(stream_of, TRAINING))
-    following = [f"{after:08b}" for before, after in zip(data, data[1:]) if before == ord("a")]
-    code = f"{ord('k'):08b}"
-    same = [sum(other.startswith(code[:length]) for other in following) for length in range(9)]
-    expected = [math.log((same[bit + 1] + 0.4) / (same[bit] - same[bit + 1] + 0.4)) for bit in range(8)]
-    found = mixer.predictors.log_odds(byte_streams(pa.array(["ak"])), np.array([1]))[0, 0] * LOG_ODDS_STEP
+    following = [f"{mixer.code.paths[ord(byte), 0]:04b}" for byte in re.findall(b"(?<=ta).", data)]
+    streams = mixer.code.spell(*token_bytes(pa.array(["ta"])))
+    at_space = np.flatnonzero(streams.history == int.from_bytes(b"     ta"))[:1]
+    history, branch = streams.history[at_space], streams.branches[at_space]
+
+    same = [sum(other.startswith(f"{branch[0]:04b}"[:length]) for other in following) for length in range(5)]
+    expected = [math.log((same[bit + 1] + 0.1) / (same[bit] - same[bit + 1] + 0.1)) for bit in range(4)]
+    found = mixer.predictors.log_odds(history, word_masks(history), branch)[0, :4] * LOG_ODDS_STEP
     assert found == pytest.approx(expected, abs=LOG_ODDS_STEP)
 
 
 def test_the_probabilities_of_a_byte_sum_to_one_while_the_weights_adapt(mixer):
-    streams = byte_streams(pa.array([prose("new", 100)] * 256))
-    streams.data[streams.offsets[1:] - 1] = np.arange(256)
-    before = mixer.bits(replace(streams, offsets=np.array([0, streams.offsets[1] - 1])))
-    assert streams.offsets[1] > 2 * context_mixing.BLOCK_BYTES
-    assert np.exp2(before - mixer.bits(streams)).sum() == pytest.approx(1, abs=1e-3)
+    data, offsets = token_bytes(pa.array([prose("new", 1_000)] * 256))
+    data[offsets[1:] - 1] = np.arange(256)
+    before = mixer.bits(mixer.code.spell(data, np.array([0, offsets[1] - 1])))
+    assert offsets[1] > context_mixing.SETTLED_AFTER + context_mixing.SETTLED_BLOCK_NIBBLES
+    assert np.exp2(before - mixer.bits(mixer.code.spell(data, offsets))).sum() == pytest.approx(1, abs=1e-3)
 
 
 def test_learning_online_and_beforehand_both_save_bits(mixer):
-    foreign = byte_streams(pa.array([prose(1, 2_000, "at en ir os uk".split())]))
-    assert mixer.bits(foreign) < 0.9 * replace(mixer, learning_rate=0).bits(foreign)
-    familiar = byte_streams(pa.array([prose("new", 30)]))
-    assert mixer.bits(familiar) < replace(mixer, weights=np.full_like(mixer.weights, 0.25)).bits(familiar)
+    foreign, familiar = prose(1, 2_000, "at en ir os uk".split()), prose("new", 30)
+    assert bits_of(mixer, foreign) < 0.9 * bits_of(replace(mixer, learning_rate=0), foreign)
+    assert bits_of(mixer, familiar) < bits_of(replace(mixer, weights=np.full_like(mixer.weights, 0.25)), familiar)
 
 
 def test_scores_rank_texts_and_depend_on_no_other_row(spark, mixer):
     texts = [prose("new", 80), prose("new", 80)[::-1], *ODD_TEXTS, prose(2, 30_000)]
     docs = with_clashing_columns(documents(spark, texts), "n_bytes bits_per_byte")
     scores = rows_of(score_texts(docs.union(docs), mixer))[::2]
-    alone = [mixer.bits(byte_streams(pa.array([text or ""])))[0] for text in texts]
+    alone = [bits_of(mixer, text) for text in texts]
     assert [row[1] for row in scores] == [len(stream_of(text)) for text in texts]
     assert [row[2] for row in scores] == pytest.approx([-bits * math.log10(2) for bits in alone], rel=1e-5)
     assert scores[0][3] < 2 < 4 < scores[1][3]
