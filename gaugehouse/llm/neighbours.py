@@ -66,7 +66,9 @@ class Shard:
         ours = np.repeat(np.arange(len(order), 0, -1, dtype=np.int16), stops - starts)
         return len(order) * (len(order) + 1) - 2 * np.bincount(members, np.minimum(ours, theirs), len(self.ids))
 
-    def search(self, query_id: int, query: np.ndarray, order: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, query_id: int, query: np.ndarray, order: np.ndarray, k: int, exhaustive: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and distances of the ``k`` nearest found.
 
         There is no fixed number of candidates: members are measured in footrule order until a round finds none nearer.
@@ -82,7 +84,7 @@ class Shard:
             distances = np.concatenate([distances, np.sqrt(np.square(vectors[fresh] - query).sum(axis=1))])
             nearest = np.lexsort((best, distances))[:k]
             best, distances = best[nearest], distances[nearest]
-            if nearest.max() < known:
+            if nearest.max() < known and not exhaustive:
                 break
         return self.ids[best], distances
 
@@ -124,12 +126,17 @@ def build_index(
 
 
 def nearest_neighbours(
-    queries: DataFrame, index: PermutationIndex, k: int = 10, block_rows: int = QUERY_BLOCK_ROWS
+    queries: DataFrame,
+    index: PermutationIndex,
+    k: int = 10,
+    exhaustive: bool = False,
+    block_rows: int = QUERY_BLOCK_ROWS,
 ) -> DataFrame:
     """``query_id, rank, vec_id, distance``: each query's ``k`` nearest found, apart from the row with its own id.
 
     Distances are exact, in double precision, and ties go to the smaller id. A query that could not have been indexed
-    gives no rows, and a repeated one is answered once. Other columns are ignored.
+    gives no rows, and a repeated one is answered once. Other columns are ignored. An ``exhaustive`` search measures
+    every vector, and so finds the true nearest.
     """
     pivots, posted, length = index.pivots, index.posted, index.pivots.shape[1]
     usable = usable_vectors(queries).where(F.size("embedding") == length)
@@ -146,7 +153,8 @@ def nearest_neighbours(
             ids = unpacked(visit["query_ids"], np.int64)
             vectors = unpacked(visit["queries"], float).reshape(len(ids), -1)
             orders = unpacked(visit["orders"], np.int32).reshape(len(ids), -1)
-            found, distances = zip(*(shard.search(*query, k) for query in zip(ids, vectors, orders)), strict=True)
+            answers = (shard.search(*query, k, exhaustive) for query in zip(ids, vectors, orders, strict=True))
+            found, distances = zip(*answers, strict=True)
             yield {
                 "query_id": np.repeat(ids, [len(own) for own in found]),
                 "vec_id": np.concatenate(found),
@@ -164,6 +172,13 @@ def nearest_neighbours(
     return candidates.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
 
 
+def measure_recall(queries: DataFrame, index: PermutationIndex, k: int = 10) -> float:
+    """The share of the queries' true ``k`` nearest that the index finds; 1 if there are none."""
+    found = nearest_neighbours(queries, index, k).select("query_id", "vec_id", F.lit(1.0).alias("hit"))
+    compared = nearest_neighbours(queries, index, k, exhaustive=True).join(found, ["query_id", "vec_id"], "left")
+    return compared.fillna(0.0, ["hit"]).agg(F.coalesce(F.avg("hit"), F.lit(1.0))).first()[0]
+
+
 def _dealt(vectors: DataFrame, groups: int) -> DataFrame:
     return vectors.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
 

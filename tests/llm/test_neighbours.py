@@ -40,7 +40,7 @@ def test_recall_over_several_shards_and_query_blocks(spark):
     assert sum(len(row.ids) for row in index.shards.select("ids").collect()) == 8 * len(vectors)
     found = nearest_neighbours(table.where("vec_id % 20 = 0"), index, block_rows=100).toPandas()
     assert found.query_id.nunique() == 300
-    assert recall(found, vectors) >= 0.95
+    assert neighbours.measure_recall(table.where("vec_id % 20 = 0"), index) == recall(found, vectors) >= 0.95
 
 
 def test_recall_on_the_sample_embeddings(spark):
