@@ -10,12 +10,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.llm.candidates import Buckets
 from gaugehouse.llm.components import connected_components
 from gaugehouse.llm.shingles import BUCKET_BYTES, shared_shingles
 from gaugehouse.llm.signatures import CLASS_LEVELS, may_link, prefix_signatures, reaches
 from gaugehouse.llm.texts import id_and_text
-from gaugehouse.operators.joins import join_many_to_many, lookup_join
-from gaugehouse.operators.skew import broadcast_if_small
+from gaugehouse.operators.aggregates import summarize
+from gaugehouse.operators.joins import lookup_join, salted_join
+from gaugehouse.operators.skew import broadcast_if_small, find_hot_keys
 from gaugehouse.workspace import releasing_shuffles, stage
 
 SHINGLE_WORDS = 5
@@ -30,36 +32,31 @@ class JaccardJoin:
     """An indexed corpus, from which ``pairs`` or ``components`` are computed.
 
     ``members`` has each ``doc_id``, its number of input rows ``n_rows``, and its ``representative``: the smallest id
-    with the same text. ``sets`` and ``signatures`` describe the representatives.
+    with the same text. ``sets`` and ``buckets`` describe the representatives.
     """
 
     threshold: Fraction
     members: DataFrame
     sets: DataFrame
-    signatures: DataFrame
+    buckets: Buckets
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``left_id < right_id``, their ``overlap`` and their ``jaccard``.
 
         A group of n near copies has about n * n / 2 links. Prefer ``components`` unless the links themselves matter.
         """
-        crowded = self.signatures.groupBy("signature").count().where(F.col("count") > 1).drop("count")
-        members = lookup_join(self.signatures, crowded, ["signature"], "semi")
-        met = join_many_to_many(members, [members.toDF("signature", "other")], ["signature"])
-        return self._verified(met.where(F.col("member.doc_id") < F.col("other.doc_id")))
+        return self._verified(self.buckets.still_apart(self.threshold))
 
     def components(self) -> DataFrame:
         """``members`` with ``n_shingles`` and ``component_id``, the smallest id that a chain of links reaches.
 
         The result is that of all ``pairs``, but a pair is skipped once it is known to be connected. First each member
         of a signature is compared with one leader, which connects a group of n near copies by n comparisons. Then
-        the members that remain outside their leader's component are compared with all others.
+        the members that remain outside their leader's component are compared with those they could still link with.
         """
-        leaders = self.signatures.groupBy("signature").agg(F.min("member").alias("other"), F.count("*").alias("members"))
-        leaders = stage(leaders.where(F.col("members") > 1).drop("members"), "leaders")
-        links = self._verified(lookup_join(self.signatures, leaders, ["signature"], "inner"))
+        links = self._verified(self.buckets.led)
         connected = connected_components(links)
-        more_links = self._verified(self._still_apart(connected))
+        more_links = self._verified(self.buckets.still_apart(self.threshold, connected))
         if not more_links.isEmpty():
             connected = connected_components(links.union(more_links))
 
@@ -74,40 +71,24 @@ class JaccardJoin:
             "n_rows",
         )
 
-    def _still_apart(self, connected: DataFrame) -> DataFrame:
-        """Each ``member`` beside each ``other`` one of the same signature and of a different component."""
-        labelled = self.signatures.join(broadcast_if_small(connected), F.col("member.doc_id") == F.col("doc_id"), "left")
-        labelled = labelled.select("signature", "member", F.coalesce("component_id", "member.doc_id").alias("component"))
-        leader = F.min(F.struct("member.missed", "member.doc_id", "component"))
-        summary = labelled.groupBy("signature").agg(
-            leader["component"].alias("main"), (F.min("component") < F.max("component")).alias("mixed")
-        )
-        mixed = stage(summary.where("mixed").drop("mixed"), "mixed-signatures")
-        members = stage(lookup_join(labelled, mixed, ["signature"], "inner"), "mixed-members")
-
-        outsiders = members.where(F.col("component") != F.col("main"))
-        others = members.drop("main").toDF("signature", "other", "other_component")
-        once = (F.col("other_component") == F.col("main")) | (F.col("other_component") < F.col("component"))
-        return join_many_to_many(outsiders, [others], ["signature"]).where(once)
-
     def _verified(self, met: DataFrame) -> DataFrame:
         """The true links among rows of a ``member`` and an ``other``. Only shared shingles can be in an overlap."""
-        member, other = F.col("member"), F.col("other")
-        plausible = met.where((member["doc_id"] != other["doc_id"]) & may_link(member, other, self.threshold))
-        pairs = plausible.select(member["doc_id"].alias("one"), other["doc_id"].alias("other")).distinct()
-        pairs = stage(pairs, "candidate-pairs")
+        ids = F.col("member.doc_id"), F.col("other.doc_id")
+        plausible = met.where((ids[0] != ids[1]) & may_link(F.col("member"), F.col("other"), self.threshold))
+        pairs = plausible.select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
+        pairs = stage(pairs.distinct(), "candidate-pairs")
         count, loaded = pairs.count(), pairs
-        for side in ("one", "other"):
-            sets = self.sets.select("doc_id", "size", "shingles").toDF(side, f"{side}_size", f"{side}_shingles")
-            needed = sets.join(broadcast_if_small(pairs.select(side).distinct(), count), side, "semi")
-            loaded = lookup_join(loaded, needed, [side], "inner", rows_per_task=_PAIRS_PER_TASK)
+        for side, key in (("left", "left_id"), ("right", "right_id")):
+            sets = self.sets.select("doc_id", "size", "shingles").toDF(key, f"{side}_size", f"{side}_shingles")
+            needed = sets.join(broadcast_if_small(pairs.select(key).distinct(), count), key, "semi")
+            hot = find_hot_keys(pairs, [key], _PAIRS_PER_TASK) if count > _PAIRS_PER_TASK else None
+            loaded = salted_join(loaded, needed, [key], hot, "inner")
 
         overlap, sizes = F.col("overlap"), F.col("sizes")
         measured = loaded.select(
-            F.least("one", "other").alias("left_id"),
-            F.greatest("one", "other").alias("right_id"),
-            F.size(F.array_intersect("one_shingles", "other_shingles")).cast("long").alias("overlap"),
-            (F.col("one_size") + F.col("other_size")).alias("sizes"),
+            *pairs.columns,
+            F.size(F.array_intersect("left_shingles", "right_shingles")).cast("long").alias("overlap"),
+            (F.col("left_size") + F.col("right_size")).alias("sizes"),
         )
         links = stage(measured, "verified-pairs").where(reaches(overlap, sizes, self.threshold))
         return links.withColumn("jaccard", overlap / (sizes - overlap)).drop("sizes")
@@ -132,9 +113,7 @@ def jaccard_join(
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull()).withColumn("digest", _digest(F.col("text")))
     digests = stage(texts.select("doc_id", "digest", F.octet_length("text").alias("bytes")), "digests")
 
-    chosen = digests.groupBy("doc_id").agg(F.min("digest").alias("digest"), F.count("*").alias("n_rows"))
-    firsts = chosen.groupBy("digest").agg(F.min("doc_id").alias("representative"))
-    members = stage(lookup_join(chosen, firsts, ["digest"]), "members")
+    members = _members(digests)
     key = ["doc_id", "digest"]
     copies = digests.join(members.where(F.col("doc_id") == F.col("representative")), key, "anti")
     distinct = texts.join(broadcast_if_small(stage(copies.select(key), "copies")), key, "anti").drop("digest")
@@ -143,11 +122,14 @@ def jaccard_join(
     with releasing_shuffles(docs.sparkSession):
         sets = stage(shared_shingles(distinct, width, exact, total_bytes, bucket_bytes), "shingle-sets")
     signatures = prefix_signatures(sets.where(F.length("levels") > 0), exact, class_levels)
-    return JaccardJoin(exact, members.drop("digest"), sets, stage(signatures, "signatures"))
+    return JaccardJoin(exact, members.drop("digest"), sets, Buckets.of(stage(signatures, "signatures")))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that are the first of their component. Repeated rows stay once."""
+    """The rows of ``docs``, with all their columns, that are the first of their component.
+
+    Repeated rows stay once. Rows without words or without an id all stay.
+    """
     found = jaccard_join(docs, width, threshold).components()
     stays = F.col("doc_id") == F.col("component_id")
     special = stage(found.where(~stays | (F.col("n_rows") > 1)).select("doc_id", stays.alias("stays")), "duplicates")
@@ -162,6 +144,15 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold:
     return kept.select("row.*")
 
 
+def _members(digests: DataFrame) -> DataFrame:
+    """Each id with its ``digest``, its ``n_rows`` and its ``representative``. Only copied texts are joined back."""
+    chosen = summarize(digests, ["doc_id"], {"digest": F.min("digest"), "n_rows": F.count("*")})
+    texts = summarize(chosen, ["digest"], {"representative": F.min("doc_id"), "holders": F.count("*")})
+    copied = stage(texts.where(F.col("holders") > 1).drop("holders"), "copied-texts")
+    members = lookup_join(chosen, copied, ["digest"])
+    return stage(members.withColumn("representative", F.coalesce("representative", "doc_id")), "members")
+
+
 def _digest(text: Column) -> Column:
     """128 bits of the text's SHA-256."""
     return F.unhex(F.left(F.sha2(text, 256), F.lit(32)))

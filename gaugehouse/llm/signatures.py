@@ -1,8 +1,8 @@
 """Token-combination prefixes (Wang et al., "Local Similarity Search for Unstructured Text", 2016).
 
-Two sets with a Jaccard similarity of t or more always have a signature in common. Tokens are in one global order, rarest
-first, and in classes by frequency. A rare token is a signature by itself. Frequent ones are hashed into groups, and a
-signature is a combination of two or three tokens of one group, which far fewer sets share than any one of them.
+Two sets with a Jaccard similarity of t or more always have a signature in common. Tokens are in one global order,
+rarest first, and in classes by frequency. A rare token is a signature by itself. Frequent ones are hashed into groups,
+and a signature is a combination of two or three tokens of one group, which far fewer sets share than any one of them.
 
 If a partner shares no combination of k tokens of a group, it lacks all but k - 1 of them. So each token after a group's
 first k - 1 *covers* one loss. A set's prefix is extended until it covers one loss more than the threshold allows.
@@ -62,6 +62,11 @@ def may_link(one: Column, other: Column, threshold: Fraction) -> Column:
     return reaches(F.least(by_position, by_bitmap), sizes, threshold)
 
 
+def leaves_room_for(member: Column, partner_size: Column, threshold: Fraction) -> Column:
+    """Whether enough of a set follows a signature for a link with a partner of this size that shares no earlier one."""
+    return reaches(member["size"] - member["missed"], member["size"] + partner_size, threshold)
+
+
 def reaches(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     """Whether two sets whose sizes add up to ``sizes`` link with this overlap. Whole numbers keep it exact."""
     return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator

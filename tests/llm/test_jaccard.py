@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import gaugehouse
 from gaugehouse.llm import queries, shingles
+from gaugehouse.llm.candidates import Buckets
 from gaugehouse.llm.components import connected_components
 from gaugehouse.llm.jaccard import JaccardJoin, drop_near_duplicates, jaccard_join
 from gaugehouse.llm.signatures import may_link, prefix_signatures
@@ -101,7 +102,7 @@ def test_combinations_make_smaller_buckets_than_single_tokens(spark):
     docs = documents(spark, [" ".join(map(str, generator.sample(range(300), 60))) for _ in range(400)])
 
     def pairs_in_buckets(class_levels):
-        sizes = jaccard_join(docs, 1, 0.8, class_levels).signatures.groupBy("signature").count()
+        sizes = jaccard_join(docs, 1, 0.8, class_levels).buckets.led.groupBy("signature").count()
         return sizes.agg(F.sum(F.col("count") * (F.col("count") - 1))).first()[0]
 
     assert pairs_in_buckets((2, 4)) < pairs_in_buckets(()) / 5
@@ -115,6 +116,20 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(links.count() for links in compared) < 20 * 1_200
 
 
+def test_pages_that_share_only_a_template_meet_nothing_but_the_bare_template(spark):
+    template = prose("template", 170)
+    join = jaccard_join(documents(spark, [template, *(f"{template} page{n} {prose(n, 29)}" for n in range(500))]))
+    assert rows_of(join.buckets.still_apart(join.threshold).select("other.doc_id").distinct()) == [(0,)]
+    assert join.pairs().count() == 500
+
+
+def test_salting_hot_buckets_changes_no_meeting(spark, tangled_texts):
+    join = jaccard_join(documents(spark, tangled_texts), 2)
+    salted = Buckets.of(join.buckets.led.drop("other"), rows_per_task=3)
+    assert salted.hot is not None
+    assert rows_of(salted.still_apart(join.threshold)) == rows_of(join.buckets.still_apart(join.threshold))
+
+
 @pytest.mark.parametrize("links_per_task", [20, 10_000])
 def test_components_of_chains_stars_and_loops(spark, links_per_task):
     ids = (np.random.default_rng(1).permutation(260) - 100).tolist()
