@@ -27,7 +27,7 @@ BOUNDARY = ord(" ")
 ALPHABET_SIZE = 1 << 17
 
 # Work is done per distinct word, so larger chunks than usual pay.
-SPELLING_BYTES = 6 << 20
+SPELLING_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
