@@ -22,7 +22,10 @@ WINDOW = 1024
 ID_BYTES = 4
 
 # Best fit leaves hardly more padding on this many pieces than on a whole corpus.
-PIECES_PER_GROUP = 32_768
+PIECES_PER_GROUP = 16_384
+
+# This much text shares its distinct words. More would save little time and cost memory.
+_SHARING_BYTES = 40 << 20
 
 
 class OpenWindows:
@@ -98,7 +101,7 @@ def cut_documents(docs: DataFrame, tokenizer: TokenizerFile, window: int = WINDO
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = None
-        for batch in filter(len, batches):
+        for batch in chunks_of(batches, chunk_bytes=_SHARING_BYTES):
             encoder, chunks = encoder or WordwiseEncoder(tokenizer), list(chunks_of([batch]))
             for chunk, encoded in zip(chunks, encoder.encode([chunk["text"] for chunk in chunks]), strict=True):
                 yield pieces_of(chunk["doc_id"], *encoded)

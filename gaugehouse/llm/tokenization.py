@@ -49,6 +49,8 @@ class WordwiseEncoder:
     """
 
     def __init__(self, file: TokenizerFile) -> None:
+        # Spark already runs one task per core, so threads of the tokenizer's own would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(file.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -66,10 +68,12 @@ class WordwiseEncoder:
         The chunks share their distinct segments, but only one chunk's ids are in memory at a time.
         """
         segments, first_segments = zip(*map(_segments, chunks), strict=True)
-        encoded = pa.chunked_array(segments).dictionary_encode().combine_chunks()
-        ids_of = self._encode_each(encoded.dictionary)
-        for start, own, firsts in zip(run_offsets(list(map(len, segments))), segments, first_segments):
-            spread = ids_of.take(encoded.indices.slice(start, len(own)))
+        segments = pa.chunked_array(segments).dictionary_encode().combine_chunks()
+        pa.default_memory_pool().release_unused()
+        ids_of, start = self._encode_each(segments.dictionary), 0
+        for firsts in first_segments:
+            spread = ids_of.take(segments.indices.slice(start, firsts[-1]))
+            start += firsts[-1]
             yield spread.values.to_numpy(), spread.offsets.to_numpy()[firsts]
 
     def _encode_each(self, segments: pa.Array) -> pa.LargeListArray:
