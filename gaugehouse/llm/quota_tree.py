@@ -13,6 +13,9 @@ from gaugehouse.llm.permutation import whole_quotient
 # Further than this many deviations and as many steps from the mean, probabilities are below what a double resolves.
 _REACH = 12
 
+# Appending to an array copies it, so counts are gathered in runs of this many sources.
+_SOURCES_PER_RUN = 256
+
 
 def hypergeometric(total: Column, marked: Column, draws: Column, key: Column) -> Column:
     """How many of the ``marked`` items are among ``draws`` taken without replacement from ``total``.
@@ -61,25 +64,10 @@ def _halves(nodes: DataFrame, seed: int) -> DataFrame:
     shard, shards, total = F.col("shard"), F.col("shards"), F.col("total")
     left_shards, left_total = F.col("left_shards"), F.col("left_total")
 
-    def urn(remaining: Column, wanted: Column, drawn: Column) -> Column:
-        return struct_of(remaining=remaining, wanted=wanted, drawn=drawn)
-
-    def draw_source(state: Column, share: Column) -> Column:
-        key = F.xxhash64(F.lit(seed), shard, shards, share["source_index"])
-        drawn = F.array(hypergeometric(state["remaining"], share["blocks"], state["wanted"], key))
-
-        def after(count: Column) -> Column:
-            left = state["remaining"] - share["blocks"]
-            return urn(left, state["wanted"] - count, F.array_append(state["drawn"], count))
-
-        # As a lambda's argument, the draw is evaluated once however often it is used.
-        return F.transform(drawn, after)[0]
-
     def child(first_shard: Column, width: Column, blocks: Column, shares: Column) -> Column:
         present = F.filter(shares, lambda share: share["blocks"] > 0)
         return struct_of(shard=first_shard, shards=width, total=blocks, shares=present)
 
-    full_urn = urn(total, left_total, F.array().cast("array<long>"))
     left = F.zip_with("shares", "drawn", lambda own, count: _share(own["source_index"], own["first"], count))
     right = F.zip_with(
         "shares", "drawn", lambda own, count: _share(own["source_index"], own["first"] + count, own["blocks"] - count)
@@ -91,7 +79,31 @@ def _halves(nodes: DataFrame, seed: int) -> DataFrame:
     return (
         nodes.withColumn("left_shards", F.shiftright(shards, 1))
         .withColumn("left_total", whole_quotient(total, shards) * left_shards + F.least(total % shards, left_shards))
-        .withColumn("drawn", F.aggregate("shares", full_urn, draw_source, lambda state: state["drawn"]))
+        .withColumn("drawn", _draw_from_all(F.col("shares"), total, left_total, F.xxhash64(F.lit(seed), shard, shards)))
         .select(F.inline(children))
         .where(F.col("total") > 0)
     )
+
+
+def _draw_from_all(shares: Column, total: Column, draws: Column, key: Column) -> Column:
+    """The multivariate draw: each source's count in turn, given the blocks that remain and are still wanted."""
+    none_drawn = F.array().cast("array<long>")
+
+    def draw_source(urn: Column, share: Column) -> Column:
+        def after(count: Column) -> Column:
+            rest, drawn = urn["remaining"] - share["blocks"], F.array_append(urn["drawn"], count)
+            return struct_of(remaining=rest, wanted=urn["wanted"] - count, drawn=drawn)
+
+        count = hypergeometric(urn["remaining"], share["blocks"], urn["wanted"], F.xxhash64(key, share["source_index"]))
+        # As a lambda's argument, the draw is evaluated once however often it is used.
+        return F.transform(F.array(count), after)[0]
+
+    def draw_run(urn: Column, first: Column) -> Column:
+        def joined(end: Column) -> Column:
+            return end.withField("drawn", F.concat(urn["drawn"], end["drawn"]))
+
+        run = F.slice(shares, first, _SOURCES_PER_RUN)
+        return F.aggregate(run, urn.withField("drawn", none_drawn), draw_source, joined)
+
+    firsts = F.sequence(F.lit(1), F.size(shares) + 1, F.lit(_SOURCES_PER_RUN))
+    return F.aggregate(firsts, struct_of(remaining=total, wanted=draws, drawn=none_drawn), draw_run)["drawn"]

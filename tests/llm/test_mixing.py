@@ -52,7 +52,7 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
 
 @pytest.mark.parametrize("shards", [1, 7])
 def test_shards_share_every_quota_exactly(spark, shards):
-    quotas = {0: 500, 1: 0, 2: 1, 3: 97}
+    quotas = {0: 500, 1: 0, 2: 97} | dict.fromkeys(range(3, 600), 1)
     table = inline_table(spark, list(quotas.items()), "source_index int, blocks long")
     shares = split_quotas(table, shards).collect()
     drawn = sorted((row.source_index, row.first + step) for row in shares for step in range(row.blocks))
