@@ -99,7 +99,10 @@ def require_one_header(spark: SparkSession, path: str) -> None:
 
 
 def files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
-    """The files in which a line ends inside quotes. Runs one job over the lines, in which every file can be split."""
+    """The files in which a line ends inside quotes. Runs one job over the lines, in which every file can be split.
+
+    The list is no longer than the one that Spark itself keeps of the input's files.
+    """
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     unclosed = spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1))
     return [row[0] for row in unclosed.select(_FILE).distinct().collect()]
