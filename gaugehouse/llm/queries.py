@@ -15,6 +15,7 @@ from gaugehouse.llm.sharding import assign_shards
 from gaugehouse.llm.tokenization import TokenizerFile
 from gaugehouse.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity
 from gaugehouse.llm.unigram import count_tokens, unigram_scores
+from gaugehouse.workspace import stage
 
 # The documents of this fold are never learned from, so that a model can be judged on them.
 HELD_OUT_FOLD = 2
@@ -105,7 +106,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = read_corpus_table(spark, data_dir).select(
         "doc_id", (F.length(encoded).cast("long") + 1).alias("size"), F.crc32(encoded).alias("text_crc32")
     )
-    return assign_shards(summaries, SHARDS).select(
+    return assign_shards(stage(summaries, "summaries"), SHARDS).select(
         *summaries.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
