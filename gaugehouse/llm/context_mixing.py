@@ -6,7 +6,7 @@ descent while a text is read, but only from bytes that are already paid for, so
 Each text starts from the trained state, so its score does not depend on any other.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -130,21 +130,22 @@ def train_mixer(docs: DataFrame, table_bits: int = TABLE_BITS) -> ContextMixer:
     return ContextMixer(code, counted.predictors("whole"), weights, tallies)
 
 
-def score_texts(docs: DataFrame, mixer: ContextMixer) -> DataFrame:
+def score_texts(docs: DataFrame, mixer: ContextMixer, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the ``n_bytes`` of its ``token_bytes``, its ``log10_probability`` and ``bits_per_byte``.
 
-    Every input row gives one row, without a shuffle, and other columns are ignored. A null or empty text is the one
-    byte that ends it. Texts of any length are read whole.
+    Every input row gives one row, without a shuffle. The columns to ``carry`` follow the id, and others are ignored. A
+    null or empty text is the one byte that ends it. Texts of any length are read whole.
     """
+    texts = id_and_text(docs, *carry)
+    keys = texts.drop("text").schema
 
     def score(chunk: pa.RecordBatch) -> Columns:
         streams = mixer.code.spell(*token_bytes(chunk["text"]))
         bits, sizes = mixer.bits(streams), streams.n_bytes
         found = {"n_bytes": sizes, "log10_probability": -bits * np.log10(2), "bits_per_byte": bits / sizes}
-        return {"doc_id": chunk["doc_id"], **found}
+        return {name: chunk[name] for name in keys.names} | found
 
-    schema = "doc_id long, n_bytes long, log10_probability double, bits_per_byte double"
-    return map_chunks(id_and_text(docs), score, schema)
+    return map_chunks(texts, score, f"{keys.toDDL()}, n_bytes long, log10_probability double, bits_per_byte double")
 
 
 def _starting_state(texts: DataFrame, code: NibbleCode, predictors: BitPredictors) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,8 @@ from gaugehouse.llm.sharding import assign_shards
 from gaugehouse.llm.tokenization import TokenizerFile
 from gaugehouse.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity
 from gaugehouse.llm.unigram import count_tokens, unigram_scores
+from gaugehouse.operators.joins import salted_join
+from gaugehouse.operators.skew import find_hot_keys
 from gaugehouse.workspace import stage
 
 # The documents of this fold are never learned from, so that a model can be judged on them.
@@ -60,12 +62,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under context mixing, beside that under the unigram baseline."""
-    docs, held_out = read_corpus_table(spark, data_dir), in_fold(HELD_OUT_FOLD, LANGUAGE_MODEL_FOLDS)
-    training = docs.where(~held_out)
+    return compared_scores(read_corpus_table(spark, data_dir))
+
+
+def compared_scores(docs: DataFrame) -> DataFrame:
+    """``language_model_scores`` for the given table.
+
+    Every row is scored by its own text, even if another has its id. A row without an id is in no fold: it is scored
+    but not learned from, and its ``held_out`` is null.
+    """
+    held_out = in_fold(HELD_OUT_FOLD, LANGUAGE_MODEL_FOLDS)
+    training, hashed = docs.where(~held_out), docs.withColumn("text_hash", F.xxhash64("text"))
     counts = count_tokens(training)
-    baseline = unigram_scores(docs, counts).withColumnRenamed("log10_probability", "base_score")
-    mixed = score_texts(docs, train_mixer(training)).dropDuplicates(["doc_id"])
-    return baseline.join(mixed, "doc_id").select(
+    baseline = unigram_scores(hashed, counts, carry=["text_hash"]).withColumnRenamed("log10_probability", "base_score")
+    key = ["doc_id", "text_hash"]
+    mixed = score_texts(hashed, train_mixer(training), carry=["text_hash"]).dropDuplicates(key)
+    return salted_join(baseline, mixed, key, find_hot_keys(docs, ["doc_id"]), "inner", nulls_match=True).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

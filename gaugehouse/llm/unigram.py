@@ -4,6 +4,7 @@ Tokens are words with A-Z in lower case, and then one end per text. The counts s
 which would be hot keys in a join, are looked up in the tasks, and only the others are joined.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,12 +50,17 @@ def count_tokens(docs: DataFrame) -> UnigramCounts:
     return UnigramCounts(counts, tokens or 0, distinct)
 
 
-def unigram_scores(docs: DataFrame, model: UnigramCounts, head_tokens: int = HEAD_TOKENS) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, model: UnigramCounts, head_tokens: int = HEAD_TOKENS, carry: Sequence[str] = ()
+) -> DataFrame:
     """``doc_id``, ``n_tokens``, the ``n_known`` ones among them, and the text's ``log10_probability``.
 
     A token's probability is its count plus 1, over all counts plus one for each different token and one for unknown
-    tokens. Every input row gives one row. The result does not depend on ``head_tokens``.
+    tokens. Every input row gives one row, in which the columns to ``carry`` follow the id. The result does not depend
+    on ``head_tokens``.
     """
+    texts = id_and_text(docs, *carry)
+    keys = texts.drop("text").schema
     short = model.counts.where(F.octet_length("token") <= HEAD_TOKEN_BYTES)
     head = most_frequent(short, head_tokens).toArrow()
     head_words, head_counts = head["token"].combine_chunks(), np.append(head["count"].to_numpy(), 0)
@@ -64,15 +70,15 @@ def unigram_scores(docs: DataFrame, model: UnigramCounts, head_tokens: int = HEA
         counts = head_counts[pc.index_in(tokens.vocabulary, head_words).fill_null(-1).to_numpy()]
         others = tokens.vocabulary.take(tokens.codes[(counts == 0)[tokens.codes]])
         return {
-            "doc_id": chunk["doc_id"],
+            "keys": chunk.select(keys.names).to_struct_array(),
             "n_tokens": tokens.counts,
             "head_known": tokens.total(counts > 0),
             "head_sum": tokens.total(np.log10(counts + 1), float),
             "tail": pa.ListArray.from_arrays(run_offsets(tokens.total(counts == 0)), others),
         }
 
-    schema = "doc_id long, n_tokens long, head_known long, head_sum double, tail array<string>"
-    scored = map_chunks(id_and_text(docs), score_head, schema, chunk_bytes=_CHUNK_BYTES)
+    schema = f"keys struct<{keys.toDDL()}>, n_tokens long, head_known long, head_sum double, tail array<string>"
+    scored = map_chunks(texts, score_head, schema, chunk_bytes=_CHUNK_BYTES)
     rows = stage(scored.withColumn("row", F.monotonically_increasing_id()), "head-scores")
     tail = (
         rows.select("row", F.explode("tail").alias("token"))
@@ -82,7 +88,7 @@ def unigram_scores(docs: DataFrame, model: UnigramCounts, head_tokens: int = HEA
     )
     denominator = F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))
     return rows.join(tail, "row", "left").select(
-        "doc_id",
+        "keys.*",
         "n_tokens",
         (F.col("head_known") + F.coalesce("tail_known", F.lit(0))).alias("n_known"),
         (F.col("head_sum") + F.coalesce("tail_sum", F.lit(0.0)) - denominator).alias("log10_probability"),

@@ -12,6 +12,7 @@ from gaugehouse.llm.bit_predictors import LOG_ODDS_STEP, word_masks
 from gaugehouse.llm.context_mixing import score_texts, train_mixer
 from gaugehouse.llm.nibbles import NibbleCode, token_bytes
 from gaugehouse.llm.unigram import count_tokens, unigram_scores
+from gaugehouse.sources.tables import inline_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, data_folder, rows_of
 
@@ -107,6 +108,15 @@ def test_an_empty_corpus_gives_even_odds(spark):
     assert rows_of(unigram_scores(docs, count_tokens(empty))) == [(0, 3, 0, 0)]
 
 
+def test_rows_that_share_an_id_or_have_none_keep_their_own_scores(spark):
+    rows = [(2, prose(1, 5)), (2, prose(1, 50)), (2, prose(1, 50)), (None, prose(1, 500)), (None, None)]
+    docs = with_clashing_columns(inline_table(spark, rows, "doc_id long, text string"), "text_hash keys score")
+    found = queries.compared_scores(docs).orderBy("score").collect()
+    assert [(row.doc_id, row.n_tokens) for row in found] == [(None, 501), (2, 51), (2, 51), (2, 6), (None, 1)]
+    assert len({row.score for row in found}) == 4
+    assert {row.train_tokens for row in found} == {108}
+
+
 def test_held_out_sample_texts_compress_nearly_as_well_as_trained_ones(spark):
     table = queries.language_model_scores(spark, data_folder("sf0.01")).toPandas()
     assert len(table) == 1_000 and (table.score < 0).all()
