@@ -29,7 +29,7 @@ _PAIRS_PER_TASK = 50_000
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """An indexed corpus, from which ``pairs`` or ``components`` are computed.
+    """An indexed corpus, from which ``pairs``, ``link_counts`` or ``components`` are computed.
 
     ``members`` has each ``doc_id``, its number of input rows ``n_rows``, and its ``representative``: the smallest id
     with the same text. ``sets`` and ``buckets`` describe the representatives.
@@ -47,6 +47,21 @@ class JaccardJoin:
         """
         return self._verified(self.buckets.still_apart(self.threshold))
 
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` with ``n_links``, the number of other documents that it links with, its own copies included.
+
+        It takes all ``pairs``, but copies are only counted and never paired up.
+        """
+        worded = self.sets.select(F.col("doc_id").alias("representative"))
+        classes = summarize(self.members, ["representative"], {"holders": F.count("*")})
+        classes = stage(classes.join(worded, "representative", "semi"), "classes")
+        pairs = self.pairs().select("left_id", "right_id")
+        ends = pairs.union(pairs.select("right_id", "left_id")).toDF("representative", "partner")
+        partners = lookup_join(ends, classes.toDF("partner", "holders"), ["partner"]).drop("partner")
+        linked = partners.union(classes.withColumn("holders", F.col("holders") - 1))
+        counts = summarize(linked, ["representative"], {"n_links": F.sum("holders")})
+        return lookup_join(self.members, counts, ["representative"]).select("doc_id", "n_links").fillna(0, ["n_links"])
+
     def components(self) -> DataFrame:
         """``members`` with ``n_shingles`` and ``component_id``, the smallest id that a chain of links reaches.
 

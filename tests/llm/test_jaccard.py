@@ -95,6 +95,8 @@ def test_pairs_and_components_equal_brute_force(spark, monkeypatch, tangled_text
     firsts = {row.representative for row in join.members.collect()}
     between_firsts = sorted((i, j, len(sets[i] & sets[j])) for i, j in links if {i, j} <= firsts)
     assert rows_of(join.pairs().drop("jaccard")) == between_firsts
+    degrees = Counter(end for link in links for end in link)
+    assert rows_of(join.link_counts()) == [(number, degrees[number]) for number in range(len(sets))]
 
 
 def test_combinations_make_smaller_buckets_than_single_tokens(spark):
