@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gaugehouse.llm.arrays import binary_runs, run_offsets, run_owners, run_positions
 from gaugehouse.llm.texts import Columns, chunks_of, id_and_text, map_batches, map_groups
 from gaugehouse.llm.tokenization import TokenizerFile, WordwiseEncoder
+from gaugehouse.operators.skew import HotKeys, find_hot_keys
 from gaugehouse.workspace import stage
 
 WINDOW = 1024
@@ -115,18 +116,26 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, pieces_per_group: int =
     Pieces are dealt by a hash of ``doc_id`` and ``start`` into groups of bounded size, and each group is packed by
     itself. Ties go by the same columns, so the result does not depend on the input's partitions or order. Sequence ids
     are unique but may skip numbers. Existing columns of the two new names are replaced; no pieces give no rows.
+
+    An id, or the null id, that repeats more often than a group has pieces is spread over several groups by the places
+    of its rows. Only then does the input's order matter.
     """
     staged = stage(pieces.drop("sequence_id", "offset"), "pieces")
-    return _pack(staged, staged.count() / pieces_per_group, window)
+    hot = find_hot_keys(staged, ["doc_id", "start"], pieces_per_group)
+    return _pack(staged, staged.count() / pieces_per_group, window, hot)
 
 
 def pack_documents(docs: DataFrame, tokenizer: TokenizerFile, window: int = WINDOW, end_id: int = 0) -> DataFrame:
     """``cut_documents`` and ``pack_pieces`` in one step, in which the ids are shuffled once and never stored.
 
-    No token is shorter than a byte, so the texts' sizes bound the number of pieces before any is cut.
+    No token is shorter than a byte, so the texts' sizes bound the number of pieces before any is cut. The pieces are
+    stored after all if an id repeats too often for one group, since spreading it takes rows that keep their places.
     """
+    pieces = cut_documents(docs, tokenizer, window, end_id)
+    if find_hot_keys(docs, ["doc_id"], PIECES_PER_GROUP):
+        return pack_pieces(pieces, window, PIECES_PER_GROUP)
     most_pieces = id_and_text(docs).agg(F.sum(F.floor(F.octet_length("text") / window) + 1)).first()[0] or 0
-    return _pack(cut_documents(docs, tokenizer, window, end_id), most_pieces / PIECES_PER_GROUP, window)
+    return _pack(pieces, most_pieces / PIECES_PER_GROUP, window)
 
 
 def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -146,10 +155,14 @@ def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0)
     )
 
 
-def _pack(pieces: DataFrame, least_groups: float, window: int) -> DataFrame:
+def _pack(pieces: DataFrame, least_groups: float, window: int, hot: HotKeys | None = None) -> DataFrame:
     groups = max(1, math.ceil(least_groups))
-    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int")
-    dealt = pieces.select(group.alias("group"), "doc_id", "start", "length", F.struct("*").alias("piece"))
+    keyed = pieces.select("doc_id", "start", "length", F.struct("*").alias("piece"))
+    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))
+    if hot is not None:
+        keyed = hot.scatter(keyed.withColumn("row", F.monotonically_increasing_id()), "block")
+        group = (group + F.col("block")) % groups
+    dealt = keyed.select(group.cast("int").alias("group"), "doc_id", "start", "length", "piece")
 
     def pack(rows: pa.Table) -> Columns:
         order = pc.sort_indices(rows, [("doc_id", "ascending"), ("start", "ascending")]).to_numpy()

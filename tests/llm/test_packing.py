@@ -90,6 +90,15 @@ def test_ties_and_repeated_rows_pack_alike_in_any_partitioning(spark, tokenizer)
     assert len(packed(1)) == 40
 
 
+@pytest.mark.parametrize("hot_id", ["-1", "NULL"])
+def test_an_id_on_half_of_the_rows_is_spread_over_groups(spark, monkeypatch, tokenizer, hot_id):
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 100)
+    docs = spark.range(2_000, numPartitions=1).selectExpr(f"if(id % 2 = 0, {hot_id}, id) AS doc_id", "'a' AS text")
+    packed = packing.pack_documents(docs, tokenizer, 8).toPandas()
+    assert len(packed) == len(packed.drop_duplicates(["sequence_id", "offset"])) == 2_000
+    assert (packed.sequence_id % 20).value_counts().max() < 250
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_packing_in_one_step_gives_the_same_pieces(spark, tokenizer, texts):
     docs = documents(spark, texts)
