@@ -15,7 +15,7 @@ from gaugehouse.functions.expressions import columns, first_match, named
 from gaugehouse.llm.permutation import permute, whole_quotient
 from gaugehouse.llm.quota_tree import split_quotas
 from gaugehouse.llm.texts import WORD_PATTERN
-from gaugehouse.operators.skew import broadcast_if_small, join_null_safe
+from gaugehouse.operators.skew import ROWS_PER_TASK, HotKeys, broadcast_if_small, find_hot_keys, join_null_safe
 from gaugehouse.session import full_parallelism
 from gaugehouse.workspace import stage
 
@@ -86,11 +86,11 @@ class Mix:
         """
         tasks = full_parallelism(self.documents.sparkSession)
         ranges = -(-tasks // self.recipe.shards)
-        order = F.shiftrightunsigned(F.xxhash64(F.lit(self.recipe.seed), "doc_id", "epoch"), 1)
-        task = F.col("shard") * ranges + whole_quotient(order, (1 << 63) // ranges - 1) % ranges
-        taken = self.placed().where(F.col("epoch").isNotNull()).select("row_key", "doc_id", "epoch", "shard")
+        order = F.shiftrightunsigned(F.xxhash64(F.lit(self.recipe.seed), "doc_id", "start", "epoch"), 1)
+        task = F.col("shard") * ranges + whole_quotient(F.col("order"), (1 << 63) // ranges - 1) % ranges
+        taken = self.placed().dropna(subset="epoch").select("row_key", order.alias("order"), "epoch", "shard")
         dealt = self.rows.join(taken, "row_key").repartitionById(self.recipe.shards * ranges, task.cast("int"))
-        return dealt.sortWithinPartitions(order).select("row", "epoch", "shard")
+        return dealt.sortWithinPartitions("order").select("row", "epoch", "shard")
 
     def _block_shards(self) -> DataFrame:
         """The shard of every block. A shard's draws from a source are mapped to blocks by that source's permutation."""
@@ -112,6 +112,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe, carry: Sequence[str] | None = N
     most one. A null source is a source of its own, and a null text has no words. A source without words or weight
     gives nothing. Repeated rows count as separate documents, and carried columns may have any names. The result depends
     only on the rows and the recipe, and an empty table gives an empty mix. The table of sources is handled by one task.
+
+    An id, or the null id, with more than ``ROWS_PER_TASK`` rows is spread by the places of its rows. Only then does
+    the input's order matter.
     """
     row = F.struct(*columns(docs.columns if carry is None else carry))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
@@ -120,7 +123,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, carry: Sequence[str] | None = N
     sized = staged.drop("row")
     sources = stage(_source_targets(sized, recipe), "sources")
 
-    streamed = _with_starts(join_null_safe(sized, broadcast_if_small(sources), ["source"]), recipe.seed)
+    hot = find_hot_keys(sized, ["doc_id"], ROWS_PER_TASK)
+    streamed = _with_starts(join_null_safe(sized, broadcast_if_small(sources), ["source"]), recipe.seed, hot)
     # A copy is taken if the middle of its words lies before the target.
     passes = F.try_divide(F.col("target") - F.col("start") - F.col("size") / 2, F.col("source_size"))
     copies = F.least(F.greatest(F.ceil(passes), F.lit(0)), F.lit(recipe.max_epochs)).cast("int")
@@ -155,14 +159,18 @@ def _source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _with_starts(docs: DataFrame, seed: int) -> DataFrame:
+def _with_starts(docs: DataFrame, seed: int, hot: HotKeys | None) -> DataFrame:
     """Add ``start``, the words that precede each document in its source's seeded order.
 
     A source of n documents is hashed into about the root of n cells, so neither the sum within a cell nor the sum
     over a source's cells brings many rows to one task.
     """
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    celled = docs.withColumn("cell", F.pmod(order, F.ceil(F.sqrt("source_docs"))))
+    order, width = F.xxhash64(F.lit(seed), "doc_id"), F.ceil(F.sqrt("source_docs"))
+    salted = docs.withColumn("salt", F.lit(0)) if hot is None else hot.scatter(docs, "salt")
+    celled = salted.withColumn("cell", (F.pmod(order, width) + F.col("salt")) % width).drop("salt")
+    if hot is not None:
+        # Both readers below must find a salted row in the same cell.
+        celled = stage(celled, "cells")
     cells = celled.groupBy("source_index", "cell").agg(F.sum("size").alias("words"))
     through_cell = F.sum("words").over(Window.partitionBy("source_index").orderBy("cell"))
     cell_starts = cells.select("source_index", "cell", (through_cell - F.col("words")).alias("cell_start"))

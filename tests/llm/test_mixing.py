@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gaugehouse.llm import queries
+from gaugehouse.llm import mixing, queries
 from gaugehouse.llm.mixing import Recipe, cyclic_weights, mix_sources, named_weights
 from gaugehouse.llm.quota_tree import hypergeometric, split_quotas
 from gaugehouse.sources.tables import inline_table
@@ -95,6 +95,14 @@ def test_every_shard_is_an_even_shuffled_slice_whatever_the_partitions(spark, un
         assert (shard.source != shard.source.shift()).mean() > 0.35
 
 
+def test_a_much_repeated_id_is_salted_and_every_word_keeps_one_place(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(mixing, "ROWS_PER_TASK", 50)
+    docs = spark.range(900).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'a' AS source", "'x y' AS text")
+    planned = mix_sources(docs, queries.STANDARD_RECIPE).documents
+    assert "SPARK_PARTITION_ID" in written_plans[-1].upper()
+    assert rows_of(planned.select("start", "copies")) == [(start, 1) for start in range(0, 1_800, 2)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)], [(1, "a", "x y")] * 3, [(1, "a", "long " * 300_000)]])
 def test_a_single_source_comes_back_as_it_is_unless_it_has_no_words(spark, rows):
     mixed = mix_sources(inline_table(spark, rows, SCHEMA), queries.STANDARD_RECIPE).shuffled()
