@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.permutation import whole_quotient
+from gaugehouse.operators.ordered import number_rows
 from gaugehouse.operators.skew import broadcast_if_small, join_null_safe
+from gaugehouse.workspace import stage
 
 TURNS_PER_SEGMENT = 1_024
 
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
 
@@ -66,37 +69,52 @@ def format_conversations(
     trained_roles: Sequence[str] = ("assistant",),
     turns_per_segment: int = TURNS_PER_SEGMENT,
 ) -> DataFrame:
-    """From ``conv_id, turn, role, text`` to ``conv_id, segment, n_messages, transcript, loss_spans``.
+    """From ``conv_id, turn, role, text`` to one row per conversation, or per ``segment`` of a very long one.
 
-    A loss span has the ``start``, from 0, and the ``length`` in code points of one text of a trained role. Turn numbers
-    are cut into segments of ``turns_per_segment``, so that a conversation of any length is formatted by many tasks;
-    an ordinary one has only segment 0, and the transcripts of a longer one can simply be concatenated.
+    A row has the ``transcript``, the ``n_messages`` that begin in it, and its ``loss_spans``: the ``start``, from 0,
+    and the ``length`` in code points of each text of a trained role.
 
-    A null role or text is empty. Rows without a turn number form a last segment, numbered null. Rows with the same
-    turn number are ordered by role and text, and repeated rows are all kept. Rows without a ``conv_id`` are one
-    conversation. Other columns are ignored, and no rows give no rows.
-    """
-    turn = F.col("turn").cast("long")
-    segment = whole_quotient(turn - F.pmod(turn, F.lit(turns_per_segment)), turns_per_segment)
-    row = F.struct(turn, *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    collected = turns.groupBy("conv_id", segment.alias("segment")).agg(F.sort_array(F.collect_list(row)).alias("turns"))
-    merged = collected.select("conv_id", "segment", _merge_neighbours(F.col("turns"), template).alias("messages"))
+    No task collects more than ``turns_per_segment`` rows, however the turns are numbered. A longer conversation is
+    ``divided``, and its segments' transcripts add up to exactly the undivided one. If a segment begins inside a
+    message, ``open_role`` names that message's role.
 
-    def render(message: Column) -> Column:
-        texts = F.array_join(message["texts"], template.separator)
-        return F.concat(_header(message, template), texts, F.lit(template.closing))
+    A null role or text is empty. Rows without a turn number come last. Rows with the same turn number are ordered by
+    role and text, and repeated rows are all kept. Rows without a ``conv_id`` are one conversation. Other columns are
+    ignored, and no rows give no rows.
+    """
+    said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), F.col("turn").cast("long"), *said)
+    sizes = rows.groupBy("conv_id").count()
+    long_ones = stage(sizes.where(F.col("count") > turns_per_segment).drop("count"), "long-conversations")
+    if number := long_ones.count():
+        short, long = (
+            join_null_safe(rows, broadcast_if_small(long_ones, number), ["conv_id"], how) for how in ("anti", "semi")
+        )
+        segments = _whole_conversations(short).unionByName(_segments(long, number, turns_per_segment))
+    else:
+        segments = _whole_conversations(rows)
 
-    return merged.select(
+    merged = segments.withColumn("messages", _merge_neighbours(F.col("turns"), template))
+    laid_out = merged.withColumn("texts", _lay_out(F.col("messages"), template, trained_roles))
+    return laid_out.select(
         "conv_id",
         "segment",
-        F.size("messages").alias("n_messages"),
-        F.array_join(F.transform("messages", render), "").alias("transcript"),
-        _loss_spans(F.col("messages"), template, trained_roles).alias("loss_spans"),
+        "divided",
+        "open_role",
+        (F.size("messages") - F.col("open_role").isNotNull().cast("int")).alias("n_messages"),
+        F.array_join(F.transform("texts", _rendered), "").alias("transcript"),
+        _loss_spans(F.col("texts")).alias("loss_spans"),
     )
 
 
-def parse_turns(transcript: Column, template: ChatTemplate = INSTRUCT) -> Column:
-    """The ``role`` and ``text`` of every turn that went into a transcript, in order. Merged turns come apart again."""
+def parse_turns(transcript: Column, template: ChatTemplate = INSTRUCT, open_role: Column | None = None) -> Column:
+    """The ``role`` and ``text`` of every turn that went into a transcript, in order. Merged turns come apart again.
+
+    A single segment of a divided conversation needs its ``open_role``.
+    """
+    if open_role is not None:
+        reopened = F.concat(_header(open_role, template), F.substr(transcript, F.lit(len(template.separator) + 1)))
+        transcript = F.when(open_role.isNull(), transcript).otherwise(reopened)
 
     def pieces(text: Column, control: str) -> Column:
         return F.split(text, re.escape(control), -1)
@@ -121,35 +139,31 @@ def transcript_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT)
     """An audit of formatted conversations that reads only their transcripts and spans. One row per conversation.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns``. ``loss_sha256`` covers the
-    ``loss_chars`` under the mask. SHA-256 cannot be computed in parts, so a conversation of several segments is joined
-    up for it; all others are not shuffled again.
+    ``loss_chars`` under the mask. SHA-256 cannot be computed in parts, so a divided conversation is joined up for
+    it; all others are not shuffled again.
     """
 
     def line(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
     def joined(name: str) -> Column:
-        parts = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", name)))
+        parts = F.sort_array(F.collect_list(F.struct("segment", name)))
         return F.array_join(parts[name], "").alias(name)
 
     transcript = F.col("transcript")
-    segments = formatted.withColumn("parsed", parse_turns(transcript, template)).select(
+    segments = formatted.withColumn("parsed", parse_turns(transcript, template, F.col("open_role"))).select(
         "conv_id",
         "segment",
+        "divided",
         F.array_join(F.transform("parsed", line), "").alias("turns"),
         F.array_join(masked_texts(transcript, F.col("loss_spans"), template), "").alias("loss"),
         F.size("parsed").cast("long").alias("n_turns"),
         F.length(transcript).cast("long").alias("formatted_chars"),
         F.col("n_messages").cast("long"),
     )
-    whole = segments.drop("segment")
-    divided = formatted.groupBy("conv_id").count().where(F.col("count") > 1).drop("count")
-    if number := divided.count():
-        single, several = (
-            join_null_safe(segments, broadcast_if_small(divided, number), ["conv_id"], how) for how in ("anti", "semi")
-        )
-        sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_messages"))
-        whole = single.drop("segment").union(several.groupBy("conv_id").agg(joined("turns"), joined("loss"), *sums))
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_messages"))
+    joined_up = segments.where("divided").groupBy("conv_id").agg(joined("turns"), joined("loss"), *sums)
+    whole = segments.where(~F.col("divided")).drop("segment", "divided").union(joined_up)
     return whole.select(
         "conv_id",
         "n_turns",
@@ -161,8 +175,43 @@ def transcript_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT)
     )
 
 
-def _header(message: Column, template: ChatTemplate) -> Column:
-    return F.concat(F.lit(template.opening), template.escape(message["role"]), F.lit(template.role_end))
+def _sorted_turns() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+
+
+def _whole_conversations(rows: DataFrame) -> DataFrame:
+    """Each conversation as its only segment."""
+    alone = {
+        "segment": F.lit(0).cast("long"),
+        "divided": F.lit(False),
+        "open_role": F.lit(None).cast("string"),
+        "stays_open": F.lit(False),
+    }
+    return rows.groupBy("conv_id").agg(_sorted_turns()).withColumns(alone)
+
+
+def _segments(rows: DataFrame, conversations: int, size: int) -> DataFrame:
+    """Runs of ``size`` turns, each knowing whether its first message began earlier and its last one ``stays_open``."""
+    numbered, key = number_rows(rows, ["conv_id", *_TURN_ORDER], "number"), ["conv_id", "segment"]
+    firsts = broadcast_if_small(numbered.groupBy("conv_id").agg(F.min("number").alias("first")), conversations)
+    place, segment = F.col("number") - F.col("first"), F.col("segment")
+    placed = join_null_safe(numbered, firsts, ["conv_id"]).withColumn("segment", whole_quotient(place, size))
+
+    before = placed.where(place % size == size - 1).select("conv_id", segment + 1, "role").toDF(*key, "role_before")
+    after = placed.where(place % size == 0).select("conv_id", segment - 1, "role").toDF(*key, "role_after")
+    collected = join_null_safe(placed.groupBy(key).agg(_sorted_turns()), before, key, "left")
+    first_role, last_role = (F.element_at("turns", end)["role"] for end in (1, -1))
+    return join_null_safe(collected, after, key, "left").select(
+        *key,
+        "turns",
+        F.lit(True).alias("divided"),
+        F.when(first_role == F.col("role_before"), first_role).alias("open_role"),
+        last_role.eqNullSafe(F.col("role_after")).alias("stays_open"),
+    )
+
+
+def _header(role: Column, template: ChatTemplate) -> Column:
+    return F.concat(F.lit(template.opening), template.escape(role), F.lit(template.role_end))
 
 
 def _merge_neighbours(turns: Column, template: ChatTemplate) -> Column:
@@ -181,29 +230,41 @@ def _merge_neighbours(turns: Column, template: ChatTemplate) -> Column:
     return F.aggregate(turns, F.array().cast(_MESSAGES), add)
 
 
-def _loss_spans(messages: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:
-    """Walks over the texts, adding up their lengths and those of the control strings before and after each."""
+def _lay_out(messages: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:
+    """Every ``text`` of a segment with the control strings ``before`` and ``after`` it, and if it is ``trained`` on."""
+
+    def texts_of(message: Column, number: Column) -> Column:
+        begins_here = (number > 0) | F.col("open_role").isNull()
+        ends_here = (number < F.size(messages) - 1) | ~F.col("stays_open")
 
-    def layout(message: Column) -> Column:
         def around(text: Column, place: Column) -> Column:
-            is_last = place == F.size(message["texts"]) - 1
+            opens, closes = begins_here & (place == 0), ends_here & (place == F.size(message["texts"]) - 1)
             return F.struct(
-                F.when(place == 0, F.length(_header(message, template))).otherwise(0).alias("before"),
-                F.length(text).alias("length"),
-                F.when(is_last, len(template.closing)).otherwise(len(template.separator)).alias("after"),
+                F.when(opens, _header(message["role"], template)).otherwise(template.separator).alias("before"),
+                text.alias("text"),
+                F.when(closes, template.closing).otherwise("").alias("after"),
                 message["role"].isin(list(trained_roles)).alias("trained"),
             )
 
         return F.transform(message["texts"], around)
 
+    return F.flatten(F.transform(messages, texts_of))
+
+
+def _rendered(text: Column) -> Column:
+    return F.concat(text["before"], text["text"], text["after"])
+
+
+def _loss_spans(texts: Column) -> Column:
+    """Walks over the texts, adding up their lengths and those of the control strings before and after each."""
+
     def walked(position: Column, spans: Column) -> Column:
         return F.struct(position.alias("position"), spans.alias("spans"))
 
     def step(so_far: Column, text: Column) -> Column:
-        start = so_far["position"] + text["before"]
-        span = F.array(F.struct(start.alias("start"), text["length"].alias("length")))
+        start, length = so_far["position"] + F.length(text["before"]), F.length(text["text"])
+        span = F.array(F.struct(start.alias("start"), length.alias("length")))
         spans = F.when(text["trained"], F.concat(so_far["spans"], span)).otherwise(so_far["spans"])
-        return walked(start + text["length"] + text["after"], spans)
+        return walked(start + length + F.length(text["after"]), spans)
 
-    texts = F.flatten(F.transform(messages, layout))
     return F.aggregate(texts, walked(F.lit(0), F.array().cast(_SPANS)), step, lambda end: end["spans"])

@@ -68,12 +68,29 @@ def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark):
     assert digests(chat.format_conversations(turns.limit(0))) == []
 
 
-def test_an_endless_conversation_is_formatted_in_segments(spark):
-    turns = spark.range(5_000).selectExpr("1 AS conv_id", "id AS turn", "'assistant' AS role", "'x' AS text")
+@pytest.mark.parametrize("turn", ["id", "if(id % 2 = 0, 7, NULL)"])
+def test_an_endless_conversation_is_formatted_in_segments(spark, turn):
+    turns = spark.range(5_000).selectExpr("1 AS conv_id", f"{turn} AS turn", "'assistant' AS role", "'x' AS text")
     sizes = rows_of(chat.format_conversations(turns).select("segment", F.size("loss_spans")))
     assert sizes == [*enumerate([1_024] * 4 + [904])]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_neighbours_merge_across_segments_and_gaps_in_the_turn_numbers(spark):
+    roles = ["user", *["assistant"] * 5, "user", "user", "user"]
+    rows = [(conv_id, 10**6 * place, role, str(place)) for conv_id in (None, 1) for place, role in enumerate(roles)]
+    whole = (
+        "[INST]user[/INST]0</s>[INST]assistant[/INST]1<sep>2<sep>3<sep>4<sep>5</s>[INST]user[/INST]6<sep>7<sep>8</s>"
+    )
+    for size, segments in ((2, 5), (9, 1)):
+        formatted = chat.format_conversations(inline_table(spark, rows, TURNS), turns_per_segment=size)
+        found = formatted.orderBy("conv_id", "segment").collect()
+        assert [row.segment for row in found] == [*range(segments)] * 2
+        assert "".join(row.transcript for row in found) == whole * 2
+        assert [row.transcript[start:][:length] for row in found for start, length in row.loss_spans] == [*"12345"] * 2
+        assert sum(row.n_messages for row in found) == 6
+
+
 @pytest.mark.parametrize("controls", ["<a>,<a>b,<c>,<d>", "<<a>,<b>,<c>,<d>", ",[,{,("])
 def test_a_template_that_could_be_misread_is_refused(controls):
     with pytest.raises(ValueError, match="control string"):
