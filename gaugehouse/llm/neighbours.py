@@ -5,35 +5,38 @@ in that order. A query reads the posting lists of its own nearest pivots, ranks
 the two orders, and measures the best of them exactly.
 
 The index is divided by a hash of the id into shards of bounded size, so neither a popular pivot nor a much-copied
-vector can overload a task. Every block of queries visits every shard.
+vector can overload a task. A task keeps a rack of shards in memory while the blocks of queries stream past it, so the
+index moves once, and a query and its answers move once per rack.
 """
 
+import io
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.arrays import run_offsets, unpacked
+from gaugehouse.llm.arrays import equal_runs, run_offsets, run_positions
 from gaugehouse.llm.corpus import draw_rows
 from gaugehouse.llm.texts import Columns, map_batches, map_groups
-from gaugehouse.session import task_count
+from gaugehouse.session import full_parallelism, task_count
 from gaugehouse.workspace import stage
 
 PIVOTS = 1_024
 POSTED_PIVOTS = 64
 SHARD_ROWS = 8_192
 QUERY_BLOCK_ROWS = 1_024
+RACK_BYTES = 128 << 20
 
 # A round of exact measuring takes this share of a shard, and at least this many vectors per wanted neighbour.
 ROUND_SHARE = 1 / 16
 ROUND_PER_NEIGHBOUR = 10
 
-_SHARD_FIELDS = {"ids": np.int64, "vectors": float, "list_offsets": np.int64, "members": np.int32, "weights": np.int16}
-
 
 @dataclass(frozen=True)
 class PermutationIndex:
@@ -43,10 +46,25 @@ class PermutationIndex:
     posted: int
     shards: DataFrame
     shard_count: int
+    shard_bytes: int
+
+
+class _StoredArrays:
+    """A dataclass of arrays that is kept in one binary cell, each array with its own type and shape."""
+
+    def stored(self) -> bytes:
+        """The cell that ``load`` reads."""
+        np.savez(cell := io.BytesIO(), **vars(self))
+        return cell.getvalue()
+
+    @classmethod
+    def load(cls, cell: bytes) -> Self:
+        """The arrays as they were ``stored``."""
+        return cls(**np.load(io.BytesIO(cell)))
 
 
 @dataclass(frozen=True)
-class Shard:
+class Shard(_StoredArrays):
     """Vectors in the order of their ids. Pivot ``p`` lists ``members[list_offsets[p]:list_offsets[p + 1]]``.
 
     A posting's weight is how many places the pivot stands before the end of the member's order.
@@ -63,7 +81,7 @@ class Shard:
         starts, stops = self.list_offsets[order], self.list_offsets[order + 1]
         lists = [slice(start, stop) for start, stop in zip(starts.tolist(), stops.tolist(), strict=True)]
         members, theirs = (np.concatenate([field[own] for own in lists]) for field in (self.members, self.weights))
-        ours = np.repeat(np.arange(len(order), 0, -1, dtype=np.int16), stops - starts)
+        ours = np.repeat(np.arange(len(order), 0, -1, dtype=theirs.dtype), stops - starts)
         return len(order) * (len(order) + 1) - 2 * np.bincount(members, np.minimum(ours, theirs), len(self.ids))
 
     def search(
@@ -73,15 +91,14 @@ class Shard:
 
         There is no fixed number of candidates: members are measured in footrule order until a round finds none nearer.
         """
-        ranked = np.argsort(self.footrule(order).astype(np.int64) * len(self.ids) + np.arange(len(self.ids)))
+        ranked = np.argsort(_narrow_counts(self.footrule(order)), kind="stable")
         ranked = ranked[self.ids[ranked] != query_id]
-        vectors = self.vectors.reshape(len(self.ids), -1)
         step = max(math.ceil(ROUND_SHARE * len(ranked)), ROUND_PER_NEIGHBOUR * k)
         best, distances = ranked[:0], np.zeros(0)
         for start in range(0, len(ranked), step):
             known, fresh = len(best), ranked[start : start + step]
             best = np.concatenate([best, fresh])
-            distances = np.concatenate([distances, np.sqrt(np.square(vectors[fresh] - query).sum(axis=1))])
+            distances = np.concatenate([distances, np.sqrt(np.square(self.vectors[fresh] - query).sum(axis=1))])
             nearest = np.lexsort((best, distances))[:k]
             best, distances = best[nearest], distances[nearest]
             if nearest.max() < known and not exhaustive:
@@ -89,6 +106,25 @@ class Shard:
         return self.ids[best], distances
 
 
+@dataclass(frozen=True)
+class _QueryBlock(_StoredArrays):
+    """Queries with the order of their nearest pivots."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    orders: np.ndarray
+
+    def answers(self, rack: Sequence[Shard], k: int, exhaustive: bool) -> Columns:
+        """Each query's ``k`` nearest found in all of the shards. One shard at a time stays in the processor's cache."""
+        queries = list(zip(self.ids, self.vectors.astype(float), self.orders.astype(np.intp), strict=True))
+        found = [shard.search(*query, k, exhaustive) for shard in rack for query in queries]
+        asking = np.repeat(np.tile(self.ids, len(rack)), [len(ids) for ids, _ in found])
+        ids, distances = map(np.concatenate, zip(*found, strict=True))
+        order = np.lexsort((ids, distances, asking))
+        best = order[run_positions(equal_runs(asking[order])) < k]
+        return {"query_id": asking[best], "vec_id": ids[best], "distance": distances[best]}
+
+
 def usable_vectors(df: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` in doubles, without null ids and null, zero or not wholly finite vectors."""
     vectors = df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -115,14 +151,14 @@ def build_index(
         orders = _pivot_orders(own, chosen, posted).ravel()
         postings = np.argsort(orders, kind="stable")
         offsets = run_offsets(np.bincount(orders, minlength=len(chosen)))
-        shard = Shard(ids, own, offsets, postings // posted, posted - postings % posted)
-        fields = {name: [getattr(shard, name).astype(kind).tobytes()] for name, kind in _SHARD_FIELDS.items()}
-        return {"shard": group["group"][:1], **fields}
+        members, weights = _narrow_counts(postings // posted), _narrow_counts(posted - postings % posted)
+        cell = Shard(ids, _narrow_vectors(own), offsets, members, weights).stored()
+        return {"shard": group["group"][:1], "bytes": [len(cell)], "arrays": [cell]}
 
     shard_count = max(1, math.ceil(rows / shard_rows))
-    schema = ", ".join(["shard int", *(f"{name} binary" for name in _SHARD_FIELDS)])
-    shards = map_groups(_dealt(vectors, shard_count), "group", invert, schema, shard_count)
-    return PermutationIndex(chosen, posted, stage(shards, "permutation-index"), shard_count)
+    schema = "shard int, bytes long, arrays binary"
+    shards = stage(map_groups(_dealt(vectors, shard_count), "group", invert, schema, shard_count), "permutation-index")
+    return PermutationIndex(chosen, posted, shards, shard_count, shards.agg(F.max("bytes")).first()[0] or 1)
 
 
 def nearest_neighbours(
@@ -131,42 +167,39 @@ def nearest_neighbours(
     k: int = 10,
     exhaustive: bool = False,
     block_rows: int = QUERY_BLOCK_ROWS,
+    rack_bytes: int = RACK_BYTES,
 ) -> DataFrame:
     """``query_id, rank, vec_id, distance``: each query's ``k`` nearest found, apart from the row with its own id.
 
     Distances are exact, in double precision, and ties go to the smaller id. A query that could not have been indexed
     gives no rows, and a repeated one is answered once. Other columns are ignored. An ``exhaustive`` search measures
-    every vector, and so finds the true nearest.
+    every vector, and so finds the true nearest. The last two arguments affect only the work.
     """
-    pivots, posted, length = index.pivots, index.posted, index.pivots.shape[1]
+    spark, pivots, posted, length = queries.sparkSession, index.pivots, index.posted, index.pivots.shape[1]
     usable = usable_vectors(queries).where(F.size("embedding") == length)
     block_count = max(1, math.ceil(usable.count() / block_rows))
+    per_rack = max(1, min(rack_bytes // index.shard_bytes, index.shard_count // full_parallelism(spark)))
+    racks = math.ceil(index.shard_count / per_rack)
 
     def as_block(group: pa.Table) -> Columns:
         ids, own = _by_id(group, length)
-        orders = _pivot_orders(own, pivots, posted)
-        return {"query_ids": [ids.tobytes()], "queries": [own.tobytes()], "orders": [orders.tobytes()]}
+        orders = _narrow_counts(_pivot_orders(own, pivots, posted))
+        return {"arrays": [_QueryBlock(ids, _narrow_vectors(own), orders).stored()]}
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for visit in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-            shard = Shard(**{name: unpacked(visit[name], kind) for name, kind in _SHARD_FIELDS.items()})
-            ids = unpacked(visit["query_ids"], np.int64)
-            vectors = unpacked(visit["queries"], float).reshape(len(ids), -1)
-            orders = unpacked(visit["orders"], np.int32).reshape(len(ids), -1)
-            answers = (shard.search(*query, k, exhaustive) for query in zip(ids, vectors, orders, strict=True))
-            found, distances = zip(*answers, strict=True)
-            yield {
-                "query_id": np.repeat(ids, [len(own) for own in found]),
-                "vec_id": np.concatenate(found),
-                "distance": np.concatenate(distances),
-            }
-
-    schema = "query_ids binary, queries binary, orders binary"
-    blocks = map_groups(_dealt(usable, block_count), "group", as_block, schema, block_count)
-    visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(index.shard_count - 1))))
-    tasks = task_count(queries.sparkSession, index.shard_count)
-    shards = index.shards.repartitionById(tasks, "shard").hint("merge")
-    met = visits.repartitionById(tasks, "shard").join(shards, "shard")
+        rows = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
+        for _, arrivals in groupby(rows, lambda row: row["rack"]):
+            rack = []
+            for row in arrivals:
+                if not row["asks"]:
+                    rack.append(Shard.load(row["arrays"]))
+                elif rack:
+                    yield _QueryBlock.load(row["arrays"]).answers(rack, k, exhaustive)
+
+    blocks = map_groups(_dealt(usable, block_count), "group", as_block, "arrays binary", block_count)
+    visits = blocks.select(F.explode(F.sequence(F.lit(0), F.lit(racks - 1))), F.lit(True), "arrays")
+    shards = index.shards.select(F.col("shard") % racks, F.lit(False), "arrays").toDF("rack", "asks", "arrays")
+    met = shards.union(visits).repartitionById(task_count(spark, racks), "rack").sortWithinPartitions("rack", "asks")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     candidates = map_batches(met, search, "query_id long, vec_id long, distance double")
     return candidates.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
@@ -183,6 +216,17 @@ def _dealt(vectors: DataFrame, groups: int) -> DataFrame:
     return vectors.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
 
 
+def _narrow_counts(values: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def _narrow_vectors(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, if that changes none of them."""
+    single = vectors.clip(np.finfo(np.float32).min, np.finfo(np.float32).max).astype(np.float32)
+    return single if np.array_equal(single, vectors) else vectors
+
+
 def _matrix(rows: pa.Table, length: int) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, length)
 

@@ -5,9 +5,10 @@ import pytest
 
 from gaugehouse.llm import neighbours, queries
 from gaugehouse.llm.neighbours import Shard, build_index, nearest_neighbours
+from gaugehouse.session import full_parallelism
 from gaugehouse.sources.tables import inline_table
 from tests.llm.corpora import sample_table, with_clashing_columns
-from tests.support import data_folder, rows_of
+from tests.support import data_folder, rows_of, tasks_per_stage
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -37,12 +38,32 @@ def test_recall_over_several_shards_and_query_blocks(spark):
     vectors = generator.normal(size=(6_000, 24)) + 3 * generator.normal(size=(5, 24))[generator.integers(0, 5, 6_000)]
     table = inline_table(spark, list(enumerate(vectors.tolist())), VECTORS)
     index = build_index(table, pivots=256, posted=32, shard_rows=2_500)
-    assert sum(len(row.ids) for row in index.shards.select("ids").collect()) == 8 * len(vectors)
+    indexed = np.concatenate([Shard.load(row.arrays).ids for row in index.shards.collect()])
+    assert sorted(indexed) == list(range(len(vectors)))
     found = nearest_neighbours(table.where("vec_id % 20 = 0"), index, block_rows=100).toPandas()
     assert found.query_id.nunique() == 300
     assert neighbours.measure_recall(table.where("vec_id % 20 = 0"), index) == recall(found, vectors) >= 0.95
 
 
+def test_racks_of_several_shards_give_the_same_answers_in_fewer_visits(spark):
+    shards = 4 * full_parallelism(spark)
+    vectors = np.random.default_rng(2).integers(1, 4, size=(20 * shards, 6)).astype(float)
+    table = inline_table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    asked, index = table.where("vec_id % 20 = 0"), build_index(table, pivots=16, posted=4, shard_rows=20)
+    apart, racked = (nearest_neighbours(asked, index, block_rows=10, rack_bytes=size) for size in (0, 1 << 20))
+    assert 2 * max(tasks_per_stage(spark, racked.collect)) < max(tasks_per_stage(spark, apart.collect)) == shards
+    assert rows_of(racked) == rows_of(apart)
+    assert racked.count() == 10 * shards
+
+
+@pytest.mark.parametrize(("step", "stored_as"), [(2.0**-20, np.float32), (2.0**-40, np.float64), (1e100, np.float64)])
+def test_vectors_are_stored_in_single_precision_only_if_nothing_is_lost(spark, step, stored_as):
+    table = inline_table(spark, [(0, [1.0, 1.0]), (1, [1.0 + step, 1.0 + step])], VECTORS)
+    index = build_index(table)
+    assert Shard.load(index.shards.first().arrays).vectors.dtype == stored_as
+    assert rows_of(nearest_neighbours(table.where("vec_id = 0"), index)) == [(0, 1, 1, math.sqrt(2 * step**2))]
+
+
 def test_recall_on_the_sample_embeddings(spark):
     vectors = np.stack(sample_table("embeddings", "sf0.1").sort_values("vec_id").embedding).astype(float)
     found = queries.embedding_neighbours(spark, data_folder("sf0.1")).toPandas()
