@@ -40,6 +40,9 @@ TUNING_SHARE = 16
 # Texts that are read side by side, so that a step's arrays are large enough for NumPy and still fit the cache.
 _LANES = 32
 
+# Scoring takes some fifty bytes per byte of text, and larger chunks are no faster.
+_CHUNK_BYTES = 1 << 20
+
 # A byte's first nibble is gated by its depth in the word, and all later nibbles share the last gate.
 _GATES = HISTORY_BYTES + 2
 
@@ -145,7 +148,8 @@ def score_texts(docs: DataFrame, mixer: ContextMixer, carry: Sequence[str] = ())
         found = {"n_bytes": sizes, "log10_probability": -bits * np.log10(2), "bits_per_byte": bits / sizes}
         return {name: chunk[name] for name in keys.names} | found
 
-    return map_chunks(texts, score, f"{keys.toDDL()}, n_bytes long, log10_probability double, bits_per_byte double")
+    schema = f"{keys.toDDL()}, n_bytes long, log10_probability double, bits_per_byte double"
+    return map_chunks(texts, score, schema, chunk_bytes=_CHUNK_BYTES)
 
 
 def _starting_state(texts: DataFrame, code: NibbleCode, predictors: BitPredictors) -> tuple[np.ndarray, np.ndarray]:

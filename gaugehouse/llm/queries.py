@@ -12,6 +12,7 @@ from gaugehouse.llm.neighbours import build_index, nearest_neighbours
 from gaugehouse.llm.packing import cut_documents, pack_pieces
 from gaugehouse.llm.quality import BASE_POLICY, apply_policy, rule_ledger
 from gaugehouse.llm.sharding import assign_shards
+from gaugehouse.llm.texts import small_batches
 from gaugehouse.llm.tokenization import TokenizerFile
 from gaugehouse.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity
 from gaugehouse.llm.unigram import count_tokens, unigram_scores
@@ -73,10 +74,12 @@ def compared_scores(docs: DataFrame) -> DataFrame:
     """
     held_out = in_fold(HELD_OUT_FOLD, LANGUAGE_MODEL_FOLDS)
     training, hashed = docs.where(~held_out), docs.withColumn("text_hash", F.xxhash64("text"))
-    counts = count_tokens(training)
-    baseline = unigram_scores(hashed, counts, carry=["text_hash"]).withColumnRenamed("log10_probability", "base_score")
     key = ["doc_id", "text_hash"]
-    mixed = score_texts(hashed, train_mixer(training), carry=["text_hash"]).dropDuplicates(key)
+    with small_batches(docs.sparkSession):
+        scored = stage(score_texts(hashed, train_mixer(training), carry=["text_hash"]), "mixer-scores")
+        counts = count_tokens(training)
+        baseline = unigram_scores(hashed, counts, carry=["text_hash"])
+    baseline, mixed = baseline.withColumnRenamed("log10_probability", "base_score"), scored.dropDuplicates(key)
     return salted_join(baseline, mixed, key, find_hot_keys(docs, ["doc_id"]), "inner", nulls_match=True).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -1,12 +1,13 @@
 """Running array code over texts in chunks of bounded size, and splitting a chunk into words."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Array code needs some tens of bytes of working memory per byte of text.
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
@@ -79,6 +82,17 @@ def chunks_of(
             start = stop
 
 
+@contextmanager
+def small_batches(spark: SparkSession, batch_bytes: int = 4 * CHUNK_BYTES) -> Iterator[None]:
+    """Actions within the block send rows to Python in batches of about this size. Both sides hold copies of a batch."""
+    previous = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, batch_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, previous)
+
+
 def map_batches(df: DataFrame, task: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a task that yields plain arrays by column name; they are converted to the ``schema``."""
     declared = StructType.fromDDL(schema)

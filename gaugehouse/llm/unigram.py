@@ -25,7 +25,7 @@ HEAD_TOKENS = 1 << 19
 HEAD_TOKEN_BYTES = 64
 
 # Work is done per distinct word, so larger chunks than usual pay.
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)

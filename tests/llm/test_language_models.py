@@ -11,6 +11,7 @@ from gaugehouse.llm import context_mixing, queries
 from gaugehouse.llm.bit_predictors import LOG_ODDS_STEP, word_masks
 from gaugehouse.llm.context_mixing import score_texts, train_mixer
 from gaugehouse.llm.nibbles import NibbleCode, token_bytes
+from gaugehouse.llm.texts import map_batches, small_batches
 from gaugehouse.llm.unigram import count_tokens, unigram_scores
 from gaugehouse.sources.tables import inline_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
@@ -117,6 +118,16 @@ def test_rows_that_share_an_id_or_have_none_keep_their_own_scores(spark):
     assert {row.train_tokens for row in found} == {108}
 
 
+def test_batches_are_small_only_inside_the_block(spark):
+    def batches():
+        texts = spark.range(100, numPartitions=1).selectExpr("repeat(string(id % 10), 1000) AS text")
+        return map_batches(texts, lambda found: ({"rows": [batch.num_rows]} for batch in found), "rows int").count()
+
+    with small_batches(spark, 10_000):
+        assert batches() >= 9
+    assert batches() == 1
+
+
 def test_held_out_sample_texts_compress_nearly_as_well_as_trained_ones(spark):
     table = queries.language_model_scores(spark, data_folder("sf0.01")).toPandas()
     assert len(table) == 1_000 and (table.score < 0).all()
