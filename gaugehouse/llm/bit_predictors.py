@@ -1,41 +1,51 @@
-"""Hashed-context bit predictors: what followed each context in the corpus, as log-odds for every bit.
+"""Bit predictors: what followed each context in the corpus, as log-odds for every bit.
 
-A context's hash and the node in the code tree pick a slot of 16 counters, one for each nibble. The odds of each of a
-nibble's four bits follow from sums of those counters. So the corpus is counted per nibble, and one table cell then
-holds four predictions.
+Every context has 16 counters of its own at each node of the code tree, one for each nibble. The odds of each of a
+nibble's four bits follow from sums of those counters. So the corpus is counted per nibble, and one cell then holds four
+predictions. The contexts stay a table of any size: the most frequent are looked up in the tasks, and the others joined.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import Literal
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gaugehouse.llm.arrays import GOLDEN, binary_runs, run_offsets, unpacked
-from gaugehouse.llm.nibbles import BLANK_HISTORY, NibbleCode, token_bytes
-from gaugehouse.llm.texts import Columns, chunks_of, map_batches
-from gaugehouse.workspace import stage
+from gaugehouse.llm.arrays import binary_runs, equal_runs, factorize, run_sums, scramble, unpacked
+from gaugehouse.llm.lookups import Answerer, keys_of, map_with_answers
+from gaugehouse.llm.nibbles import BLANK_HISTORY, NibbleCode, NibbleStreams, token_bytes
+from gaugehouse.llm.texts import Columns, chunks_of, map_batches, map_groups, small_batches
+from gaugehouse.workspace import releasing_shuffles, stage, staged_blocks
 
 # The contexts are the last so many bytes, and then the current word so far.
 ORDERS = (2, 3, 4)
 PREDICTORS = len(ORDERS) + 1
 
-# The word predictor has two to this power of slots, of 64 bytes each; the others have fewer.
+# A task holds up to about two to this power times ``_UNIT_BYTES`` of contexts. No prediction depends on it.
 TABLE_BITS = 18
+_UNIT_BYTES = 512
+
+# Texts are counted in this many folds, so that each can be read with predictors that have not seen it.
+FOLDS = 2
 
 # Log-odds are stored in signed bytes, in steps of this size.
 LOG_ODDS_STEP = 0.1
 
-_FEWER_BITS = (4, 2, 1, 0)
 _PRIOR_COUNT = 0.1
-_STRIPE_CELLS = 1 << 12
 
-# The cells of this many nibbles stay in the processor's cache while they are counted.
-_COUNTING_STEP = 1 << 13
+# A counting task hands on its counts when it has this many cells, and they are summed in buckets of about that many.
+_HELD_CELLS = 3 << 20
+_BUCKET_CELLS = 1 << 19
+
+# Predicting takes some tens of bytes per byte of text, and larger chunks are no faster.
+_CHUNK_BYTES = 1 << 20
+
+# A key is a one-to-one hash of a context's bytes with its node and its predictor above them.
+_NODE_SHIFT, _PREDICTOR_SHIFT = 56, 61
 
 _EVERY_BYTE = np.uint64(0x0101010101010101)
 
@@ -47,97 +57,246 @@ def word_masks(history: np.ndarray) -> np.ndarray:
     return found - np.uint64(1) & ~found
 
 
-class TableLayout:
-    """Where the predictors' counters lie in one flat table."""
+class Cells:
+    """The cells that some nibbles fall in: the ``keys`` of their contexts, their ``nibbles`` and their ``counts``.
 
-    def __init__(self, table_bits: int = TABLE_BITS) -> None:
-        bits = [max(table_bits - fewer, 8) for fewer in _FEWER_BITS]
-        self._shifts = [np.uint64(64 - own) for own in bits]
-        self._starts = run_offsets([(16 << own) + _STRIPE_CELLS for own in bits])
-        self.size = int(self._starts[-1])
+    The shorter orders are derived from the distinct cells of the longest, so one of theirs may be listed repeatedly.
+    """
 
-    def cells(self, history: np.ndarray, in_word: np.ndarray, branches: np.ndarray) -> np.ndarray:
-        """The cell of each nibble, given its ``word_masks``, with a last axis for the predictor."""
-        cells, branches = np.empty((*history.shape, PREDICTORS), np.int64), branches.astype(np.int64)
-        for predictor, mask in enumerate([*(np.uint64(256**order - 1) for order in ORDERS), in_word]):
-            slot = history & mask
-            slot *= GOLDEN
-            slot >>= self._shifts[predictor]
-            first = slot.view(np.int64)
-            first <<= 4
-            first += self._starts[predictor]
-            np.add(first, branches, out=cells[..., predictor])
-        return cells
+    def __init__(self, history: np.ndarray, in_word: np.ndarray, branches: np.ndarray) -> None:
+        nodes, nibbles = (branches >> 4).astype(np.uint64) << np.uint64(_NODE_SHIFT), branches & 15
+        self._recent, recent, *of_recent = _distinct_cells(history & np.uint64(256 ** max(ORDERS) - 1) | nodes, nibbles)
+
+        # With spaces as zeros no byte of a word is 0, so words of different lengths stay apart.
+        self._word, word, *of_word = _distinct_cells((history ^ np.uint64(BLANK_HISTORY)) & in_word | nodes, nibbles)
+        contexts = [*(recent & np.uint64(256**order - 1 | 31 << _NODE_SHIFT) for order in ORDERS), word]
+        tagged = [own | np.uint64(predictor << _PREDICTOR_SHIFT) for predictor, own in enumerate(contexts)]
+        self.keys, self._first_word = scramble(np.concatenate(tagged)), len(ORDERS) * len(recent)
+        self.nibbles, self.counts = map(np.concatenate, zip(*[of_recent] * len(ORDERS), of_word, strict=True))
+
+    def spread(self, odds: np.ndarray) -> np.ndarray:
+        """From the odds of each cell to those of each nibble, with a last axis for the predictor."""
+        of_recent = np.zeros((self._first_word // len(ORDERS), PREDICTORS), np.uint32)
+        of_recent[:, :-1] = odds[: self._first_word].reshape(len(ORDERS), -1).T
+        found = of_recent.take(self._recent, axis=0)
+        found[:, -1] = odds[self._first_word :].take(self._word)
+        return found
+
+
+@dataclass(frozen=True)
+class OddsTable:
+    """Sorted ``keys``, each with one of the ``rows`` of ``odds``. Rare contexts mostly have equal rows and share them.
+
+    A row has 16 cells. A cell's four signed bytes are the log-odds that each bit of its nibble is what it is.
+    """
+
+    keys: np.ndarray
+    rows: np.ndarray
+    odds: np.ndarray
+
+    @cached_property
+    def _index(self) -> tuple[np.uint64, np.ndarray]:
+        """Where the keys with the same leading bits start. Keys are evenly spread, so a search ends in a few steps."""
+        bits = len(self.keys).bit_length()
+        shift, starts = np.uint64(64 - bits), np.zeros((1 << bits) + 1, np.int32)
+        np.add.at(starts[1:], (self.keys >> shift).view(np.int64), np.int32(1))
+        return shift, starts.cumsum(dtype=np.int32)
+
+    def find(self, keys: np.ndarray, nibbles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of the given cells, and the places of those whose context is missing. These get even odds."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.uint32), np.arange(len(keys))
+        (shift, starts), sought = self._index, np.minimum(keys, self.keys[-1])
+        places = starts.take((sought >> shift).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self.keys.take(places) < sought)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self.keys.take(places[behind]) < sought[behind]]
+        known = self.keys.take(places) == keys
+        odds = np.zeros(len(keys), np.uint32)
+        odds[known] = self.odds.take(np.int64(16) * self.rows.take(places[known]) + nibbles[known])
+        return odds, np.flatnonzero(~known)
+
+
+# A chunk, its streams, and the odds that each predictor gives each of their nibbles.
+Predicted = tuple[pa.RecordBatch, NibbleStreams, np.ndarray]
 
 
 @dataclass(frozen=True)
 class BitPredictors:
-    """For each cell, four signed bytes: the log-odds that each bit of the cell's nibble is what it is."""
+    """The most frequent contexts as the ``head``, and any others as a ``tail`` table of ``key`` and ``odds``."""
 
-    layout: TableLayout
-    table: np.ndarray
+    head: OddsTable
+    tail: DataFrame | None = None
+
+    def odds(self, history: np.ndarray, in_word: np.ndarray, branches: np.ndarray) -> np.ndarray:
+        """The cell of each nibble, given its ``word_masks``, with a last axis for the predictor."""
+        if self.tail is not None:
+            raise ValueError("these predictors do not fit in memory, so they can only be applied to a table")
+        cells = Cells(history, in_word, branches)
+        return cells.spread(self.head.find(cells.keys, cells.nibbles)[0])
 
     def log_odds(self, history: np.ndarray, in_word: np.ndarray, branches: np.ndarray) -> np.ndarray:
         """Log-odds of the actual bits in units of ``LOG_ODDS_STEP``. The last axis runs by predictor, then by bit."""
-        return self.table.take(self.layout.cells(history, in_word, branches)).view(np.int8).astype(np.float32)
+        return self.odds(history, in_word, branches).view(np.int8).astype(np.float32)
+
+    def map_predicted(
+        self, texts: DataFrame, code: NibbleCode, task: Callable[[Iterable[Predicted]], Iterable[Columns]], schema: str
+    ) -> DataFrame:
+        """``map_batches`` for a task that takes chunks with their predictions. Only a tail needs shuffles."""
+        head = self.head
+
+        def predict(chunk: pa.RecordBatch, answers: Iterable[pa.Table] = ()) -> Predicted:
+            streams, cells = _spelled(chunk, code)
+            odds, missing = head.find(cells.keys, cells.nibbles)
+            for answer in answers:
+                odds[missing[answer["place"].to_numpy()]] = answer["odds"].to_numpy()
+            return chunk, streams, cells.spread(odds)
+
+        def ask(chunk: pa.RecordBatch) -> pa.Table:
+            _, cells = _spelled(chunk, code)
+            _, missing = head.find(cells.keys, cells.nibbles)
+            keys, places = cells.keys[missing], np.arange(len(missing), dtype=np.min_scalar_type(len(missing)))
+            return pa.table({"key": keys.view(np.int64), "nibble": cells.nibbles[missing], "place": places})
+
+        def answered(chunks: Iterable[tuple[pa.RecordBatch, list[pa.Table]]]) -> Iterable[Columns]:
+            return task(predict(chunk, answers) for chunk, answers in chunks)
+
+        def unaided(batches: Iterable[pa.RecordBatch]) -> Iterable[Columns]:
+            return task(map(predict, chunks_of(batches, chunk_bytes=_CHUNK_BYTES)))
+
+        if self.tail is None:
+            return map_batches(texts, unaided, schema)
+        return map_with_answers(texts, self.tail, ask, _answerer, answered, schema, _CHUNK_BYTES)
 
 
 @dataclass(frozen=True)
 class CountedContexts:
-    """The stored stripes of two tables: the ``partial`` one lacks the texts that were set aside."""
+    """A row for every context: its ``key``, its ``count``, and its odds from all texts and without each fold."""
 
-    layout: TableLayout
-    stripes: DataFrame
+    contexts: DataFrame
 
-    def predictors(self, which: Literal["partial", "whole"]) -> BitPredictors:
-        """Fetch one of the tables. Its size is fixed by the layout."""
-        table = np.zeros(self.layout.size, np.uint32).reshape(-1, _STRIPE_CELLS)
-        for batch in self.stripes.select("stripe", which).toArrow().to_batches():
-            table[batch["stripe"].to_numpy()] = unpacked(batch[which], np.uint32).reshape(-1, _STRIPE_CELLS)
-        return BitPredictors(self.layout, table.ravel())
+    def predictors(self, table_bits: int = TABLE_BITS, without_fold: int | None = None) -> BitPredictors:
+        """The predictors of all texts, or of those outside one fold."""
+        odds = F.col("whole" if without_fold is None else f"without_{without_fold}").alias("odds")
+        contexts = self.contexts.select("key", "count", odds)
+        least = _least_count(contexts, _UNIT_BYTES << table_bits)
+        alike = contexts.where(F.col("count") >= least).groupBy("odds").agg(F.collect_list("key").alias("keys"))
+        rows = alike.toArrow()
+        keys = pc.list_flatten(rows["keys"]).to_numpy().view(np.uint64)
+        owners = np.repeat(np.arange(len(rows), dtype=np.int32), pc.list_value_length(rows["keys"]).to_numpy())
+        tail = contexts.where(F.col("count") < least).drop("count") if least else None
+        return BitPredictors(_odds_table(keys, owners, rows["odds"]), tail)
 
 
-def count_contexts(texts: DataFrame, code: NibbleCode, table_bits: int = TABLE_BITS) -> CountedContexts:
-    """Count what follows each context in every ``text``, with and without the rows that are ``set_aside``.
+def count_contexts(texts: DataFrame, code: NibbleCode) -> CountedContexts:
+    """Count what follows each context in every ``text``, with and without the rows of each ``fold``.
 
-    Each task counts into a table of fixed size. The tables are summed in stripes, so no context is a hot key.
+    Tasks add up their own counts first, so no context is a hot key. The number of buckets in which those are summed
+    follows from how many there turn out to be.
     """
-    layout = TableLayout(table_bits)
-    stripes = layout.size // _STRIPE_CELLS
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros((2, layout.size), np.uint32)
-        for chunk in chunks_of(batches):
-            for own, flag in zip(counts, (False, True), strict=True):
-                streams = code.spell(*token_bytes(chunk["text"].filter(pc.equal(chunk["set_aside"], flag))))
-                for start in range(0, len(streams.history), _COUNTING_STEP):
-                    history, branches = (run[start:][:_COUNTING_STEP] for run in (streams.history, streams.branches))
-                    np.add.at(own, layout.cells(history, word_masks(history), branches).ravel(), np.uint32(1))
-        for flag, own in enumerate(counts):
-            cells = np.flatnonzero(own)
-            bounds = np.searchsorted(cells, np.arange(stripes + 1) * _STRIPE_CELLS)
+        chunks, full = chunks_of(batches), True
+        while full:
+            held, full = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * 16, False
+            for chunk in chunks:
+                _add_cells(held, _spelled(chunk, code)[1])
+                if full := sum(len(keys) for keys, _ in held) >= _HELD_CELLS:
+                    break
+            for nibble, (keys, counts) in enumerate(held):
+                yield {"nibble": [nibble], "cells": [len(keys)], "keys": [keys.tobytes()], "counts": [counts.tobytes()]}
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            keys, counts = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
+            lowest = np.arange(buckets, dtype=np.uint64) * np.uint64((2**64 - 1) // buckets)
+            bounds = np.append(np.searchsorted(keys, lowest), len(keys))
             yield {
-                "stripe": np.arange(stripes),
-                "set_aside": np.full(stripes, flag),
-                "cells": binary_runs((cells % _STRIPE_CELLS).astype(np.uint16), bounds),
-                "counts": binary_runs(own[cells], bounds),
+                "bucket": np.arange(buckets),
+                "counter": np.full(buckets, 16 * row["fold"] + row["nibble"]),
+                "keys": binary_runs(keys, bounds),
+                "counts": binary_runs(counts, bounds),
             }
 
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        sums = defaultdict(lambda: np.zeros((2, _STRIPE_CELLS), np.int64))
-        for batch in batches:
-            for stripe, flag, cells, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                sums[stripe][flag, np.frombuffer(cells, np.uint16)] += np.frombuffer(counts, np.uint32)
-        yield {
-            "stripe": list(sums),
-            "partial": [_stretched(counts[0]).tobytes() for counts in sums.values()],
-            "whole": [_stretched(counts.sum(axis=0)).tobytes() for counts in sums.values()],
-        }
-
-    schema = "stripe int, set_aside int, cells binary, counts binary"
-    counted = map_batches(texts.select("text", "set_aside"), count, schema)
-    merged = map_batches(counted.repartition("stripe"), merge, "stripe int, partial binary, whole binary")
-    return CountedContexts(layout, stage(merged, "bit-predictors"))
+    def counted(fold: int) -> DataFrame:
+        own = texts.where(F.col("fold") == fold).select("text")
+        found = map_batches(own, count, "nibble int, cells long, keys binary, counts binary")
+        return found.where("cells > 0").withColumn("fold", F.lit(fold))
+
+    spark, partial = texts.sparkSession, reduce(DataFrame.union, map(counted, range(FOLDS)))
+    schema = "key long, count long, whole binary, " + ", ".join(f"without_{fold} binary" for fold in range(FOLDS))
+    with small_batches(spark), releasing_shuffles(spark), staged_blocks(partial, "context-counts") as stored:
+        buckets = (stored.agg(F.sum("cells")).first()[0] or 0) // _BUCKET_CELLS + 1
+        dealt = map_batches(stored, deal, "bucket int, counter int, keys binary, counts binary")
+        return CountedContexts(stage(map_groups(dealt, "bucket", _merged, schema, buckets), "bit-predictors"))
+
+
+def _spelled(chunk: pa.RecordBatch, code: NibbleCode) -> tuple[NibbleStreams, Cells]:
+    streams = code.spell(*token_bytes(chunk["text"]))
+    return streams, Cells(streams.history, word_masks(streams.history), streams.branches)
+
+
+def _distinct_cells(contexts: np.ndarray, nibbles: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A code for each pair of a context and a nibble, and the context, the nibble and the count of each code."""
+    cells, distinct = factorize(contexts)
+    cells <<= 4
+    cells += nibbles
+    seen, code_of = np.zeros(16 * len(distinct), bool), np.empty(16 * len(distinct), np.int32)
+    seen[cells] = True
+    present = np.flatnonzero(seen)
+    code_of[present] = np.arange(len(present))
+    codes = code_of.take(cells)
+    return codes, distinct[present >> 4], (present & 15).astype(np.uint8), np.bincount(codes)
+
+
+def _add_cells(held: list[tuple[np.ndarray, np.ndarray]], cells: Cells) -> None:
+    """Add to the sorted keys and the counts that are held for each nibble."""
+    for nibble, (keys, counts) in enumerate(held):
+        own = np.flatnonzero(cells.nibbles == nibble)
+        own = own[np.argsort(cells.keys[own])]
+        keys, counts = np.append(keys, cells.keys[own]), np.append(counts, cells.counts[own])
+        order = np.argsort(keys, kind="stable")
+        runs = equal_runs(keys := keys[order])
+        held[nibble] = keys[runs[:-1]], run_sums(counts[order], runs)
+
+
+def _merged(blocks: pa.Table) -> Columns:
+    codes, keys = factorize(unpacked(blocks["keys"], np.uint64))
+    counters = np.repeat(blocks["counter"].to_numpy(), [own.as_buffer().size // 8 for own in blocks["keys"]])
+    counts = np.zeros((FOLDS, 16 * len(keys)), np.int64)
+    np.add.at(counts, (counters >> 4, 16 * codes + (counters & 15)), unpacked(blocks["counts"], np.int64))
+    whole, bounds = counts.sum(axis=0), 64 * np.arange(len(keys) + 1)
+    return {
+        "key": keys.view(np.int64),
+        "count": whole.reshape(-1, 16).sum(axis=1),
+        "whole": binary_runs(_stretched(whole).ravel(), bounds),
+        **{f"without_{fold}": binary_runs(_stretched(whole - own).ravel(), bounds) for fold, own in enumerate(counts)},
+    }
+
+
+def _least_count(contexts: DataFrame, room: int) -> int:
+    """The lowest power of two such that the contexts counted that often fit in ``room`` bytes; 0 if all fit."""
+    size = 12 * F.count("*") + 64 * F.approx_count_distinct("odds")
+    for level, needed in sorted(contexts.groupBy(F.length(F.bin("count"))).agg(size).collect(), reverse=True):
+        room -= needed
+        if room < 0:
+            return 1 << level
+    return 0
+
+
+def _odds_table(keys: np.ndarray, rows: np.ndarray, odds: pa.ChunkedArray) -> OddsTable:
+    order = np.argsort(keys)
+    return OddsTable(keys[order], rows[order], unpacked(odds, np.uint32))
+
+
+def _answerer(rows: pa.Table) -> Answerer:
+    table = _odds_table(keys_of(rows), np.arange(len(rows)), rows["odds"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        return pa.table({"place": asked["place"], "odds": table.find(keys_of(asked), asked["nibble"].to_numpy())[0]})
+
+    return answer
 
 
 def _stretched(counts: np.ndarray) -> np.ndarray:

@@ -11,7 +11,6 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +19,13 @@ from gaugehouse.llm.bit_predictors import (
     PREDICTORS,
     TABLE_BITS,
     BitPredictors,
+    Predicted,
     count_contexts,
     word_masks,
 )
 from gaugehouse.llm.boosting import sigmoid
-from gaugehouse.llm.nibbles import HISTORY_BYTES, NibbleCode, NibbleStreams, fit_code, token_bytes
-from gaugehouse.llm.texts import Columns, chunks_of, id_and_text, map_batches, map_chunks
+from gaugehouse.llm.nibbles import HISTORY_BYTES, NibbleCode, NibbleStreams, fit_code
+from gaugehouse.llm.texts import Columns, id_and_text
 
 # The weights are updated after every block of nibbles. Once they have settled in a long text, blocks are longer and
 # each nibble moves the weights less.
@@ -40,9 +40,6 @@ TUNING_SHARE = 16
 # Texts that are read side by side, so that a step's arrays are large enough for NumPy and still fit the cache.
 _LANES = 32
 
-# Scoring takes some fifty bytes per byte of text, and larger chunks are no faster.
-_CHUNK_BYTES = 1 << 20
-
 # A byte's first nibble is gated by its depth in the word, and all later nibbles share the last gate.
 _GATES = HISTORY_BYTES + 2
 
@@ -57,11 +54,12 @@ _MAP_PRIOR = 50
 class ContextMixer:
     """The code, the predictors, the starting ``weights`` of each gate, and the probability map's ``tallies``.
 
-    A tally counts, per bit position, how often the actual bit had been given the log-odds of its bucket.
+    A tally counts, per bit position, how often the actual bit had been given the log-odds of its bucket. The copy of a
+    mixer that goes to the tasks has no predictors, as it is handed their odds.
     """
 
     code: NibbleCode
-    predictors: BitPredictors
+    predictors: BitPredictors | None
     weights: np.ndarray
     tallies: np.ndarray
     learning_rate: float = LEARNING_RATE
@@ -73,15 +71,17 @@ class ContextMixer:
         seen = (self.tallies + _MAP_PRIOR * expected) / (self.tallies + self.tallies[:, ::-1] + _MAP_PRIOR)
         return seen.astype(np.float32).ravel()
 
-    def bits(self, streams: NibbleStreams) -> np.ndarray:
-        """The code length of each text."""
+    def bits(self, streams: NibbleStreams, odds: np.ndarray | None = None) -> np.ndarray:
+        """The code length of each text. The predictors' ``odds`` of the nibbles are looked up unless given."""
+        if odds is None:
+            odds = self.predictors.odds(streams.history, word_masks(streams.history), streams.branches)
         found = np.zeros(len(streams.offsets) - 1)
         for lanes in _lanes(streams):
-            found[lanes], _ = self.read(streams, lanes)
+            found[lanes], _ = self.read(streams, odds, lanes)
         return found
 
     def read(
-        self, streams: NibbleStreams, lanes: np.ndarray, tallies: np.ndarray | None = None
+        self, streams: NibbleStreams, odds: np.ndarray, lanes: np.ndarray, tallies: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         """The code lengths and final weights of some texts, given longest first. Adds to ``tallies`` if given."""
         starts, ends = streams.offsets[lanes, None], streams.offsets[lanes + 1, None]
@@ -101,7 +101,7 @@ class ContextMixer:
             in_word = word_masks(history)
             gate = np.maximum(np.bitwise_count(in_word) >> 3, (branches >= 16) * np.uint8(_GATES - 1))
             gates = gate_of.take(np.maximum(gate, ~inside * np.uint8(_GATES)), axis=0)
-            inputs = self.predictors.log_odds(history, in_word, branches)
+            inputs = odds.take(places, axis=0, mode="clip").view(np.int8).astype(np.float32)
 
             weighted = gates @ weights[:active]
             weighted *= inputs
@@ -128,50 +128,56 @@ def train_mixer(docs: DataFrame, table_bits: int = TABLE_BITS) -> ContextMixer:
     texts = id_and_text(docs).withColumn("set_aside", F.pmod(F.xxhash64("text"), F.lit(TUNING_SHARE)) == 0)
     tuning = texts.where("set_aside")
     code = fit_code(tuning)
-    counted = count_contexts(texts, code, table_bits)
-    weights, tallies = _starting_state(tuning, code, counted.predictors("partial"))
-    return ContextMixer(code, counted.predictors("whole"), weights, tallies)
+    counted = count_contexts(texts.withColumn("fold", F.col("set_aside").cast("int")), code)
+    weights, tallies = _starting_state(_learned_sums(tuning, code, counted.predictors(table_bits, without_fold=1)))
+    return ContextMixer(code, counted.predictors(table_bits), weights, tallies)
 
 
 def score_texts(docs: DataFrame, mixer: ContextMixer, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the ``n_bytes`` of its ``token_bytes``, its ``log10_probability`` and ``bits_per_byte``.
 
-    Every input row gives one row, without a shuffle. The columns to ``carry`` follow the id, and others are ignored. A
-    null or empty text is the one byte that ends it. Texts of any length are read whole.
+    Every input row gives one row. The columns to ``carry`` follow the id, and others are ignored. A null or empty text
+    is the one byte that ends it. Texts of any length are read whole, and are shuffled only if the predictors do not fit
+    in a task.
     """
     texts = id_and_text(docs, *carry)
-    keys = texts.drop("text").schema
+    keys, reader = texts.drop("text").schema, replace(mixer, predictors=None)
 
-    def score(chunk: pa.RecordBatch) -> Columns:
-        streams = mixer.code.spell(*token_bytes(chunk["text"]))
-        bits, sizes = mixer.bits(streams), streams.n_bytes
-        found = {"n_bytes": sizes, "log10_probability": -bits * np.log10(2), "bits_per_byte": bits / sizes}
-        return {name: chunk[name] for name in keys.names} | found
+    def score(chunks: Iterable[Predicted]) -> Iterator[Columns]:
+        for chunk, streams, odds in chunks:
+            bits, sizes = reader.bits(streams, odds), streams.n_bytes
+            found = {"n_bytes": sizes, "log10_probability": -bits * np.log10(2), "bits_per_byte": bits / sizes}
+            yield {name: chunk[name] for name in keys.names} | found
 
     schema = f"{keys.toDDL()}, n_bytes long, log10_probability double, bits_per_byte double"
-    return map_chunks(texts, score, schema, chunk_bytes=_CHUNK_BYTES)
+    return mixer.predictors.map_predicted(texts, mixer.code, score, schema)
 
 
-def _starting_state(texts: DataFrame, code: NibbleCode, predictors: BitPredictors) -> tuple[np.ndarray, np.ndarray]:
-    even_weights = np.full((_GATES, PREDICTORS * 4), 1 / PREDICTORS)
-    untrained = ContextMixer(code, predictors, even_weights, np.zeros((4, _BUCKETS)))
+def _learned_sums(texts: DataFrame, code: NibbleCode, predictors: BitPredictors) -> np.ndarray:
+    """The bytes read, the weights times those bytes, and the tallies, end to end and summed over the tasks."""
+    sums = np.zeros(1 + _GATES * PREDICTORS * 4 + 4 * _BUCKETS)
+    untrained = ContextMixer(code, None, *_starting_state(sums))
 
-    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    def learn(chunks: Iterable[Predicted]) -> Iterator[Columns]:
         mixer, tallies, read = untrained, np.zeros_like(untrained.tallies), 0
-        for chunk in chunks_of(batches):
-            streams = code.spell(*token_bytes(chunk["text"]))
+        for _, streams, odds in chunks:
             read += streams.n_bytes.sum()
             for lanes in _lanes(streams):
-                mixer = replace(mixer, weights=mixer.read(streams, lanes, tallies)[1].mean(axis=0))
+                mixer = replace(mixer, weights=mixer.read(streams, odds, lanes, tallies)[1].mean(axis=0))
         state = np.concatenate([[read], read * mixer.weights.ravel(), tallies.ravel()])
         yield {"entry": np.arange(len(state)), "value": state}
 
-    states = map_batches(texts, learn, "entry int, value double")
-    summed = [value for _, value in sorted(states.groupBy("entry").agg(F.sum("value")).collect())]
-    if not summed or not summed[0]:
-        return untrained.weights, untrained.tallies
-    read, weights, tallies = np.split(np.array(summed), [1, 1 + untrained.weights.size])
-    return (weights / read).reshape(untrained.weights.shape), tallies.reshape(untrained.tallies.shape)
+    states = predictors.map_predicted(texts.select("text"), code, learn, "entry int, value double")
+    for entry, value in states.groupBy("entry").agg(F.sum("value")).collect():
+        sums[entry] = value
+    return sums
+
+
+def _starting_state(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and tallies that ``_learned_sums`` stand for. If nothing was read, all predictors weigh the same."""
+    [read], weights, tallies = np.split(sums, [1, 1 + _GATES * PREDICTORS * 4])
+    weights = weights / read if read else np.full_like(weights, 1 / PREDICTORS)
+    return weights.reshape(_GATES, -1), tallies.reshape(4, _BUCKETS)
 
 
 def _blocks(length: int) -> Iterator[tuple[int, int]]:

@@ -12,6 +12,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Readers and writers hold a whole row group in memory.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary folder."""
@@ -45,6 +48,18 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def staged_blocks(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``stage`` for very wide rows that are read only within the block. The folder made for them is then removed."""
+    spark, folder = df.sparkSession, scratch_folder(df.sparkSession, purpose)
+    df.write.options(**_SMALL_ROW_GROUPS).parquet(folder, mode="errorifexists")
+    try:
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees an action's shuffle files as it ends instead of at some later garbage collection.

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gaugehouse.llm import context_mixing, queries
+from gaugehouse.llm import bit_predictors, context_mixing, queries
 from gaugehouse.llm.bit_predictors import LOG_ODDS_STEP, word_masks
 from gaugehouse.llm.context_mixing import score_texts, train_mixer
 from gaugehouse.llm.nibbles import NibbleCode, token_bytes
@@ -134,3 +134,32 @@ def test_held_out_sample_texts_compress_nearly_as_well_as_trained_ones(spark):
     assert (table.train_tokens == table[~table.held_out].n_tokens.sum()).all()
     trained, held_out = table.groupby("held_out").bits_per_byte.median()
     assert trained < held_out < 1.15 * trained < 3
+
+
+def test_every_context_has_its_own_odds_and_an_unseen_one_has_even_odds(mixer):
+    def decisions(texts):
+        for data in map(stream_of, texts):
+            for place, byte in enumerate(data):
+                history = data[max(place - 7, 0) : place].rjust(7)
+                for branch in mixer.code.paths[byte, : mixer.code.lengths[byte]].tolist():
+                    for context in enumerate([history[-2:], history[-3:], history[-4:], history.split(b" ")[-1]]):
+                        yield from ((context, shift, branch >> shift) for shift in (3, 2, 1, 0))
+
+    texts = [TRAINING[0], prose("new", 300)[::-1], "\0ta \0\0ne"]
+    counts = Counter(decisions([*TRAINING, None]))
+    odds = [(counts[(*at, bits)] + 0.1) / (counts[(*at, bits ^ 1)] + 0.1) for *at, bits in decisions(texts)]
+    streams = mixer.code.spell(*token_bytes(pa.array(texts)))
+    found = mixer.predictors.log_odds(streams.history, word_masks(streams.history), streams.branches)
+    assert np.array_equal(found.ravel(), np.rint(np.log(odds) / LOG_ODDS_STEP).clip(-127, 127))
+
+
+def test_contexts_that_do_not_fit_in_a_task_are_joined(spark, mixer, monkeypatch):
+    monkeypatch.setattr(bit_predictors, "_HELD_CELLS", 100)
+    monkeypatch.setattr(bit_predictors, "_BUCKET_CELLS", 30_000)
+    small = train_mixer(documents(spark, [*TRAINING, None]), table_bits=6).predictors
+    assert 0 < len(small.head.keys) < small.tail.count()
+    assert len(small.head.keys) + small.tail.count() == len(mixer.predictors.head.keys)
+
+    texts = [TRAINING[0], prose("new", 80), prose("new", 80)[::-1], *ODD_TEXTS]
+    scores = rows_of(score_texts(documents(spark, texts), replace(mixer, predictors=small)))
+    assert [row[1] * row[3] for row in scores] == pytest.approx([bits_of(mixer, text) for text in texts], rel=1e-5)
