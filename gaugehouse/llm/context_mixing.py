@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.bit_predictors import (
+    FOLDS,
     LOG_ODDS_STEP,
     PREDICTORS,
     TABLE_BITS,
@@ -34,9 +35,6 @@ SETTLED_AFTER = 4_096
 SETTLED_BLOCK_NIBBLES = 1_024
 LEARNING_RATE = 0.004
 
-# One training text in this many teaches the mixer, with predictors that have not seen it.
-TUNING_SHARE = 16
-
 # Texts that are read side by side, so that a step's arrays are large enough for NumPy and still fit the cache.
 _LANES = 32
 
@@ -120,17 +118,20 @@ class ContextMixer:
 
 
 def train_mixer(docs: DataFrame, table_bits: int = TABLE_BITS) -> ContextMixer:
-    """Count the contexts of all texts, and learn the code and the starting state from one text in ``TUNING_SHARE``.
+    """Learn the code, the contexts' counts and the starting state, each from all texts.
 
-    Each task learns online from its own texts, and the tasks' weights are averaged by the bytes they read. So the
-    weights, unlike the counts, vary slightly with the partitioning. Without texts, every bit has even odds.
+    The state is cross-fitted: every fold is read with the counts of the others, and copies of a text share a fold. Each
+    task learns online from its own texts, and the tasks' weights are averaged by the bytes they read. So the weights,
+    unlike the counts, vary slightly with the partitioning. Without texts, every bit has even odds.
     """
-    texts = id_and_text(docs).withColumn("set_aside", F.pmod(F.xxhash64("text"), F.lit(TUNING_SHARE)) == 0)
-    tuning = texts.where("set_aside")
-    code = fit_code(tuning)
-    counted = count_contexts(texts.withColumn("fold", F.col("set_aside").cast("int")), code)
-    weights, tallies = _starting_state(_learned_sums(tuning, code, counted.predictors(table_bits, without_fold=1)))
-    return ContextMixer(code, counted.predictors(table_bits), weights, tallies)
+    texts = id_and_text(docs).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
+    code = fit_code(texts)
+    counted = count_contexts(texts, code)
+    sums = sum(
+        _learned_sums(texts.where(F.col("fold") == fold), code, counted.predictors(table_bits, without_fold=fold))
+        for fold in range(FOLDS)
+    )
+    return ContextMixer(code, counted.predictors(table_bits), *_starting_state(sums))
 
 
 def score_texts(docs: DataFrame, mixer: ContextMixer, carry: Sequence[str] = ()) -> DataFrame:

@@ -163,3 +163,9 @@ def test_contexts_that_do_not_fit_in_a_task_are_joined(spark, mixer, monkeypatch
     texts = [TRAINING[0], prose("new", 80), prose("new", 80)[::-1], *ODD_TEXTS]
     scores = rows_of(score_texts(documents(spark, texts), replace(mixer, predictors=small)))
     assert [row[1] * row[3] for row in scores] == pytest.approx([bits_of(mixer, text) for text in texts], rel=1e-5)
+
+
+def test_the_code_and_the_map_are_learned_from_every_training_byte(mixer):
+    counts = np.bincount(np.frombuffer(b"".join(map(stream_of, [*TRAINING, None])), np.uint8), minlength=256)
+    assert mixer.tallies.sum() == 4 * counts @ mixer.code.lengths
+    assert np.array_equal(mixer.code.paths, NibbleCode(counts).paths)
