@@ -5,7 +5,7 @@ so a word costs the same wherever it stands and only a chunk's distinct words ha
 """
 
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import GOLDEN, chain, factorize, look_up, run_offsets
+from gaugehouse.llm.lookups import keys_of
 from gaugehouse.llm.texts import Columns, chunks_of, map_batches, split_words
 from gaugehouse.workspace import stage
 
@@ -87,18 +88,14 @@ class CharacterModel:
         return found
 
 
-def estimate_models(
-    labelled: DataFrame, order: int = ORDER, discount: float = DISCOUNT, max_grams: int = MAX_GRAMS
-) -> dict[str, CharacterModel]:
-    """A model for each ``lang`` with any letters in its ``text``, from counts over all rows. Neither may be null.
+def estimate_grams(labelled: DataFrame, order: int = ORDER, discount: float = DISCOUNT) -> DataFrame:
+    """Every ``gram`` of every order in each ``lang``, with its ``count`` and its discounted ``share`` of its context.
 
-    The models must fit in a task, so each keeps its equal share of ``max_grams``, short and frequent ones first. The
-    probability of a pruned n-gram passes to the lower orders, so every distribution still sums to 1.
+    All rows are counted. Neither ``lang`` nor ``text`` may be null.
     """
     if order < 2 or not 0 < discount < 1:
         raise ValueError("the order must be at least 2 and the discount between 0 and 1")
     longest = stage(_count_grams(labelled, order), "character-grams")
-    languages = longest.select("lang").distinct().count()
 
     # A shorter n-gram counts once for each different symbol that precedes it.
     endings = F.explode(F.array(*(F.right("gram", F.lit(length)) for length in range(2, order + 1))))
@@ -106,14 +103,71 @@ def estimate_models(
     shorter = extended.groupBy("lang", F.substr("gram", F.lit(2)).alias("gram")).count()
 
     same_context = Window.partitionBy("lang", F.left("gram", F.length("gram") - 1))
-    importance = Window.partitionBy("lang").orderBy(F.length("gram"), F.desc("count"), "gram")
     grams = longest.union(shorter).withColumn("share", (F.col("count") - discount) / F.sum("count").over(same_context))
-    if longest.count() * order > max_grams:
-        grams = grams.withColumn("rank", F.row_number().over(importance)).where(F.col("rank") <= max_grams // languages)
+    return stage(grams, "character-shares")
+
+
+def estimate_models(
+    labelled: DataFrame, order: int = ORDER, discount: float = DISCOUNT, max_grams: int | None = None
+) -> dict[str, CharacterModel]:
+    """A model in memory for each ``lang`` with any letters in its ``text``.
+
+    Nothing is pruned unless the caller asks for at most ``max_grams`` in all. Languages then take turns, short and
+    frequent n-grams first, and the probability of the rest passes to the lower orders.
+    """
+    grams = estimate_grams(labelled, order, discount)
+    if max_grams is not None:
+        importance = Window.partitionBy("lang").orderBy(F.length("gram"), F.desc("count"), "gram")
+        grams = grams.withColumn("rank", F.row_number().over(importance)).orderBy("rank", "lang").limit(max_grams)
+    return collect_models(grams, order)
+
+
+def collect_models(grams: DataFrame, order: int) -> dict[str, CharacterModel]:
+    """The models of ``estimate_grams``, which must fit in memory."""
     table = grams.select("lang", F.length("gram").alias("order"), F.lpad("gram", order, " ").alias("gram"), "share")
     return {language: _model(rows, order) for language, rows in _by_language(table.toArrow())}
 
 
+def model_entries(grams: DataFrame, order: int) -> DataFrame:
+    """The models of ``estimate_grams`` as rows: the ``value`` of each n-gram's or context's ``key`` in a ``lang``."""
+    contexts = grams.groupBy("lang", F.left("gram", F.length("gram") - 1)).agg(
+        F.min("gram").alias("gram"), F.greatest(1 - F.sum("share"), F.lit(np.finfo(float).eps)).alias("share")
+    )
+    padded = F.length("gram").alias("order"), F.lpad("gram", order, " ").alias("gram")
+    of_grams, of_contexts = (
+        rows.select("lang", *padded, "share", F.lit(rows is contexts).alias("is_context")) for rows in (grams, contexts)
+    )
+
+    def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in batches:
+            keys = np.where(np.asarray(rows["is_context"]), *_hashes(rows, order)).view(np.int64)
+            yield {"key": keys, "lang": rows["lang"], "is_context": rows["is_context"], "value": rows["share"]}
+
+    schema = "key long, lang string, is_context boolean, value double"
+    return stage(map_batches(of_grams.union(of_contexts), keyed, schema), "character-entries")
+
+
+def needed_keys(texts: pa.Array, order: int) -> pa.Table:
+    """The ``key`` of all the ``model_entries`` that the texts' probabilities can depend on."""
+    grams = spell(split_words(texts).vocabulary, order).grams
+    keys = np.concatenate([hashes for pair in _hashes_by_order(grams) for hashes in pair])
+    return pa.table({"key": pc.unique(keys.view(np.int64))})
+
+
+def models_from(entries: Sequence[pa.Table], languages: Iterable[str]) -> dict[str, CharacterModel]:
+    """Models of some ``model_entries``. They equal the whole models on the texts whose ``needed_keys`` those are."""
+
+    def by_key(rows: pa.Table, is_context: bool) -> tuple[np.ndarray, np.ndarray]:
+        rows = rows.filter(pc.equal(rows["is_context"], is_context))
+        order = np.argsort(keys := keys_of(rows))
+        return keys[order], rows["value"].to_numpy()[order]
+
+    models = dict.fromkeys(languages, CharacterModel(*[np.zeros(0, np.uint64), np.zeros(0)] * 2))
+    for language, rows in _by_language(pa.concat_tables(entries)) if entries else ():
+        models[language] = CharacterModel(*by_key(rows, False), *by_key(rows, True))
+    return models
+
+
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks_of(batches, chunk_bytes=SPELLING_BYTES):
@@ -142,13 +196,19 @@ def _hashes_by_order(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray
         yield context, chain(context, grams[:, -1])
 
 
-def _model(rows: pa.Table, order: int) -> CharacterModel:
+def _hashes(rows: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each row's context and n-gram."""
     grams = np.frombuffer("".join(rows["gram"].to_pylist()).encode("utf-32-le"), np.uint32).reshape(-1, order)
     lengths = rows["order"].to_numpy()
     contexts, hashes = np.zeros((2, len(grams)), np.uint64)
     for length, (context, gram) in enumerate(_hashes_by_order(grams), 1):
         np.copyto(contexts, context, where=lengths == length)
         np.copyto(hashes, gram, where=lengths == length)
+    return contexts, hashes
+
+
+def _model(rows: pa.Table, order: int) -> CharacterModel:
+    contexts, hashes = _hashes(rows, order)
     by_hash = np.argsort(hashes)
     shares = rows["share"].to_numpy()[by_hash]
     context_hashes, context_of = np.unique(contexts[by_hash], return_inverse=True)

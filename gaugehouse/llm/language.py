@@ -1,5 +1,6 @@
 """Language identification: the character model with the lowest cross-entropy per symbol wins, unless it is rejected."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -8,9 +9,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.arrays import run_sums
+from gaugehouse.llm.arrays import run_offsets, run_positions, run_sums
 from gaugehouse.llm.corpus import draw_rows
-from gaugehouse.llm.kneser_ney import MAX_GRAMS, ORDER, SPELLING_BYTES, CharacterModel, estimate_models, spell
+from gaugehouse.llm.kneser_ney import (
+    MAX_GRAMS,
+    ORDER,
+    SPELLING_BYTES,
+    CharacterModel,
+    collect_models,
+    estimate_grams,
+    model_entries,
+    models_from,
+    needed_keys,
+    spell,
+)
+from gaugehouse.llm.lookups import Answerer, map_with_answers
 from gaugehouse.llm.texts import Columns, id_and_text, map_chunks, split_words
 
 UNDETERMINED = "und"
@@ -33,6 +46,7 @@ class LanguageIdentifier:
 
     ``sharpness`` turns differences in total bits into log-odds. A text is rejected if its language is less likely than
     all others together, or if its cross-entropy lies further above that language's ``typical_bits`` than ``tolerance``.
+    Models that are too large for a task are empty here, and lie in the table ``entries``.
     """
 
     models: dict[str, CharacterModel]
@@ -40,9 +54,12 @@ class LanguageIdentifier:
     typical_bits: np.ndarray
     sharpness: float = 0.5
     tolerance: float = np.inf
+    entries: DataFrame | None = None
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per symbol, with a row per text and a column per language, and each text's number of symbols."""
+        if self.entries is not None:
+            raise ValueError("these models do not fit in memory, so they can only be applied to a table")
         words = split_words(texts)
         spelled = spell(words.vocabulary, self.order)
         symbols = words.total(np.diff(spelled.offsets))
@@ -78,6 +95,7 @@ def train_identifier(
 
     Up to ``calibration_docs`` documents of at most ``CALIBRATION_DOC_BYTES`` calibrate the scores, and set the
     tolerance so that the share ``false_rejections`` of them would seem strange. All other documents are counted.
+    Up to ``max_grams`` n-grams are held in the tasks, and larger models are joined. No result depends on it.
     """
     labelled = id_and_text(docs.where(F.col("lang").isNotNull()), "lang")
     drawn = draw_rows(labelled.drop("text"), "doc_id", calibration_docs * _CALIBRATION_STRIDE, labelled.count())
@@ -85,12 +103,22 @@ def train_identifier(
     chosen = [row.doc_id for row in numbered.where(F.col("number") % _CALIBRATION_STRIDE == 0).collect()]
     set_aside = F.col("doc_id").isin(chosen) & (F.octet_length("text") <= CALIBRATION_DOC_BYTES)
 
-    models = estimate_models(labelled.where(~F.coalesce(set_aside, F.lit(False))), order, max_grams=max_grams)
-    identifier = LanguageIdentifier(models, order, np.zeros(len(models)))
+    grams = estimate_grams(labelled.where(~F.coalesce(set_aside, F.lit(False))), order)
+    sizes = dict(grams.groupBy("lang").count().collect())
     usable = labelled.where(set_aside & F.col("text").rlike(r"\p{L}"))
     examples = usable.groupBy("doc_id").agg(F.min(F.struct("lang", "text"))).collect()
-    known = [(language, text) for _, (language, text) in sorted(examples) if language in models]
-    return _calibrated(identifier, known, false_rejections) if known else identifier
+    known = [(language, text) for _, (language, text) in sorted(examples) if language in sizes]
+
+    if sum(sizes.values()) <= max_grams:
+        entries, models = None, collect_models(grams, order)
+    else:
+        entries = model_entries(grams, order)
+        keys = docs.sparkSession.createDataFrame(needed_keys(pa.array(["", *(text for _, text in known)]), order))
+        models = models_from([entries.join(keys, "key", "semi").toArrow()], sorted(sizes))
+    identifier = LanguageIdentifier(models, order, np.zeros(len(models)))
+    if known:
+        identifier = _calibrated(identifier, known, false_rejections)
+    return identifier if entries is None else replace(identifier, models=models_from([], models), entries=entries)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -107,7 +135,30 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     def classify(chunk: pa.RecordBatch) -> Columns:
         return {"doc_id": chunk["doc_id"], **identifier.classify(chunk["text"])}
 
-    return map_chunks(id_and_text(docs), classify, schema, chunk_bytes=SPELLING_BYTES)
+    if identifier.entries is None:
+        return map_chunks(id_and_text(docs), classify, schema, chunk_bytes=SPELLING_BYTES)
+    empty = replace(identifier, entries=None)
+
+    def ask(chunk: pa.RecordBatch) -> pa.Table:
+        return needed_keys(chunk["text"], empty.order)
+
+    def answered(chunks: Iterable[tuple[pa.RecordBatch, list[pa.Table]]]) -> Iterator[Columns]:
+        for chunk, entries in chunks:
+            filled = replace(empty, models=models_from(entries, empty.models))
+            yield {"doc_id": chunk["doc_id"], **filled.classify(chunk["text"])}
+
+    return map_with_answers(id_and_text(docs), identifier.entries, ask, _answerer, answered, schema, SPELLING_BYTES)
+
+
+def _answerer(entries: pa.Table) -> Answerer:
+    entries = entries.sort_by("key").combine_chunks()
+    keys = entries["key"].to_numpy()
+
+    def answer(asked: pa.Table) -> pa.Table:
+        starts, stops = (np.searchsorted(keys, asked["key"].to_numpy(), side) for side in ("left", "right"))
+        return entries.take(np.repeat(starts, stops - starts) + run_positions(run_offsets(stops - starts)))
+
+    return answer
 
 
 def _posteriors(entropies: np.ndarray, symbols: np.ndarray, sharpness: float) -> np.ndarray:

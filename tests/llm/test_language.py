@@ -9,8 +9,8 @@ import pytest
 from gaugehouse.llm import kneser_ney, queries
 from gaugehouse.llm.language import LanguageIdentifier, identify_languages, train_identifier
 from gaugehouse.sources.tables import inline_table
-from tests.llm.corpora import documents, prose, sample_table, with_clashing_columns
-from tests.support import data_folder, rows_of
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, with_clashing_columns
+from tests.support import assert_same_rows, data_folder, rows_of
 
 LABELLED = "doc_id long, lang string, text string"
 
@@ -93,3 +93,11 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     held_out = table[table.held_out]
     assert (held_out.lang_pred == held_out.lang).mean() > 0.98
     assert table.score.between(0, 1).all() and held_out.rejected.mean() < 0.05
+
+
+def test_models_that_do_not_fit_in_a_task_give_the_same_results(spark):
+    rows = [(n, name, prose(n, 30, SYLLABLES[name])) for n, name in enumerate(["aa", "bb"] * 20)]
+    training = inline_table(spark, rows, LABELLED)
+    docs = documents(spark, [*(prose("new", 3, syllables) for syllables in SYLLABLES.values()), *ODD_TEXTS])
+    held, joined = (identify_languages(docs, train_identifier(training, max_grams=size)) for size in (10**6, 50))
+    assert_same_rows(joined.collect(), held.collect())
