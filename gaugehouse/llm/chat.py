@@ -1,19 +1,23 @@
 """Formatting rows of turns as training transcripts with a loss mask, and reading transcripts back.
 
 Only Spark expressions are used: turns are collected and sorted as structs, neighbours with the same role are merged by
-an array aggregation, and the messages are concatenated.
+an array aggregation, and the messages are concatenated. Just the digests of a divided conversation need Python.
 """
 
+import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
-from itertools import permutations
+from itertools import groupby, permutations
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.permutation import whole_quotient
+from gaugehouse.llm.texts import Columns, chunks_of, map_batches
 from gaugehouse.operators.ordered import number_rows
 from gaugehouse.operators.skew import broadcast_if_small, join_null_safe
 from gaugehouse.workspace import stage
@@ -23,6 +27,9 @@ TURNS_PER_SEGMENT = 1_024
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
+_DIGESTS = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_messages long"
+)
 
 
 @dataclass(frozen=True)
@@ -139,17 +146,13 @@ def transcript_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT)
     """An audit of formatted conversations that reads only their transcripts and spans. One row per conversation.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns``. ``loss_sha256`` covers the
-    ``loss_chars`` under the mask. SHA-256 cannot be computed in parts, so a divided conversation is joined up for
-    it; all others are not shuffled again.
+    ``loss_chars`` under the mask. Spark's SHA-256 takes one whole value, so the segments of a divided conversation are
+    streamed in order through an incremental one; all others are not shuffled again.
     """
 
     def line(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    def joined(name: str) -> Column:
-        parts = F.sort_array(F.collect_list(F.struct("segment", name)))
-        return F.array_join(parts[name], "").alias(name)
-
     transcript = F.col("transcript")
     segments = formatted.withColumn("parsed", parse_turns(transcript, template, F.col("open_role"))).select(
         "conv_id",
@@ -161,10 +164,7 @@ def transcript_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT)
         F.length(transcript).cast("long").alias("formatted_chars"),
         F.col("n_messages").cast("long"),
     )
-    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_messages"))
-    joined_up = segments.where("divided").groupBy("conv_id").agg(joined("turns"), joined("loss"), *sums)
-    whole = segments.where(~F.col("divided")).drop("segment", "divided").union(joined_up)
-    return whole.select(
+    whole = segments.where(~F.col("divided")).select(
         "conv_id",
         "n_turns",
         F.sha2("turns", 256).alias("turns_sha256"),
@@ -173,6 +173,27 @@ def transcript_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT)
         "formatted_chars",
         "n_messages",
     )
+    if formatted.where("divided").isEmpty():
+        return whole
+    as_bytes = {"loss_chars": F.length("loss"), **{name: F.col(name).cast("binary") for name in ("turns", "loss")}}
+    divided = segments.where("divided").withColumns(as_bytes)
+    in_order = divided.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    schema = f"{formatted.select('conv_id').schema.toNullable().toDDL()}, {_DIGESTS}"
+    return whole.unionByName(map_batches(in_order, _streamed_digests, schema))
+
+
+def _streamed_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    rows = (row for chunk in chunks_of(batches, "turns") for row in chunk.to_pylist())
+    for conv_id, segments in groupby(rows, itemgetter("conv_id")):
+        hashes = {name: hashlib.sha256() for name in ("turns", "loss")}
+        sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_messages"), 0)
+        for segment in segments:
+            for name, running in hashes.items():
+                running.update(segment[name])
+            for name in sums:
+                sums[name] += segment[name]
+        digests = {f"{name}_sha256": running.hexdigest() for name, running in hashes.items()}
+        yield {name: [value] for name, value in {"conv_id": conv_id, **sums, **digests}.items()}
 
 
 def _sorted_turns() -> Column:

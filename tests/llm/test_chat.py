@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugehouse.llm import chat
+from gaugehouse.llm.texts import small_batches
 from gaugehouse.sources.tables import inline_table
+from gaugehouse.workspace import stage
 from tests.llm.corpora import with_clashing_columns
 from tests.support import physical_plan, rows_of
 
@@ -91,6 +93,15 @@ def test_neighbours_merge_across_segments_and_gaps_in_the_turn_numbers(spark):
         assert sum(row.n_messages for row in found) == 6
 
 
+def test_a_divided_conversation_is_digested_without_being_joined_up(spark):
+    turns = [("assistant" if place % 3 else "user", f"📦 {place}") for place in range(50)]
+    rows = [(conv_id, place, *said) for conv_id in (None, 1) for place, said in enumerate(turns)]
+    formatted = stage(chat.format_conversations(inline_table(spark, rows, TURNS), turns_per_segment=4), "segments")
+    assert "collect_list" not in physical_plan(chat.transcript_digests(formatted))
+    with small_batches(spark, 100):
+        assert digests(formatted) == [(conv_id, *digests_by_hand(turns)) for conv_id in (None, 1)]
+
+
 @pytest.mark.parametrize("controls", ["<a>,<a>b,<c>,<d>", "<<a>,<b>,<c>,<d>", ",[,{,("])
 def test_a_template_that_could_be_misread_is_refused(controls):
     with pytest.raises(ValueError, match="control string"):
