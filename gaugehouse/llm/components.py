@@ -1,12 +1,15 @@
 """Connected components of a table of links, by repeated local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.texts import Columns, map_groups
+from gaugehouse.llm.texts import Columns, map_batches
 from gaugehouse.operators.joins import lookup_join
+from gaugehouse.session import task_count
 from gaugehouse.workspace import stage
 
 LINKS_PER_TASK = 2_000_000
@@ -15,35 +18,64 @@ LINKS_PER_TASK = 2_000_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``doc_id`` and ``component_id``, the smallest id it can reach, for each id among ``left_id`` and ``right_id``.
 
-    Each round merges every node into one of its neighbours and shrinks the graph by a constant factor, however long its
-    chains are. Once it has been counted to have at most ``links_per_task`` links, one task finishes it.
+    Two steps alternate until no link remains. In one, each task merges the nodes that its share of the links connects,
+    about ``links_per_task`` links at a time. The other merges every node into one of its neighbours, which shrinks the
+    graph by a constant factor however long its chains are.
     """
-    edges = links.select("left_id", "right_id").where(F.col("left_id") != F.col("right_id"))
-    return _components(edges, links_per_task, 0)
+    return _components(_proper(links), links_per_task, 0)
 
 
 def _components(edges: DataFrame, links_per_task: int, depth: int) -> DataFrame:
-    if edges.count() <= links_per_task:
-        together = edges.withColumn("task", F.lit(0))
-        return stage(map_groups(together, "task", _union_find, "doc_id long, component_id long", 1), "components")
-
-    ends = F.array("left_id", "right_id")
-    favourite = F.least(*(F.struct(F.xxhash64(F.lit(depth), end), F.col(end).alias("id")) for end in edges.columns))
-    choices = edges.select(F.explode(ends).alias("doc_id"), favourite.alias("favourite"))
-    merged = stage(choices.groupBy("doc_id").agg(F.min("favourite")["id"].alias("merged_id")), "merged-nodes")
+    if not (count := edges.count()):
+        return edges.limit(0).toDF("doc_id", "component_id")
+    merged = _merge_neighbours(edges, depth) if depth % 2 else _merge_locally(edges, count, links_per_task)
+    merged = stage(merged, "merged-nodes")
 
     for end in ("left_id", "right_id"):
         edges = lookup_join(edges, merged.toDF(end, "merged_id"), [end]).drop(end).withColumnRenamed("merged_id", end)
-    contracted = edges.select(F.array_min(ends).alias("left_id"), F.array_max(ends).alias("right_id")).distinct()
-    contracted = stage(contracted.where(F.col("left_id") != F.col("right_id")), "contracted-links")
+    contracted = stage(_proper(edges).distinct(), "contracted-links")
 
     roots = _components(contracted, links_per_task, depth + 1).toDF("merged_id", "root")
     rooted = lookup_join(merged, roots, ["merged_id"]).select("doc_id", F.coalesce("root", "merged_id").alias("root"))
     rooted = stage(rooted, "rooted-nodes")
+    if depth % 2 == 0:
+        # Nodes were only merged into smaller ones, so each root is already the smallest.
+        return rooted.toDF("doc_id", "component_id")
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return stage(lookup_join(rooted, smallest, ["root"]).drop("root"), "components")
 
 
+def _proper(edges: DataFrame) -> DataFrame:
+    """The links between different nodes, with the smaller one on the left."""
+    left, right = (F.col(end).cast("long") for end in ("left_id", "right_id"))
+    return edges.where(left != right).select(F.least(left, right), F.greatest(left, right)).toDF("left_id", "right_id")
+
+
+def _merge_locally(edges: DataFrame, count: int, links_per_task: int) -> DataFrame:
+    """Ranges keep most of a node's links together, and still divide those of a hub among tasks."""
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= links_per_task:
+                yield _union_find(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield _union_find(pa.Table.from_batches(held))
+
+    spark = edges.sparkSession
+    tasks = task_count(spark, max(spark.sparkContext.defaultParallelism, count // links_per_task + 2))
+    local = map_batches(edges.repartitionByRange(tasks, *edges.columns), contract, "doc_id long, component_id long")
+    return local.groupBy("doc_id").agg(F.min("component_id").alias("merged_id"))
+
+
+def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    favourite = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns))
+    choices = edges.select(F.explode(F.array(*edges.columns)).alias("doc_id"), favourite.alias("favourite"))
+    return choices.groupBy("doc_id").agg(F.min("favourite")["id"].alias("merged_id"))
+
+
 def _union_find(edges: pa.Table) -> Columns:
     ids, ends = np.unique([edges["left_id"].to_numpy(), edges["right_id"].to_numpy()], return_inverse=True)
     parent = np.arange(len(ids))

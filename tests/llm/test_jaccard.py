@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import gaugehouse
-from gaugehouse.llm import queries, shingles
+from gaugehouse.llm import components, queries, shingles
 from gaugehouse.llm.candidates import Buckets
 from gaugehouse.llm.components import connected_components
 from gaugehouse.llm.jaccard import JaccardJoin, drop_near_duplicates, jaccard_join
@@ -140,6 +140,18 @@ def test_components_of_chains_stars_and_loops(spark, links_per_task):
     assert dict(found.collect()) == components_by_hand(ids, links)
 
 
+def test_no_task_gets_all_the_links(spark, monkeypatch):
+    links, union_find = [(0, leaf) for leaf in range(1, 200)], components._union_find
+
+    def of_a_share(edges):
+        if len(edges) >= len(links):
+            raise ValueError("one task got all the links")
+        return union_find(edges)
+
+    monkeypatch.setattr(components, "_union_find", of_a_share)
+    assert dict(connected_components(inline_table(spark, links, LINKS)).collect()) == dict.fromkeys(range(200), 0)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long_text, other = prose(1, 60_000), prose(2, 50)
     rows = [(5, long_text), (3, long_text + " more"), (7, other), (7, other), (9, other.upper()), (8, None), (6, "")]
