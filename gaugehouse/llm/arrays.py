@@ -1,5 +1,7 @@
 """NumPy helpers for hashes, and for flat arrays that hold one run of values per document."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -7,6 +9,13 @@ import pyarrow as pa
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+_SLICE_VALUES = 1 << 16
+
+
+def slices(length: int) -> Iterator[slice]:
+    """A long array in parts whose intermediate results stay in the processor's cache."""
+    return (slice(start, start + _SLICE_VALUES) for start in range(0, length, _SLICE_VALUES))
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one 64-bit hash in which every input bit affects every output bit."""
@@ -19,6 +28,46 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def slots_of(values: np.ndarray, bits: int) -> np.ndarray:
+    """A place for each unsigned 64-bit value in a table of two to the power ``bits`` slots."""
+    slots = values * GOLDEN
+    slots >>= np.uint64(64 - bits)
+    return slots.view(np.int64)
+
+
+class ValueCounts:
+    """Exact counts of unsigned 64-bit values, in which frequent ones are never sorted.
+
+    The first value to reach a slot is counted there. Those that find their slot taken are ``set_aside`` one by one.
+    """
+
+    def __init__(self, bits: int) -> None:
+        self._bits, self._others, self.set_aside = bits, [np.zeros(0, np.uint64)], 0
+        self._values, self._counts = np.zeros(1 << bits, np.uint64), np.zeros((1 << bits) + 1, np.int64)
+
+        # A free slot holds a value that belongs elsewhere, and 0 belongs in the first.
+        self._values[0] = 1
+
+    def add(self, values: np.ndarray) -> None:
+        """Count each of the values once."""
+        slots = slots_of(values, self._bits)
+        absent = np.flatnonzero(self._values.take(slots, mode="clip") != values)
+        wanted, values = slots.take(absent), values.take(absent)
+        free = np.flatnonzero(self._counts.take(wanted) == 0)
+        self._values[wanted.take(free)] = values.take(free)
+        others = np.flatnonzero(self._values.take(wanted) != values)
+        self._others.append(values.take(others))
+        self.set_aside += len(others)
+        slots[absent.take(others)] = len(self._values)
+        np.add.at(self._counts, slots, 1)
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct values and their counts."""
+        used = np.flatnonzero(self._counts[:-1] > 0)
+        others, counts = np.unique(np.concatenate(self._others), return_counts=True)
+        return np.append(self._values.take(used), others), np.append(self._counts.take(used), counts)
+
+
 def chain(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The hashes of sequences, each extended by one more value."""
     return scramble(hashes * GOLDEN + following.astype(np.uint64, copy=False))

@@ -6,18 +6,19 @@ predictions. The contexts stay a table of any size: the most frequent are looked
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.arrays import binary_runs, equal_runs, factorize, run_sums, scramble, unpacked
+from gaugehouse.llm.arrays import ValueCounts, binary_runs, factorize, run_offsets, scramble, slices, slots_of, unpacked
 from gaugehouse.llm.lookups import Answerer, keys_of, map_with_answers
-from gaugehouse.llm.nibbles import BLANK_HISTORY, NibbleCode, NibbleStreams, token_bytes
+from gaugehouse.llm.nibbles import BLANK_HISTORY, BRANCHES, NibbleCode, NibbleStreams, byte_histories, token_bytes
 from gaugehouse.llm.texts import Columns, chunks_of, map_batches, map_groups, small_batches
 from gaugehouse.workspace import releasing_shuffles, stage, staged_blocks
 
@@ -29,6 +30,9 @@ PREDICTORS = len(ORDERS) + 1
 TABLE_BITS = 18
 _UNIT_BYTES = 512
 
+# Those contexts are sorted and packed in shards, by so many leading bits of their keys.
+_SHARD_BITS = 4
+
 # Texts are counted in this many folds, so that each can be read with predictors that have not seen it.
 FOLDS = 2
 
@@ -37,10 +41,20 @@ LOG_ODDS_STEP = 0.1
 
 _PRIOR_COUNT = 0.1
 
-# A counting task hands on its counts when it has this many cells, and they are summed in buckets of about that many.
+# A task hands on its counts when it has set this many cells aside, and they are summed in buckets of about that many.
 _HELD_CELLS = 3 << 20
 _BUCKET_CELLS = 1 << 19
 
+# It also does so after this many bytes, so that its counts fit 32 bits.
+_HELD_BYTES = 1 << 30
+
+# Tasks count and remember cells in tables of two to this power slots. No count and no prediction depends on it.
+_SLOT_BITS = 19
+
+# A remembered cell's odds lie beside its context, so that one access to memory fetches both.
+_RECENT_SLOT = np.dtype([("odds", np.uint32, (len(ORDERS),)), ("context", f"u{max(ORDERS)}")])
+_WORD_SLOT = np.dtype([("odds", np.uint32, (1,)), ("context", np.uint64)], align=True)
+
 # Predicting takes some tens of bytes per byte of text, and larger chunks are no faster.
 _CHUNK_BYTES = 1 << 20
 
@@ -57,32 +71,6 @@ def word_masks(history: np.ndarray) -> np.ndarray:
     return found - np.uint64(1) & ~found
 
 
-class Cells:
-    """The cells that some nibbles fall in: the ``keys`` of their contexts, their ``nibbles`` and their ``counts``.
-
-    The shorter orders are derived from the distinct cells of the longest, so one of theirs may be listed repeatedly.
-    """
-
-    def __init__(self, history: np.ndarray, in_word: np.ndarray, branches: np.ndarray) -> None:
-        nodes, nibbles = (branches >> 4).astype(np.uint64) << np.uint64(_NODE_SHIFT), branches & 15
-        self._recent, recent, *of_recent = _distinct_cells(history & np.uint64(256 ** max(ORDERS) - 1) | nodes, nibbles)
-
-        # With spaces as zeros no byte of a word is 0, so words of different lengths stay apart.
-        self._word, word, *of_word = _distinct_cells((history ^ np.uint64(BLANK_HISTORY)) & in_word | nodes, nibbles)
-        contexts = [*(recent & np.uint64(256**order - 1 | 31 << _NODE_SHIFT) for order in ORDERS), word]
-        tagged = [own | np.uint64(predictor << _PREDICTOR_SHIFT) for predictor, own in enumerate(contexts)]
-        self.keys, self._first_word = scramble(np.concatenate(tagged)), len(ORDERS) * len(recent)
-        self.nibbles, self.counts = map(np.concatenate, zip(*[of_recent] * len(ORDERS), of_word, strict=True))
-
-    def spread(self, odds: np.ndarray) -> np.ndarray:
-        """From the odds of each cell to those of each nibble, with a last axis for the predictor."""
-        of_recent = np.zeros((self._first_word // len(ORDERS), PREDICTORS), np.uint32)
-        of_recent[:, :-1] = odds[: self._first_word].reshape(len(ORDERS), -1).T
-        found = of_recent.take(self._recent, axis=0)
-        found[:, -1] = odds[self._first_word :].take(self._word)
-        return found
-
-
 @dataclass(frozen=True)
 class OddsTable:
     """Sorted ``keys``, each with one of the ``rows`` of ``odds``. Rare contexts mostly have equal rows and share them.
@@ -97,25 +85,82 @@ class OddsTable:
     @cached_property
     def _index(self) -> tuple[np.uint64, np.ndarray]:
         """Where the keys with the same leading bits start. Keys are evenly spread, so a search ends in a few steps."""
-        bits = len(self.keys).bit_length()
+        bits = max(len(self.keys).bit_length() - 1, 1)
         shift, starts = np.uint64(64 - bits), np.zeros((1 << bits) + 1, np.int32)
-        np.add.at(starts[1:], (self.keys >> shift).view(np.int64), np.int32(1))
-        return shift, starts.cumsum(dtype=np.int32)
+        for part in slices(len(self.keys)):
+            np.add.at(starts[1:], (self.keys[part] >> shift).view(np.int64), np.int32(1))
+        return shift, starts.cumsum(dtype=np.int32, out=starts)
 
     def find(self, keys: np.ndarray, nibbles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The odds of the given cells, and the places of those whose context is missing. These get even odds."""
         if not len(self.keys):
             return np.zeros(len(keys), np.uint32), np.arange(len(keys))
         (shift, starts), sought = self._index, np.minimum(keys, self.keys[-1])
-        places = starts.take((sought >> shift).view(np.int64)).astype(np.int64)
-        behind = np.flatnonzero(self.keys.take(places) < sought)
+        places = starts.take((sought >> shift).view(np.int64), mode="clip").astype(np.int64)
+        behind = np.flatnonzero(self.keys.take(places, mode="clip") < sought)
         while len(behind):
-            places[behind] += 1
-            behind = behind[self.keys.take(places[behind]) < sought[behind]]
-        known = self.keys.take(places) == keys
-        odds = np.zeros(len(keys), np.uint32)
-        odds[known] = self.odds.take(np.int64(16) * self.rows.take(places[known]) + nibbles[known])
-        return odds, np.flatnonzero(~known)
+            places[behind] = further = places.take(behind) + 1
+            behind = behind.compress(self.keys.take(further) < sought.take(behind))
+        missing = np.flatnonzero(self.keys.take(places) != keys)
+        odds = self.odds.take(np.int64(16) * self.rows.take(places) + nibbles)
+        odds[missing] = 0
+        return odds, missing
+
+
+class OddsCache:
+    """Reads a table for one task and remembers the latest cell in each slot, so that most nibbles need no search.
+
+    A cell's slot is its context's hash plus its branch, so an equal context in that slot means an equal cell. All
+    orders share the slot of the longest. Unless the table is ``complete``, what it lacks is reported every time.
+    """
+
+    def __init__(self, table: OddsTable, complete: bool = True, bits: int = _SLOT_BITS) -> None:
+        self._table, self._complete, self._bits = table, complete, max(bits, BRANCHES.bit_length())
+        self._recent, self._word = (np.zeros((1 << self._bits) + BRANCHES, slot) for slot in (_RECENT_SLOT, _WORD_SLOT))
+
+        # A free slot holds a context that belongs elsewhere, and 0 belongs in the first ones.
+        self._recent["context"][:BRANCHES] = self._word["context"][:BRANCHES] = 1
+
+    def odds(
+        self, history: np.ndarray, branches: np.ndarray, in_word: np.ndarray | None = None
+    ) -> tuple[np.ndarray, ...]:
+        """The odds of each nibble by predictor; then the flat places, keys and nibbles of the cells to ask for."""
+        odds = np.empty((len(branches), PREDICTORS), np.uint32)
+        lacking = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        for part in slices(len(branches)):
+            recent, word = _contexts(history[part], word_masks(history[part]) if in_word is None else in_word[part])
+            of_recent, *recent_lacks = self._find(self._recent, range(len(ORDERS)), recent, branches[part])
+            of_word, *word_lacks = self._find(self._word, range(len(ORDERS), PREDICTORS), word, branches[part])
+
+            # The word's odds take the place of the context behind the orders' odds.
+            of_recent["context"] = of_word["odds"][:, 0]
+            odds[part] = of_recent.view(np.uint32).reshape(-1, PREDICTORS)
+            lacking += [(PREDICTORS * part.start + places, keys) for places, keys in (recent_lacks, word_lacks)]
+        places, keys = map(np.concatenate, zip(*lacking, strict=True))
+        return odds, places, keys, (branches.take(places // PREDICTORS) & 15).astype(np.uint8)
+
+    def _find(
+        self, held: np.ndarray, predictors: range, contexts: np.ndarray, branches: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        slots = slots_of(contexts, self._bits)
+        slots += branches
+        found = held.take(slots, mode="clip")
+        new = np.flatnonzero(found["context"] != contexts)
+        slots, contexts, branches = slots.take(new), contexts.take(new), branches.take(new)
+        at_nodes = _at_nodes(contexts, branches)
+        keys = scramble(np.concatenate([_tagged(at_nodes, predictor) for predictor in predictors]))
+        odds, missing = self._table.find(keys, np.tile(branches & 15, len(predictors)))
+        fresh = np.zeros(len(new), held.dtype)
+        fresh["context"], fresh["odds"] = contexts, odds.reshape(len(predictors), -1).T
+        found.put(new, fresh)
+
+        missing = missing[:0] if self._complete else missing
+        columns, cells = np.divmod(missing, max(len(new), 1))
+
+        # No cell is sought in the last slot, so those that lack a predictor go there.
+        slots[cells] = len(held) - 1
+        held.put(slots, fresh)
+        return found, PREDICTORS * new.take(cells) + predictors.start + columns, keys.take(missing)
 
 
 # A chunk, its streams, and the odds that each predictor gives each of their nibbles.
@@ -128,13 +173,18 @@ class BitPredictors:
 
     head: OddsTable
     tail: DataFrame | None = None
+    _sent: list[Broadcast] = field(default_factory=list, init=False, repr=False, compare=False)
+
+    def __reduce__(self) -> tuple:
+        """A broadcast belongs to its session, so a saved copy leaves it behind."""
+        return BitPredictors, (self.head, self.tail)
 
     def odds(self, history: np.ndarray, in_word: np.ndarray, branches: np.ndarray) -> np.ndarray:
         """The cell of each nibble, given its ``word_masks``, with a last axis for the predictor."""
         if self.tail is not None:
             raise ValueError("these predictors do not fit in memory, so they can only be applied to a table")
-        cells = Cells(history, in_word, branches)
-        return cells.spread(self.head.find(cells.keys, cells.nibbles)[0])
+        bits = min(_SLOT_BITS, len(branches).bit_length() + 1)
+        return OddsCache(self.head, bits=bits).odds(history, branches, in_word)[0]
 
     def log_odds(self, history: np.ndarray, in_word: np.ndarray, branches: np.ndarray) -> np.ndarray:
         """Log-odds of the actual bits in units of ``LOG_ODDS_STEP``. The last axis runs by predictor, then by bit."""
@@ -144,20 +194,31 @@ class BitPredictors:
         self, texts: DataFrame, code: NibbleCode, task: Callable[[Iterable[Predicted]], Iterable[Columns]], schema: str
     ) -> DataFrame:
         """``map_batches`` for a task that takes chunks with their predictions. Only a tail needs shuffles."""
-        head = self.head
+        if not self._sent:
+            # A table of the same arrays, without any index that was built here.
+            self._sent.append(texts.sparkSession.sparkContext.broadcast(replace(self.head)))
+        head, complete, caches = self._sent[0], self.tail is None, []
+
+        def look_up(chunk: pa.RecordBatch) -> tuple:
+            # Every task gets its own copy of the empty list.
+            if not caches:
+                caches.append(OddsCache(head.value, complete))
+            streams = code.spell(*token_bytes(chunk["text"]))
+            odds, places, keys, nibbles = caches[0].odds(streams.history, streams.branches)
+            return streams, odds, places, *_distinct_cells(keys, nibbles)
 
         def predict(chunk: pa.RecordBatch, answers: Iterable[pa.Table] = ()) -> Predicted:
-            streams, cells = _spelled(chunk, code)
-            odds, missing = head.find(cells.keys, cells.nibbles)
+            streams, odds, places, cells, keys, _ = look_up(chunk)
+            joined = np.zeros(len(keys), np.uint32)
             for answer in answers:
-                odds[missing[answer["place"].to_numpy()]] = answer["odds"].to_numpy()
-            return chunk, streams, cells.spread(odds)
+                joined[answer["place"].to_numpy()] = answer["odds"].to_numpy()
+            odds.put(places, joined.take(cells))
+            return chunk, streams, odds
 
         def ask(chunk: pa.RecordBatch) -> pa.Table:
-            _, cells = _spelled(chunk, code)
-            _, missing = head.find(cells.keys, cells.nibbles)
-            keys, places = cells.keys[missing], np.arange(len(missing), dtype=np.min_scalar_type(len(missing)))
-            return pa.table({"key": keys.view(np.int64), "nibble": cells.nibbles[missing], "place": places})
+            *_, keys, nibbles = look_up(chunk)
+            places = np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
+            return pa.table({"key": keys.view(np.int64), "nibble": nibbles, "place": places})
 
         def answered(chunks: Iterable[tuple[pa.RecordBatch, list[pa.Table]]]) -> Iterable[Columns]:
             return task(predict(chunk, answers) for chunk, answers in chunks)
@@ -169,6 +230,11 @@ class BitPredictors:
             return map_batches(texts, unaided, schema)
         return map_with_answers(texts, self.tail, ask, _answerer, answered, schema, _CHUNK_BYTES)
 
+    def release(self) -> None:
+        """Free the executors' copies of the head. It is sent again if it is needed later."""
+        while self._sent:
+            self._sent.pop().unpersist()
+
 
 @dataclass(frozen=True)
 class CountedContexts:
@@ -179,93 +245,112 @@ class CountedContexts:
     def predictors(self, table_bits: int = TABLE_BITS, without_fold: int | None = None) -> BitPredictors:
         """The predictors of all texts, or of those outside one fold."""
         odds = F.col("whole" if without_fold is None else f"without_{without_fold}").alias("odds")
-        contexts = self.contexts.select("key", "count", odds)
+        shard = F.shiftrightunsigned("key", 64 - _SHARD_BITS).cast("int").alias("shard")
+
+        # A context that only the left-out fold has seen gives even odds, as a missing one does.
+        contexts = self.contexts.select("key", "count", odds, shard).where(F.col("odds") != F.lit(bytes(64)))
         least = _least_count(contexts, _UNIT_BYTES << table_bits)
-        alike = contexts.where(F.col("count") >= least).groupBy("odds").agg(F.collect_list("key").alias("keys"))
-        rows = alike.toArrow()
-        keys = pc.list_flatten(rows["keys"]).to_numpy().view(np.uint64)
-        owners = np.repeat(np.arange(len(rows), dtype=np.int32), pc.list_value_length(rows["keys"]).to_numpy())
-        tail = contexts.where(F.col("count") < least).drop("count") if least else None
-        return BitPredictors(_odds_table(keys, owners, rows["odds"]), tail)
+        tail = contexts.where(F.col("count") < least).select("key", "odds") if least else None
+        return BitPredictors(_gathered(contexts.where(F.col("count") >= least).drop("count")), tail)
 
 
 def count_contexts(texts: DataFrame, code: NibbleCode) -> CountedContexts:
     """Count what follows each context in every ``text``, with and without the rows of each ``fold``.
 
-    Tasks add up their own counts first, so no context is a hot key. The number of buckets in which those are summed
-    follows from how many there turn out to be.
+    Tasks add up their own counts first, so no context is a hot key. They count grams, each a context with the byte that
+    follows it in the lowest place, and only the distinct ones are spelled in nibbles. The number of buckets in which
+    those are summed follows from how many there turn out to be.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        chunks, full = chunks_of(batches), True
+        chunks, full = chunks_of(batches, chunk_bytes=_CHUNK_BYTES), True
         while full:
-            held, full = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * 16, False
+            held, read, full = (ValueCounts(_SLOT_BITS), ValueCounts(_SLOT_BITS)), 0, False
             for chunk in chunks:
-                _add_cells(held, _spelled(chunk, code)[1])
-                if full := sum(len(keys) for keys, _ in held) >= _HELD_CELLS:
+                data, offsets = token_bytes(chunk["text"])
+                for part, history in byte_histories(data, offsets):
+                    for grams, contexts in zip(held, _contexts(history, word_masks(history)), strict=True):
+                        grams.add(contexts << np.uint64(8) | data[part])
+                read += len(data)
+                if full := sum(grams.set_aside for grams in held) >= _HELD_CELLS or read >= _HELD_BYTES:
                     break
-            for nibble, (keys, counts) in enumerate(held):
-                yield {"nibble": [nibble], "cells": [len(keys)], "keys": [keys.tobytes()], "counts": [counts.tobytes()]}
+            for predictor, grams, counts in _grams_by_predictor(*held):
+                block = {"grams": [grams.tobytes()], "counts": [counts.astype(np.uint32).tobytes()]}
+                yield {"predictor": [predictor], "cells": [len(grams)], **block}
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            keys, counts = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
-            lowest = np.arange(buckets, dtype=np.uint64) * np.uint64((2**64 - 1) // buckets)
-            bounds = np.append(np.searchsorted(keys, lowest), len(keys))
+            grams, counts = np.frombuffer(row["grams"], np.uint64), np.frombuffer(row["counts"], np.uint32)
+            bucket = (scramble(grams >> np.uint64(8)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+            order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
+            bounds = run_offsets(sizes[filled := np.flatnonzero(sizes)])
             yield {
-                "bucket": np.arange(buckets),
-                "counter": np.full(buckets, 16 * row["fold"] + row["nibble"]),
-                "keys": binary_runs(keys, bounds),
-                "counts": binary_runs(counts, bounds),
+                "bucket": filled,
+                "fold": np.full(len(filled), row["fold"]),
+                "predictor": np.full(len(filled), row["predictor"]),
+                "grams": binary_runs(grams.take(order), bounds),
+                "counts": binary_runs(counts.take(order), bounds),
             }
 
     def counted(fold: int) -> DataFrame:
         own = texts.where(F.col("fold") == fold).select("text")
-        found = map_batches(own, count, "nibble int, cells long, keys binary, counts binary")
+        found = map_batches(own, count, "predictor int, cells long, grams binary, counts binary")
         return found.where("cells > 0").withColumn("fold", F.lit(fold))
 
     spark, partial = texts.sparkSession, reduce(DataFrame.union, map(counted, range(FOLDS)))
     schema = "key long, count long, whole binary, " + ", ".join(f"without_{fold} binary" for fold in range(FOLDS))
     with small_batches(spark), releasing_shuffles(spark), staged_blocks(partial, "context-counts") as stored:
         buckets = (stored.agg(F.sum("cells")).first()[0] or 0) // _BUCKET_CELLS + 1
-        dealt = map_batches(stored, deal, "bucket int, counter int, keys binary, counts binary")
-        return CountedContexts(stage(map_groups(dealt, "bucket", _merged, schema, buckets), "bit-predictors"))
+        dealt = map_batches(stored, deal, "bucket int, fold int, predictor int, grams binary, counts binary")
+        merged = map_groups(dealt, "bucket", lambda blocks: _merged(blocks, code), schema, buckets)
+        return CountedContexts(stage(merged, "bit-predictors"))
 
 
-def _spelled(chunk: pa.RecordBatch, code: NibbleCode) -> tuple[NibbleStreams, Cells]:
-    streams = code.spell(*token_bytes(chunk["text"]))
-    return streams, Cells(streams.history, word_masks(streams.history), streams.branches)
+def _contexts(history: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The longest order's context and the word so far. With spaces as zeros, words of different lengths stay apart."""
+    return history & np.uint64(256 ** max(ORDERS) - 1), (history ^ np.uint64(BLANK_HISTORY)) & in_word
+
+
+def _at_nodes(contexts: np.ndarray, branches: np.ndarray) -> np.ndarray:
+    return contexts | (branches >> 4).astype(np.uint64) << np.uint64(_NODE_SHIFT)
+
+
+def _tagged(contexts: np.ndarray, predictor: int) -> np.ndarray:
+    """What one predictor sees of ``_contexts`` with their nodes, and its number above that."""
+    if predictor < len(ORDERS):
+        contexts = contexts & np.uint64(256 ** ORDERS[predictor] - 1 | 31 << _NODE_SHIFT)
+    return contexts | np.uint64(predictor << _PREDICTOR_SHIFT)
 
 
 def _distinct_cells(contexts: np.ndarray, nibbles: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A code for each pair of a context and a nibble, and the context, the nibble and the count of each code."""
+    """A code for each pair of a context and a nibble, and the context and the nibble of each code."""
     cells, distinct = factorize(contexts)
     cells <<= 4
     cells += nibbles
-    seen, code_of = np.zeros(16 * len(distinct), bool), np.empty(16 * len(distinct), np.int32)
-    seen[cells] = True
-    present = np.flatnonzero(seen)
-    code_of[present] = np.arange(len(present))
-    codes = code_of.take(cells)
-    return codes, distinct[present >> 4], (present & 15).astype(np.uint8), np.bincount(codes)
-
-
-def _add_cells(held: list[tuple[np.ndarray, np.ndarray]], cells: Cells) -> None:
-    """Add to the sorted keys and the counts that are held for each nibble."""
-    for nibble, (keys, counts) in enumerate(held):
-        own = np.flatnonzero(cells.nibbles == nibble)
-        own = own[np.argsort(cells.keys[own])]
-        keys, counts = np.append(keys, cells.keys[own]), np.append(counts, cells.counts[own])
-        order = np.argsort(keys, kind="stable")
-        runs = equal_runs(keys := keys[order])
-        held[nibble] = keys[runs[:-1]], run_sums(counts[order], runs)
-
-
-def _merged(blocks: pa.Table) -> Columns:
-    codes, keys = factorize(unpacked(blocks["keys"], np.uint64))
-    counters = np.repeat(blocks["counter"].to_numpy(), [own.as_buffer().size // 8 for own in blocks["keys"]])
-    counts = np.zeros((FOLDS, 16 * len(keys)), np.int64)
-    np.add.at(counts, (counters >> 4, 16 * codes + (counters & 15)), unpacked(blocks["counts"], np.int64))
+    codes, present = factorize(cells)
+    return codes, distinct[present >> 4], (present & 15).astype(np.uint8)
+
+
+def _grams_by_predictor(recent: ValueCounts, words: ValueCounts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each predictor's distinct grams and their counts. An order's are sums of those of the next longer one."""
+    yield len(ORDERS), *words.totals()
+    grams, counts = recent.totals()
+    yield len(ORDERS) - 1, grams, counts
+    for predictor in reversed(range(len(ORDERS) - 1)):
+        codes, grams = factorize(grams & np.uint64(256 ** (ORDERS[predictor] + 1) - 1))
+        counts = np.bincount(codes, counts)
+        yield predictor, grams, counts
+
+
+def _merged(blocks: pa.Table, code: NibbleCode) -> Columns:
+    grams, sizes = unpacked(blocks["grams"], np.uint64), pc.binary_length(blocks["grams"]).to_numpy() // 8
+    folds, predictors = (np.repeat(blocks[name].to_numpy().astype(np.uint8), sizes) for name in ("fold", "predictor"))
+    branches, owners = code.nibbles(grams.astype(np.uint8))
+    contexts = (grams >> np.uint64(8) | predictors.astype(np.uint64) << np.uint64(_PREDICTOR_SHIFT)).take(owners)
+    codes, contexts = factorize(_at_nodes(contexts, branches))
+    keys, counts = scramble(contexts), np.zeros((FOLDS, 16 * len(contexts)), np.int64)
+    counters = 16 * (folds.take(owners) * np.int64(len(keys)) + codes) + (branches & 15)
+    np.add.at(counts.ravel(), counters, unpacked(blocks["counts"], np.uint32).take(owners).astype(np.int64))
     whole, bounds = counts.sum(axis=0), 64 * np.arange(len(keys) + 1)
     return {
         "key": keys.view(np.int64),
@@ -277,7 +362,7 @@ def _merged(blocks: pa.Table) -> Columns:
 
 def _least_count(contexts: DataFrame, room: int) -> int:
     """The lowest power of two such that the contexts counted that often fit in ``room`` bytes; 0 if all fit."""
-    size = 12 * F.count("*") + 64 * F.approx_count_distinct("odds")
+    size = 12 * F.count("*") + 64 * F.approx_count_distinct(F.xxhash64("shard", "odds"))
     for level, needed in sorted(contexts.groupBy(F.length(F.bin("count"))).agg(size).collect(), reverse=True):
         room -= needed
         if room < 0:
@@ -285,13 +370,41 @@ def _least_count(contexts: DataFrame, room: int) -> int:
     return 0
 
 
-def _odds_table(keys: np.ndarray, rows: np.ndarray, odds: pa.ChunkedArray) -> OddsTable:
-    order = np.argsort(keys)
-    return OddsTable(keys[order], rows[order], unpacked(odds, np.uint32))
+def _gathered(contexts: DataFrame) -> OddsTable:
+    """The contexts as one table. Tasks sort and pack its shards, which are then copied into place one at a time."""
+
+    def pack(rows: pa.Table) -> Columns:
+        keys, shared = keys_of(rows), rows["odds"].dictionary_encode().combine_chunks()
+        order = np.argsort(keys)
+        return {
+            "shard": rows["shard"][:1],
+            "n_keys": [len(keys)],
+            "n_rows": [len(shared.dictionary)],
+            "keys": [keys[order].tobytes()],
+            "rows": [shared.indices.to_numpy()[order].tobytes()],
+            "odds": [unpacked(shared.dictionary, np.uint8).tobytes()],
+        }
+
+    spark, schema = contexts.sparkSession, "shard int, n_keys long, n_rows long, keys binary, rows binary, odds binary"
+    packed = map_groups(contexts, "shard", pack, schema, 1 << _SHARD_BITS)
+    with small_batches(spark), releasing_shuffles(spark), staged_blocks(packed, "frequent-contexts") as shards:
+        sizes = np.zeros((2, 1 << _SHARD_BITS), np.int64)
+        for shard, *own in shards.select("shard", "n_keys", "n_rows").collect():
+            sizes[:, shard] = own
+        key_starts, row_starts = map(run_offsets, sizes)
+        keys, rows = np.empty(key_starts[-1], np.uint64), np.empty(key_starts[-1], np.int32)
+        odds = np.empty(16 * row_starts[-1], np.uint32)
+        for block in shards.toLocalIterator():
+            own, (first, last) = slice(*key_starts[block.shard :][:2]), row_starts[block.shard :][:2]
+            keys[own] = np.frombuffer(block["keys"], np.uint64)
+            rows[own] = np.frombuffer(block["rows"], np.int32) + first
+            odds[16 * first : 16 * last] = np.frombuffer(block["odds"], np.uint32)
+    return OddsTable(keys, rows, odds)
 
 
 def _answerer(rows: pa.Table) -> Answerer:
-    table = _odds_table(keys_of(rows), np.arange(len(rows)), rows["odds"])
+    order = np.argsort(keys := keys_of(rows))
+    table = OddsTable(keys[order], order, unpacked(rows["odds"], np.uint32))
 
     def answer(asked: pa.Table) -> pa.Table:
         return pa.table({"place": asked["place"], "odds": table.find(keys_of(asked), asked["nibble"].to_numpy())[0]})
@@ -304,7 +417,9 @@ def _stretched(counts: np.ndarray) -> np.ndarray:
     log_odds = np.empty((len(counts), 4), np.int8)
     for bit in (3, 2, 1, 0):
         zeros, ones = counts[0::2], counts[1::2]
-        for_one = np.rint(np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) / LOG_ODDS_STEP).clip(-127, 127)
-        log_odds[:, bit] = np.repeat(np.stack([-for_one, for_one], axis=1), 8 >> bit)
         counts = zeros + ones
+        seen, for_one = np.flatnonzero(counts > 0), np.zeros(len(counts), np.int8)
+        ratios = (ones[seen] + _PRIOR_COUNT) / (zeros[seen] + _PRIOR_COUNT)
+        for_one[seen] = np.rint(np.log(ratios) / LOG_ODDS_STEP).clip(-127, 127)
+        log_odds[:, bit] = np.repeat(np.stack([-for_one, for_one], axis=1), 8 >> bit)
     return log_odds

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.llm.arrays import slices
 from gaugehouse.llm.bit_predictors import (
     FOLDS,
     LOG_ODDS_STEP,
@@ -46,6 +47,11 @@ _LARGEST_LOG_ODDS = 12
 _BUCKETS_PER_UNIT = 8
 _BUCKETS = 2 * _LARGEST_LOG_ODDS * _BUCKETS_PER_UNIT + 1
 _MAP_PRIOR = 50
+_MIDDLE_BUCKETS = np.tile(np.arange(4, dtype=np.float32) * _BUCKETS + _BUCKETS // 2, SETTLED_BLOCK_NIBBLES)
+
+# Summing over the predictors is a product with a 0/1 matrix, which NumPy does fastest. So is summing by gate.
+_BIT_OF = np.tile(np.eye(4, dtype=np.float32), (PREDICTORS, 1))
+_EVERY_GATE = np.arange(_GATES, dtype=np.uint8)[:, None]
 
 
 @dataclass(frozen=True)
@@ -73,48 +79,71 @@ class ContextMixer:
         """The code length of each text. The predictors' ``odds`` of the nibbles are looked up unless given."""
         if odds is None:
             odds = self.predictors.odds(streams.history, word_masks(streams.history), streams.branches)
-        found = np.zeros(len(streams.offsets) - 1)
+        found, gates = np.zeros(len(streams.offsets) - 1), _gates(streams)
         for lanes in _lanes(streams):
-            found[lanes], _ = self.read(streams, odds, lanes)
+            for probability, buckets, inside in self._read(streams, odds, gates, lanes, self._lane_weights(lanes)):
+                probability += self.refined.take(buckets, mode="clip")
+                costs = np.subtract(1, np.log2(probability, out=probability), out=probability)
+                by_bit = inside[:, None].astype(np.float32) @ costs.reshape(*inside.shape, 4)
+                found[lanes[: len(inside)]] += by_bit.sum(axis=(1, 2), dtype=float)
         return found
 
-    def read(
-        self, streams: NibbleStreams, odds: np.ndarray, lanes: np.ndarray, tallies: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The code lengths and final weights of some texts, given longest first. Adds to ``tallies`` if given."""
-        starts, ends = streams.offsets[lanes, None], streams.offsets[lanes + 1, None]
-        weights = np.repeat(self.weights[None].astype(np.float32), len(lanes), axis=0)
-        bits = np.zeros(len(lanes))
-
-        # Selecting weights and summing over predictors are products with 0/1 matrices, which NumPy does fastest.
-        gate_of = np.eye(_GATES + 1, _GATES, dtype=np.float32) * np.float32(LOG_ODDS_STEP)
-        bit_of = np.tile(np.eye(4, dtype=np.float32), (PREDICTORS, 1))
-        middle_bucket = np.tile(np.arange(4, dtype=np.float32) * _BUCKETS + _BUCKETS // 2, (SETTLED_BLOCK_NIBBLES, 1))
-
-        for done, block in _blocks((ends - starts).max()):
-            active = np.count_nonzero(ends - starts > done)
-            places = starts[:active] + np.arange(done, done + block)
-            inside = places < ends[:active]
-            history, branches = streams.history.take(places, mode="clip"), streams.branches.take(places, mode="clip")
-            in_word = word_masks(history)
-            gate = np.maximum(np.bitwise_count(in_word) >> 3, (branches >= 16) * np.uint8(_GATES - 1))
-            gates = gate_of.take(np.maximum(gate, ~inside * np.uint8(_GATES)), axis=0)
+    def trained_on(self, streams: NibbleStreams, odds: np.ndarray) -> "ContextMixer":
+        """The mixer after some texts. Each group of them starts from the mean final weights of the one before."""
+        mixer, tallies, gates = self, self.tallies.copy(), _gates(streams)
+        for lanes in _lanes(streams):
+            weights = mixer._lane_weights(lanes)
+            for _, buckets, _ in self._read(streams, odds, gates, lanes, weights):
+                tallies += np.bincount(buckets.ravel(), minlength=tallies.size).reshape(tallies.shape)
+            mixer = replace(mixer, weights=weights[:, :_GATES].mean(axis=0))
+
+        # Whatever was tallied beyond one for each nibble lay after the end of a text.
+        tallies[:, _BUCKETS // 2] -= (tallies - self.tallies).sum(axis=1) - len(gates)
+        return replace(mixer, tallies=tallies)
+
+    def _lane_weights(self, lanes: np.ndarray) -> np.ndarray:
+        """The starting weights for each text, with a last gate of zeros for the places after its end."""
+        weights = np.zeros((len(lanes), _GATES + 1, 4 * PREDICTORS), np.float32)
+        weights[:, :_GATES] = self.weights
+        return weights
+
+    def _read(
+        self, streams: NibbleStreams, odds: np.ndarray, gates: np.ndarray, lanes: np.ndarray, weights: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Read some texts, given longest first, and adapt their ``weights`` in place.
+
+        Each block gives its bits' probabilities and buckets, a row per unfinished text, and which of its nibbles lie
+        inside their text. The others have even odds.
+        """
+        starts = streams.offsets[lanes, None]
+        lengths = streams.offsets[lanes + 1, None] - starts
+        first_gates = (_GATES + 1) * np.arange(len(lanes))[:, None]
+
+        for done, block in _blocks(lengths.max()):
+            active, steps = np.count_nonzero(lengths > done), np.arange(done, done + block)
+            places = starts[:active] + steps
+            gate, inside = gates.take(places, mode="clip"), steps < lengths[:active]
+            gate[~inside] = _GATES
             inputs = odds.take(places, axis=0, mode="clip").view(np.int8).astype(np.float32)
 
-            weighted = gates @ weights[:active]
+            scaled = (weights[:active] * np.float32(LOG_ODDS_STEP)).reshape(-1, 4 * PREDICTORS)
+            weighted = scaled.take(first_gates[:active] + gate, axis=0, mode="clip")
             weighted *= inputs
-            mixed = (weighted @ bit_of).clip(-_LARGEST_LOG_ODDS, _LARGEST_LOG_ODDS)
-            probability = 1 / (1 + np.exp(-mixed))
-            buckets = (np.rint(mixed * _BUCKETS_PER_UNIT) + middle_bucket[:block]).astype(np.intp)
-            costs = 1 - np.log2(probability + self.refined.take(buckets))
-            bits[:active] += (inside[:, None].astype(np.float32) @ costs).sum(axis=(1, 2), dtype=float)
+            mixed = (weighted @ _BIT_OF).reshape(active, -1)
+            mixed.clip(np.float32(-_LARGEST_LOG_ODDS), np.float32(_LARGEST_LOG_ODDS), out=mixed)
+            probability = np.exp(-mixed)
+            probability += 1
+            np.divide(1, probability, out=probability)
+
+            inputs *= (1 - probability).reshape(-1, 4).repeat(PREDICTORS, axis=0).reshape(inputs.shape)
+            update = (gate[:, None] == _EVERY_GATE).view(np.uint8) * np.float32(LOG_ODDS_STEP) @ inputs
+            update *= np.float32(self.learning_rate * BLOCK_NIBBLES / block)
+            weights[:active, :_GATES] += update.clip(-_LARGEST_UPDATE, _LARGEST_UPDATE)
 
-            inputs *= np.matmul(1 - probability, bit_of.T.copy(), out=weighted)
-            update = gates.swapaxes(1, 2) @ inputs * np.float32(self.learning_rate * BLOCK_NIBBLES / block)
-            weights[:active] += update.clip(-_LARGEST_UPDATE, _LARGEST_UPDATE)
-            if tallies is not None:
-                tallies += np.bincount(buckets[inside].ravel(), minlength=tallies.size).reshape(tallies.shape)
-        return bits, weights
+            mixed *= _BUCKETS_PER_UNIT
+            np.rint(mixed, out=mixed)
+            mixed += _MIDDLE_BUCKETS[: 4 * block]
+            yield probability, mixed.astype(np.int32).astype(np.intp), inside
 
 
 def train_mixer(docs: DataFrame, table_bits: int = TABLE_BITS) -> ContextMixer:
@@ -160,17 +189,16 @@ def _learned_sums(texts: DataFrame, code: NibbleCode, predictors: BitPredictors)
     untrained = ContextMixer(code, None, *_starting_state(sums))
 
     def learn(chunks: Iterable[Predicted]) -> Iterator[Columns]:
-        mixer, tallies, read = untrained, np.zeros_like(untrained.tallies), 0
+        mixer, read = untrained, 0
         for _, streams, odds in chunks:
-            read += streams.n_bytes.sum()
-            for lanes in _lanes(streams):
-                mixer = replace(mixer, weights=mixer.read(streams, odds, lanes, tallies)[1].mean(axis=0))
-        state = np.concatenate([[read], read * mixer.weights.ravel(), tallies.ravel()])
+            mixer, read = mixer.trained_on(streams, odds), read + streams.n_bytes.sum()
+        state = np.concatenate([[read], read * mixer.weights.ravel(), mixer.tallies.ravel()])
         yield {"entry": np.arange(len(state)), "value": state}
 
     states = predictors.map_predicted(texts.select("text"), code, learn, "entry int, value double")
     for entry, value in states.groupBy("entry").agg(F.sum("value")).collect():
         sums[entry] = value
+    predictors.release()
     return sums
 
 
@@ -190,6 +218,14 @@ def _blocks(length: int) -> Iterator[tuple[int, int]]:
         done += block
 
 
+def _gates(streams: NibbleStreams) -> np.ndarray:
+    """The gate of each nibble."""
+    gates = (streams.branches >= 16) * np.uint8(_GATES - 1)
+    for part in slices(len(gates)):
+        np.maximum(gates[part], np.bitwise_count(word_masks(streams.history[part])) >> 3, out=gates[part])
+    return gates
+
+
 def _lanes(streams: NibbleStreams) -> Iterator[np.ndarray]:
     """The texts' numbers in groups of similar length, longest first."""
     order = np.argsort(-np.diff(streams.offsets), kind="stable")

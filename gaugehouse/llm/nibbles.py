@@ -13,12 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.arrays import run_offsets, run_positions, run_sums, string_bytes
+from gaugehouse.llm.arrays import slices, string_bytes
 from gaugehouse.llm.texts import Columns, chunks_of, map_batches
 
 SPACE, END_OF_TEXT = b" \n"
 HISTORY_BYTES = 7
 
+# Each node of the code tree joins 16 subtrees into one.
+_NODES = 255 // 15
+BRANCHES = 16 * _NODES
+
 # A history that holds nothing but spaces, as it is before a text begins.
 BLANK_HISTORY = int.from_bytes(b" " * HISTORY_BYTES)
 
@@ -43,7 +47,7 @@ class NibbleCode:
     def __init__(self, byte_counts: np.ndarray) -> None:
         paths: list[list[int]] = [[] for _ in range(256)]
         subtrees = sorted((int(count) + 1, [byte]) for byte, count in enumerate(byte_counts))
-        for node in reversed(range(255 // 15)):
+        for node in reversed(range(_NODES)):
             lightest = [heapq.heappop(subtrees) for _ in range(16)]
             for nibble, (_, members) in enumerate(lightest):
                 for byte in members:
@@ -53,33 +57,54 @@ class NibbleCode:
         self.lengths = np.array(list(map(len, paths)))
         self.paths = np.array([path + [0] * (self.lengths.max() - len(path)) for path in paths], np.uint16)
 
+    def nibbles(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The branches that spell some bytes, and the place of the byte that each of them belongs to."""
+        data = data.astype(np.intp)
+        lengths = self.lengths.take(data)
+        ends = lengths.cumsum()
+        owners = np.zeros(lengths.sum(), np.intp)
+        owners[ends[:-1]] = 1
+        owners.cumsum(out=owners)
+        in_paths = (data * self.paths.shape[1] + lengths - ends).take(owners) + np.arange(len(owners))
+        return self.paths.take(in_paths), owners
+
     def spell(self, data: np.ndarray, offsets: np.ndarray) -> NibbleStreams:
         """The streams of ``token_bytes``."""
-        padded = np.concatenate([np.zeros(HISTORY_BYTES, np.uint8), data, np.zeros(1, np.uint8)])
-        history = np.ndarray(len(data), ">u8", padded, strides=1) >> np.uint64(8)
-        for known in range(HISTORY_BYTES):
-            early, own = (offsets[:-1] + known)[np.diff(offsets) > known], 256**known - 1
-            history[early] = history[early] & np.uint64(own) | np.uint64(BLANK_HISTORY & ~own)
-
-        # Most bytes are one nibble, so the further nibbles of the others are inserted among the first ones.
-        first = self.paths[:, 0].take(data)
-        longer = np.flatnonzero((self.lengths > 1).take(data))
-        further = self.lengths[data[longer]] - 1
-        owners = np.repeat(longer, further)
-        later = self.paths[data[owners], run_positions(run_offsets(further)) + 1]
-        branches, history = np.insert(first, owners + 1, later), np.insert(history, owners + 1, history[owners])
-        return NibbleStreams(branches, history, offsets + np.searchsorted(owners, offsets), np.diff(offsets))
+        size = sum(self.lengths.take(data[part]).sum() for part in slices(len(data)))
+        branches, history, starts = np.empty(size, np.uint16), np.empty(size, np.uint64), np.full(len(offsets), size)
+        done = 0
+        for part, before in byte_histories(data, offsets):
+            spelled, owners = self.nibbles(data[part])
+            own, texts = slice(done, done + len(owners)), slice(*np.searchsorted(offsets, [part.start, part.stop]))
+            branches[own], history[own] = spelled, before.take(owners)
+            starts[texts] = done + np.searchsorted(owners, offsets[texts] - part.start)
+            done = own.stop
+        return NibbleStreams(branches, history, starts, np.diff(offsets))
+
+
+def byte_histories(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The ``slices`` of ``token_bytes``, each with the history of every byte in it."""
+    padded = np.concatenate([np.zeros(HISTORY_BYTES, np.uint8), data, np.zeros(1, np.uint8)])
+    windows = np.ndarray(len(data), ">u8", padded, strides=1)
+    texts, known = np.nonzero(np.diff(offsets)[:, None] > np.arange(HISTORY_BYTES))
+    early, own = offsets[texts] + known, (256**known - 1).astype(np.uint64)
+    for part in slices(len(data)):
+        history, within = windows[part] >> np.uint64(8), slice(*np.searchsorted(early, [part.start, part.stop]))
+        places = early[within] - part.start
+        history[places] = history[places] & own[within] | np.uint64(BLANK_HISTORY) & ~own[within]
+        yield part, history
 
 
 def token_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's words with A-Z in lower case, a space after each, and ``END_OF_TEXT``; and the texts' offsets."""
-    raw, offsets = string_bytes(pc.ascii_lower(texts))
-    raw, offsets = np.insert(raw, offsets[1:], SPACE), offsets + np.arange(len(offsets))
+    two_spaces, nothing = pa.scalar("  ", texts.type), pa.scalar("", texts.type)
+    raw, offsets = string_bytes(pc.binary_join_element_wise(texts, two_spaces, nothing))
+    raw = raw + (raw - np.uint8(ord("A")) < 26) * np.uint8(ord("a") - ord("A"))
     raw[raw - np.uint8(0x09) <= 4] = SPACE
     in_word = raw != SPACE
-    kept = in_word | np.roll(in_word, 1)
-    offsets = run_offsets(run_sums(kept, offsets))
-    return np.insert(raw[kept], offsets[1:], END_OF_TEXT), offsets + np.arange(len(offsets))
+    kept, ends = in_word | np.roll(in_word, 1), offsets[1:] - 1
+    raw[ends], kept[ends] = END_OF_TEXT, True
+    return raw[kept], offsets - np.searchsorted(np.flatnonzero(~kept), offsets)
 
 
 def fit_code(texts: DataFrame) -> NibbleCode:

@@ -76,7 +76,7 @@ def compared_scores(docs: DataFrame) -> DataFrame:
     training, hashed = docs.where(~held_out), docs.withColumn("text_hash", F.xxhash64("text"))
     key = ["doc_id", "text_hash"]
     with small_batches(docs.sparkSession):
-        scored = stage(score_texts(hashed, train_mixer(training), carry=["text_hash"]), "mixer-scores")
+        scored = _mixer_scores(hashed, training)
         counts = count_tokens(training)
         baseline = unigram_scores(hashed, counts, carry=["text_hash"])
     baseline, mixed = baseline.withColumnRenamed("log10_probability", "base_score"), scored.dropDuplicates(key)
@@ -92,6 +92,14 @@ def compared_scores(docs: DataFrame) -> DataFrame:
     )
 
 
+def _mixer_scores(hashed: DataFrame, training: DataFrame) -> DataFrame:
+    """The staged scores of a mixer that holds no memory afterwards."""
+    mixer = train_mixer(training)
+    scored = stage(score_texts(hashed, mixer, carry=["text_hash"]), "mixer-scores")
+    mixer.predictors.release()
+    return scored
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements and failure bits, and its verdicts under the base and the current policy."""
     return apply_policy(rule_ledger(read_corpus_table(spark, data_dir))).select(

@@ -63,11 +63,15 @@ def unigram_scores(
     keys = texts.drop("text").schema
     short = model.counts.where(F.octet_length("token") <= HEAD_TOKEN_BYTES)
     head = most_frequent(short, head_tokens).toArrow()
-    head_words, head_counts = head["token"].combine_chunks(), np.append(head["count"].to_numpy(), 0)
+    head_words, head_counts = head["token"].combine_chunks(), head["count"].to_numpy()
 
     def score_head(chunk: pa.RecordBatch) -> Columns:
         tokens = _tokens(chunk["text"])
-        counts = head_counts[pc.index_in(tokens.vocabulary, head_words).fill_null(-1).to_numpy()]
+
+        # Every call builds a hash table of the set that it searches, and a chunk's vocabulary is the smaller one.
+        places = pc.index_in(head_words, tokens.vocabulary).fill_null(-1).to_numpy()
+        counts, shared = np.zeros(len(tokens.vocabulary), np.int64), np.flatnonzero(places >= 0)
+        counts[places[shared]] = head_counts[shared]
         others = tokens.vocabulary.take(tokens.codes[(counts == 0)[tokens.codes]])
         return {
             "keys": chunk.select(keys.names).to_struct_array(),

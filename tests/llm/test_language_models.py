@@ -6,8 +6,9 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
-from gaugehouse.llm import bit_predictors, context_mixing, queries
+from gaugehouse.llm import arrays, bit_predictors, context_mixing, queries
 from gaugehouse.llm.bit_predictors import LOG_ODDS_STEP, word_masks
 from gaugehouse.llm.context_mixing import score_texts, train_mixer
 from gaugehouse.llm.nibbles import NibbleCode, token_bytes
@@ -169,3 +170,50 @@ def test_the_code_and_the_map_are_learned_from_every_training_byte(mixer):
     counts = np.bincount(np.frombuffer(b"".join(map(stream_of, [*TRAINING, None])), np.uint8), minlength=256)
     assert mixer.tallies.sum() == 4 * counts @ mixer.code.lengths
     assert np.array_equal(mixer.code.paths, NibbleCode(counts).paths)
+
+
+def test_the_frequent_contexts_are_sent_once_and_not_with_every_task(spark, mixer, monkeypatch):
+    tasks, sent, broadcast = [], [], spark.sparkContext.broadcast
+    monkeypatch.setattr(bit_predictors, "map_batches", lambda *given: tasks.append(given[1]) or map_batches(*given))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    own, docs = replace(mixer, predictors=replace(mixer.predictors)), documents(spark, TRAINING[:2])
+    scores = rows_of(score_texts(docs, own))
+    assert len(cloudpickle.dumps(tasks[0])) < own.predictors.head.keys.nbytes + own.predictors.head.odds.nbytes
+    assert rows_of(score_texts(docs, own)) == scores and len(sent) == 1
+    own.predictors.release()
+    assert rows_of(score_texts(docs, own)) == scores and len(sent) == 2
+
+
+def test_a_task_seldom_searches_again_for_the_contexts_of_an_earlier_chunk(mixer, monkeypatch):
+    sought, find = [], bit_predictors.OddsTable.find
+    monkeypatch.setattr(bit_predictors.OddsTable, "find", lambda *given: sought.append(len(given[1])) or find(*given))
+    streams = mixer.code.spell(*token_bytes(pa.array(TRAINING[:1])))
+    cache = bit_predictors.OddsCache(mixer.predictors.head)
+    first, searches = cache.odds(streams.history, streams.branches)[0], sum(sought)
+    assert np.array_equal(cache.odds(streams.history, streams.branches)[0], first)
+    assert sum(sought) < 1.1 * searches
+
+
+def test_odds_depend_neither_on_slices_nor_on_what_a_task_remembers(mixer, monkeypatch):
+    # The reversed prose and the control characters are made up for the test.
+    data = token_bytes(pa.array(["\0" * 9, "", *TRAINING[:5], "", prose("new", 300)[::-1], "\0\0\0\1é ! b"]))
+    whole = mixer.code.spell(*data)
+    expected = bit_predictors.OddsCache(mixer.predictors.head, complete=False).odds(whole.history, whole.branches)
+    assert len(expected[1]) > 0 and not expected[0].take(expected[1]).any()
+
+    monkeypatch.setattr(arrays, "_SLICE_VALUES", 5)
+    sliced, crowded = mixer.code.spell(*data), bit_predictors.OddsCache(mixer.predictors.head, complete=False, bits=1)
+    assert all(map(np.array_equal, vars(sliced).values(), vars(whole).values()))
+    first, again = (crowded.odds(sliced.history, sliced.branches) for _ in range(2))
+    assert all(map(np.array_equal, first, again)) and np.array_equal(first[0], expected[0])
+    assert sorted(zip(*first[1:], strict=True)) == sorted(zip(*expected[1:], strict=True))
+
+
+@pytest.mark.parametrize("bits", [1, 6, 16])
+def test_value_counts_are_exact_however_few_the_slots(bits):
+    values = (np.random.default_rng(0).zipf(1.3, 20_000) - 2).astype(np.uint64)
+    counts = arrays.ValueCounts(bits)
+    for part in np.array_split(values, 7):
+        counts.add(part)
+    found = zip(*(column.tolist() for column in counts.totals()), strict=True)
+    assert sorted(found) == sorted(Counter(values.tolist()).items())
