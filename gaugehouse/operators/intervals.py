@@ -1,7 +1,7 @@
 """Overlapping time intervals: merging them, and finding those that cover an instant.
 
 Intervals include their start and exclude their end. Neither operator pairs rows up, so their work grows with the number
-of rows and not with how much they overlap, and a group of any size is processed in slices.
+of rows and not with how much they overlap, and a group that is too large for one task is spread over several.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,8 @@ from gaugehouse.operators.aggregates import summarize
 from gaugehouse.operators.filters import filter_not_null
 from gaugehouse.operators.ordered import running_total
 from gaugehouse.operators.reshape import stack_rows, union_named
-from gaugehouse.workspace import stage
+from gaugehouse.operators.skew import split_by_group_size
+from gaugehouse.workspace import materialize, stage
 
 _MICROS_PER_MINUTE = 60_000_000
 
@@ -53,23 +54,34 @@ def covering_intervals(
     """For each distinct group and instant ``at``: how many intervals are ``covering`` it, and the ``preferred`` one.
 
     That is the smallest value of ``preference``, an expression on the intervals. Instants that none covers are absent.
+    ``instants`` is read several times, and all columns of ``intervals`` are staged, so pass only those that are needed.
 
     Every interval is filed under one node of a binary tree over time: the highest whose centre it spans. An instant
     before a node's centre is covered by the node's intervals that have started, and one after it by those that have not
     ended. So walking towards the centre from either side, a running count and minimum answer all instants at once.
+
+    A small group is shuffled once, before its rows multiply, and one task walks its whole tree. A large group is spread
+    over tasks by node, and only a node that is itself large is walked in slices.
     """
-    first, last = F.col("first"), F.col("last")
-    spans = _proper(intervals, by, start, end).select(
-        *columns(by),
-        to_epoch_micros(start).alias("first"),
-        (to_epoch_micros(end) - 1).alias("last"),
-        preference.alias("preference"),
-    )
-    # The tree has a root on either side of the epoch, so an interval across it is cut there.
-    before = {"first": first, "last": F.least(last, F.lit(-1))}
-    after = {"first": F.greatest(first, F.lit(0)), "last": last}
-    halves = stack_rows(spans, [*by, "preference"], [before, after]).where(first <= last)
-    filed = stage(halves.withColumn("level", F.length(F.bin(first.bitwiseXOR(last))) - 1), "intervals")
+    first, last, node = F.col("first"), F.col("last"), [*by, "level", "side"]
+
+    def filed(rows: DataFrame) -> DataFrame:
+        """The intervals with their ``first`` and ``last`` microsecond, and the ``level`` of their node."""
+        spans = rows.select(
+            *columns(by),
+            to_epoch_micros(start).alias("first"),
+            (to_epoch_micros(end) - 1).alias("last"),
+            preference.alias("preference"),
+        )
+        # The tree has a root on either side of the epoch, so an interval across it is cut there.
+        before = {"first": first, "last": F.least(last, F.lit(-1))}
+        after = {"first": F.greatest(first, F.lit(0)), "last": last}
+        halves = stack_rows(spans, [*by, "preference"], [before, after]).where(first <= last)
+        return halves.withColumn("level", F.length(F.bin(first.bitwiseXOR(last))) - 1)
+
+    staged = stage(_proper(intervals, by, start, end), "intervals")
+    levels, filed_count = filed(staged).agg(F.collect_set("level"), F.count("*")).first()
+    asked = filter_not_null(instants, [*by, at]).select(*columns([*by, at]))
 
     def placed(rows: DataFrame, *others: Column | str) -> DataFrame:
         """``side`` numbers a half of a node, and ``way`` rises towards the node's centre."""
@@ -77,19 +89,29 @@ def covering_intervals(
         way = F.when(side % 2 == 0, F.col("micros")).otherwise(-F.col("micros"))
         return rows.select(*columns(by), "level", side.alias("side"), way.alias("way"), *others)
 
-    ends = placed(filed.withColumn("micros", F.explode(F.array_distinct(F.array(first, last)))), "preference")
-    node = [*by, "level", "side"]
-    marks = summarize(ends, [*node, "way"], {"count": F.count("*"), "preference": F.min("preference")})
-    asked = filter_not_null(instants, [*by, at]).select(*columns([*by, at])).distinct()
-    levels = filed.agg(F.collect_set("level")).scalar()
-    on_levels = asked.withColumn("levels", levels).withColumn("level", F.explode("levels"))
-    probes = placed(on_levels.withColumn("micros", to_epoch_micros(at)), column(at))
-
-    both = union_named([marks, probes]).withColumn("is_probe", column(at).isNotNull())
-    best = {"preferred": F.col("preference")}
-    walked = running_total(both, "count", ["way", "is_probe"], "covering", node, minima=best)
-    answers = walked.where(F.col("is_probe") & (F.col("covering") > 0))
-    return summarize(answers, [*by, at], {"covering": F.sum("covering"), "preferred": F.min("preferred")})
+    def in_tree(spans: DataFrame, moments: DataFrame) -> list[DataFrame]:
+        """Both ends of every interval, and a probe for every instant on every level."""
+        ends = filed(spans).withColumn("micros", F.explode(F.array_distinct(F.array(first, last))))
+        on_levels = moments.distinct().withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
+        return [placed(ends, "preference"), placed(on_levels.withColumn("micros", to_epoch_micros(at)), column(at))]
+
+    def walk(ends: DataFrame, probes: DataFrame, small_groups: bool) -> DataFrame:
+        """The probes that some of their node's intervals cover."""
+        marks = summarize(ends, [*node, "way"], {"count": F.count("*"), "preference": F.min("preference")})
+        both = union_named([marks, probes]).withColumn("is_probe", column(at).isNotNull())
+        order, best = ["way", "is_probe"], {"preferred": F.col("preference")}
+        walked = running_total(both, "count", order, "covering", node, minima=best, small_groups=small_groups)
+        return walked.where(F.col("is_probe") & (F.col("covering") > 0))
+
+    tree_rows = 2 * filed_count + len(levels) * asked.count()
+    small, large = split_by_group_size([staged, asked], by, [2, len(levels)], tree_rows)
+    small_nodes, large_nodes = split_by_group_size(in_tree(*map(materialize, large)), node, [1, 1], tree_rows)
+    answers = [
+        walk(*in_tree(*small), small_groups=True),
+        walk(*small_nodes, small_groups=True),
+        walk(*large_nodes, small_groups=False),
+    ]
+    return summarize(union_named(answers), [*by, at], {"covering": F.sum("covering"), "preferred": F.min("preferred")})
 
 
 def _proper(df: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:

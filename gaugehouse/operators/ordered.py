@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.expressions import ColumnOrName, column, columns
+from gaugehouse.functions.expressions import ColumnOrName, column, columns, named
 from gaugehouse.operators.ranking import SortOrder, sort_keys
 from gaugehouse.operators.skew import join_null_safe, spread_hash
 from gaugehouse.workspace import materialize
@@ -68,13 +68,23 @@ def running_total(
     by: Sequence[str] = (),
     total_name: str | None = None,
     minima: Mapping[str, Column] | None = None,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add the sum of ``value`` up to and including each row within its group, nulls counting as 0.
 
     ``total_name`` also adds the sum over the whole group, and ``minima`` the smallest value so far of each expression.
-    ``order_by`` should be unique within a group.
+    ``order_by`` should be unique within a group. ``small_groups`` says that every group was found to fit a task, as by
+    ``split_by_group_size``. They need no slices, and rows that are already partitioned by group stay where they are.
     """
     amount, minima = F.coalesce(column(value), F.lit(0)), minima or {}
+    if small_groups:
+        inside = Window.partitionBy(columns(by)).orderBy(sort_keys(order_by))
+        so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {} if total_name is None else {total_name: F.sum(amount).over(whole)}
+        smallest = {own: F.min(expression).over(so_far) for own, expression in minima.items()}
+        return df.select(*columns(df.columns), *named({name: F.sum(amount).over(so_far)} | totals | smallest))
+
     sliced = ordered_slices(df, [*by, *order_by])
     carried = {own: f"_least_{position}" for position, own in enumerate(minima)}
 

@@ -31,8 +31,9 @@ def incidents_in_downtime(
     incidents = materialize(approved_events(events, statuses, cutoff).select("event_id", *moment, "event_units"))
     latest_first = F.struct(-to_epoch_micros("start_time"), F.isnull("process_name"), "process_name", "start_time")
     downtimes = work_intervals(performance, cutoff)
+    spans = downtimes.select("facility_id", "process_name", "start_time", "end_time")
     running = covering_intervals(
-        incidents, downtimes, ["facility_id"], "event_date", "start_time", "end_time", latest_first
+        incidents, spans, ["facility_id"], "event_date", "start_time", "end_time", latest_first
     )
     return lookup_join(incidents, running, moment).select(
         *incidents.columns,
