downtime_episodes: number and sum episodes where they are swept

Symptom: Merging downtimes into episodes shuffled about eight times the size of its input.
Evidence: On 0.03 GB, every interval became two edges, which were shuffled five times (once to sum them per moment, twice for each of two sliced running totals), and the episodes once more: 214 of the 249 MB written.
Fix: merge_intervals no longer moves rows between its two running totals. A small facility's intervals are shuffled once and swept in one task. A large facility is cut into slices once, and only episodes that cross a slice boundary are joined afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 910 -> 573 s, shuffle 2.46 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.29 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 3849 -> 1899 s, shuffle 15.12 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.72 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 805 -> 537 MB; with hot keys, at 1 GB of input CPU 829 -> 531 s, shuffle 2.27 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.27 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -6,14 +6,15 @@ of rows and not with how much they overlap, and a group that is too large for on
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import to_epoch_micros
 from gaugehouse.functions.expressions import column, columns
 from gaugehouse.operators.aggregates import summarize
 from gaugehouse.operators.filters import filter_not_null
-from gaugehouse.operators.ordered import running_total
+from gaugehouse.operators.ordered import SLICE, running_total
+from gaugehouse.operators.ranking import sort_keys
 from gaugehouse.operators.reshape import stack_rows, union_named
 from gaugehouse.operators.skew import split_by_group_size
 from gaugehouse.workspace import materialize, stage
@@ -26,26 +27,27 @@ def merge_intervals(df: DataFrame, by: Sequence[str], start: str, end: str) -> D
 
     Gives ``episode_start, episode_end``, its number of ``intervals``, the ``peak_intervals`` that run at once, and its
     ``elapsed_minutes`` beside the ``booked_minutes`` of its intervals. Rows without a key or a duration are left out.
+
+    Reads ``df`` once. A small group is shuffled once, before its intervals turn into edges, and one task sweeps it.
+    Only a large group is swept in slices.
     """
     micros = (to_epoch_micros(end) - to_epoch_micros(start)).cast("double")
     opening = {"moment": column(start), "started": F.lit(1), "change": F.lit(1), "micros": micros}
     closing = {"moment": column(end), "started": F.lit(0), "change": F.lit(-1), "micros": F.lit(0.0)}
-    edges = stack_rows(_proper(df, by, start, end), by, [opening, closing])
-    moments = summarize(edges, [*by, "moment"], {name: F.sum(name) for name in ("started", "change", "micros")})
-
-    swept = running_total(moments, "change", ["moment"], "running", by)
-    was_idle = (F.col("running") == F.col("change")).cast("int")
-    elapsed = to_epoch_micros(F.max("moment")) - to_epoch_micros(F.min("moment"))
-    figures = {
-        "episode_start": F.min("moment"),
-        "episode_end": F.max("moment"),
-        "intervals": F.sum("started"),
-        "peak_intervals": F.max("running"),
-        "elapsed_minutes": elapsed / _MICROS_PER_MINUTE,
-        "booked_minutes": F.sum("micros") / _MICROS_PER_MINUTE,
-    }
-    numbered = running_total(swept, was_idle, ["moment"], "episode", by)
-    return summarize(numbered, [*by, "episode"], figures).drop("episode")
+    edges = [edge | {"until": column(end)} for edge in (opening, closing)]
+
+    spans = materialize(_proper(df, by, start, end).select(columns([*by, start, end])))
+    [small], [large] = split_by_group_size([spans], by, [2], 2 * spans.count())
+    episodes = [_sweep_in_task(stack_rows(small, by, edges), by), _sweep_in_slices(stack_rows(large, by, edges), by)]
+    return union_named(episodes).select(
+        *columns(by),
+        F.col("moment").alias("episode_start"),
+        F.col("until").alias("episode_end"),
+        F.col("started").alias("intervals"),
+        F.col("running").alias("peak_intervals"),
+        ((to_epoch_micros("until") - to_epoch_micros("moment")) / _MICROS_PER_MINUTE).alias("elapsed_minutes"),
+        (F.col("micros") / _MICROS_PER_MINUTE).alias("booked_minutes"),
+    )
 
 
 def covering_intervals(
@@ -116,3 +118,35 @@ def covering_intervals(
 
 def _proper(df: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:
     return filter_not_null(df, by).where(column(end) > column(start))
+
+
+def _episode_totals() -> dict[str, Column]:
+    """Aggregates over an episode's edges. They keep their names, so that they can also join parts of an episode."""
+    extremes = {"moment": F.min("moment"), "until": F.max("until"), "running": F.max("running")}
+    return extremes | {"started": F.sum("started"), "micros": F.sum("micros")}
+
+
+def _sweep_in_task(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The episodes of small groups. Starts share an episode unless an edge between them left nothing running."""
+    swept = running_total(edges, "change", ["moment"], "running", by, small_groups=True)
+    is_idle = (F.col("running") == 0).cast("int")
+    numbered = running_total(swept, is_idle, ["moment"], "episode", by, small_groups=True)
+    return summarize(numbered.where(F.col("started") > 0), [*by, "episode"], _episode_totals())
+
+
+def _sweep_in_slices(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The episodes of large groups. Each slice sums its own, and only its first and last may need other slices."""
+    moments = summarize(edges, [*by, "moment"], {name: F.sum(name) for name in ("started", "change", "micros")})
+    swept = running_total(moments, "change", ["moment"], "running", by, keep_slice=True)
+
+    # A part is what one slice holds of an episode. It is named after its first moment.
+    was_idle = F.col("running") == F.col("change")
+    so_far = Window.partitionBy(SLICE, *columns(by)).orderBy(sort_keys(["moment"]))
+    part = F.coalesce(F.max(F.when(was_idle, F.col("moment"))).over(so_far), F.min("moment").over(so_far))
+    bounds = {"until": F.max("moment"), "opens": F.bool_or(was_idle), "closes": F.min("running") == 0}
+    parts = materialize(summarize(swept.withColumn("part", part), [*by, "part"], _episode_totals() | bounds))
+
+    opens = F.col("opens")
+    is_whole = opens & F.col("closes")
+    cut = running_total(parts.where(~is_whole), opens.cast("int"), ["moment"], "episode", by, small_groups=True)
+    return union_named([parts.where(is_whole), summarize(cut, [*by, "episode"], _episode_totals())])

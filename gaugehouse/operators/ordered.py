@@ -69,17 +69,20 @@ def running_total(
     total_name: str | None = None,
     minima: Mapping[str, Column] | None = None,
     small_groups: bool = False,
+    keep_slice: bool = False,
 ) -> DataFrame:
     """Add the sum of ``value`` up to and including each row within its group, nulls counting as 0.
 
     ``total_name`` also adds the sum over the whole group, and ``minima`` the smallest value so far of each expression.
     ``order_by`` should be unique within a group. ``small_groups`` says that every group was found to fit a task, as by
     ``split_by_group_size``. They need no slices, and rows that are already partitioned by group stay where they are.
+    Their rows may also tie, and then each gets the figures up to the last of them.
+    Otherwise ``keep_slice`` adds the column ``SLICE``, so that further windows within a slice need no shuffle.
     """
     amount, minima = F.coalesce(column(value), F.lit(0)), minima or {}
     if small_groups:
         inside = Window.partitionBy(columns(by)).orderBy(sort_keys(order_by))
-        so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = inside.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         totals = {} if total_name is None else {total_name: F.sum(amount).over(whole)}
         smallest = {own: F.min(expression).over(so_far) for own, expression in minima.items()}
@@ -113,7 +116,7 @@ def running_total(
         added.append(F.coalesce("_whole", in_slice).alias(total_name))
     added += [F.least(least, F.min(minima[own]).over(so_far)).alias(own) for own, least in carried.items()]
     with_carry = join_null_safe(_one_task_each(sliced), F.broadcast(crossing), [SLICE, *by], "left")
-    return with_carry.select(*columns(df.columns), *added)
+    return with_carry.select(*columns(sliced.columns if keep_slice else df.columns), *added)
 
 
 def back_fill(df: DataFrame, names: Sequence[str], row_key: str) -> DataFrame:

@@ -4,9 +4,10 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from gaugehouse.operators import ordered
 from gaugehouse.operators.intervals import covering_intervals, merge_intervals
 from gaugehouse.sources.tables import inline_table
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -27,6 +28,18 @@ def spans():
     return [*zip(sites, map(at, starts), map(at, ends), range(500)), ("cold", at(-300), at(10**15), 500)]
 
 
+@pytest.fixture(scope="module")
+def many_sites():
+    """One large site among many small ones, with copies, shared ends and intervals that lack a site or a time."""
+    generator = random.Random(2)
+    sites = ["hot"] * 200 + [f"site {number}" for number in range(100)] * 6
+    starts = [generator.randrange(-150, 150) if site == "hot" else generator.randrange(-4, 4) for site in sites]
+    ends = [start + generator.randrange(-1, 4) for start in starts]
+    rows = [*zip(sites, map(at, starts), map(at, ends), range(len(sites)))]
+    gaps = [(None, at(0), at(5), 0), ("site 1", None, at(5), 0), ("site 1", at(0), None, 0), ("hot", at(0), None, 0)]
+    return [*rows, *rows[::7], *gaps, ("site 2", at(1), at(10**15), 0)]
+
+
 def test_episodes_equal_a_walk_through_the_sorted_intervals(spark, spans):
     proper = sorted(span[:3] for span in spans if span[0] and span[1] < span[2])
     episodes = []
@@ -41,6 +54,45 @@ def test_episodes_equal_a_walk_through_the_sorted_intervals(spark, spans):
     assert [row[:5] for row in rows_of(merged)] == episodes
 
 
+def test_episodes_of_small_and_large_groups_keep_copies_and_skip_gaps(spark, many_sites):
+    proper = sorted(span[:3] for span in many_sites if None not in span and span[1] < span[2])
+    episodes = []
+    for site, start, end in proper:
+        running = sum(other[0] == site and other[1] <= start < other[2] for other in proper)
+        joins_last = episodes and episodes[-1][0] == site and start <= episodes[-1][2]
+        _, first, last, count, peak, booked = episodes.pop() if joins_last else (site, start, end, 0, 0, timedelta())
+        episodes.append((site, first, max(last, end), count + 1, max(peak, running), booked + (end - start)))
+    minute = timedelta(minutes=1)
+    expected = [(*episode[:5], (episode[2] - episode[1]) / minute, episode[5] / minute) for episode in episodes]
+    merged = merge_intervals(inline_table(spark, many_sites, SPANS), ["site"], "start", "end")
+    assert_same_rows(merged.collect(), expected)
+
+
+def test_only_large_groups_are_cut_into_slices_and_only_once(spark, many_sites, monkeypatch):
+    cut, sliced_sites = ordered.ordered_slices, []
+
+    def recorded(df, order_by):
+        sliced = cut(df, order_by)
+        sliced_sites.append({row.site for row in sliced.collect()})
+        return sliced
+
+    monkeypatch.setattr(ordered, "ordered_slices", recorded)
+    merge_intervals(inline_table(spark, many_sites, SPANS), ["site"], "start", "end")
+    assert sliced_sites == [{"hot"}]
+
+
+def test_episodes_run_through_several_slices(spark):
+    chains = [("a", at(micros), at(micros + 2), 0) for micros in [*range(200), *range(300, 500)]]
+    merged = merge_intervals(inline_table(spark, chains, SPANS), ["site"], "start", "end")
+    assert [row[:5] for row in rows_of(merged)] == [("a", at(0), at(201), 200, 2), ("a", at(300), at(501), 200, 2)]
+
+
+def test_episodes_without_groups_or_rows(spark):
+    touching = inline_table(spark, [("a", at(0), at(2), 0), (None, at(2), at(3), 1)], SPANS)
+    assert [row[:4] for row in rows_of(merge_intervals(touching, [], "start", "end"))] == [(at(0), at(3), 2, 1)]
+    assert merge_intervals(touching.limit(0), ["site"], "start", "end").count() == 0
+
+
 def test_covering_intervals_equal_a_test_of_every_pair(spark, spans):
     instants = [(site, at(micros)) for site in ("hot", "cold", "other", None) for micros in range(-950, 950)]
     covering = {
