incidents_during_downtime: shuffle each downtime fewer times

Symptom: Tying incidents to downtimes shuffled about twice the size of its input.
Evidence: On 0.04 GB, the downtimes were shuffled once to drop restated rows (36 MB) and again to be walked, by facility (24 MB) or as two ends each in a large facility (8 MB), out of 82 MB in all.
Fix: covering_intervals takes the step that drops restated rows as an argument and runs it after a small facility is gathered, so both share one shuffle. A large facility's downtimes travel as one row instead of two ends. To make room in the walking tasks, repeated instants are removed beforehand and ends are summed first only for slices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 892 -> 691 s, shuffle 5.61 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.65 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 471 -> 235 MB; at 6 GB of input CPU 4688 -> 1709 s, shuffle 34.74 -> 2.81 GB, spill 2.99 -> 0.00 GB, read 3.74 -> 3.99 GB, longest task 44 -> 6 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 948 -> 654 s, shuffle 5.25 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.79 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 539 -> 187 MB.

@@ -4,7 +4,7 @@ Intervals include their start and exclude their end. Neither operator pairs rows
 of rows and not with how much they overlap, and a group that is too large for one task is spread over several.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,12 +51,21 @@ def merge_intervals(df: DataFrame, by: Sequence[str], start: str, end: str) -> D
 
 
 def covering_intervals(
-    instants: DataFrame, intervals: DataFrame, by: Sequence[str], at: str, start: str, end: str, preference: Column
+    instants: DataFrame,
+    intervals: DataFrame,
+    by: Sequence[str],
+    at: str,
+    start: str,
+    end: str,
+    preference: Column,
+    deduplicate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """For each distinct group and instant ``at``: how many intervals are ``covering`` it, and the ``preferred`` one.
 
     That is the smallest value of ``preference``, an expression on the intervals. Instants that none covers are absent.
-    ``instants`` is read several times, and all columns of ``intervals`` are staged, so pass only those that are needed.
+    ``intervals`` is read several times, so it should be a stored table. If several of its rows restate one interval,
+    ``deduplicate`` reduces them to one. It must group by ``by``, ``start``, ``end`` and the columns of ``preference``
+    at least, and then needs no shuffle of its own in small groups.
 
     Every interval is filed under one node of a binary tree over time: the highest whose centre it spans. An instant
     before a node's centre is covered by the node's intervals that have started, and one after it by those that have not
@@ -65,7 +74,8 @@ def covering_intervals(
     A small group is shuffled once, before its rows multiply, and one task walks its whole tree. A large group is spread
     over tasks by node, and only a node that is itself large is walked in slices.
     """
-    first, last, node = F.col("first"), F.col("last"), [*by, "level", "side"]
+    first, last, node = F.col("first"), F.col("last"), [*by, "level", "node"]
+    half = [*node, "side"]
 
     def filed(rows: DataFrame) -> DataFrame:
         """The intervals with their ``first`` and ``last`` microsecond, and the ``level`` of their node."""
@@ -81,35 +91,44 @@ def covering_intervals(
         halves = stack_rows(spans, [*by, "preference"], [before, after]).where(first <= last)
         return halves.withColumn("level", F.length(F.bin(first.bitwiseXOR(last))) - 1)
 
-    staged = stage(_proper(intervals, by, start, end), "intervals")
-    levels, filed_count = filed(staged).agg(F.collect_set("level"), F.count("*")).first()
-    asked = filter_not_null(instants, [*by, at]).select(*columns([*by, at]))
-
-    def placed(rows: DataFrame, *others: Column | str) -> DataFrame:
-        """``side`` numbers a half of a node, and ``way`` rises towards the node's centre."""
-        side = F.call_function("shiftright", F.col("micros"), F.col("level"))
-        way = F.when(side % 2 == 0, F.col("micros")).otherwise(-F.col("micros"))
-        return rows.select(*columns(by), "level", side.alias("side"), way.alias("way"), *others)
+    proper = _proper(intervals, by, start, end)
+    levels, filed_count = filed(proper).agg(F.collect_set("level"), F.count("*")).first()
+    asked = materialize(filter_not_null(instants, [*by, at]).select(*columns([*by, at])).distinct())
 
     def in_tree(spans: DataFrame, moments: DataFrame) -> list[DataFrame]:
-        """Both ends of every interval, and a probe for every instant on every level."""
-        ends = filed(spans).withColumn("micros", F.explode(F.array_distinct(F.array(first, last))))
-        on_levels = moments.distinct().withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
-        return [placed(ends, "preference"), placed(on_levels.withColumn("micros", to_epoch_micros(at)), column(at))]
-
-    def walk(ends: DataFrame, probes: DataFrame, small_groups: bool) -> DataFrame:
-        """The probes that some of their node's intervals cover."""
-        marks = summarize(ends, [*node, "way"], {"count": F.count("*"), "preference": F.min("preference")})
+        """Every filed interval, and every instant on every level, with the number of its ``node`` on that level."""
+        on_levels = moments.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
+        return [
+            rows.withColumn("node", F.call_function("shiftright", micros, F.col("level") + 1))
+            for rows, micros in [(spans, first), (on_levels, to_epoch_micros(at))]
+        ]
+
+    def placed(rows: DataFrame, *others: Column | str) -> DataFrame:
+        """``side`` is 0 before a node's centre and 1 after it, and ``way`` rises towards the centre."""
+        side = F.bit_get("micros", "level")
+        way = F.when(side == 0, F.col("micros")).otherwise(-F.col("micros"))
+        return rows.select(*columns(node), side.alias("side"), way.alias("way"), *others)
+
+    def walk(spans: DataFrame, moments: DataFrame, small_groups: bool) -> DataFrame:
+        """The probes, one per instant and level, that some of their node's intervals cover."""
+        ends = placed(spans.withColumn("micros", F.explode(F.array_distinct(F.array(first, last)))), "preference")
+        probes = placed(moments.withColumn("micros", to_epoch_micros(at)), column(at))
+        if small_groups:
+            marks = ends.withColumn("count", F.lit(1))
+        else:
+            # Ends that coincide would all fall into one slice.
+            marks = summarize(ends, [*half, "way"], {"count": F.count("*"), "preference": F.min("preference")})
         both = union_named([marks, probes]).withColumn("is_probe", column(at).isNotNull())
         order, best = ["way", "is_probe"], {"preferred": F.col("preference")}
-        walked = running_total(both, "count", order, "covering", node, minima=best, small_groups=small_groups)
+        walked = running_total(both, "count", order, "covering", half, minima=best, small_groups=small_groups)
         return walked.where(F.col("is_probe") & (F.col("covering") > 0))
 
     tree_rows = 2 * filed_count + len(levels) * asked.count()
-    small, large = split_by_group_size([staged, asked], by, [2, len(levels)], tree_rows)
-    small_nodes, large_nodes = split_by_group_size(in_tree(*map(materialize, large)), node, [1, 1], tree_rows)
+    (small, small_asked), (large, large_asked) = split_by_group_size([proper, asked], by, [2, len(levels)], tree_rows)
+    large_tree = in_tree(stage(filed(deduplicate(large)), "intervals"), materialize(large_asked))
+    small_nodes, large_nodes = split_by_group_size(large_tree, node, [2, 1], tree_rows)
     answers = [
-        walk(*in_tree(*small), small_groups=True),
+        walk(*in_tree(filed(deduplicate(small)), small_asked), small_groups=True),
         walk(*small_nodes, small_groups=True),
         walk(*large_nodes, small_groups=False),
     ]

@@ -1,11 +1,13 @@
 """When facilities were down, counting overlapping downtimes once, and which incidents fell into those times."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import to_epoch_micros
+from gaugehouse.operators.filters import filter_after_day
 from gaugehouse.operators.intervals import covering_intervals, merge_intervals
 from gaugehouse.operators.joins import lookup_join
 from gaugehouse.plans.facilities.metrics import CUTOFF, approved_events, work_intervals
@@ -30,10 +32,11 @@ def incidents_in_downtime(
     moment = ["facility_id", "event_date"]
     incidents = materialize(approved_events(events, statuses, cutoff).select("event_id", *moment, "event_units"))
     latest_first = F.struct(-to_epoch_micros("start_time"), F.isnull("process_name"), "process_name", "start_time")
-    downtimes = work_intervals(performance, cutoff)
-    spans = downtimes.select("facility_id", "process_name", "start_time", "end_time")
+    # Filtered here as well, so that older history is skipped when the facilities are sized.
+    recent = filter_after_day(performance, "start_time", cutoff)
+    downtimes = partial(work_intervals, cutoff=cutoff)
     running = covering_intervals(
-        incidents, spans, ["facility_id"], "event_date", "start_time", "end_time", latest_first
+        incidents, recent, ["facility_id"], "event_date", "start_time", "end_time", latest_first, deduplicate=downtimes
     )
     return lookup_join(incidents, running, moment).select(
         *incidents.columns,

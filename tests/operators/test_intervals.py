@@ -103,3 +103,18 @@ def test_covering_intervals_equal_a_test_of_every_pair(spark, spans):
     intervals = inline_table(spark, spans, SPANS)
     found = covering_intervals(asked, intervals, ["site"], "moment", "start", "end", F.col("name"))
     assert rows_of(found) == sorted((*instant, len(names), min(names)) for instant, names in covering.items() if names)
+
+
+@pytest.mark.parametrize("copies_count", [True, False])
+def test_copies_cover_an_instant_unless_they_are_deduplicated(spark, many_sites, copies_count):
+    counted = [span for span in (many_sites if copies_count else set(many_sites)) if None not in span]
+    instants = [(site, at(micros)) for site in {span[0] for span in many_sites} for micros in (-3, 0, 0, 1, 9)]
+    covering = {
+        (place, moment): [name for site, start, end, name in counted if site == place and start <= moment < end]
+        for place, moment in instants
+    }
+    asked = inline_table(spark, instants, "site string, moment timestamp_ntz")
+    intervals = inline_table(spark, many_sites, SPANS)
+    options = {} if copies_count else {"deduplicate": lambda rows: rows.distinct()}
+    found = covering_intervals(asked, intervals, ["site"], "moment", "start", "end", F.col("name"), **options)
+    assert rows_of(found) == sorted((*instant, len(names), min(names)) for instant, names in covering.items() if names)
